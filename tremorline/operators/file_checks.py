@@ -1,0 +1,77 @@
+"""Reports on the feed's files: which arrived, which can be read, and which are what the index says."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tremorline.functions.urls import ascii_lower
+from tremorline.schemas import FEED_FIELDS
+from tremorline.sources.archives import inspect_archive
+from tremorline.sources.decoding import NOT_LANDED
+
+
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """Replace `zip_bytes` by `status`, `error_text`, the record `widths` and `byte_count`."""
+    others = [name for name in archives.columns if name != "zip_bytes"]
+    # The generator keeps Catalyst from unpacking a file once more for each filter on the result.
+    inspected = F.inline(F.array(inspect_archive("zip_bytes")))
+    return archives.select(*others, inspected, F.length("zip_bytes").cast("bigint").alias("byte_count"))
+
+
+def delivered_records() -> Column:
+    """How many records an inspected archive contributes: none unless all of it can be read."""
+    return F.when(F.col("status") == "ok", F.size("widths")).otherwise(0).cast("bigint")
+
+
+def audit_archives(listed: DataFrame, archives: DataFrame) -> DataFrame:
+    """The status of every file that is listed, has landed, or both."""
+    listings = listed.groupBy("file_name").agg(F.count("*").alias("times_listed"))
+    landed = inspect_archives(archives).withColumn("record_count", delivered_records())
+    has_landed = F.col("status").isNotNull()
+    return listings.join(landed, "file_name", "full").select(
+        "file_name",
+        F.coalesce("times_listed", F.lit(0)).alias("times_listed"),
+        F.coalesce("status", F.lit("absent")).alias("status"),
+        "byte_count",
+        F.coalesce("record_count", F.lit(0)).alias("record_count"),
+        F.when(has_landed, F.col("error_text")).otherwise(NOT_LANDED).alias("error_text"),
+    )
+
+
+def record_widths(archives: DataFrame, expected: int = len(FEED_FIELDS)) -> DataFrame:
+    """Per undamaged archive, its records narrower and wider than expected.
+
+    `layout_changed` is true where all records agree on another width, which stray tabs cannot explain.
+    """
+    narrowest, widest = F.array_min("widths"), F.array_max("widths")
+    return (
+        inspect_archives(archives)
+        .where(F.col("status") != "damaged")
+        .select(
+            "file_name",
+            F.size("widths").cast("bigint").alias("record_count"),
+            F.size(F.filter("widths", lambda width: width < expected)).cast("bigint").alias("short_records"),
+            F.size(F.filter("widths", lambda width: width > expected)).cast("bigint").alias("wide_records"),
+            narrowest.alias("min_width"),
+            widest.alias("max_width"),
+            F.coalesce((narrowest == widest) & (widest != expected), F.lit(False)).alias("layout_changed"),
+        )
+    )
+
+
+def verify_archives(archives: DataFrame, listed: DataFrame) -> DataFrame:
+    """Compare each archive's size and MD5 with what any line of the index claims for it."""
+    measured = archives.select(
+        "file_name", F.length("zip_bytes").cast("bigint").alias("byte_count"), F.md5("zip_bytes").alias("checksum")
+    )
+    claims = listed.select(
+        "file_name", "claimed_size", ascii_lower("claimed_checksum").alias("claimed_checksum"), F.lit(True).alias("is_listed")
+    ).distinct()
+    size_matches = F.col("claimed_size") == F.col("byte_count").cast("string")
+    verdict = (
+        F.when(F.count("is_listed") == 0, "unlisted")
+        .when(F.count("claimed_size") == 0, "no_claim")
+        .when(F.bool_or(size_matches & (F.col("claimed_checksum") == F.col("checksum"))), "match")
+        .when(F.bool_or(size_matches), "wrong_checksum")
+        .otherwise("wrong_size")
+    )
+    return measured.join(claims, "file_name", "left").groupBy(*measured.columns).agg(verdict.alias("verdict"))

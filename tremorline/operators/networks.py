@@ -1,0 +1,150 @@
+"""Events, countries and actors as networks: stories, incidents, regions and centrality.
+
+Where many rows look up one key, such as a giant story's size, the lookup table is written down first.
+Both sides of the join are then plain shuffles, which adaptive execution can split.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tremorline.functions.aggregates import sums
+from tremorline.functions.times import day_of, parse_feed_time
+from tremorline.functions.urls import ascii_lower, has_outlet
+from tremorline.operators.anomalies import THRESHOLD, is_escalated, score_history
+from tremorline.operators.cleaning import conflict_events, first_arrivals, typed_records, with_root_codes
+from tremorline.operators.components import connected_components, with_component
+from tremorline.operators.grids import on_globe, touching_cells, with_cell
+from tremorline.operators.pagerank import pagerank
+from tremorline.storage.scratch import Scratch
+
+# About 11 km: the spread of the coordinates that different reports give for one town.
+INCIDENT_RADIUS = 0.1
+
+_ACTORS = ("actor1_name", "actor2_name")
+
+
+def stories(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Group event ids that share a `source_url`, directly or through a chain of other ids and URLs.
+
+    Each URL is stood in for by its lowest event id, its lead. Only an id that has several URLs can
+    connect two leads, so the graph that needs iterating is a small part of the input.
+    """
+    mentions = mentions.select("event_id", "source_url").where(F.col("source_url").isNotNull())
+    articles = scratch.keep(
+        mentions.where(has_outlet("source_url")).groupBy("source_url").agg(F.min("event_id").alias("lead"))
+    ).rows
+    links = scratch.keep(mentions.join(articles, "source_url").select("event_id", "lead")).rows
+    homes = scratch.keep(
+        links.groupBy("event_id").agg(F.min("lead").alias("home"), (F.min("lead") < F.max("lead")).alias("bridges"))
+    ).rows
+    labels = connected_components(links.join(homes.where("bridges"), "event_id").select("home", "lead"), scratch)
+
+    one, none = F.lit(1), F.lit(0)
+    parts = homes.select("home", one, none).union(articles.select("lead", none, one))
+    sizes = (
+        with_component(parts.toDF("lead", "story_events", "story_urls"), "lead", labels, "story_id")
+        .groupBy("story_id")
+        .agg(*sums("story_events", "story_urls"))
+    )
+    members = with_component(homes, "home", labels, "story_id")
+    return members.join(scratch.keep(sizes).rows, "story_id").select("event_id", "story_id", "story_events", "story_urls")
+
+
+def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RADIUS) -> DataFrame:
+    """Link the conflict events that report the same real incident. One row per event.
+
+    Reports are linked if they name the same actors doing the same kind of action on the same stated
+    day, in the same or touching cells of a grid `radius` degrees wide. Reports closer than `radius`
+    are therefore always linked, and more distant ones through chains. The day that a report states is
+    used, not the day it appeared, so late coverage joins its incident and a daily recurrence does not
+    merge into one. A report that names no actor, or has no usable place, stays alone.
+
+    `incident_id` is the incident's lowest event id. `incident_weight` adds up to 1 over an incident,
+    so summing it counts incidents in place of reports.
+    """
+    reports = scratch.keep(_incident_reports(records, radius)).rows
+    site_key = ["signature", "cell_x", "cell_y"]
+    sites = scratch.keep(reports.groupBy(*site_key).agg(F.min("event_id").alias("site"))).rows
+    labels = connected_components(touching_cells(sites, "site", within=["signature"]), scratch)
+    linked = scratch.keep(
+        with_component(reports.join(sites, site_key), "site", labels, "incident_id").drop("site", *site_key)
+    ).rows
+    sizes = linked.groupBy("incident_id").agg(
+        F.count("*").alias("incident_events"), F.count_distinct("source_url").alias("incident_articles")
+    )
+    return linked.join(scratch.keep(sizes).rows, "incident_id").select(
+        "event_id",
+        "incident_id",
+        "incident_date",
+        "root_code",
+        "incident_events",
+        "incident_articles",
+        (1 / F.col("incident_events")).alias("incident_weight"),
+    )
+
+
+def _incident_reports(records: DataFrame, radius: float) -> DataFrame:
+    def normalised(actor: str) -> Column:
+        return F.coalesce(F.trim(F.regexp_replace(ascii_lower(actor), r"[\s\p{Punct}]+", " ")), F.lit(""))
+
+    events = conflict_events(records, optional=["source_url"], carry=["sql_date", *_ACTORS])
+    stated_day = day_of(parse_feed_time(F.concat("sql_date", F.lit("000000"))))
+    # The feed puts what it could not place at (0, 0).
+    is_placed = on_globe() & ((F.col("lon") != 0) | (F.col("lat") != 0))
+    stands_alone = F.when(~is_placed | (F.concat(*_ACTORS) == ""), F.col("event_id"))
+    reports = (
+        first_arrivals(events, "event_ts", "root_code", "lat", "lon", "source_url", "sql_date", *_ACTORS)
+        .withColumns({actor: normalised(actor) for actor in _ACTORS})
+        .withColumn("incident_date", F.coalesce(stated_day, day_of("event_ts")))
+        .withColumn("signature", F.concat_ws("|", "incident_date", "root_code", *_ACTORS, stands_alone))
+    )
+    return (
+        with_cell(reports, radius)
+        .fillna({"cell_x": 0, "cell_y": 0})
+        .select("event_id", "incident_date", "root_code", "source_url", "signature", "cell_x", "cell_y")
+    )
+
+
+def escalated_regions(
+    events: DataFrame, boundaries: DataFrame, scratch: Scratch, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Group the countries escalated on a day with their neighbours that are escalated on that day too.
+
+    Countries are neighbours if their shapes share a vertex. `region_code` is a region's lowest code.
+    """
+    escalated = scratch.keep(
+        score_history(events)
+        .where(is_escalated(threshold))
+        .select("event_date", "country_code", "z_score", F.concat_ws(" ", "event_date", "country_code").alias("node"))
+    ).rows
+    # Linking each country at a meeting point to the lowest one there connects them without pairing all.
+    lowest_there = F.min("node").over(Window.partitionBy("event_date", "meeting"))
+    edges = escalated.join(_border_meetings(boundaries), "country_code").select("node", lowest_there.alias("lowest"))
+    region = Window.partitionBy("component")
+    return with_component(escalated, "node", connected_components(edges, scratch)).select(
+        "event_date",
+        "country_code",
+        "z_score",
+        F.min("country_code").over(region).alias("region_code"),
+        F.count("*").over(region).cast("int").alias("region_size"),
+    )
+
+
+def _border_meetings(boundaries: DataFrame) -> DataFrame:
+    """Each distinct set of countries that meet at a vertex, once for each `country_code` in it."""
+    return (
+        boundaries.select("country_code", F.explode(F.flatten(F.flatten("polygons"))).alias("position"))
+        .groupBy(F.get("position", 0), F.get("position", 1))
+        .agg(F.sort_array(F.collect_set("country_code")).alias("meeting"))
+        .where(F.size("meeting") > 1)
+        .select("meeting", F.explode("meeting").alias("country_code"))
+        .distinct()
+    )
+
+
+def actor_ranks(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The PageRank of each actor in the network of who acted on whom in conflict events."""
+    events = typed_records(with_root_codes(records), ["event_id"], carry=_ACTORS).where(F.col("event_id").isNotNull())
+    links = first_arrivals(events, *_ACTORS).select(*_ACTORS).toDF("source", "target")
+    ranks = pagerank(links.where(F.col("source") != F.col("target")), scratch)
+    return ranks.toDF("actor_name", "actions_made", "actions_received", "centrality")

@@ -1,0 +1,102 @@
+"""Reports on the feed's records: how clean their fields are, and what becomes of them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tremorline.functions.aggregates import sums
+from tremorline.functions.times import feed_date
+from tremorline.operators.cleaning import (
+    RECORD_KEY,
+    REQUIRED_VALUES,
+    TYPED_VALUES,
+    record_points,
+    rejection_reason,
+    typed_records,
+)
+from tremorline.operators.locating import CountryIndex
+from tremorline.schemas import FEED_FIELDS, FEED_ROWS, STRING, schema
+from tremorline.settings import CONFLICT, RootCodeRange
+
+QUARANTINE = schema(FEED_ROWS, outcome=STRING)
+FAULTS = ("bad_root_code", "no_id", "no_time", "no_point", "no_country")
+
+
+def field_quality(records: DataFrame) -> DataFrame:
+    """Per feed day and numeric or time field, the records where it is missing, malformed or valid."""
+    values = [value for name, value in TYPED_VALUES.items() if name != "source_url"]
+    # Null where a field is missing, else whether it parses: all that has to be shuffled to drop copies.
+    verdicts = [F.when(F.col(v.field).isNotNull(), v.column().isNotNull()).alias(v.field) for v in values]
+    counts = [
+        F.struct(
+            F.lit(field).alias("field_name"),
+            F.count_if(F.col(field).isNull()).alias("missing_count"),
+            F.count_if(~F.col(field)).alias("malformed_count"),
+            F.count_if(field).alias("valid_count"),
+        )
+        for field, _ in values
+    ]
+    return (
+        records.select(*RECORD_KEY, *verdicts)
+        .distinct()
+        .groupBy(feed_date("file_name").alias("feed_date"))
+        .agg(F.array(*counts).alias("fields"))
+        .select("feed_date", F.inline("fields"))
+    )
+
+
+def screen_records(records: DataFrame, countries: CountryIndex, root_codes: RootCodeRange = CONFLICT) -> DataFrame:
+    """Each distinct record's key, typed `event_id` and `outcome`, which is null if it can enter the log.
+
+    Only the faulty records keep their fields, in the struct `raw`, so the others travel light.
+    """
+    typed = typed_records(records, REQUIRED_VALUES, carry=FEED_FIELDS)
+    outcome = F.coalesce(rejection_reason(root_codes), F.when(F.col("country_code").isNull(), "no_country"))
+    raw = F.when(F.col("outcome").isin(*FAULTS), F.struct(*FEED_FIELDS))
+    return (
+        countries.assign(typed)
+        .withColumn("outcome", outcome)
+        .select(*RECORD_KEY, "event_id", "outcome", raw.alias("raw"))
+        .distinct()
+    )
+
+
+def faulty_records(screened: DataFrame) -> DataFrame:
+    """The screened records to set aside, in the shape of `QUARANTINE`."""
+    return screened.where(F.col("outcome").isin(*FAULTS)).select(*RECORD_KEY, "raw.*", "outcome")
+
+
+def funnel(screened: DataFrame, log: DataFrame) -> DataFrame:
+    """Count the screened records per feed day and final outcome.
+
+    A record that passed the screening is a 'known_id', a 'repeated_id' or a 'new_event'.
+    """
+    passed_id = F.when(F.col("outcome").isNull(), F.col("event_id")).alias("event_id")
+    tallies = screened.groupBy(passed_id, "outcome", feed_date("file_name").alias("feed_date")).count()
+    # File names start with their date, so an id's first record lies in the earliest of its days.
+    is_first_day = F.col("feed_date") == F.min("feed_date").over(Window.partitionBy("event_id"))
+    settled = F.coalesce("outcome", F.when(F.col("is_logged"), "known_id"))
+    new_events = F.col("new_events")
+    outcomes = F.create_map(
+        F.coalesce(settled, F.lit("repeated_id")), F.col("count") - new_events, F.lit("new_event"), new_events
+    )
+    return (
+        tallies.join(log.select("event_id", F.lit(True).alias("is_logged")), "event_id", "left")
+        .withColumn("new_events", (settled.isNull() & is_first_day).cast("bigint"))
+        .select("feed_date", F.explode(outcomes).alias("outcome", "record_count"))
+        .where(F.col("record_count") > 0)
+        .groupBy("feed_date", "outcome")
+        .agg(*sums("record_count"))
+    )
+
+
+def code_crosswalk(records: DataFrame, countries: CountryIndex) -> DataFrame:
+    """How often each of the feed's own country codes falls in each country, and its most usual one."""
+    coded = records.withColumnRenamed("action_geo_country_code", "feed_code").where(F.col("feed_code").isNotNull())
+    per_code = Window.partitionBy("feed_code")
+    return (
+        countries.locate(record_points(coded, carry=["feed_code"]))
+        .groupBy("feed_code", "country_code")
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("code_share", F.col("record_count") / F.sum("record_count").over(per_code))
+        .withColumn("is_best", F.row_number().over(per_code.orderBy(F.desc("record_count"), "country_code")) == 1)
+    )

@@ -1,0 +1,102 @@
+"""File access on shared storage: small metadata files from the application, payloads from tasks."""
+
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark is configured for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._path_class(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(given).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.uri}/{name}"
+
+    def _matches(self, pattern: str) -> list:
+        return self._fs.globStatus(self._path_class(self / pattern)) or []
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(self / "")
+
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match a pattern, sorted."""
+        return [self._relative(status) for status in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The last path that `glob` would give, without fetching the others."""
+        matches = self._matches(pattern)
+        return self._relative(matches[-1]) if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path_class(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear complete or not at all. Returns False if the name is taken."""
+        draft, target = self._path_class(self / f"_draft-{uuid.uuid4().hex}"), self._path_class(self / name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
+            return True
+        self._fs.delete(draft, False)
+        return False
+
+
+class OwnedFolder(Folder):
+    """A folder under a new random name. Nobody else's files can be in it, so it may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tremorline-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path_class(self.uri), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the file system remove the folder when the application ends."""
+        self._fs.mkdirs(self._path_class(self.uri))
+        self._fs.deleteOnExit(self._path_class(self.uri))
+
+
+def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path for a `Folder.uri`. Tasks have no access to Hadoop's."""
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row of (file name, bytes) as one file, from the executors.
+
+    A file gets its name only once it is complete, so a retried task just writes it again and a
+    stream that watches the folder never sees half of it.
+    """
+    uri = Folder(files.sparkSession, folder).uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_location(uri)
+        filesystem.create_dir(root)
+        draft = f"{root}/_draft-{uuid.uuid4().hex}"
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                if "/" in name:
+                    raise ValueError(f"not a plain file name: {name!r}")
+                with filesystem.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                filesystem.move(draft, f"{root}/{name}")
+            yield batch.select(["name"])
+
+    files.toDF("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()

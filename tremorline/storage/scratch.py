@@ -1,0 +1,79 @@
+"""Intermediate tables on shared storage.
+
+Writing a result down cuts its lineage, survives the loss of any executor and tells the planner its
+true size, which is what broadcast and skew handling go by.
+"""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+from typing import Any, Self
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tremorline.storage.files import OwnedFolder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+
+
+def write_measured(rows: DataFrame, path: str, *partition_by: str, **metrics: Column) -> dict[str, Any]:
+    """Write Parquet to a new folder. Returns `row_count` and the metrics, measured in the same pass."""
+    observation = Observation()
+    measures = [metric.alias(name) for name, metric in {"row_count": F.count("*"), **metrics}.items()]
+    rows.observe(observation, *measures).write.partitionBy(*partition_by).parquet(path)
+    return observation.get
+
+
+@dataclass(frozen=True)
+class Kept:
+    """An intermediate result that has been written down."""
+
+    rows: DataFrame
+    row_count: int
+    metrics: dict[str, Any]
+
+
+class Scratch:
+    """A private folder under `spark.checkpoint.dir`.
+
+    Use it in a `with` block for work that ends inside the block, and `Scratch.until_exit` for
+    results that are handed to the caller unread.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = OwnedFolder(spark, shared_folder(spark))
+
+    @classmethod
+    def until_exit(cls, spark: SparkSession) -> Self:
+        """Scratch space that is removed when the application ends."""
+        scratch = cls(spark)
+        scratch._folder.remove_at_exit()
+        return scratch
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def new_path(self, purpose: str) -> str:
+        """The path of a folder that does not exist yet."""
+        return self._folder / f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+    def keep(self, rows: DataFrame, **metrics: Column) -> Kept:
+        """Compute `rows` once, measuring the aggregates in `metrics` on the way."""
+        path = self.new_path("table")
+        measured = write_measured(rows, path, **metrics)
+        return Kept(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["row_count"], measured)
