@@ -1,46 +1,42 @@
 """Aggregates whose handling of nulls and empty groups differs from Spark's."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A standard deviation below this is rounding noise of a constant series.
 MIN_DEVIATION = 1e-9
 
 
-def strict_max(name: str, window: WindowSpec | None = None) -> Column:
-    """The maximum of a group or window, or null if any of its values is null."""
-    has_null, highest = F.bool_or(F.col(name).isNull()), F.max(name)
-    if window is not None:
-        has_null, highest = has_null.over(window), highest.over(window)
-    return F.when(~has_null, highest)
+def strict_max(name: str) -> Column:
+    """The maximum under the column's own name, or null if any of the values is null."""
+    return F.expr(f"CASE WHEN count({name}) = count(*) THEN max({name}) END AS {name}")
 
 
 def partly_null(name: str) -> Column:
     """Whether a group has both null and non-null values."""
-    return (F.count(name) > 0) & (F.count(name) < F.count("*"))
+    return F.expr(f"count({name}) NOT IN (0, count(*))")
 
 
 def disagrees(name: str) -> Column:
     """Whether a group has two different values, null being a value of its own."""
-    return partly_null(name) | ~F.min(name).eqNullSafe(F.max(name))
+    return partly_null(name) | F.expr(f"min({name}) IS DISTINCT FROM max({name})")
 
 
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name, to roll totals up to a coarser grain."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def sum_where(condition: Column, name: str) -> Column:
-    """The sum over the rows that meet a condition, 0 if there are none."""
-    return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+def sum_where(condition: str, name: str) -> Column:
+    """The sum over the rows that meet an SQL condition, 0 if there are none."""
+    return F.expr(f"coalesce(sum({name}) FILTER (WHERE {condition}), 0)")
 
 
 def most_frequent(name: str, count: str) -> Column:
     """Among pre-counted rows, the value with the greatest count, and the lowest value on a tie."""
-    return F.min_by(name, F.struct(-F.col(count), name))
+    return F.expr(f"min_by({name}, struct(-{count}, {name}))")
 
 
-def z_score(value: Column | str, mean: Column | str, deviation: Column | str) -> Column:
+def z_score(value: str, mean: str, deviation: str) -> Column:
     """The distance from the mean in deviations; null where the baseline does not vary."""
-    value, mean, deviation = (F.col(c) if isinstance(c, str) else c for c in (value, mean, deviation))
-    return F.when(deviation >= MIN_DEVIATION, F.try_divide(value - mean, deviation))
+    return F.expr(f"CASE WHEN {deviation} >= {MIN_DEVIATION} THEN try_divide({value} - {mean}, {deviation}) END")

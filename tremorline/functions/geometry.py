@@ -1,50 +1,45 @@
-"""Plane geometry on longitude (x) and latitude (y), in degrees.
+"""Plane geometry on longitude (x) and latitude (y), in degrees, as SQL expressions.
 
 An edge is a struct (x1, y1, x2, y2) that points upwards: y1 <= y2. Two countries therefore do the
 same arithmetic on the border that they share, and rounding cannot put a point inside both.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def cell_of(degrees: Column, size: float) -> Column:
+def cell_of(degrees: str, size: float) -> str:
     """The number of the grid cell along one axis; null for a coordinate too large for any grid."""
-    return F.floor(degrees / size).try_cast("int")
+    return f"try_cast(floor(({degrees}) / double({size!r})) AS int)"
 
 
-def upward_edge(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """The edge between two points, lower end first."""
+def cells_between(start: str, end: str, size: float) -> str:
+    """An array of the cells from one coordinate to another, in either direction."""
+    return f"sequence({cell_of(start, size)}, {cell_of(end, size)})"
 
-    def edge(*coordinates: Column) -> Column:
-        return F.struct(*(value.alias(name) for value, name in zip(coordinates, ("x1", "y1", "x2", "y2"))))
 
-    return F.when(y1 <= y2, edge(x1, y1, x2, y2)).otherwise(edge(x2, y2, x1, y1))
+def upward_edge(x1: str, y1: str, x2: str, y2: str) -> str:
+    """The edge between two points, lower end first."""
+    edge = "named_struct('x1', {}, 'y1', {}, 'x2', {}, 'y2', {})".format
+    return f"if({y1} <= {y2}, {edge(x1, y1, x2, y2)}, {edge(x2, y2, x1, y1)})"
 
 
-def ray_crossings(x: Column, y: Column, edges: Column) -> Column:
+def ray_crossings(x: str, y: str, edges: str) -> str:
     """How many of an array of edges a ray from the point to the east crosses; null on an edge.
 
     This is the division-free crossing test of Hormann and Agathos, "The point in polygon problem for
     arbitrary polygons", Computational Geometry 20(3), 2001.
     """
-
-    def crossing(edge: Column) -> Column:
-        side = (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-        alongside = x.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2))
-        return (
-            F.when((y < edge.y1) | (y > edge.y2), 0)
-            .when(alongside & (side == 0), None)
-            .otherwise(((y < edge.y2) & (side > 0)).cast("int"))
-        )
-
-    return F.aggregate(edges, F.lit(0), lambda total, edge: total + crossing(edge))
+    side = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+    return f"""aggregate({edges}, 0, (crossings, e) ->
+        CASE WHEN {y} < e.y1 OR {y} > e.y2 THEN crossings
+             WHEN {side} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) THEN NULL
+             WHEN {side} > 0 AND {y} < e.y2 THEN crossings + 1
+             ELSE crossings
+        END)"""
 
 
-def distance_to_edge(x: Column, y: Column, edge: Column) -> Column:
+def distance_to_edge(x: str, y: str, edge: str) -> str:
     """The distance from a point to the nearest point of an edge."""
-    run, rise = edge.x2 - edge.x1, edge.y2 - edge.y1
-    along = F.try_divide((x - edge.x1) * run + (y - edge.y1) * rise, run * run + rise * rise)
-    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    across_x, across_y = x - (edge.x1 + along * run), y - (edge.y1 + along * rise)
-    return F.sqrt(across_x * across_x + across_y * across_y)
+    run, rise = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+    east, north = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
+    projection = f"try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise})"
+    along = f"least(greatest({projection}, 0), 1)"
+    return f"hypot({east} - {along} * {run}, {north} - {along} * {rise})"

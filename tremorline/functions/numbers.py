@@ -8,22 +8,22 @@ _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _PLAIN_INTEGER = r"^\d{1,18}+\z"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(field: str) -> Column:
     """A finite double, written in decimal with optional padding, sign and exponent."""
-    value = text.try_cast("double")
-    # Zero times infinity is NaN, which turns an overflow such as "1e999" into null.
-    return F.when(text.rlike(_NUMBER) & (value * 0 == 0), value)
+    # Taking the remainder by infinity changes no finite number and makes NaN of an overflow like "1e999".
+    finite = f"nanvl(try_cast({field} AS double) % double('inf'), NULL)"
+    return F.expr(f"CASE WHEN {field} RLIKE r'{_NUMBER}' THEN {finite} END")
 
 
-def parse_whole_number(text: Column) -> Column:
+def parse_whole_number(field: str) -> Column:
     """A 64-bit integer in any notation of `parse_number`: "014", "14.0" and "1.4e1" are 14."""
-    rough = text.try_cast("double")
+    rough = f"try_cast({field} AS double)"
     # The decimal keeps the digits that a double loses. It is reached only for whole, non-zero
     # doubles, because scaling a decimal such as "1e-999999999" would not end.
-    exact = text.try_cast("decimal(38,19)")
-    return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER), None)
-        .when(rough == 0, 0)
-        .when((rough % 1 == 0) & (exact % 1 == 0), exact.try_cast("bigint"))
-    )
+    exact = f"try_cast({field} AS decimal(38, 19))"
+    return F.expr(f"""
+        CASE WHEN {field} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({field} AS bigint)
+             WHEN {field} NOT RLIKE r'{_NUMBER}' OR {rough} % 1 != 0 THEN NULL
+             WHEN {rough} = 0 THEN 0
+             WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
+        END""")

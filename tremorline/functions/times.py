@@ -22,10 +22,10 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_seconds(F.lit(math.floor(as_utc(moment).timestamp())))
 
 
-def parse_feed_time(text: Column) -> Column:
+def parse_feed_time(text: Column | str) -> Column:
     """The time named by exactly 14 digits, `yyyyMMddHHmmss`; null if there is no such time."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
-    return F.when(text.rlike(r"^(?!0000)\d{14}\z"), parsed)
+    return F.when(F.rlike(text, F.lit(r"^(?!0000)\d{14}\z")), parsed)
 
 
 def format_time(timestamp: Column | str) -> Column:

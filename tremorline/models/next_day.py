@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.times import day_of
 from tremorline.operators.anomalies import BASELINE_DAYS, day_tones, is_escalated, score_history
-from tremorline.operators.timeline import by_country, newest_event, spread_countries
+from tremorline.operators.ordering import spread
+from tremorline.operators.timeline import by_country, newest_event
 from tremorline.storage.scratch import Scratch
 
 # With fewer training rows than this, a model would learn noise and the plain baseline is used.
@@ -35,9 +36,9 @@ def forecast_tones(events: DataFrame, scratch: Scratch, test_days: int = 28) ->
     baseline = F.col("baseline_tone")
     novelty = 1 / F.row_number().over(by_country())
     days = scratch.keep(
-        spread_countries(day_tones(events))
+        spread(day_tones(events), "country_code")
         .withColumn("baseline_tone", F.avg("day_tone").over(earlier))
-        .withColumn("inputs", F.array(*_recent_departures(baseline), novelty, novelty * baseline))
+        .withColumn("inputs", F.array(*map(F.expr, _recent_departures("baseline_tone")), novelty, novelty * baseline))
         .where(baseline.isNotNull())
         .withColumns({"label": F.col("day_tone") - baseline, "is_test": _is_test_day(events, test_days)}),
         training_rows=F.count_if(~F.col("is_test")),
@@ -61,15 +62,14 @@ def escalation_risks(events: DataFrame, scratch: Scratch, test_days: int = 60) -
     Crises last some days, so recent departures from the norm say the most. The other features tell
     how likely a country is to cross the threshold by noise: a thin baseline, or few events a day.
     """
-    deviation = F.col("baseline_stddev")
     recent_scores = [
-        F.least(F.greatest(F.try_divide(departure, deviation), F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
-        for departure in _recent_departures(F.col("baseline_mean"))
+        F.expr(f"least(greatest(try_divide({departure}, baseline_stddev), -{_LARGEST_SCORE}), {_LARGEST_SCORE})")
+        for departure in _recent_departures("baseline_mean")
     ]
     noise = [
-        _evidence(1),
-        F.log(deviation + 0.1),
-        F.try_divide(F.lit(1), "baseline_days"),
+        F.expr(_evidence(1)),
+        F.expr("ln(baseline_stddev + 0.1)"),
+        F.expr("try_divide(1, baseline_days)"),
         F.avg(1 / F.col("tone_count")).over(by_country().rangeBetween(-BASELINE_DAYS, -1)),
     ]
     days = scratch.keep(
@@ -94,16 +94,16 @@ def _is_test_day(events: DataFrame, test_days: int) -> Column:
     return F.datediff(day_of(newest_event(events)), "event_date") < test_days
 
 
-def _evidence(days: int, value: Column | float = 1.0) -> Column:
+def _evidence(days: int, value: str = "1") -> str:
     """The sum of `value` over the previous days, each weighted by how reliable its tone is."""
-    weight = F.col("tone_count") / (F.col("tone_count") + 1)
-    return F.coalesce(F.sum(weight * value).over(by_country().rangeBetween(-days, -1)), F.lit(0.0))
+    frame = f"PARTITION BY country_code ORDER BY unix_date(event_date) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
+    return f"coalesce(sum({value} * tone_count / (tone_count + 1)) OVER ({frame}), 0)"
 
 
-def _recent_departures(level: Column) -> list[Column]:
+def _recent_departures(level: str) -> list[str]:
     """How far the tone lay from `level` in each look-back, shrunk towards 0 where there is little to go by."""
     return [
-        (_evidence(days, F.col("day_tone")) - level * _evidence(days)) / (_evidence(days) + _PRIOR_WEIGHT)
+        f"({_evidence(days, 'day_tone')} - {level} * {_evidence(days)}) / ({_evidence(days)} + {_PRIOR_WEIGHT})"
         for days in _LOOK_BACK_DAYS
     ]
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.times import day_of
 from tremorline.operators.anomalies import BASELINE_DAYS, day_tones
-from tremorline.operators.timeline import newest_event, spread_countries
+from tremorline.operators.ordering import spread
+from tremorline.operators.timeline import newest_event
 from tremorline.schemas import INT, schema
 
 MIN_REGIME_DAYS = 30
@@ -47,7 +48,7 @@ def find_regimes(events: DataFrame, min_days: int = MIN_REGIME_DAYS, min_shift:
     in_order = Window.partitionBy("country_code").orderBy("regime_no")
     began_within_norm = F.datediff(day_of(newest_event(events)), "start_date") < BASELINE_DAYS
     return (
-        spread_countries(days)
+        spread(days, "country_code")
         .groupBy("country_code")
         .applyInPandas(number_regimes, schema(days.schema, regime_no=INT))
         .groupBy("country_code", "regime_no")

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from tremorline.functions.aggregates import MIN_DEVIATION, sum_where, sums, z_score
 from tremorline.functions.times import day_of
 from tremorline.operators.articles import top_articles
+from tremorline.operators.ordering import spread
 from tremorline.operators.reputation import TrustedDomains
-from tremorline.operators.timeline import (
-    by_country,
-    fill_calendar,
-    newest_event,
-    oldest_event,
-    spread_countries,
-    trailing,
-)
+from tremorline.operators.summaries import mean_tone
+from tremorline.operators.timeline import by_country, fill_calendar, newest_event, oldest_event, trailing
 from tremorline.operators.tone import totals_by_age
 
 # The days before the scored one that make up its norm: with that day, one year.
@@ -29,33 +24,27 @@ VOLUME_BASELINE_DAYS = 30
 
 SCORE_COLUMNS = ("country_code", "current_tone", "baseline_days", "baseline_mean", "baseline_stddev", "z_score")
 
+_CURRENT = "age_days = 0"
+_BASELINE = f"age_days >= 1 AND age_days <= {BASELINE_DAYS}"
+
 
 def is_escalated(threshold: float = THRESHOLD) -> Column:
     """Whether a row's `z_score` is an escalation; null without a score."""
     return F.col("z_score") <= -threshold
 
 
-def _is_current() -> Column:
-    return F.col("age_days") == 0
-
-
-def _is_baseline() -> Column:
-    return F.col("age_days").between(1, BASELINE_DAYS)
-
-
 def _scores(totals: DataFrame) -> DataFrame:
-    tone = F.try_divide("tone_sum", "tone_count")
-    baseline_tone = F.when(_is_baseline(), tone)
-    deviation = F.stddev_samp(baseline_tone)
+    deviation = f"stddev_samp(tone) FILTER (WHERE {_BASELINE})"
     return (
-        totals.groupBy("country_code")
+        totals.withColumn("tone", F.try_divide("tone_sum", "tone_count"))
+        .groupBy("country_code")
         .agg(
-            F.max(F.when(_is_current(), tone)).alias("current_tone"),
-            F.count(baseline_tone).alias("baseline_days"),
-            F.avg(baseline_tone).alias("baseline_mean"),
-            F.when(deviation < MIN_DEVIATION, 0.0).otherwise(deviation).alias("baseline_stddev"),
-            sum_where(_is_current(), "event_count").alias("all_current"),
-            sum_where(_is_baseline(), "event_count").alias("all_baseline"),
+            F.expr(f"max(tone) FILTER (WHERE {_CURRENT}) AS current_tone"),
+            F.expr(f"count(tone) FILTER (WHERE {_BASELINE}) AS baseline_days"),
+            F.expr(f"avg(tone) FILTER (WHERE {_BASELINE}) AS baseline_mean"),
+            F.expr(f"if({deviation} < {MIN_DEVIATION}, 0, {deviation}) AS baseline_stddev"),
+            sum_where(_CURRENT, "event_count").alias("all_current"),
+            sum_where(_BASELINE, "event_count").alias("all_baseline"),
         )
         .withColumn("z_score", z_score("current_tone", "baseline_mean", "baseline_stddev"))
     )
@@ -88,17 +77,13 @@ def action_shifts(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     totals = totals_by_age(events, "root_code").where(F.col("age_days") <= BASELINE_DAYS)
     all_actions = totals.groupBy("country_code", "age_days").agg(*sums("event_count", "tone_sum", "tone_count"))
     escalated = _scores(all_actions).where(is_escalated(threshold))
-
-    def tone(period: Column) -> Column:
-        return F.try_divide(sum_where(period, "tone_sum"), sum_where(period, "tone_count"))
-
     return (
         totals.groupBy("country_code", "root_code")
         .agg(
-            sum_where(_is_current(), "event_count").alias("current_events"),
-            sum_where(_is_baseline(), "event_count").alias("baseline_events"),
-            tone(_is_current()).alias("current_tone"),
-            tone(_is_baseline()).alias("baseline_tone"),
+            sum_where(_CURRENT, "event_count").alias("current_events"),
+            sum_where(_BASELINE, "event_count").alias("baseline_events"),
+            mean_tone(_CURRENT).alias("current_tone"),
+            mean_tone(_BASELINE).alias("baseline_tone"),
         )
         .join(escalated.select("country_code", "all_current", "all_baseline"), "country_code")
         .select(
@@ -135,7 +120,7 @@ def score_history(events: DataFrame) -> DataFrame:
         "baseline_mean": F.avg("day_tone").over(year_before),
         "baseline_stddev": F.stddev_samp("day_tone").over(year_before),
     }
-    scored = spread_countries(day_tones(events)).withColumns(baseline)
+    scored = spread(day_tones(events), "country_code").withColumns(baseline)
     return scored.withColumn("z_score", z_score("day_tone", "baseline_mean", "baseline_stddev"))
 
 

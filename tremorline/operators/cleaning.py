@@ -16,11 +16,13 @@ RECORD_KEY = ("file_name", "line_no")
 
 
 class TypedValue(NamedTuple):
+    """A raw field and the way it is parsed."""
+
     field: str
-    parse: Callable[[Column], Column]
+    parse: Callable[[str], Column]
 
     def column(self) -> Column:
-        return self.parse(F.col(self.field))
+        return self.parse(self.field)
 
 
 TYPED_VALUES = {
@@ -33,7 +35,7 @@ TYPED_VALUES = {
     "num_articles": TypedValue("num_articles", parse_whole_number),
     "lat": TypedValue("action_geo_lat", parse_number),
     "lon": TypedValue("action_geo_long", parse_number),
-    "source_url": TypedValue("source_url", lambda text: text),
+    "source_url": TypedValue("source_url", F.col),
 }
 TYPED_FIELDS = tuple(value.field for value in TYPED_VALUES.values())
 REQUIRED_VALUES = ("event_id", "event_ts", "root_code", "lat", "lon")
@@ -41,7 +43,7 @@ OPTIONAL_VALUES = tuple(name for name in TYPED_VALUES if name not in REQUIRED_VA
 
 
 def typed_records(
-    records: DataFrame, values: Sequence[str] = tuple(TYPED_VALUES), carry: Sequence[str | Column] = ()
+    records: DataFrame, values: Sequence[str] = tuple(TYPED_VALUES), carry: Sequence[str] = ()
 ) -> DataFrame:
     """Every record's key and chosen typed values, followed by the raw columns in `carry`.
 
@@ -52,19 +54,15 @@ def typed_records(
     return records.select(*RECORD_KEY, F.inline(F.array(F.struct(*parsed))), *carry)
 
 
-def has_point() -> Column:
-    return F.col("lat").isNotNull() & F.col("lon").isNotNull()
-
-
 def rejection_reason(root_codes: RootCodeRange = CONFLICT) -> Column:
     """Why a typed record cannot become an event, or null if it can."""
-    return (
-        F.when(F.col("root_code").isNull(), "bad_root_code")
-        .when(~F.col("root_code").between(root_codes.lowest, root_codes.highest), "not_conflict")
-        .when(F.col("event_id").isNull(), "no_id")
-        .when(F.col("event_ts").isNull(), "no_time")
-        .when(~has_point(), "no_point")
-    )
+    return F.expr(f"""
+        CASE WHEN root_code IS NULL THEN 'bad_root_code'
+             WHEN root_code < {root_codes.lowest} OR root_code > {root_codes.highest} THEN 'not_conflict'
+             WHEN event_id IS NULL THEN 'no_id'
+             WHEN event_ts IS NULL THEN 'no_time'
+             WHEN lat IS NULL OR lon IS NULL THEN 'no_point'
+        END""")
 
 
 def with_root_codes(records: DataFrame, root_codes: RootCodeRange = CONFLICT) -> DataFrame:
@@ -77,7 +75,7 @@ def conflict_events(
     records: DataFrame,
     root_codes: RootCodeRange = CONFLICT,
     optional: Sequence[str] = OPTIONAL_VALUES,
-    carry: Sequence[str | Column] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The typed records in the root code range that have an id, a time and a point.
 
@@ -89,7 +87,7 @@ def conflict_events(
 
 def record_points(records: DataFrame, values: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The typed records that have a point, whatever else they lack, once even if delivered twice."""
-    return typed_records(records, ("lat", "lon", *values), carry).where(has_point()).distinct()
+    return typed_records(records, ("lat", "lon", *values), carry).dropna(subset=["lat", "lon"]).distinct()
 
 
 def first_arrivals(events: DataFrame, *columns: str) -> DataFrame:

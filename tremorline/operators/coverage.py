@@ -27,32 +27,28 @@ def _repair_mode(gap_start: Column, clock: datetime) -> Column:
 
 def find_gaps(events: DataFrame, listed: DataFrame, clock: datetime) -> DataFrame:
     """The runs of quarter hours without any event, with the files that the feed lists for them."""
-    logged = events.select(periods_since_epoch("event_ts", SLOT_SECONDS).alias("quarter"), F.lit(True).alias("is_logged"))
-    files = (
-        listed.select("file_name")
-        .distinct()
-        .select(periods_since_epoch(slot_time("file_name"), SLOT_SECONDS).alias("quarter"), F.lit(False).alias("is_logged"))
-    )
+    files = listed.select("file_name").distinct().select(slot_time("file_name"), F.lit(False))
     quarters = (
-        logged.unionByName(files)
-        .groupBy("quarter")
-        .agg(F.bool_or("is_logged").alias("is_logged"), F.count("*").alias("row_count"))
+        events.selectExpr("event_ts AS moment", "true AS is_event")
+        .union(files)
+        .groupBy(periods_since_epoch("moment", SLOT_SECONDS).alias("quarter"))
+        .agg(F.expr("bool_or(is_event) AS is_logged"), F.expr("if(bool_or(is_event), 0, count(*)) AS unused_files"))
     )
     # The unpartitioned window sees one row per quarter hour, 35,040 a year, whatever the volume.
     in_time = Window.orderBy("quarter")
     gap_start = F.timestamp_seconds((F.col("quarter") + 1) * SLOT_SECONDS)
     return (
-        quarters.withColumn("files_so_far", F.sum(F.when(F.col("is_logged"), 0).otherwise(F.col("row_count"))).over(in_time))
+        quarters.withColumn("files_so_far", F.sum("unused_files").over(in_time))
         .where("is_logged")
         .withColumn("next", F.lead(F.struct("quarter", "files_so_far")).over(in_time))
         .select(
             gap_start.alias("gap_start"),
-            F.timestamp_seconds(F.col("next.quarter") * SLOT_SECONDS).alias("gap_end"),
-            (F.col("next.quarter") - F.col("quarter") - 1).alias("slot_count"),
-            (F.col("next.files_so_far") - F.col("files_so_far")).alias("listed_files"),
+            F.expr(f"timestamp_seconds(next.quarter * {SLOT_SECONDS}) AS gap_end"),
+            F.expr("next.quarter - quarter - 1 AS slot_count"),
+            F.expr("next.files_so_far - files_so_far AS listed_files"),
             _repair_mode(gap_start, clock).alias("repair_mode"),
         )
-        .where(F.col("slot_count") > 0)
+        .where("slot_count > 0")
     )
 
 

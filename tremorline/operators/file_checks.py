@@ -63,14 +63,12 @@ def verify_archives(archives: DataFrame, listed: DataFrame) -> DataFrame:
     measured = archives.select(
         "file_name", F.length("zip_bytes").cast("bigint").alias("byte_count"), F.md5("zip_bytes").alias("checksum")
     )
-    claims = listed.select(
-        "file_name", "claimed_size", ascii_lower("claimed_checksum").alias("claimed_checksum"), F.lit(True).alias("is_listed")
-    ).distinct()
+    claims = listed.selectExpr("file_name", "claimed_size", "claimed_checksum", "true AS is_listed").distinct()
     size_matches = F.col("claimed_size") == F.col("byte_count").cast("string")
     verdict = (
         F.when(F.count("is_listed") == 0, "unlisted")
         .when(F.count("claimed_size") == 0, "no_claim")
-        .when(F.bool_or(size_matches & (F.col("claimed_checksum") == F.col("checksum"))), "match")
+        .when(F.bool_or(size_matches & (ascii_lower("claimed_checksum") == F.col("checksum"))), "match")
         .when(F.bool_or(size_matches), "wrong_checksum")
         .otherwise("wrong_size")
     )

@@ -9,7 +9,7 @@ from tremorline.functions.aggregates import most_frequent, sums
 from tremorline.functions.geometry import cell_of
 from tremorline.operators.cleaning import conflict_events, first_arrivals
 from tremorline.operators.components import connected_components, with_component
-from tremorline.operators.summaries import tone_totals
+from tremorline.operators.summaries import mean_tone, tone_totals
 from tremorline.storage.scratch import Scratch
 
 # The cell size in degrees of each zoom level. Each is a multiple of the finest.
@@ -27,7 +27,7 @@ def on_globe() -> Column:
 
 def with_cell(points: DataFrame, size: float) -> DataFrame:
     """Add `cell_x` and `cell_y`."""
-    return points.withColumns({"cell_x": cell_of(F.col("lon"), size), "cell_y": cell_of(F.col("lat"), size)})
+    return points.selectExpr("*", f"{cell_of('lon', size)} AS cell_x", f"{cell_of('lat', size)} AS cell_y")
 
 
 def gridded_events(records: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def touching_cells(cells: DataFrame, node: str, within: Sequence[str] = ()) -> D
 
     Two cells touch exactly if they share a corner, and at most four cells meet at one.
     """
-    corners = [F.struct((F.col("cell_x") + x).alias("x"), (F.col("cell_y") + y).alias("y")) for x in (0, 1) for y in (0, 1)]
+    corners = [F.expr(f"struct(cell_x + {x} AS x, cell_y + {y} AS y)") for x in (0, 1) for y in (0, 1)]
     return (
         cells.select(*within, node, F.inline(F.array(*corners)))
         .groupBy(*within, "x", "y")
@@ -55,8 +55,8 @@ def heat_map(events: DataFrame) -> DataFrame:
     """The count, tone and most frequent action of `gridded_events` per cell of each zoom level."""
 
     def cell_at(level: int, size: float) -> Column:
-        axes = (cell_of(F.col(axis) * FINEST_CELL, size).alias(axis) for axis in ("cell_x", "cell_y"))
-        return F.struct(F.lit(level).alias("zoom_level"), *axes)
+        x, y = (cell_of(axis, size / FINEST_CELL) for axis in ("cell_x", "cell_y"))
+        return F.expr(f"struct({level} AS zoom_level, {x} AS cell_x, {y} AS cell_y)")
 
     cell = ("zoom_level", "cell_x", "cell_y")
     totals = ("event_count", "tone_sum", "tone_count")
@@ -69,7 +69,7 @@ def heat_map(events: DataFrame) -> DataFrame:
         .groupBy(*cell)
         .agg(
             *sums("event_count"),
-            F.try_divide(F.sum("tone_sum"), F.sum("tone_count")).alias("avg_tone"),
+            mean_tone().alias("avg_tone"),
             most_frequent("root_code", "event_count").alias("top_root_code"),
         )
     )

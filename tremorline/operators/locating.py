@@ -10,10 +10,11 @@ the crowded cells.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.geometry import cell_of, distance_to_edge, ray_crossings, upward_edge
+from tremorline.functions.geometry import cell_of, cells_between, distance_to_edge, ray_crossings, upward_edge
+from tremorline.operators.ordering import spread
 from tremorline.sources.boundaries import ring_edges
 from tremorline.storage.scratch import Scratch
 
@@ -22,30 +23,31 @@ MAX_BROADCAST_ENTRIES = 3_000_000
 # Distances that differ by less than this many degrees count as equal.
 DISTANCE_TOLERANCE = 1e-9
 
-_CELL = ["cell_x", "cell_y"]
-_POLYGON = ["country_code", "feature_id", "polygon_no"]
+_CELL = ("cell_x", "cell_y")
+_POLYGON_ROW = ("cell_y", "country_code", "feature_id", "polygon_no")
+_ALONG_ROW = f"PARTITION BY {', '.join(_POLYGON_ROW)}"
 
 
 class _CellTable:
-    """A table keyed by cell, and whether it is small enough to broadcast."""
+    """A table keyed by cell, broadcast if it turns out small enough."""
 
-    def __init__(self, rows: DataFrame, entries_per_row: Column, scratch: Scratch):
-        kept = scratch.keep(rows, entries=F.sum(entries_per_row))
+    def __init__(self, rows: DataFrame, entries_per_row: str, scratch: Scratch):
+        kept = scratch.keep(rows, entries=F.expr(f"sum({entries_per_row})"))
         self.is_empty = kept.row_count == 0
         is_small = self.is_empty or kept.metrics["entries"] <= MAX_BROADCAST_ENTRIES
         self._rows = kept.rows.hint("broadcast" if is_small else "merge")
 
-    def _look_up(self, points: DataFrame, cell_x: Column, cell_y: Column) -> DataFrame:
-        return points.withColumn("cell_x", cell_x).withColumn("cell_y", cell_y).join(self._rows, _CELL, "left")
+    def _look_up(self, points: DataFrame, cell_x: str, cell_y: str) -> DataFrame:
+        keyed = points.selectExpr("*", f"{cell_x} AS cell_x", f"{cell_y} AS cell_y")
+        return keyed.join(self._rows, list(_CELL), "left")
 
 
 def _edges_by_cell(boundaries: DataFrame, size: float) -> DataFrame:
     """Each edge once for every cell that its bounding box touches."""
-    edge = F.col("edge")
-    return (
-        ring_edges(boundaries)
-        .withColumn("cell_y", F.explode(F.sequence(cell_of(edge.y1, size), cell_of(edge.y2, size))))
-        .withColumn("cell_x", F.explode(F.sequence(cell_of(edge.x1, size), cell_of(edge.x2, size))))
+    return ring_edges(boundaries).selectExpr(
+        "*",
+        f"explode({cells_between('edge.x1', 'edge.x2', size)}) AS cell_x",
+        f"explode({cells_between('edge.y1', 'edge.y2', size)}) AS cell_y",
     )
 
 
@@ -58,37 +60,30 @@ class CountryIndex(_CellTable):
     smaller cells suit more detailed boundaries.
     """
 
+    _CONTAINING = f"filter(polygons, p -> (p.east_crossings + {ray_crossings('lon', 'lat', 'p.edges')}) % 2 = 1)"
+
     def __init__(self, boundaries: DataFrame, scratch: Scratch, cell_size: float = 1.0):
         self._size = cell_size
-        entries = F.size("polygons") + F.size(F.flatten("polygons.edges"))
-        super().__init__(self._fill_inland(self._border_cells(boundaries)), entries, scratch)
+        cells = self._fill_inland(self._border_cells(boundaries))
+        super().__init__(cells, "size(polygons) + size(flatten(polygons.edges))", scratch)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add `country_code`: the lowest code among the shapes that contain the point, or null."""
-        lowest = F.explode_outer(F.slice(self._containing().country_code, 1, 1))
-        return self._cells_of(points).select(*points.columns, lowest.alias("country_code"))
+        lowest = f"explode_outer(slice({self._CONTAINING}.country_code, 1, 1)) AS country_code"
+        return self._cells_of(points).selectExpr(*points.columns, lowest)
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Like `assign`, without the points that are in no shape."""
-        return self.assign(points).where(F.col("country_code").isNotNull())
+        return self.assign(points).where("country_code IS NOT NULL")
 
     def containing_shapes(self, points: DataFrame) -> DataFrame:
         """One row per point and shape that contains it, with `feature_id` and `country_code`."""
-        shapes = F.transform(
-            self._containing(),
-            lambda polygon: F.struct(*(polygon[name].alias(name) for name in ("feature_id", "country_code"))),
-        )
-        return self._cells_of(points).select(*points.columns, F.inline(F.array_distinct(shapes)))
+        shape = "named_struct('feature_id', p.feature_id, 'country_code', p.country_code)"
+        shapes = f"inline(array_distinct(transform({self._CONTAINING}, p -> {shape})))"
+        return self._cells_of(points).selectExpr(*points.columns, shapes)
 
     def _cells_of(self, points: DataFrame) -> DataFrame:
-        return self._look_up(points, cell_of(F.col("lon"), self._size), cell_of(F.col("lat"), self._size))
-
-    @staticmethod
-    def _containing() -> Column:
-        def is_inside(polygon: Column) -> Column:
-            return (polygon.east_crossings + ray_crossings(F.col("lon"), F.col("lat"), polygon.edges)) % 2 == 1
-
-        return F.filter("polygons", is_inside)
+        return self._look_up(points, cell_of("lon", self._size), cell_of("lat", self._size))
 
     def _border_cells(self, boundaries: DataFrame) -> DataFrame:
         """Per polygon and cell on its rings: the `edges` to test, and the `top_crossings` starting there.
@@ -97,40 +92,35 @@ class CountryIndex(_CellTable):
         the cell's row does, except for the stretches of ring that end at one of the cell's own edges.
         Each such end is made good by a vertical edge from it down to below the row.
         """
-        edge, cell_x, cell_y, size = F.col("edge"), F.col("cell_x"), F.col("cell_y"), self._size
+        size = self._size
 
-        def closing_edge(x: Column, y: Column) -> Column:
-            ends_to_the_east = (cell_of(y, size) == cell_y) & (cell_of(x, size) > cell_x)
-            return F.when(ends_to_the_east, upward_edge(x, (cell_y - 1) * size, x, y))
+        def closing_edge(x: str, y: str) -> str:
+            ends_to_the_east = f"{cell_of(y, size)} = cell_y AND {cell_of(x, size)} > cell_x"
+            return f"if({ends_to_the_east}, array({upward_edge(x, f'{y} - 2 * {size!r}', x, y)}), array())"
 
-        edges = F.array(edge, closing_edge(edge.x1, edge.y1), closing_edge(edge.x2, edge.y2))
-        crosses_top = (cell_of(edge.y2, size) > cell_y) & (cell_of(F.least(edge.x1, edge.x2), size) == cell_x)
+        edges = f"array(edge) || {closing_edge('edge.x1', 'edge.y1')} || {closing_edge('edge.x2', 'edge.y2')}"
+        crosses_top = f"{cell_of('edge.y2', size)} > cell_y AND {cell_of('least(edge.x1, edge.x2)', size)} = cell_x"
         return (
-            _edges_by_cell(boundaries, size)
-            .repartition("cell_y")
-            .groupBy("cell_y", *_POLYGON, "cell_x")
-            .agg(
-                F.array_compact(F.flatten(F.collect_list(edges))).alias("edges"),
-                F.count_if(crosses_top).alias("top_crossings"),
-            )
+            spread(_edges_by_cell(boundaries, size), "cell_y")
+            .selectExpr(*_POLYGON_ROW, "cell_x AS border", f"{edges} AS edges", f"{crosses_top} AS crosses_top")
+            .groupBy(*_POLYGON_ROW, "border")
+            .agg(F.expr("flatten(collect_list(edges)) AS edges"), F.expr("count_if(crosses_top) AS top_crossings"))
         )
 
     @staticmethod
     def _fill_inland(border_cells: DataFrame) -> DataFrame:
         """Add the cells between the borders, and gather each cell's `polygons` in order of their codes."""
-        from_the_east = Window.partitionBy("cell_y", *_POLYGON).orderBy(F.desc("cell_x"))
-        east_crossings = F.sum("top_crossings").over(from_the_east) - F.col("top_crossings")
-        last_inland = F.when(F.col("east_crossings") % 2 == 1, F.col("next_border") - 1).otherwise(F.col("border"))
-        own_edges = F.when(F.col("cell_x") == F.col("border"), F.col("edges")).otherwise(F.array())
-        polygon = F.struct("country_code", "feature_id", "east_crossings", own_edges.alias("edges"))
+        from_the_east = f"({_ALONG_ROW} ORDER BY border DESC)"
+        polygon = "struct(country_code, feature_id, east_crossings, if(cell_x = border, edges, array()) AS edges)"
         return (
-            border_cells.withColumns(
-                {"east_crossings": east_crossings, "next_border": F.lag("cell_x").over(from_the_east)}
+            border_cells.selectExpr(
+                "*",
+                f"sum(top_crossings) OVER {from_the_east} - top_crossings AS east_crossings",
+                f"lag(border) OVER {from_the_east} AS next_border",
             )
-            .withColumnRenamed("cell_x", "border")
-            .withColumn("cell_x", F.explode(F.sequence("border", last_inland)))
+            .selectExpr("*", "explode(sequence(border, if(east_crossings % 2 = 1, next_border - 1, border))) AS cell_x")
             .groupBy(*_CELL)
-            .agg(F.sort_array(F.collect_list(polygon)).alias("polygons"))
+            .agg(F.expr(f"sort_array(collect_list({polygon})) AS polygons"))
         )
 
 
@@ -147,35 +137,30 @@ class RoughCountryIndex(_CellTable):
     def __init__(self, boundaries: DataFrame, scratch: Scratch, tolerance: float = 0.1):
         # A point moves by at most half the spacing, which leaves a margin for rounding.
         self._spacing = 1.875 * tolerance
-        super().__init__(self._stretches(boundaries), F.size("stretches"), scratch)
+        super().__init__(self._stretches(boundaries), "size(stretches)", scratch)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add `country_code`, null for a point in no shape."""
-        lon = F.col("lon")
-        nearest_parallel = cell_of(F.col("lat") + self._spacing / 2, self._spacing)
-        covering = F.filter("stretches", lambda stretch: lon.between(stretch.west, stretch.east))
-        return self._look_up(points, cell_of(lon, self._TILE_DEGREES), nearest_parallel).select(
-            *points.columns, F.get(covering, 0).country_code.alias("country_code")
-        )
+        nearest_parallel = cell_of(f"lat + {self._spacing / 2!r}", self._spacing)
+        lowest = "get(filter(stretches, s -> s.west <= lon AND lon <= s.east), 0).country_code AS country_code"
+        tiles = self._look_up(points, cell_of("lon", self._TILE_DEGREES), nearest_parallel)
+        return tiles.selectExpr(*points.columns, lowest)
 
     def _stretches(self, boundaries: DataFrame) -> DataFrame:
-        edge = F.col("edge")
-        below, highest = cell_of(edge.y1, self._spacing), cell_of(edge.y2, self._spacing)
-        climbed = (F.col("cell_y") * self._spacing - edge.y1) / (edge.y2 - edge.y1)
-        crossing = edge.x1 + F.least(F.greatest(climbed, F.lit(0.0)), F.lit(1.0)) * (edge.x2 - edge.x1)
-        eastward = Window.partitionBy("cell_y", *_POLYGON).orderBy("west")
-        tiles = F.sequence(*(cell_of(F.col(end), self._TILE_DEGREES) for end in ("west", "east")))
+        below, highest = cell_of("edge.y1", self._spacing), cell_of("edge.y2", self._spacing)
+        climbed = f"least(greatest((cell_y * {self._spacing!r} - edge.y1) / (edge.y2 - edge.y1), 0), 1)"
+        eastward = f"({_ALONG_ROW} ORDER BY west)"
         return (
             ring_edges(boundaries)
-            .where(below < highest)
-            .withColumn("cell_y", F.explode(F.sequence(below + 1, highest)))
-            .select("cell_y", *_POLYGON, crossing.alias("west"))
-            .repartition("cell_y")
-            .withColumns({"east": F.lead("west").over(eastward), "enters": F.row_number().over(eastward) % 2 == 1})
+            .where(f"{below} < {highest}")
+            .selectExpr("*", f"explode(sequence({below} + 1, {highest})) AS cell_y")
+            .selectExpr(*_POLYGON_ROW, f"edge.x1 + {climbed} * (edge.x2 - edge.x1) AS west")
+            .transform(spread, "cell_y")
+            .selectExpr("*", f"lead(west) OVER {eastward} AS east", f"row_number() OVER {eastward} % 2 = 1 AS enters")
             .where("enters")
-            .withColumn("cell_x", F.explode(tiles))
+            .selectExpr("*", f"explode({cells_between('west', 'east', self._TILE_DEGREES)}) AS cell_x")
             .groupBy(*_CELL)
-            .agg(F.sort_array(F.collect_list(F.struct("country_code", "west", "east"))).alias("stretches"))
+            .agg(F.expr("sort_array(collect_list(struct(country_code, west, east))) AS stretches"))
         )
 
 
@@ -184,8 +169,7 @@ class BorderIndex(_CellTable):
 
     def __init__(self, boundaries: DataFrame, scratch: Scratch, reach: float = 1.0):
         self._reach = reach
-        edges = _edges_by_cell(boundaries, reach).select(*_CELL, "country_code", "edge")
-        super().__init__(edges, F.lit(1), scratch)
+        super().__init__(_edges_by_cell(boundaries, reach).select(*_CELL, "country_code", "edge"), "1", scratch)
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per `keys`, which must determine the point, with `country_code` and `distance_deg`.
@@ -193,23 +177,25 @@ class BorderIndex(_CellTable):
         The lowest code wins a tie. Both columns are null if no shape is within reach.
         """
 
-        def cells_in_reach(degrees: Column) -> Column:
+        def cells_in_reach(axis: str) -> str:
             radius = self._reach + 2 * DISTANCE_TOLERANCE
-            return F.explode_outer(F.sequence(*(cell_of(degrees + side * radius, self._reach) for side in (-1, 1))))
+            return f"explode_outer({cells_between(f'{axis} - {radius!r}', f'{axis} + {radius!r}', self._reach)})"
 
-        distance = distance_to_edge(F.col("lon"), F.col("lat"), F.col("edge"))
-        once_each = points.select(*keys, "lon", "lat").distinct()
-        by_country = (
-            self._look_up(once_each, cells_in_reach(F.col("lon")), cells_in_reach(F.col("lat")))
+        # Partitioned by the keys before the join multiplies them, the rows need no further shuffle.
+        once_each = spread(points.select(*keys, "lon", "lat").distinct(), *keys)
+        closest = f"filter(countries, c -> c.distance <= shortest + {DISTANCE_TOLERANCE})"
+        return (
+            self._look_up(once_each, cells_in_reach("lon"), cells_in_reach("lat"))
             .groupBy(*keys, "country_code")
-            .agg(F.min(distance).alias("distance"))
+            .agg(F.expr(f"min({distance_to_edge('lon', 'lat', 'edge')}) AS distance"))
             .groupBy(*keys)
-            .agg(F.min("distance").alias("least"), F.collect_list(F.struct("country_code", "distance")).alias("near"))
-        )
-        least = F.when(F.col("least") <= self._reach, F.col("least"))
-        closest = F.filter("near", lambda country: country.distance <= least + DISTANCE_TOLERANCE)
-        return by_country.select(
-            *keys,
-            F.array_min(closest.country_code).alias("country_code"),
-            F.when(least < DISTANCE_TOLERANCE, 0.0).otherwise(least).alias("distance_deg"),
+            .agg(
+                F.expr(f"min(distance) FILTER (WHERE distance <= {self._reach!r}) AS shortest"),
+                F.expr("collect_list(struct(country_code, distance)) AS countries"),
+            )
+            .selectExpr(
+                *keys,
+                f"array_min({closest}.country_code) AS country_code",
+                f"if(shortest < {DISTANCE_TOLERANCE}, 0, shortest) AS distance_deg",
+            )
         )

@@ -4,6 +4,7 @@ An event's first row wins: the stored one, else the earliest by file, line and c
 coverage counts follow later rows. Each becomes the maximum seen, or null once any row lacks it.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -22,17 +23,15 @@ ARRIVAL_ORDER = (*RECORD_KEY, "country_code")
 _FIXED_AT_FIRST_SIGHT = ("event_ts", "root_code", "avg_tone", "goldstein", "source_url")
 
 
-def _any_count(test) -> Column:
+def _any_count(test: Callable[[str], Column]) -> Column:
     return reduce(or_, map(test, COUNTS))
 
 
 def collapse_versions(incoming: DataFrame) -> DataFrame:
     """Apply the rule among located rows, giving one log row per event id."""
-    collapsed = incoming.groupBy("event_id").agg(
-        F.min(F.struct(*ARRIVAL_ORDER, *_FIXED_AT_FIRST_SIGHT)).alias("first"),
-        *(strict_max(count).alias(count) for count in COUNTS),
-    )
-    return collapsed.select("event_id", "first.*", *COUNTS).select(*EVENT_LOG.names)
+    first = F.expr(f"min(struct({', '.join(ARRIVAL_ORDER + _FIXED_AT_FIRST_SIGHT)})) AS first")
+    collapsed = incoming.groupBy("event_id").agg(first, *map(strict_max, COUNTS))
+    return collapsed.selectExpr("event_id", "first.*", *COUNTS).selectExpr(*EVENT_LOG.names)
 
 
 def classify_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -42,27 +41,17 @@ def classify_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     its stored time and country and its merged counts. Its other columns are null, which saves reading
     them from the log.
     """
-    old = F.col("old")
-    is_new = old.isNull()
-
-    def merged(count: str) -> Column:
-        return F.when(old[count].isNotNull() & F.col(count).isNotNull(), F.greatest(old[count], count))
-
-    def if_known(name: str) -> Column | None:
-        if name in COUNTS:
-            return merged(name)
-        return old[name] if name in ("event_ts", "country_code") else None
-
-    change_kind = (
-        F.when(is_new, "inserted")
-        .when(_any_count(lambda count: ~merged(count).eqNullSafe(old[count])), "updated")
-        .otherwise("unchanged")
-    )
-    known = stored.select("event_id", F.struct("event_ts", "country_code", *COUNTS).alias("old"))
-    return batch.join(known, "event_id", "left").select(
-        "event_id",
-        *(F.when(is_new, F.col(name)).otherwise(if_known(name)).alias(name) for name in EVENT_LOG.names[1:]),
-        change_kind.alias("change_kind"),
+    if_known = {
+        "event_id": "event_id",
+        "event_ts": "old.event_ts",
+        "country_code": "old.country_code",
+        **{name: f"if(old.{name} IS NULL OR {name} IS NULL, NULL, greatest(old.{name}, {name}))" for name in COUNTS},
+    }
+    is_revised = " OR ".join(f"{if_known[name]} IS DISTINCT FROM old.{name}" for name in COUNTS)
+    known = stored.selectExpr("event_id", "struct(event_ts, country_code, num_sources, num_articles) AS old")
+    return batch.join(known, "event_id", "left").selectExpr(
+        *(f"if(old IS NULL, {name}, {if_known.get(name, 'NULL')}) AS {name}" for name in EVENT_LOG.names),
+        f"CASE WHEN old IS NULL THEN 'inserted' WHEN {is_revised} THEN 'updated' ELSE 'unchanged' END AS change_kind",
     )
 
 
@@ -81,9 +70,10 @@ def change_records(history: DataFrame, incoming: DataFrame) -> DataFrame:
     timeline = history.select("event_id", "change_no", *COUNTS).unionByName(candidates, allowMissingColumns=True)
     in_order = Window.partitionBy("event_id").orderBy(F.asc_nulls_last("change_no"), *ARRIVAL_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.when(F.every(F.isnotnull(name)).over(so_far), F.max(name).over(so_far)).alias(name) for name in COUNTS]
     counts, before = F.col("counts"), F.col("before")
     return (
-        timeline.withColumn("counts", F.struct(*(strict_max(count, so_far).alias(count) for count in COUNTS)))
+        timeline.withColumn("counts", F.struct(*running))
         .withColumn("earlier_changes", F.coalesce(F.max("change_no").over(so_far), F.lit(0)))
         .withColumn("before", F.lag(counts).over(in_order))
         .where(F.col("change_no").isNull() & ~counts.eqNullSafe(before))
@@ -121,6 +111,7 @@ def version_conflicts(log: DataFrame, pending: DataFrame) -> DataFrame:
 
 def reconcile_with_log(located: DataFrame, log: DataFrame) -> DataFrame:
     """Count per country how the first located record of each id compares with its logged row."""
+    stored = log.select("event_id", F.struct("country_code", "event_ts", *COUNTS).alias("logged"))
     logged = F.col("logged")
     finding = (
         F.when(logged.isNull(), "not_logged")
@@ -131,7 +122,7 @@ def reconcile_with_log(located: DataFrame, log: DataFrame) -> DataFrame:
     )
     return (
         first_arrivals(located, "event_ts", *COUNTS)
-        .join(log.select("event_id", F.struct("country_code", "event_ts", *COUNTS).alias("logged")), "event_id", "left")
+        .join(stored, "event_id", "left")
         .groupBy("country_code", finding.alias("finding"))
         .agg(F.count("*").alias("event_count"), F.min("event_id").alias("example_id"))
     )

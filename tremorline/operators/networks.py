@@ -46,8 +46,8 @@ def stories(mentions: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("story_id")
         .agg(*sums("story_events", "story_urls"))
     )
-    members = with_component(homes, "home", labels, "story_id")
-    return members.join(scratch.keep(sizes).rows, "story_id").select("event_id", "story_id", "story_events", "story_urls")
+    members = with_component(homes, "home", labels, "story_id").join(scratch.keep(sizes).rows, "story_id")
+    return members.select("event_id", "story_id", "story_events", "story_urls")
 
 
 def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RADIUS) -> DataFrame:

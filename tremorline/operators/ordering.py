@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from tremorline.storage.scratch import Scratch
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys over all cores, for rows that stand for far more work than their size suggests.
+
+    Adaptive execution goes by bytes, and would leave such rows to a few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row, nulls included. Every task reduces its own rows before the shuffle."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first"))
-    return firsts.select(*(name if name in keys else f"first.{name}" for name in rows.columns))
+    firsts = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join([*order, *rest])})) AS first"))
+    return firsts.selectExpr(*(name if name in keys else f"first.{name}" for name in rows.columns))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -21,10 +29,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     Spark applies the limit in every task before the shuffle, so a crowded key stays cheap.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
-def numbered(rows: DataFrame, order: Sequence[str | Column], name: str, scratch: Scratch) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
     """Number all rows from 1 without gaps, in the column `name`.
 
     Each task numbers one sorted range, and the sizes of the ranges before it are added on. Range
@@ -33,14 +41,12 @@ def numbered(rows: DataFrame, order: Sequence[str | Column], name: str, scratch:
     ranges = scratch.keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial")
     ).rows
-    rows_before = F.sum("size").over(Window.orderBy("range_no")) - F.col("size")
+    # One row per task, which bounds both the unpartitioned window and the broadcast.
     shifts = (
         ranges.groupBy("range_no")
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-        .select("range_no", (rows_before + 1 - F.col("first_serial")).alias("shift"))
+        .agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first_serial"))
+        .selectExpr("range_no", "sum(size) OVER (ORDER BY range_no) - size - first_serial + 1 AS shift")
     )
-    # `shifts` has one row per task.
-    shifted = ranges.join(F.broadcast(shifts), "range_no")
-    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+    return ranges.join(F.broadcast(shifts), "range_no").selectExpr(*rows.columns, f"serial + shift AS {name}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.aggregates import most_frequent, sums
 from tremorline.functions.urls import outlet_of
 from tremorline.operators.reputation import TrustedDomains
-from tremorline.operators.summaries import tone_totals
+from tremorline.operators.summaries import mean_tone, tone_totals
 
 DOMINANT_PERCENT = 2
 
@@ -26,7 +26,7 @@ def outlet_profiles(events: DataFrame, trusted: TrustedDomains) -> DataFrame:
         .groupBy("outlet")
         .agg(
             F.count("*").alias("country_count"),
-            F.try_divide(F.sum("tone_sum"), F.sum("tone_count")).alias("avg_tone"),
+            mean_tone().alias("avg_tone"),
             most_frequent("country_code", "event_count").alias("top_country"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

@@ -25,14 +25,13 @@ def field_quality(records: DataFrame) -> DataFrame:
     """Per feed day and numeric or time field, the records where it is missing, malformed or valid."""
     values = [value for name, value in TYPED_VALUES.items() if name != "source_url"]
     # Null where a field is missing, else whether it parses: all that has to be shuffled to drop copies.
-    verdicts = [F.when(F.col(v.field).isNotNull(), v.column().isNotNull()).alias(v.field) for v in values]
+    verdicts = [F.when(F.isnotnull(field), F.isnotnull(parse(field))).alias(field) for field, parse in values]
     counts = [
-        F.struct(
-            F.lit(field).alias("field_name"),
-            F.count_if(F.col(field).isNull()).alias("missing_count"),
-            F.count_if(~F.col(field)).alias("malformed_count"),
-            F.count_if(field).alias("valid_count"),
-        )
+        F.expr(f"""struct(
+            '{field}' AS field_name,
+            count_if({field} IS NULL) AS missing_count,
+            count_if(NOT {field}) AS malformed_count,
+            count_if({field}) AS valid_count)""")
         for field, _ in values
     ]
     return (
@@ -51,11 +50,11 @@ def screen_records(records: DataFrame, countries: CountryIndex, root_codes: Root
     """
     typed = typed_records(records, REQUIRED_VALUES, carry=FEED_FIELDS)
     outcome = F.coalesce(rejection_reason(root_codes), F.when(F.col("country_code").isNull(), "no_country"))
-    raw = F.when(F.col("outcome").isin(*FAULTS), F.struct(*FEED_FIELDS))
+    raw = f"CASE WHEN outcome IN {FAULTS} THEN struct({', '.join(FEED_FIELDS)}) END AS raw"
     return (
         countries.assign(typed)
         .withColumn("outcome", outcome)
-        .select(*RECORD_KEY, "event_id", "outcome", raw.alias("raw"))
+        .selectExpr(*RECORD_KEY, "event_id", "outcome", raw)
         .distinct()
     )
 

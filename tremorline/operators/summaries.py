@@ -20,12 +20,17 @@ _TOTALS = ("event_count", "tone_sum", "tone_count", "goldstein_sum", "goldstein_
 def tone_totals() -> list[Column]:
     """The aggregates `event_count`, `tone_sum` and `tone_count` of a group of events."""
     return [
-        F.count("*").alias("event_count"),
-        F.sum("avg_tone").alias("tone_sum"),
-        F.count("avg_tone").alias("tone_count"),
+        F.expr("count(*) AS event_count"),
+        F.expr("sum(avg_tone) AS tone_sum"),
+        F.expr("count(avg_tone) AS tone_count"),
     ]
 
 
+def mean_tone(condition: str = "true") -> Column:
+    """The mean tone of the events behind those `tone_totals` that meet an SQL condition; null if none."""
+    return F.expr(f"try_divide(sum(tone_sum) FILTER (WHERE {condition}), sum(tone_count) FILTER (WHERE {condition}))")
+
+
 def country_and_worldwide() -> Column:
     """A generator that repeats a row under its own `country_code` and under `WORLDWIDE`."""
     return F.explode(F.array("country_code", F.lit(WORLDWIDE)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tremorline.functions.times import DAY_SECONDS, age_in_days, as_utc, day_of, epoch_millis, format_time, instant
+from tremorline.operators.ordering import spread
 
 
 def newest_event(events: DataFrame) -> Column:
@@ -29,7 +30,8 @@ def with_age(events: DataFrame, anchor: Column | None = None) -> DataFrame:
 
 def trailing(events: DataFrame, days: int) -> DataFrame:
     """The events strictly after the newest event minus `days`."""
-    return events.where(F.col("event_ts") > F.timestamp_seconds(F.unix_seconds(newest_event(events)) - days * DAY_SECONDS))
+    start = events.agg(F.timestamp_seconds(F.unix_seconds(F.max("event_ts")) - days * DAY_SECONDS)).scalar()
+    return events.where(F.col("event_ts") > start)
 
 
 def day_before(clock: datetime) -> datetime:
@@ -45,7 +47,9 @@ def since(events: DataFrame, start: datetime) -> DataFrame:
 def with_published_times(events: DataFrame) -> DataFrame:
     """Add the event time as text (`event_time`), as a day (`event_date`) and as `day_millis`."""
     day = day_of("event_ts")
-    return events.withColumns({"event_time": format_time("event_ts"), "event_date": day, "day_millis": epoch_millis(day)})
+    return events.withColumns(
+        {"event_time": format_time("event_ts"), "event_date": day, "day_millis": epoch_millis(day)}
+    )
 
 
 def by_country(day: str = "event_date") -> WindowSpec:
@@ -53,15 +57,6 @@ def by_country(day: str = "event_date") -> WindowSpec:
     return Window.partitionBy("country_code").orderBy(F.unix_date(day))
 
 
-def spread_countries(days: DataFrame) -> DataFrame:
-    """Partition a daily series by country over all cores.
-
-    The series is so small that adaptive execution would give it one task, yet its year-long frames
-    take real work per row.
-    """
-    return days.repartition(days.sparkSession.sparkContext.defaultParallelism, "country_code")
-
-
 def fill_calendar(days: DataFrame, first_day: Column | None, last_day: Column) -> DataFrame:
     """Give each country a row for every `event_date` up to `last_day`, with null totals where it had none.
 
@@ -72,7 +67,7 @@ def fill_calendar(days: DataFrame, first_day: Column | None, last_day: Column) -
     end = F.coalesce(F.date_sub(F.lead(day).over(by_country()), 1), last_day)
     totals = [name for name in days.columns if name not in ("country_code", "event_date")]
     return (
-        spread_countries(days)
+        spread(days, "country_code")
         .withColumns({"known_day": day, "start": start, "end": end})
         .withColumn("event_date", F.explode(F.sequence(F.unix_date("start"), F.unix_date("end"))))
         .withColumn("event_date", F.date_from_unix_date(day))

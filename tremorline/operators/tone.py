@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.aggregates import sum_where
 from tremorline.functions.times import day_of, month_of
 from tremorline.operators.reputation import TrustedDomains
-from tremorline.operators.summaries import tone_totals
+from tremorline.operators.summaries import mean_tone, tone_totals
 from tremorline.operators.timeline import by_country, fill_calendar, newest_event, with_age
 from tremorline.schemas import COUNTRY_CODE_PATTERN
 
@@ -19,10 +19,6 @@ LONG_WINDOW = "avg_tone_365d"
 MAP_TONES = (*SHORT_WINDOWS, LONG_WINDOW)
 
 
-def _window_tone(event_count: Column, tone_sum: Column, tone_count: Column, empty: float | None = 0.0) -> Column:
-    return F.when(event_count > 0, F.try_divide(tone_sum, tone_count)).otherwise(empty)
-
-
 def totals_by_age(events: DataFrame, *detail: str, anchor: Column | None = None) -> DataFrame:
     """The tone totals per country, `age_days` and the `detail` columns."""
     return with_age(events, anchor).groupBy("country_code", "age_days", *detail).agg(*tone_totals())
@@ -37,16 +33,16 @@ def trailing_tones(totals: DataFrame, longest_days: int | None = None, empty: fl
         empty: The tone of a window without events.
     """
 
-    def total(name: str, days: int | None) -> Column:
-        return sum_where(F.lit(True) if days is None else F.col("age_days") < days, name)
+    def within(days: int | None) -> str:
+        return "true" if days is None else f"age_days < {days}"
 
     def tone(days: int | None) -> Column:
-        return _window_tone(total("event_count", days), total("tone_sum", days), total("tone_count", days), empty)
+        return F.when(F.expr(f"bool_or({within(days)})"), mean_tone(within(days))).otherwise(empty)
 
     return totals.groupBy("country_code").agg(
         *(tone(days).alias(name) for name, days in {**SHORT_WINDOWS, LONG_WINDOW: longest_days}.items()),
-        total("event_count", 1).alias("events_yesterday"),
-        total("event_count", longest_days).alias("events_365d"),
+        sum_where(within(1), "event_count").alias("events_yesterday"),
+        sum_where(within(longest_days), "event_count").alias("events_365d"),
     )
 
 
@@ -88,7 +84,8 @@ def rolling_tones(events: DataFrame, window_days: tuple[int, ...] = (7, 30, 365)
 
     def tone(days: int) -> Column:
         frame = by_country().rowsBetween(1 - days, 0)
-        return _window_tone(*(F.sum(name).over(frame) for name in ("event_count", "tone_sum", "tone_count")))
+        count, tone_sum, tones = (F.sum(name).over(frame) for name in ("event_count", "tone_sum", "tone_count"))
+        return F.when(count > 0, F.try_divide(tone_sum, tones)).otherwise(0.0)
 
     days = events.groupBy("country_code", day_of("event_ts").alias("event_date")).agg(*tone_totals())
     return fill_calendar(days, None, day_of(newest_event(events))).select(
@@ -112,16 +109,14 @@ def weighted_tones(events: DataFrame, trusted: TrustedDomains) -> DataFrame:
             F.min_by("avg_tone", "event_id").alias("first_tone"),
         )
     )
-    is_reputable = F.col("is_reputable") == 1
-    reputable_tone = F.try_divide(sum_where(is_reputable, "tone_sum"), sum_where(is_reputable, "event_count"))
     return (
         trusted.flag(articles)
         .groupBy("country_code", "month_start")
         .agg(
             F.sum("event_count").alias("event_count"),
-            (F.sum("tone_sum") / F.sum("event_count")).alias("plain_tone"),
+            mean_tone().alias("plain_tone"),
             (F.sum("weighted_sum") / F.sum("weight")).alias("weighted_tone"),
             F.avg(F.when(F.col("source_url").isNotNull(), F.col("first_tone"))).alias("article_tone"),
-            reputable_tone.alias("reputable_tone"),
+            mean_tone("is_reputable = 1").alias("reputable_tone"),
         )
     )

@@ -12,7 +12,6 @@ from tremorline.errors import EmptyInputError
 from tremorline.operators.cleaning import TYPED_FIELDS, rejection_reason, typed_records
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.merging import collapse_versions
-from tremorline.schemas import PENDING_EVENTS
 from tremorline.session import concurrently
 from tremorline.settings import CONFLICT, DEFAULT_SLOTS, RUN_MODES, SLOTS_PER_BATCH, RootCodeRange, RunSettings
 from tremorline.sources.archives import fetch_and_unpack, is_skipped, is_status_row, records_of
@@ -66,10 +65,9 @@ def take_delivery(
     """
     typed = typed_records(unpacked, carry=["status", "error_text"])
     located = countries.assign(typed.where(is_status_row() | rejection_reason(root_codes).isNull()))
-    columns = [F.col(column.name).cast(column.dataType) for column in PENDING_EVENTS]
     with Scratch(store.spark) as scratch:
         kept = scratch.keep(
-            located.where(is_status_row() | F.col("country_code").isNotNull()).select(*columns, "status", "error_text"),
+            located.where(is_status_row() | F.isnotnull("country_code")).drop("lat", "lon"),
             files=F.count_if(is_status_row()),
             skipped=F.count_if(is_skipped()),
         )

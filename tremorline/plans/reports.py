@@ -28,7 +28,7 @@ def _published_figures(store: Store) -> DataFrame:
 
 def country_overview(store: Store) -> DataFrame:
     """What the three published tables say about each country. Tones are null if the map lacks it."""
-    tones = store.map_layer.read().select(F.col("iso").alias("country_code"), *MAP_TONES).dropDuplicates(["country_code"])
+    tones = store.map_layer.read().selectExpr("iso AS country_code", *MAP_TONES).dropDuplicates(["country_code"])
     return _published_figures(store).join(tones, "country_code", "left").fillna(0, _COUNTS)
 
 
@@ -72,7 +72,7 @@ def monthly_balance(log: EventLog, merge: Merge) -> DataFrame:
     stored, added, kept = (F.count_if(F.col("part") == part) for part in ("stored", "added", "kept"))
     return (
         tagged(log.read(merge.before), "stored")
-        .unionByName(tagged(merge.insertions, "added"))
+        .unionByName(tagged(log.insertions(merge), "added"))
         .unionByName(tagged(log.read(merge.after), "kept", F.col("num_sources")))
         .groupBy("month_start")
         .agg(

@@ -68,7 +68,7 @@ FROM merged GROUP BY ALL
 def hourly_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live update: merge the last hour of files, and say what happened to each of its events."""
     store, feed = working_store_and_feed(spark, data_dir, "event_log")
-    return ingest(store, feed, RunSettings(slots=RUN_MODES["hourly"])).changes
+    return store.log.changes(ingest(store, feed, RunSettings(slots=RUN_MODES["hourly"])))
 
 
 HOURLY_HEARTBEAT_SQL = f"""
@@ -88,7 +88,7 @@ def daily_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the last 24 hours of files, and show which quarter hours of the log gained events."""
     store, feed = working_store_and_feed(spark, data_dir, "event_log")
     merge = ingest(store, feed, RunSettings(slots=RUN_MODES["daily"]))
-    return gained_quarters(store.log.read(merge.before), merge.insertions)
+    return gained_quarters(store.log.read(merge.before), store.log.insertions(merge))
 
 
 DAILY_REPAIR_SQL = f"""

@@ -8,7 +8,7 @@ from tremorline.operators.cleaning import RECORD_KEY, TYPED_FIELDS
 from tremorline.plans.reports import country_overview
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_countries, read_log, read_trusted, working_store
-from tremorline.session import concurrently
+from tremorline.session import concurrently, tuned_for_small_files
 from tremorline.settings import RunSettings
 from tremorline.sources.feed import write_archives
 from tremorline.sources.tables import read_table
@@ -28,9 +28,10 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store, countries = concurrently(
         spark, lambda: working_store(spark, data_dir, "event_log"), lambda: read_countries(spark, data_dir)
     )
-    for delivery in split_by_file_name(read_table(spark, data_dir, "feed_archives")):
-        write_archives(delivery, landing)
-        ingest_landed_files(store, landing, countries, RunSettings(), checkpoint).awaitTermination()
+    with tuned_for_small_files(spark):
+        for delivery in split_by_file_name(read_table(spark, data_dir, "feed_archives")):
+            write_archives(delivery, landing)
+            ingest_landed_files(store, landing, countries, RunSettings(), checkpoint).awaitTermination()
     return store.log.read()
 
 

@@ -1,7 +1,8 @@
 """Creating a Spark session and sharing it between concurrent jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,33 @@ def build_session(app_name: str = "tremorline") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Recording a Python call site for every column expression takes longer than many of the jobs.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
 
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, give each task many small files to list or read. The settings are then put back.
+
+    By default Spark starts a listing task for every file of a streamed batch, and a reading task for
+    every 32. For feed files of a few kilobytes that is nearly all of the cost.
+    """
+    tuned = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    earlier = {key: spark.conf.get(key) for key in tuned}
+    try:
+        for key, value in tuned.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark side by side and return their results in order.
 

@@ -51,12 +51,12 @@ _LONGEST_FILE_NAME = 255
 
 def is_status_row() -> Column:
     """Tells the status rows of unpacked files from their records."""
-    return F.col("status").isNotNull()
+    return F.isnotnull("status")
 
 
 def is_skipped() -> Column:
     """True for the status row of a file that is absent, damaged or too wide."""
-    return ~F.col("status").isin(*READABLE)
+    return F.expr(f"status NOT IN {READABLE}")
 
 
 def unpack(archives: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:

@@ -22,13 +22,11 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     A feature without a numeric id gets one from its file and position.
     """
     collections = spark.read.schema(_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
-    features = collections.select("_metadata.file_name", F.posexplode("features").alias("position", "feature"))
-    feature_id = F.coalesce(F.col("feature.id").try_cast("bigint"), F.xxhash64("file_name", "position"))
-    return features.select(
-        feature_id.alias("feature_id"),
-        F.col("feature.properties.COUNTRY").alias("country_name"),
-        F.col("feature.properties.ISO").alias("iso"),
-        F.col("feature.geometry").alias("geometry_json"),
+    return collections.selectExpr("_metadata.file_name", "posexplode(features) AS (feature_no, feature)").selectExpr(
+        "coalesce(try_cast(feature.id AS bigint), xxhash64(file_name, feature_no)) AS feature_id",
+        "feature.properties.COUNTRY AS country_name",
+        "feature.properties.ISO AS iso",
+        "feature.geometry AS geometry_json",
     )
 
 
@@ -38,18 +36,12 @@ def valid_boundaries(shapes: DataFrame) -> DataFrame:
     Returns `feature_id`, `country_code`, `country_name` and `polygons`. A polygon's first ring is its
     outline and the others are holes.
     """
-    kind, coordinates = F.col("kind"), F.col("coordinates")
-    as_multipolygon = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).otherwise(coordinates)
+    polygons = f"from_json(if(kind = 'Polygon', '[' || coordinates || ']', coordinates), '{_POLYGONS}')"
     return (
         shapes.where(F.col("iso").rlike(COUNTRY_CODE_PATTERN))
-        .select("*", F.json_tuple("geometry_json", "type", "coordinates").alias("kind", "coordinates"))
-        .where(kind.isin("Polygon", "MultiPolygon") & coordinates.isNotNull())
-        .select(
-            "feature_id",
-            F.col("iso").alias("country_code"),
-            "country_name",
-            F.from_json(as_multipolygon, _POLYGONS).alias("polygons"),
-        )
+        .selectExpr("*", "json_tuple(geometry_json, 'type', 'coordinates') AS (kind, coordinates)")
+        .where("kind IN ('Polygon', 'MultiPolygon') AND coordinates IS NOT NULL")
+        .selectExpr("feature_id", "iso AS country_code", "country_name", f"{polygons} AS polygons")
     )
 
 
@@ -62,33 +54,30 @@ def require_boundaries(boundaries: DataFrame) -> DataFrame:
 
 def describe_boundaries(boundaries: DataFrame) -> DataFrame:
     """Each feature's numbers of polygons, holes and vertices, and its bounding box."""
-    holes = F.aggregate("polygons", F.lit(0), lambda total, rings: total + F.greatest(F.size(rings) - 1, F.lit(0)))
-    positions = F.flatten(F.flatten("polygons"))
-    lons = F.transform(positions, lambda position: F.get(position, 0))
-    lats = F.transform(positions, lambda position: F.get(position, 1))
-    return boundaries.select(
+    positions = "flatten(flatten(polygons))"
+    lons, lats = (f"transform({positions}, position -> get(position, {axis}))" for axis in (0, 1))
+    return boundaries.selectExpr(
         "feature_id",
         "country_code",
         "country_name",
-        F.size("polygons").alias("polygon_count"),
-        holes.alias("hole_count"),
-        F.size(positions).alias("vertex_count"),
-        F.array_min(lons).alias("min_lon"),
-        F.array_min(lats).alias("min_lat"),
-        F.array_max(lons).alias("max_lon"),
-        F.array_max(lats).alias("max_lat"),
+        "size(polygons) AS polygon_count",
+        "aggregate(polygons, 0, (holes, rings) -> holes + greatest(size(rings) - 1, 0)) AS hole_count",
+        f"size({positions}) AS vertex_count",
+        f"array_min({lons}) AS min_lon",
+        f"array_min({lats}) AS min_lat",
+        f"array_max({lons}) AS max_lon",
+        f"array_max({lats}) AS max_lat",
     )
 
 
 def ring_edges(boundaries: DataFrame) -> DataFrame:
     """One row per `edge` of every ring, with its `feature_id`, `country_code` and `polygon_no`."""
     polygon = ("feature_id", "country_code", "polygon_no")
-    edge_count = F.greatest(F.size("ring") - 1, F.lit(0))
-    ends = F.arrays_zip(F.slice("ring", 1, edge_count).alias("start"), F.slice("ring", 2, edge_count).alias("end"))
-    edge = upward_edge(F.get("start", 0), F.get("start", 1), F.get("end", 0), F.get("end", 1))
+    edge = upward_edge("get(here, 0)", "get(here, 1)", "get(there, 0)", "get(there, 1)")
     return (
-        boundaries.select("feature_id", "country_code", F.posexplode("polygons").alias("polygon_no", "rings"))
-        .select(*polygon, F.explode("rings").alias("ring"))
-        .select(*polygon, F.inline(ends))
-        .select(*polygon, edge.alias("edge"))
+        boundaries.selectExpr("feature_id", "country_code", "posexplode(polygons) AS (polygon_no, rings)")
+        .selectExpr(*polygon, "explode(rings) AS ring")
+        .selectExpr(*polygon, "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (here, there)")
+        .where("there IS NOT NULL")
+        .selectExpr(*polygon, f"{edge} AS edge")
     )

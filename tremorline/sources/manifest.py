@@ -33,15 +33,13 @@ def listed_files(manifest: DataFrame, marker: str = EVENT_FILE_MARKER) -> DataFr
 
     `claimed_size` and `claimed_checksum` are null unless the line has all three of its tokens.
     """
-    tokens = F.col("tokens")
-    is_complete = F.size(tokens) == 3
     return (
         manifest.where(F.col("manifest_line").contains(marker))
-        .select(F.regexp_extract_all("manifest_line", F.lit(r"\S+"), 0).alias("tokens"))
-        .select(
-            F.try_element_at(tokens, F.lit(-1)).alias("url"),
-            F.when(is_complete, F.get(tokens, 0)).alias("claimed_size"),
-            F.when(is_complete, F.get(tokens, 1)).alias("claimed_checksum"),
+        .selectExpr(r"regexp_extract_all(manifest_line, r'\S+', 0) AS tokens")
+        .selectExpr(
+            "try_element_at(tokens, -1) AS url",
+            "if(size(tokens) = 3, get(tokens, 0), NULL) AS claimed_size",
+            "if(size(tokens) = 3, get(tokens, 1), NULL) AS claimed_checksum",
         )
         .withColumn("file_name", F.substring_index("url", "/", -1))
         .withColumn("slot", slot_of("file_name"))
@@ -76,6 +74,6 @@ def file_queue(listed: DataFrame, slots: int, scratch: Scratch) -> DataFrame:
     """The lines of the newest slots, numbered oldest first by file name and then URL."""
     (newest,) = newest_slots(listed, slots)
     # The id lets the copies of one much-repeated line spread over several tasks.
-    lines = files_in(listed, newest).select("url", "file_name", "slot", F.monotonically_increasing_id().alias("id"))
+    lines = files_in(listed, newest).selectExpr("url", "file_name", "slot", "monotonically_increasing_id() AS id")
     queue = numbered(lines, ["file_name", "url", "id"], "queue_position", scratch)
     return queue.select("queue_position", "url", "file_name", "slot")

@@ -63,22 +63,14 @@ def newest_event_time(version: Version) -> datetime | None:
 
 @dataclass(frozen=True)
 class Merge:
-    """The outcome of merging a batch into the log.
-
-    `changes` has one row per incoming id: its `change_kind` ('inserted', 'updated' or 'unchanged'),
-    with the time, country and counts that it has in the log afterwards.
-    """
+    """The outcome of merging a batch into the log. `EventLog.changes` has the details."""
 
     before: Version
     after: Version
-    changes: DataFrame
+    folders: tuple[str, ...]
     inserted: int
     updated: int
 
-    @property
-    def insertions(self) -> DataFrame:
-        return self.changes.where(F.col("change_kind") == "inserted")
-
 
 @dataclass(frozen=True)
 class Footprint:
@@ -114,10 +106,9 @@ class EventLog:
             self.table.scan(_revision_folders(version))
             .where(in_time)
             .groupBy("event_id")
-            .agg(F.struct(*(strict_max(count).alias(count) for count in COUNTS)).alias("revised"))
+            .agg(F.struct(*map(strict_max, COUNTS)).alias("revised"))
         )
-        revised = F.col("revised")
-        counts = {name: F.when(revised.isNull(), F.col(name)).otherwise(revised[name]) for name in COUNTS}
+        counts = {name: F.expr(f"if(revised IS NULL, {name}, revised.{name})") for name in COUNTS}
         return events.join(revisions, "event_id", "left").withColumns(counts).drop("revised")
 
     def added_between(self, earlier: Version, later: Version) -> DataFrame | None:
@@ -142,17 +133,16 @@ class EventLog:
         """Write what `upsert` would, leaving it to the caller to commit `Merge.after`."""
         before = self.table.current()
         stored = narrow_to_keys(self.read(before), incoming, "event_id", row_count)
-        is_new = F.col("change_kind") == "inserted"
         folders, measured = self.table.stage(
             classify_changes(stored, collapse_versions(incoming)),
             split_by="change_kind",
-            inserted=F.count_if(is_new),
-            updated=F.count_if(F.col("change_kind") == "updated"),
+            inserted=F.expr("count_if(change_kind = 'inserted')"),
+            updated=F.expr("count_if(change_kind = 'updated')"),
             newest=F.greatest(F.max(F.unix_seconds("event_ts")), F.lit(before.notes.get("newest"))),
         )
         effective = [folder for folder in folders if _folder_value(folder, "change_kind") != "unchanged"]
         after = before.next().holding([*before.folders, *effective]).noting(newest=measured["newest"])
-        return Merge(before, after, self._changes(folders), measured["inserted"], measured["updated"])
+        return Merge(before, after, tuple(folders), measured["inserted"], measured["updated"])
 
     def upsert(
         self, incoming: DataFrame, row_count: int | None = None, retention_days: int | None = None
@@ -171,6 +161,18 @@ class EventLog:
         logger.info("event log: %d events inserted, %d updated", merge.inserted, merge.updated)
         return merge
 
+    def changes(self, merge: Merge) -> DataFrame:
+        """One row per id of a merged batch, with the time, country and counts that it has afterwards.
+
+        Its `change_kind` is 'inserted', 'updated' or 'unchanged'.
+        """
+        change_kind = "regexp_extract(input_file_name(), 'change_kind=([a-z]+)/[^/]+$') AS change_kind"
+        return self.table.scan(merge.folders).selectExpr("event_id", change_kind, "event_ts", "country_code", *COUNTS)
+
+    def insertions(self, merge: Merge) -> DataFrame:
+        """The events that a merge inserted."""
+        return self.table.scan([name for name in merge.folders if _folder_value(name, "change_kind") == "inserted"])
+
     def prune(self, days: int = RETENTION_DAYS) -> None:
         """Delete the events that are `days` or more older than the newest one.
 
@@ -196,13 +198,6 @@ class EventLog:
         files = self.table.spark.read.format("binaryFile").load(paths)
         return Footprint(*files.agg(F.count("*"), F.sum("length")).first())
 
-    def _changes(self, folders: list[str]) -> DataFrame:
-        changes = self.table.scan([]).withColumn("change_kind", F.lit(None).cast("string"))
-        for folder in folders:
-            kind = F.lit(_folder_value(folder, "change_kind"))
-            changes = changes.unionByName(self.table.scan([folder]).withColumn("change_kind", kind))
-        return changes.select("event_id", "change_kind", "event_ts", "country_code", *COUNTS)
-
     def _stage_by_period(self, events: DataFrame, rebalance: bool = False) -> tuple[list[str], int | None]:
         events = events.withColumn("period", self._period)
         if rebalance:

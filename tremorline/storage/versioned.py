@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.errors import ConcurrentWriteError
@@ -76,7 +75,7 @@ class VersionedTable:
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders."""
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+            return self.spark.range(0).limit(0).to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*(self.folder / name for name in folders))
 
     def read(self) -> DataFrame:
@@ -92,7 +91,7 @@ class VersionedTable:
         """
         name = f"data/{uuid.uuid4().hex}"
         split = [split_by] if split_by else []
-        conforming = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema), *split)
+        conforming = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in self.schema), *split)
         measured = write_measured(conforming, self.folder / name, *split, **metrics)
         if not measured["row_count"]:
             return [], measured

@@ -45,7 +45,10 @@ def ingest_landed_files(
     every: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Merge each ZIP file that appears in a landing folder into the log. Unreadable files are reported."""
+    """Merge each ZIP file that appears in a landing folder into the log. Unreadable files are reported.
+
+    Run it inside `tremorline.session.tuned_for_small_files`.
+    """
     files = (
         store.spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
@@ -57,7 +60,7 @@ def ingest_landed_files(
 
     def merge_files(batch: DataFrame, _: str) -> None:
         unreported = empty_archives(store.spark, landing).join(store.skipped_files.read(), "file_name", "left_anti")
-        unpacked = unpack(batch.unionByName(unreported), TYPED_FIELDS)
+        unpacked = unpack(unreported.unionByName(batch), TYPED_FIELDS)
         with take_delivery(store, unpacked, countries, settings.root_codes) as delivery:
             store.log.upsert(delivery.events, delivery.records_kept, settings.retention_days)
         if after_batch:

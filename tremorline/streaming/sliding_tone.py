@@ -26,7 +26,11 @@ class SlidingTone:
         )
 
     def start(
-        self, records: DataFrame, countries: CountryIndex, root_codes: RootCodeRange = CONFLICT, every: str | None = None
+        self,
+        records: DataFrame,
+        countries: CountryIndex,
+        root_codes: RootCodeRange = CONFLICT,
+        every: str | None = None,
     ) -> StreamingQuery:
         """Follow a stream in the shape of `FEED_ROWS`. Each event id counts once, however late it comes."""
 
