@@ -3,6 +3,8 @@
 import io
 import math
 import zipfile
+from collections import defaultdict
+from collections.abc import Hashable, Iterable
 from functools import cache
 from pathlib import Path
 
@@ -110,3 +112,24 @@ def assert_same_rows(result: DataFrame | list[dict], expected: DataFrame | list[
         assert one.keys() == other.keys(), f"columns {list(one)}, expected {list(other)}"
         assert all(same(one[name], other[name]) for name in one), f"found {one}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The values of some columns, in the order of those columns."""
+    return [tuple(row.values()) for row in rows_of(result.select(*columns).coalesce(1).sortWithinPartitions(*columns))]
+
+
+def components_by_search(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
+    """The connected components of a graph, found by walking it."""
+    neighbours = defaultdict(set)
+    for one, other in edges:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    components = []
+    while neighbours:
+        component, frontier = set(), {next(iter(neighbours))}
+        while frontier:
+            component |= frontier
+            frontier = {other for node in frontier for other in neighbours.pop(node)} - component
+        components.append(component)
+    return components

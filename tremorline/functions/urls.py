@@ -1,4 +1,4 @@
-"""Outlets and domain matching for article URLs."""
+"""Hosts and domain matching for article URLs."""
 
 import re
 import string
@@ -7,23 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The host after the first "://", less one leading "www.".
-_OUTLET = r"://(?i:www\.)?+([^/?#:]*+)"
 
-
-def ascii_lower(text: Column | str) -> Column:
+def ascii_lower(name: str) -> Column:
     """Lower-case A to Z only. Unicode folding would let a Kelvin sign pass for a "k"."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def has_outlet(url: Column | str) -> Column:
-    """Whether `outlet_of` is not null. It is the cheaper test to filter by."""
-    return F.regexp_extract(url, _OUTLET, 1) != ""
+    folded = f"translate({name}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    # `translate` is slow, and most text has nothing to fold.
+    return F.expr(f"if({name} RLIKE '[A-Z]', {folded}, {name})")
 
 
-def outlet_of(url: Column | str) -> Column:
-    """A URL's host in lower case, without port and leading "www."; null if it has none."""
-    return F.when(has_outlet(url), ascii_lower(F.regexp_extract(url, _OUTLET, 1)))
+def host_of(url: Column | str) -> Column:
+    """A URL's host as written, without port and one leading "www."; empty if it has none."""
+    return F.regexp_extract(url, r"://(?i:www\.)?+([^/?#:]*+)", 1)
 
 
 def contains_any(url: Column, domains: Sequence[str]) -> Column:

@@ -2,8 +2,8 @@
 
 Each pass merges every node into the neighbour, or itself, with the lowest random hash. That shrinks
 any graph by a constant factor on average, long chains included (Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020). A pass is one aggregation and two joins
-between stored tables, so a hub is reduced before the shuffle or split by adaptive execution.
+"In-database connected component analysis", ICDE 2020). A pass is one aggregation and two lookups,
+so the edges of a hub are reduced where they lie and are never brought together.
 Once few enough edges are left, a single task finishes them.
 """
 
@@ -12,8 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.operators.joins import look_up
 from tremorline.schemas import schema
-from tremorline.storage.scratch import Scratch
+from tremorline.storage.scratch import Kept, Scratch
 
 MAX_EDGES_PER_TASK = 1_000_000
 
@@ -28,22 +29,24 @@ def connected_components(edges: DataFrame, scratch: Scratch, max_edges_per_task:
     graph = scratch.keep(_simple_graph(edges))
     merges = []
     while graph.row_count > (MAX_EDGES_PER_TASK if max_edges_per_task is None else max_edges_per_task):
-        merges.append(scratch.keep(_choose_merges(graph.rows, seed=len(merges))).rows)
-        graph = scratch.keep(_contract(graph.rows, merges[-1]))
+        merges.append(scratch.keep(_choose_merges(graph.rows, seed=len(merges))))
+        graph = _contract(graph.rows, merges[-1], scratch)
 
     node_type = graph.rows.schema["low"].dataType
     labels = graph.rows.groupBy().applyInPandas(_label_remainder, schema(node=node_type, component=node_type))
     for merge in reversed(merges):
-        labels = with_component(merge, "merged_into", scratch.keep(labels).rows).select("node", "component")
+        groups = merge.rows.groupBy("merged_into").count()
+        labelled_groups = scratch.keep(with_component(groups, "merged_into", labels))
+        labels = look_up(merge.rows, labelled_groups, ["merged_into"], "count").select("node", "component")
     labels = scratch.keep(labels).rows
     if not merges:
         return labels
-    lowest = scratch.keep(labels.groupBy("component").agg(F.min("node").alias("lowest"))).rows
-    return scratch.keep(labels.join(lowest, "component").select("node", F.col("lowest").alias("component"))).rows
+    names = scratch.keep(labels.groupBy("component").agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS count")))
+    return look_up(labels, names, ["component"], "count").selectExpr("node", "lowest AS component")
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame, name: str = "component") -> DataFrame:
-    """Add the component of each row's `node`. A node without a label is a component of its own."""
+    """Add the component to rows with distinct `node` ids. One without a label is a component of its own."""
     labelled = rows.join(labels.toDF(node, name), node, "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 
@@ -61,13 +64,15 @@ def _choose_merges(graph: DataFrame, seed: int) -> DataFrame:
     return (
         graph.select(F.explode(F.array("low", "high")).alias("node"), winner.alias("winner"))
         .groupBy("node")
-        .agg(F.min_by("winner", draw("winner")).alias("merged_into"))
+        .agg(F.min_by("winner", draw("winner")).alias("merged_into"), F.count("*").alias("degree"))
     )
 
 
-def _contract(graph: DataFrame, merges: DataFrame) -> DataFrame:
-    relabelled = graph.join(merges.toDF("low", "new_low"), "low").join(merges.toDF("high", "new_high"), "high")
-    return _simple_graph(relabelled.select("new_low", "new_high"))
+def _contract(graph: DataFrame, merges: Kept, scratch: Scratch) -> Kept:
+    """Replace both ends of each edge by the nodes that they were merged into."""
+    one_end = look_up(graph.toDF("node", "other"), merges, ["node"], "degree").select("other", "merged_into")
+    both_ends = look_up(scratch.keep(one_end).rows.toDF("node", "other"), merges, ["node"], "degree")
+    return scratch.keep(_simple_graph(both_ends.select("other", "merged_into")))
 
 
 def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:

@@ -110,7 +110,7 @@ def arrival_lags(located: DataFrame) -> DataFrame:
     )
     days = by_second.groupBy("feed_date").agg(
         F.sum("events").alias("event_count"),
-        sum_where(F.col("lag") > 0, "events").alias("late_count"),
+        sum_where("lag > 0", "events").alias("late_count"),
         F.max("lag").alias("lag_max"),
         F.count_distinct("earlier_day").alias("earlier_days_touched"),
     )

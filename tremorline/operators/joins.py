@@ -1,10 +1,34 @@
-"""Joins that broadcast a side only after its size has been measured."""
+"""Joins that stay even when a key is crowded, and that broadcast only what has a known bound."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.storage.scratch import Kept
+
 # About 150 MB as a hash table of 64-bit keys.
 MAX_BROADCAST_KEYS = 4_000_000
+# The same for rows that may hold a URL or a name.
+MAX_BROADCAST_ROWS = 200_000
+# Once this many of the most frequent keys are taken out, none of the rest has 0.01 percent of the rows.
+CROWDED_KEYS = 10_000
+
+
+def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str) -> DataFrame:
+    """Inner-join rows, of which any share may have one key, to a table with one row per key.
+
+    A small table is broadcast. Of a large one, only the rows of the most crowded keys are broadcast,
+    and the other keys are joined by shuffle. That reads `rows` twice, so they should be a plain scan.
+
+    Args:
+        weight: The column of `table` that says how many rows have each key, or at most have it.
+    """
+    keys = list(keys)
+    if table.row_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table.rows), keys)
+    crowded = F.broadcast(table.rows.orderBy(F.desc(weight), *keys).limit(CROWDED_KEYS))
+    return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(table.rows, keys))
 
 
 def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:

@@ -1,21 +1,18 @@
-"""Events, countries and actors as networks: stories, incidents, regions and centrality.
-
-Where many rows look up one key, such as a giant story's size, the lookup table is written down first.
-Both sides of the join are then plain shuffles, which adaptive execution can split.
-"""
+"""Events, countries and actors as networks: stories, incidents, regions and centrality."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import sums
 from tremorline.functions.times import day_of, parse_feed_time
-from tremorline.functions.urls import ascii_lower, has_outlet
+from tremorline.functions.urls import ascii_lower, host_of
 from tremorline.operators.anomalies import THRESHOLD, is_escalated, score_history
 from tremorline.operators.cleaning import conflict_events, first_arrivals, typed_records, with_root_codes
 from tremorline.operators.components import connected_components, with_component
 from tremorline.operators.grids import on_globe, touching_cells, with_cell
+from tremorline.operators.joins import look_up
 from tremorline.operators.pagerank import pagerank
-from tremorline.storage.scratch import Scratch
+from tremorline.storage.scratch import Kept, Scratch
 
 # About 11 km: the spread of the coordinates that different reports give for one town.
 INCIDENT_RADIUS = 0.1
@@ -26,28 +23,30 @@ _ACTORS = ("actor1_name", "actor2_name")
 def stories(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """Group event ids that share a `source_url`, directly or through a chain of other ids and URLs.
 
-    Each URL is stood in for by its lowest event id, its lead. Only an id that has several URLs can
-    connect two leads, so the graph that needs iterating is a small part of the input.
+    Each URL is stood in for by its lowest event id, its *lead*, and each id is at home with the lowest
+    lead of its URLs. Only an id that has several URLs can connect two leads, so the graph that needs
+    iterating is a small part of the input.
     """
-    mentions = mentions.select("event_id", "source_url").where(F.col("source_url").isNotNull())
+    mentions = mentions.select("event_id", "source_url")
     articles = scratch.keep(
-        mentions.where(has_outlet("source_url")).groupBy("source_url").agg(F.min("event_id").alias("lead"))
-    ).rows
-    links = scratch.keep(mentions.join(articles, "source_url").select("event_id", "lead")).rows
-    homes = scratch.keep(
-        links.groupBy("event_id").agg(F.min("lead").alias("home"), (F.min("lead") < F.max("lead")).alias("bridges"))
-    ).rows
-    labels = connected_components(links.join(homes.where("bridges"), "event_id").select("home", "lead"), scratch)
-
-    one, none = F.lit(1), F.lit(0)
-    parts = homes.select("home", one, none).union(articles.select("lead", none, one))
-    sizes = (
-        with_component(parts.toDF("lead", "story_events", "story_urls"), "lead", labels, "story_id")
-        .groupBy("story_id")
-        .agg(*sums("story_events", "story_urls"))
+        mentions.where(host_of("source_url") != "")
+        .groupBy("source_url")
+        .agg(F.expr("min(event_id) AS lead"), F.expr("count(*) AS mentions"))
     )
-    members = with_component(homes, "home", labels, "story_id").join(scratch.keep(sizes).rows, "story_id")
-    return members.select("event_id", "story_id", "story_events", "story_urls")
+    links = scratch.keep(look_up(mentions, articles, ["source_url"], "mentions").select("event_id", "lead")).rows
+    ids = scratch.keep(
+        links.groupBy("event_id").agg(F.expr("min(lead) AS home"), F.expr("count(*) AS mentions")),
+        repeated=F.expr("count_if(mentions > 1)"),
+    )
+    homes, repeated = ids.rows, Kept(ids.rows.where("mentions > 1"), ids.metrics["repeated"])
+    labels = connected_components(look_up(links, repeated, ["event_id"], "mentions").select("home", "lead"), scratch)
+
+    parts = homes.selectExpr("home", "1 AS events", "0 AS urls").union(articles.rows.selectExpr("lead", "0", "1"))
+    leads = parts.groupBy("home").agg(*sums("events", "urls"))
+    leads = scratch.keep(with_component(leads, "home", labels, "story_id")).rows
+    sizes = leads.groupBy("story_id").agg(F.expr("sum(events) AS story_events"), F.expr("sum(urls) AS story_urls"))
+    sized_leads = scratch.keep(look_up(leads, scratch.keep(sizes), ["story_id"], "story_urls"))
+    return look_up(homes, sized_leads, ["home"], "events").select("event_id", "story_id", "story_events", "story_urls")
 
 
 def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RADIUS) -> DataFrame:
@@ -64,15 +63,14 @@ def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RAD
     """
     reports = scratch.keep(_incident_reports(records, radius)).rows
     site_key = ["signature", "cell_x", "cell_y"]
-    sites = scratch.keep(reports.groupBy(*site_key).agg(F.min("event_id").alias("site"))).rows
+    sites = reports.groupBy(*site_key).agg(F.expr("min(event_id) AS site"), F.expr("count(*) AS reports"))
     labels = connected_components(touching_cells(sites, "site", within=["signature"]), scratch)
-    linked = scratch.keep(
-        with_component(reports.join(sites, site_key), "site", labels, "incident_id").drop("site", *site_key)
-    ).rows
+    labelled_sites = scratch.keep(with_component(sites, "site", labels, "incident_id"))
+    linked = scratch.keep(look_up(reports, labelled_sites, site_key, "reports").drop(*sites.columns)).rows
     sizes = linked.groupBy("incident_id").agg(
         F.count("*").alias("incident_events"), F.count_distinct("source_url").alias("incident_articles")
     )
-    return linked.join(scratch.keep(sizes).rows, "incident_id").select(
+    return look_up(linked, scratch.keep(sizes), ["incident_id"], "incident_events").select(
         "event_id",
         "incident_id",
         "incident_date",

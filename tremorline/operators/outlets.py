@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import most_frequent, sums
-from tremorline.functions.urls import outlet_of
+from tremorline.functions.urls import ascii_lower, host_of
 from tremorline.operators.reputation import TrustedDomains
 from tremorline.operators.summaries import mean_tone, tone_totals
 
@@ -12,9 +12,10 @@ DOMINANT_PERCENT = 2
 
 
 def with_outlet(events: DataFrame) -> DataFrame:
-    """The rows whose `source_url` has an outlet, with that `outlet`."""
-    # The generator keeps Catalyst from extracting the outlet once more for the filter.
-    return events.withColumn("outlet", F.explode(F.array(outlet_of("source_url")))).where(F.col("outlet").isNotNull())
+    """The rows whose `source_url` has a host, with that host in lower case as `outlet`."""
+    # The generator keeps Catalyst from extracting the host once more for the filter.
+    hosts = events.withColumn("outlet", F.explode(F.array(host_of("source_url")))).where("outlet != ''")
+    return hosts.withColumn("outlet", ascii_lower("outlet"))
 
 
 def outlet_profiles(events: DataFrame, trusted: TrustedDomains) -> DataFrame:

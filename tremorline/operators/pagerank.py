@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import sums
+from tremorline.operators.joins import look_up
 from tremorline.schemas import DOUBLE, schema
-from tremorline.storage.scratch import Scratch
+from tremorline.storage.scratch import Kept, Scratch
 
 DAMPING = 0.85
 MAX_LINKS_PER_BLOCK = 1_000_000
@@ -59,7 +60,7 @@ def pagerank(
         total = scores.metrics["total"] or 1.0
         if blocks == 1 or total - previous_total <= tolerance * total:
             return scores.rows.withColumn("rank", F.col("score") / total).drop("score")
-        fed, previous_total = _with_inflow(nodes, graph.rows.where(~is_inner), scores.rows), total
+        fed, previous_total = _with_inflow(nodes, graph.rows.where(~is_inner), scores), total
 
 
 def _degrees(graph: DataFrame) -> DataFrame:
@@ -68,10 +69,10 @@ def _degrees(graph: DataFrame) -> DataFrame:
     return ends.toDF("node", "links_out", "links_in").groupBy("node").agg(*sums("links_out", "links_in"))
 
 
-def _with_inflow(nodes: DataFrame, links: DataFrame, scores: DataFrame) -> DataFrame:
-    per_link = scores.select(F.col("node").alias("source"), F.try_divide("score", "links_out").alias("per_link"))
+def _with_inflow(nodes: DataFrame, links: DataFrame, scores: Kept) -> DataFrame:
+    per_link = scores.select("node AS source", "links_out", "try_divide(score, links_out) AS per_link")
     inflow = (
-        links.join(per_link, "source")
+        look_up(links, per_link, ["source"], "links_out")
         .groupBy(F.col("target").alias("node"))
         .agg(F.sum(F.col("weight") * F.col("per_link")).alias("inflow"))
     )

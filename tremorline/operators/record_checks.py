@@ -48,13 +48,12 @@ def screen_records(records: DataFrame, countries: CountryIndex, root_codes: Root
 
     Only the faulty records keep their fields, in the struct `raw`, so the others travel light.
     """
-    typed = typed_records(records, REQUIRED_VALUES, carry=FEED_FIELDS)
+    packed = records.selectExpr("*", f"struct({', '.join(FEED_FIELDS)}) AS raw")
     outcome = F.coalesce(rejection_reason(root_codes), F.when(F.col("country_code").isNull(), "no_country"))
-    raw = f"CASE WHEN outcome IN {FAULTS} THEN struct({', '.join(FEED_FIELDS)}) END AS raw"
     return (
-        countries.assign(typed)
+        countries.assign(typed_records(packed, REQUIRED_VALUES, carry=["raw"]))
         .withColumn("outcome", outcome)
-        .selectExpr(*RECORD_KEY, "event_id", "outcome", raw)
+        .selectExpr(*RECORD_KEY, "event_id", "outcome", f"if(outcome IN {FAULTS}, raw, NULL) AS raw")
         .distinct()
     )
 

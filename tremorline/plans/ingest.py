@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tremorline.operators.cleaning import TYPED_FIELDS, rejection_reason, typed_
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.merging import collapse_versions
 from tremorline.session import concurrently
-from tremorline.settings import CONFLICT, DEFAULT_SLOTS, RUN_MODES, SLOTS_PER_BATCH, RootCodeRange, RunSettings
+from tremorline.settings import CONFLICT, RUN_MODES, SLOTS_PER_BATCH, RootCodeRange, RunSettings
 from tremorline.sources.archives import fetch_and_unpack, is_skipped, is_status_row, records_of
 from tremorline.sources.boundaries import NO_VALID_SHAPE, read_geojson, valid_boundaries
 from tremorline.sources.feed import Feed
@@ -103,7 +103,7 @@ def ingest(store: Store, feed: Feed, settings: RunSettings) -> Merge:
         EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
     """
     with Scratch(store.spark) as scratch:
-        reader = _FeedReader(store, feed, scratch, settings.slots or DEFAULT_SLOTS)
+        reader = _FeedReader(store, feed, scratch, settings.run_size)
         with reader.read(reader.batches[0], settings.root_codes) as delivery:
             return store.log.upsert(delivery.events, delivery.records_kept, settings.retention_days)
 
@@ -115,7 +115,7 @@ def rebuild(store: Store, feed: Feed, settings: RunSettings) -> None:
         EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
     """
     with Scratch(store.spark) as scratch:
-        reader = _FeedReader(store, feed, scratch, settings.slots or RUN_MODES["baseline"])
+        reader = _FeedReader(store, feed, scratch, replace(settings, rebuild=True).run_size)
         with reader.read(reader.batches[0], settings.root_codes) as delivery:
             store.rebuild(collapse_versions(delivery.events), settings.retention_days)
 

@@ -13,13 +13,14 @@ from tremorline.plans.reports import country_overview
 from tremorline.plans.run import run
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_trusted, working_store_and_feed
-from tremorline.settings import RUN_MODES, RunSettings
+from tremorline.settings import DEFAULT_SLOTS, RUN_MODES, RunSettings
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """A whole run: set up, ingest the newest files and publish. Returns what each country now shows."""
-    store, feed = working_store_and_feed(spark, data_dir, "event_log", "root_codes", "map_layer")
-    run(store, feed, settings or RunSettings(clock=SNAPSHOT_CLOCK), read_trusted(spark, data_dir))
+    settings = settings or RunSettings(clock=SNAPSHOT_CLOCK)
+    store, feed = working_store_and_feed(spark, data_dir, settings.run_size, "event_log", "root_codes", "map_layer")
+    run(store, feed, settings, read_trusted(spark, data_dir))
     return country_overview(store).select(
         "country_code", "summary_days", "event_count", "avg_tone_7d", "article_count", "lead_url"
     )
@@ -33,7 +34,7 @@ SELECT country_code, summary_days, event_count, avg_tone_7d, article_count, lead
 
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log after the newest zipped files have been parsed, cleaned, located and merged into it."""
-    store, feed = working_store_and_feed(spark, data_dir, "event_log")
+    store, feed = working_store_and_feed(spark, data_dir, DEFAULT_SLOTS, "event_log")
     ingest(store, feed, RunSettings())
     return store.log.read()
 
@@ -43,7 +44,7 @@ INGEST_FEED_SQL = f"WITH {sql.ingested(1164)} SELECT * FROM merged"
 
 def baseline_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, with source totals, after the store has been rebuilt from a year of files."""
-    store, feed = working_store_and_feed(spark, data_dir, "event_log", "root_codes")
+    store, feed = working_store_and_feed(spark, data_dir, RUN_MODES["baseline"], "event_log", "root_codes")
     rebuild(store, feed, RunSettings(rebuild=True))
     sources = (
         store.log.read()
@@ -67,7 +68,7 @@ FROM merged GROUP BY ALL
 
 def hourly_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live update: merge the last hour of files, and say what happened to each of its events."""
-    store, feed = working_store_and_feed(spark, data_dir, "event_log")
+    store, feed = working_store_and_feed(spark, data_dir, RUN_MODES["hourly"], "event_log")
     return store.log.changes(ingest(store, feed, RunSettings(slots=RUN_MODES["hourly"])))
 
 
@@ -86,7 +87,7 @@ WHERE merged.event_id IN (SELECT event_id FROM located)
 
 def daily_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the last 24 hours of files, and show which quarter hours of the log gained events."""
-    store, feed = working_store_and_feed(spark, data_dir, "event_log")
+    store, feed = working_store_and_feed(spark, data_dir, RUN_MODES["daily"], "event_log")
     merge = ingest(store, feed, RunSettings(slots=RUN_MODES["daily"]))
     return gained_quarters(store.log.read(merge.before), store.log.insertions(merge))
 
@@ -103,7 +104,7 @@ GROUP BY ALL HAVING events_added > 0
 
 def weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on a week of files in committed batches, pausing after the first. One row per batch."""
-    store, feed = working_store_and_feed(spark, data_dir, "event_log")
+    store, feed = working_store_and_feed(spark, data_dir, RUN_MODES["weekly"], "event_log")
     catch_up(store, feed, run_id="weekly", max_batches=1)
     reports = catch_up(store, feed, run_id="weekly")
     table = spark.createDataFrame(pa.Table.from_pylist([asdict(report) for report in reports]))

@@ -47,12 +47,12 @@ def working_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return store
 
 
-def working_store_and_feed(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Store, Feed]:
-    """A `working_store`, and the folder's feed laid out as the files that ingest reads."""
+def working_store_and_feed(spark: SparkSession, data_dir: str, slots: int, *tables: str) -> tuple[Store, Feed]:
+    """A `working_store`, and the folder's feed laid out as the files that a run of `slots` slots reads."""
     sources = [read_table(spark, data_dir, name) for name in ("feed_manifest", "feed_archives", "country_shapes")]
     store, feed = concurrently(
         spark,
         lambda: working_store(spark, data_dir, *tables),
-        lambda: restore_feed(*sources, Scratch.until_exit(spark).new_path("feed")),
+        lambda: restore_feed(*sources, Scratch.until_exit(spark).new_path("feed"), slots),
     )
     return store, feed

@@ -68,3 +68,8 @@ class RunSettings:
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, got {value}")
+
+    @property
+    def run_size(self) -> int:
+        """`slots`, or its default."""
+        return self.slots or (RUN_MODES["baseline"] if self.rebuild else DEFAULT_SLOTS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.session import concurrently
+from tremorline.sources.manifest import listed_files
 from tremorline.storage.files import write_files
 
 _FEATURES_PER_FILE = 1_000
@@ -54,13 +55,18 @@ def write_geojson(shapes: DataFrame, path: str) -> None:
     collections.write.option("maxRecordsPerFile", 1).json(path, ignoreNullFields=False)
 
 
-def restore_feed(manifest: DataFrame, archives: DataFrame, shapes: DataFrame, folder: str) -> Feed:
-    """Turn archive tables back into the files of a feed, to run past deliveries through ingest again."""
+def restore_feed(manifest: DataFrame, archives: DataFrame, shapes: DataFrame, folder: str, slots: int) -> Feed:
+    """Turn archive tables back into the files of a feed, to run past deliveries through ingest again.
+
+    Archives from before the newest `slots` slots are not written, since a run of that size never opens them.
+    """
     feed = Feed(f"{folder}/manifest", f"{folder}/landing", f"{folder}/boundaries")
+    newest = listed_files(manifest).select("slot").distinct().orderBy(F.desc("slot")).limit(slots)
+    in_reach = archives.where(F.col("file_name") >= newest.agg(F.min("slot")).scalar())
     concurrently(
         manifest.sparkSession,
         lambda: write_manifest(manifest, feed.manifest),
-        lambda: write_archives(archives, feed.landing),
+        lambda: write_archives(in_reach, feed.landing),
         lambda: write_geojson(shapes, feed.boundaries),
     )
     return feed

@@ -202,12 +202,8 @@ class EventLog:
         events = events.withColumn("period", self._period)
         if rebalance:
             # Unlike a repartition by period, this splits a crowded period over many tasks.
-            events = events.hint("rebalance", "period")
-        folders, measured = self.table.stage(
-            events.sortWithinPartitions("period", "event_ts"),
-            split_by="period",
-            newest=F.max(F.unix_seconds("event_ts")),
-        )
+            events = events.hint("rebalance", "period").sortWithinPartitions("period", "event_ts")
+        folders, measured = self.table.stage(events, split_by="period", newest=F.max(F.unix_seconds("event_ts")))
         return folders, measured["newest"]
 
     def _without_expired(self, draft: Version, days: int) -> Version:

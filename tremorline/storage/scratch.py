@@ -6,7 +6,7 @@ true size, which is what broadcast and skew handling go by.
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,7 +42,11 @@ class Kept:
 
     rows: DataFrame
     row_count: int
-    metrics: dict[str, Any]
+    metrics: dict[str, Any] = field(default_factory=dict)
+
+    def select(self, *expressions: str) -> Self:
+        """The same rows with other columns, given as SQL expressions."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
 
 
 class Scratch:
