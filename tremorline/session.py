@@ -8,18 +8,23 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression takes longer than many of the jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(app_name: str = "tremorline") -> SparkSession:
-    """The session of the command line. Master, memory and shuffle width come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Recording a Python call site for every column expression takes longer than many of the jobs.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    """A session with `SESSION_SETTINGS`, which speed jobs up but change no result.
+
+    Master, memory and shuffle width come from `spark-submit`.
+    """
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager
