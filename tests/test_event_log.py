@@ -87,6 +87,17 @@ def test_a_merge_rewrites_none_of_the_stored_files(spark, store):
     assert files < set(store.log.read().inputFiles())
 
 
+@pytest.mark.parametrize("partition_by", [[], ["country_code"]], ids=["flat", "partitioned"])
+def test_an_imported_log_is_a_copy_of_its_own(spark, store, tmp_path, partition_by):
+    events = log_of(spark, [event(1, country_code="NA", event_ts=ago(400)), event(2), event(3, source_url=None)])
+    events.repartition(3).write.partitionBy(*partition_by).parquet(str(tmp_path / "old log"))
+    store.log.import_table(str(tmp_path / "old log"))
+    assert_same_rows(store.log.read(), events)
+    assert all("/store/" in path for path in store.log.read().inputFiles())
+    store.log.prune()
+    assert tuples(store.log.read(), "event_id") == [(2,), (3,)]
+
+
 def test_an_empty_log_can_be_merged_pruned_and_compacted(spark, store):
     store.log.upsert(pending_of(spark, []), retention_days=365)
     store.log.prune()

@@ -67,15 +67,17 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, scratch, ed
     assert tuples(labels, "node", "component") == expected
 
 
-@pytest.mark.parametrize(("links_per_block", "damping"), [(10_000, 0.85), (50, 0.3)], ids=["one block", "four blocks"])
-def test_pagerank_is_the_stationary_distribution(spark, scratch, links_per_block, damping):
+@pytest.mark.parametrize("links_per_task", [10_000, 50], ids=["in a task", "by joins"])
+def test_pagerank_is_the_stationary_distribution(spark, scratch, links_per_task):
     generator = random.Random(3)
     links = [(generator.randrange(30), generator.choice([0, generator.randrange(60)])) for _ in range(300)]
-    links += [(100, 101), (101, 100)]
-    ranks = pagerank(links_frame(spark, links), scratch, damping, 1e-5, links_per_block)
-    found = tuples(ranks, "node", "rank", "links_out")
-    assert {node: rank for node, rank, _ in found} == pytest.approx(stationary_shares(links, damping), abs=1e-5)
-    assert {node: out for node, _, out in found if out} == Counter(source for source, _ in links)
+    links += [(1, 100), (100, 101), (101, 100)]
+    ranks = pagerank(links_frame(spark, links), scratch, max_links_per_task=links_per_task)
+    links_out, links_in = (Counter(ends) for ends in zip(*links))
+    assert tuples(ranks, *ranks.columns) == [
+        (node, links_out[node], links_in[node], pytest.approx(share, rel=1e-8))
+        for node, share in stationary_shares(links).items()
+    ]
 
 
 def test_actor_links_come_from_each_first_conflict_record_with_two_different_names(spark, scratch):

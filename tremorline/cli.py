@@ -55,9 +55,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _setup(spark: SparkSession, arguments: Arguments) -> None:
-    """Create a store's absent tables and labels, and load the map's features."""
+    """Create a store's absent tables and labels, and load the map's features or an earlier log."""
     store = _store(spark, arguments)
     store.set_up()
+    if arguments.import_log:
+        if not store.log.table.is_empty():
+            raise SystemExit("--import-log needs a store whose log is empty")
+        store.log.import_table(arguments.import_log)
     if arguments.map_features:
         store.load_map_features(spark.read.schema(MAP_LAYER).parquet(arguments.map_features))
 
@@ -221,6 +225,7 @@ def _parser() -> Parser:
 
     command = add("setup", _setup, _add_store_options)
     command.add_argument("--map-features", help="Parquet table with objectid, iso and country_name")
+    command.add_argument("--import-log", help="Parquet table of events, one row per id, to start the log from")
 
     add("check", _check, _add_store_options, _add_index_option, _add_boundaries_option, _add_clock_option)
 

@@ -19,7 +19,7 @@ from tremorline.storage.scratch import Kept, Scratch
 MAX_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, max_edges_per_task: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Label each `node` that has an edge to another with its `component`: the lowest node it can reach.
 
     Args:
@@ -28,9 +28,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, max_edges_per_task:
     """
     graph = scratch.keep(_simple_graph(edges))
     merges = []
-    while graph.row_count > (MAX_EDGES_PER_TASK if max_edges_per_task is None else max_edges_per_task):
+    while graph.row_count > max_edges_per_task:
         merges.append(scratch.keep(_choose_merges(graph.rows, seed=len(merges))))
-        graph = _contract(graph.rows, merges[-1], scratch)
+        graph = _contract(graph, merges[-1], scratch)
 
     node_type = graph.rows.schema["low"].dataType
     labels = graph.rows.groupBy().applyInPandas(_label_remainder, schema(node=node_type, component=node_type))
@@ -68,11 +68,17 @@ def _choose_merges(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(graph: DataFrame, merges: Kept, scratch: Scratch) -> Kept:
-    """Replace both ends of each edge by the nodes that they were merged into."""
-    one_end = look_up(graph.toDF("node", "other"), merges, ["node"], "degree").select("other", "merged_into")
-    both_ends = look_up(scratch.keep(one_end).rows.toDF("node", "other"), merges, ["node"], "degree")
-    return scratch.keep(_simple_graph(both_ends.select("other", "merged_into")))
+def _contract(graph: Kept, merges: Kept, scratch: Scratch) -> Kept:
+    """Replace both ends of each edge by the nodes that they were merged into, discarding the old graph."""
+
+    def rename_and_swap(edges: Kept) -> DataFrame:
+        return look_up(edges.rows.toDF("node", "other"), merges, ["node"], "degree").select("other", "merged_into")
+
+    half_done = scratch.keep(rename_and_swap(graph))
+    contracted = scratch.keep(_simple_graph(rename_and_swap(half_done)))
+    scratch.discard(graph)
+    scratch.discard(half_done)
+    return contracted
 
 
 def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:

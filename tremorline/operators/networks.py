@@ -1,5 +1,7 @@
 """Events, countries and actors as networks: stories, incidents, regions and centrality."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tremorline.operators.components import connected_components, with_component
 from tremorline.operators.grids import on_globe, touching_cells, with_cell
 from tremorline.operators.joins import look_up
 from tremorline.operators.pagerank import pagerank
-from tremorline.storage.scratch import Kept, Scratch
+from tremorline.storage.scratch import Scratch
 
 # About 11 km: the spread of the coordinates that different reports give for one town.
 INCIDENT_RADIUS = 0.1
@@ -38,7 +40,7 @@ def stories(mentions: DataFrame, scratch: Scratch) -> DataFrame:
         links.groupBy("event_id").agg(F.expr("min(lead) AS home"), F.expr("count(*) AS mentions")),
         repeated=F.expr("count_if(mentions > 1)"),
     )
-    homes, repeated = ids.rows, Kept(ids.rows.where("mentions > 1"), ids.metrics["repeated"])
+    homes, repeated = ids.rows, replace(ids, rows=ids.rows.where("mentions > 1"), row_count=ids.metrics["repeated"])
     labels = connected_components(look_up(links, repeated, ["event_id"], "mentions").select("home", "lead"), scratch)
 
     parts = homes.selectExpr("home", "1 AS events", "0 AS urls").union(articles.rows.selectExpr("lead", "0", "1"))

@@ -1,91 +1,112 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank.
 
 A walker who jumps uniformly, also from nodes without links, spends time in proportion to the solution
-of `score = 1 + damping * inflow(score)`. The nodes are hashed into blocks of bounded size. Each pass
-joins the scores along the links between blocks and then solves every block's own links in a task
-(the block Jacobi method). It never needs more passes than plain power iteration, and a graph of
-few blocks needs far fewer.
-"""
+of `score = 1 + damping * inflow(score)`, so such nodes need no special handling.
 
-import math
+Repeated links are first counted into weights. Each pass then joins the scores to the links and sums
+them per target. It starts from the best mix of the last few results (Walker and Ni, "Anderson
+acceleration for fixed-point iterations", SIAM J. Numer. Anal. 49(4), 2011), which about halves the
+number of passes. A weighted graph that is measured to fit one task is iterated there instead.
+"""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import sums
 from tremorline.operators.joins import look_up
-from tremorline.schemas import DOUBLE, schema
+from tremorline.schemas import BIGINT, DOUBLE, schema
 from tremorline.storage.scratch import Kept, Scratch
 
 DAMPING = 0.85
-MAX_LINKS_PER_BLOCK = 1_000_000
+MAX_LINKS_PER_TASK = 2_000_000
+
+_REMEMBERED_PASSES = 6
 
 
 def pagerank(
     links: DataFrame,
     scratch: Scratch,
     damping: float = DAMPING,
-    tolerance: float = 1e-10,
-    max_links_per_block: int = MAX_LINKS_PER_BLOCK,
+    tolerance: float = 1e-9,
+    max_links_per_task: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
     """Each `node` with its `links_out`, `links_in` and `rank`. The ranks add up to 1.
 
     Args:
         links: One row per link, `source` to `target`. A repeated link weighs more.
-        scratch: Holds the graph and the scores of each pass.
-        tolerance: The share of the total score that a pass may still add when iteration stops.
+        scratch: Holds the graph and the scores of the last pass.
+        tolerance: Iteration stops once no score changes by more than this share of itself.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, got {damping}")
-    graph = scratch.keep(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    nodes = scratch.keep(_degrees(graph.rows)).rows
-    blocks = max(1, math.ceil(graph.row_count / max_links_per_block))
+    graph = scratch.keep(links.groupBy("source", "target").agg(F.expr("count(*) AS weight")))
+    if graph.row_count > max_links_per_task:
+        return _rank_by_joins(graph.rows, scratch, damping, tolerance)
 
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), blocks)
-
-    def solve(block_nodes: pd.DataFrame, block_links: pd.DataFrame) -> pd.DataFrame:
-        return _solve_block(block_nodes, block_links, damping)
-
-    # A hub has at most one link to each node of its own block, so it cannot overload that block.
-    is_inner = block_of("source") == block_of("target")
-    inner = graph.rows.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
-    fed, previous_total = nodes.withColumn("inflow", F.lit(0.0)), 0.0
-    while True:
-        solved = fed.withColumn("block", block_of("node")).groupBy("block").cogroup(inner)
-        scores = scratch.keep(solved.applyInPandas(solve, schema(nodes.schema, score=DOUBLE)), total=F.sum("score"))
-        # Scores only ever rise, so the growth of their total is the size of the whole step.
-        total = scores.metrics["total"] or 1.0
-        if blocks == 1 or total - previous_total <= tolerance * total:
-            return scores.rows.withColumn("rank", F.col("score") / total).drop("score")
-        fed, previous_total = _with_inflow(nodes, graph.rows.where(~is_inner), scores), total
+    def rank(weighted_links: pd.DataFrame) -> pd.DataFrame:
+        return _rank_in_task(weighted_links, damping)
 
+    columns = schema(node=links.schema["source"].dataType, links_out=BIGINT, links_in=BIGINT, rank=DOUBLE)
+    return graph.rows.groupBy().applyInPandas(rank, columns)
 
-def _degrees(graph: DataFrame) -> DataFrame:
-    none = F.lit(0).cast("bigint")
-    ends = graph.select("source", "weight", none).union(graph.select("target", none, "weight"))
-    return ends.toDF("node", "links_out", "links_in").groupBy("node").agg(*sums("links_out", "links_in"))
 
-
-def _with_inflow(nodes: DataFrame, links: DataFrame, scores: Kept) -> DataFrame:
-    per_link = scores.select("node AS source", "links_out", "try_divide(score, links_out) AS per_link")
+def _rank_by_joins(graph: DataFrame, scratch: Scratch, damping: float, tolerance: float) -> DataFrame:
+    """Each node carries its last `scores`, newest first, and the `steps` by which they were reached."""
+    ends = graph.selectExpr("source AS node", "weight AS links_out", "0 AS links_in")
+    nodes = ends.union(graph.selectExpr("target", "0", "weight")).groupBy("node").agg(*sums("links_out", "links_in"))
+    state, mix = scratch.keep(nodes.selectExpr("*", "array(1D) AS scores", "array(1D) AS steps")), [1.0]
+    while True:
+        remembered = range(min(len(mix) + 1, _REMEMBERED_PASSES))
+        products = ", ".join(f"sum(steps[{i}] * steps[{j}])" for i in remembered for j in remembered)
+        previous = state
+        state = scratch.keep(
+            _next_state(graph, previous, mix, damping),
+            total=F.expr("sum(scores[0])"),
+            change=F.expr("max(abs(steps[0]) / greatest(scores[0], 1))"),
+            step_products=F.expr(f"array({products})"),
+        )
+        scratch.discard(previous)
+        if state.metrics["change"] <= tolerance:
+            return state.rows.select(*nodes.columns, (F.col("scores")[0] / state.metrics["total"]).alias("rank"))
+        mix = _mix_with_shortest_step(np.reshape(state.metrics["step_products"], (len(remembered), -1)))
+
+
+def _next_state(graph: DataFrame, state: Kept, mix: list[float], damping: float) -> DataFrame:
+    start = " + ".join(f"double({share!r}) * scores[{age}]" for age, share in enumerate(mix))
+    per_link = state.select("node AS source", "links_out", f"try_divide({start}, links_out) AS per_link")
     inflow = (
-        look_up(links, per_link, ["source"], "links_out")
+        look_up(graph, per_link, ["source"], "links_out")
         .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("weight") * F.col("per_link")).alias("inflow"))
+        .agg(F.expr("sum(weight * per_link) AS inflow"))
+    )
+    score = f"1 + {damping!r} * coalesce(inflow, 0)"
+    return state.rows.join(inflow, "node", "left").selectExpr(
+        "node",
+        "links_out",
+        "links_in",
+        f"slice(array({score}) || scores, 1, {_REMEMBERED_PASSES}) AS scores",
+        f"slice(array({score} - ({start})) || steps, 1, {_REMEMBERED_PASSES}) AS steps",
     )
-    return nodes.join(inflow, "node", "left").fillna({"inflow": 0.0})
 
 
-def _solve_block(nodes: pd.DataFrame, links: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """Solve a block to machine precision, taking the inflow from other blocks as given."""
-    index = pd.Index(nodes["node"])
-    source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-    passed_on = damping * links["weight"].to_numpy(float) / nodes["links_out"].to_numpy(float)[source]
-    score = wave = 1 + damping * nodes["inflow"].to_numpy(float)
+def _mix_with_shortest_step(step_products: np.ndarray) -> list[float]:
+    """The shares, adding up to 1, whose mix of the remembered steps is shortest."""
+    # Late steps are nearly parallel, so the diagonal is raised a little to keep the system solvable.
+    shares = np.linalg.solve(step_products * (1 + 1e-10 * np.eye(len(step_products))), np.ones(len(step_products)))
+    return (shares / shares.sum()).tolist()
+
+
+def _rank_in_task(links: pd.DataFrame, damping: float) -> pd.DataFrame:
+    """Follow the links until what is still being passed on is below machine precision."""
+    nodes = pd.Index(pd.concat([links["source"], links["target"]]).drop_duplicates())
+    source, target = nodes.get_indexer(links["source"]), nodes.get_indexer(links["target"])
+    weight = links["weight"].to_numpy()
+    links_out, links_in = (np.bincount(end, weight, len(nodes)).astype(np.int64) for end in (source, target))
+    passed_on = damping * weight / links_out[source]
+    score = wave = np.ones(len(nodes))
     while wave.sum() > np.finfo(float).eps * score.sum():
-        wave = np.bincount(target, wave[source] * passed_on, minlength=len(index))
+        wave = np.bincount(target, wave[source] * passed_on, len(nodes))
         score = score + wave
-    return nodes[["node", "links_out", "links_in"]].assign(score=score)
+    return pd.DataFrame({"node": nodes, "links_out": links_out, "links_in": links_in, "rank": score / score.sum()})

@@ -90,14 +90,15 @@ def export_articles(articles: DataFrame, folder: str) -> None:
 
 
 def export_dashboard(store: Store) -> str:
-    """Export the published summary and articles to a new folder under the store's exports. Returns it."""
+    """Export the published summary and articles, unless empty, to a new folder. Returns that folder."""
     folder = f"{store.exports}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    concurrently(
-        store.spark,
-        lambda: export_summary(store.summary.read(), f"{folder}/daily_summary"),
-        lambda: export_articles(store.top_articles.read(), f"{folder}/top_articles"),
-    )
-    logger.info("dashboard records exported to %s", folder)
+    exports = []
+    if not store.summary.table.is_empty():
+        exports.append(lambda: export_summary(store.summary.read(), f"{folder}/daily_summary"))
+    if not store.top_articles.is_empty():
+        exports.append(lambda: export_articles(store.top_articles.read(), f"{folder}/top_articles"))
+    concurrently(store.spark, *exports)
+    logger.info("%d tables exported to %s", len(exports), folder)
     return folder
 
 

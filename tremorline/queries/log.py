@@ -11,7 +11,7 @@ from tremorline.operators.merging import version_conflicts
 from tremorline.operators.timeline import day_before, since, with_published_times
 from tremorline.plans.reports import gained_days, monthly_balance, pruning_report
 from tremorline.queries import definitions as sql
-from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, working_store
+from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, working_log_by_period, working_store
 from tremorline.settings import RETENTION_DAYS
 from tremorline.sources.manifest import listed_files
 from tremorline.sources.tables import read_table
@@ -59,7 +59,7 @@ FROM {sql.last_day()}
 
 def prune_retention(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
     """Delete the expired events from the log, and report per country what went and what stayed."""
-    log = working_store(spark, data_dir, "event_log").log
+    log = working_log_by_period(spark, data_dir)
     before = log.read()
     log.prune(days)
     return pruning_report(before, log.read())
@@ -75,7 +75,7 @@ FROM aged GROUP BY ALL
 
 def rolling_window_merge(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
     """Merge and prune in one commit, so replayed files cannot revive expired events. A balance per month."""
-    log = working_store(spark, data_dir, "event_log").log
+    log = working_log_by_period(spark, data_dir)
     return monthly_balance(log, log.upsert(read_table(spark, data_dir, "pending_events"), retention_days=days))
 
 

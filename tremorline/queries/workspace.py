@@ -1,8 +1,6 @@
 """Working copies of a folder's tables, for the jobs that change a store."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +9,8 @@ from tremorline.operators.reputation import TrustedDomains
 from tremorline.session import concurrently
 from tremorline.sources.boundaries import valid_boundaries
 from tremorline.sources.feed import Feed, restore_feed
-from tremorline.sources.tables import read_table
+from tremorline.sources.tables import read_table, table_path
+from tremorline.storage.event_log import EventLog
 from tremorline.storage.scratch import Scratch
 from tremorline.storage.store import Store
 
@@ -38,15 +37,22 @@ def read_trusted(spark: SparkSession, data_dir: str) -> TrustedDomains:
 def working_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A new store with copies of some of 'event_log', 'root_codes' and 'map_layer'."""
     store = Store(spark, Scratch.until_exit(spark).new_path("store"))
-    loaders: dict[str, Callable[[DataFrame], object]] = {
-        "event_log": store.log.replace,
-        "root_codes": store.labels.replace,
-        "map_layer": store.load_map_features,
+    copy = {
+        "event_log": lambda: store.log.import_table(table_path(data_dir, "event_log")),
+        "root_codes": lambda: store.labels.replace(read_table(spark, data_dir, "root_codes")),
+        "map_layer": lambda: store.load_map_features(read_table(spark, data_dir, "map_layer")),
     }
-    concurrently(spark, *(partial(loaders[name], read_table(spark, data_dir, name)) for name in tables))
+    concurrently(spark, *(copy[name] for name in tables))
     return store
 
 
+def working_log_by_period(spark: SparkSession, data_dir: str) -> EventLog:
+    """A copy of the log in one folder per month, so that pruning can drop most of what expires unread."""
+    log = working_store(spark, data_dir).log
+    log.replace(read_log(spark, data_dir))
+    return log
+
+
 def working_store_and_feed(spark: SparkSession, data_dir: str, slots: int, *tables: str) -> tuple[Store, Feed]:
     """A `working_store`, and the folder's feed laid out as the files that a run of `slots` slots reads."""
     sources = [read_table(spark, data_dir, name) for name in ("feed_manifest", "feed_archives", "country_shapes")]

@@ -1,8 +1,8 @@
 """Creating a Spark session and sharing it between concurrent jobs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,19 +28,11 @@ def build_session(app_name: str = "tremorline") -> SparkSession:
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Within the block, give each task many small files to list or read. The settings are then put back.
-
-    By default Spark starts a listing task for every file of a streamed batch, and a reading task for
-    every 32. For feed files of a few kilobytes that is nearly all of the cost.
-    """
-    tuned = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "64k",
-    }
-    earlier = {key: spark.conf.get(key) for key in tuned}
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply session settings within a block, and then put the earlier values back."""
+    earlier = {key: spark.conf.get(key) for key in settings}
     try:
-        for key, value in tuned.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
@@ -48,6 +40,19 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, give each task many small files to list or read.
+
+    By default Spark starts a listing task for every file of a streamed batch, and a reading task for
+    every 32. For feed files of a few kilobytes that is nearly all of the cost.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return configured(spark, settings)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark side by side and return their results in order.
 

@@ -13,6 +13,7 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ logger = logging.getLogger(__name__)
 
 Grain = Literal["month", "day"]
 
+# With more revisions than this, reading the counts shuffles the log until it has been compacted.
+MAX_BROADCAST_REVISIONS = 2_000_000
+
 # A period is named by the start that the ISO dates of all its days have in common.
 _PERIOD_LENGTH = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
@@ -108,6 +112,8 @@ class EventLog:
             .groupBy("event_id")
             .agg(F.struct(*map(strict_max, COUNTS)).alias("revised"))
         )
+        if version.notes["revisions"] <= MAX_BROADCAST_REVISIONS:
+            revisions = F.broadcast(revisions)
         counts = {name: F.expr(f"if(revised IS NULL, {name}, revised.{name})") for name in COUNTS}
         return events.join(revisions, "event_id", "left").withColumns(counts).drop("revised")
 
@@ -129,6 +135,22 @@ class EventLog:
         folders, newest = self._stage_by_period(events, rebalance)
         self.table.commit(Version(number).holding(folders).noting(newest=newest))
 
+    def import_table(self, path: str) -> None:
+        """Make a copy of a Parquet table of events, one row per id, the whole log.
+
+        Its files are copied as they are, and are laid out by period at the first `compact`. A
+        partitioned table is rewritten instead, since its files lack the partition columns.
+        """
+        events = self.table.spark.read.schema(EVENT_LOG).parquet(path)
+        files = [unquote(uri) for uri in events.inputFiles()]
+        if any("=" in file for file in files):
+            self.replace(events)
+            return
+        number = self.table.current().number + 1
+        folders = self.table.stage_files(files)
+        (newest,) = self.table.scan(folders).agg(F.unix_seconds(F.max("event_ts"))).first()
+        self.table.commit(Version(number).holding(folders).noting(newest=newest))
+
     def prepare_merge(self, incoming: DataFrame, row_count: int | None = None) -> Merge:
         """Write what `upsert` would, leaving it to the caller to commit `Merge.after`."""
         before = self.table.current()
@@ -141,7 +163,8 @@ class EventLog:
             newest=F.greatest(F.max(F.unix_seconds("event_ts")), F.lit(before.notes.get("newest"))),
         )
         effective = [folder for folder in folders if _folder_value(folder, "change_kind") != "unchanged"]
-        after = before.next().holding([*before.folders, *effective]).noting(newest=measured["newest"])
+        notes = {"newest": measured["newest"], "revisions": before.notes.get("revisions", 0) + measured["updated"]}
+        after = before.next().holding([*before.folders, *effective]).noting(**notes)
         return Merge(before, after, tuple(folders), measured["inserted"], measured["updated"])
 
     def upsert(
@@ -184,7 +207,7 @@ class EventLog:
         """Rewrite the log into few, evenly sized files. Returns its footprint before and after."""
         before = self.table.current()
         folders, _ = self._stage_by_period(self.read(before), rebalance=True)
-        after = before.next().holding(folders)
+        after = before.next().holding(folders).noting(revisions=0)
         self.table.commit(after)
         footprints = self.footprint(before), self.footprint(after)
         logger.info("event log compacted from %s to %s", *footprints)
@@ -221,5 +244,6 @@ class EventLog:
             folders += self._stage_by_period(self.table.scan(mixed).where(is_kept), rebalance=True)[0]
         if _revision_folders(draft):
             revisions = self.table.scan(_revision_folders(draft)).where(is_kept).hint("rebalance")
-            folders += self.table.stage(revisions.withColumn("change_kind", F.lit("updated")), "change_kind")[0]
+            rewritten, measured = self.table.stage(revisions.withColumn("change_kind", F.lit("updated")), "change_kind")
+            return draft.holding(folders + rewritten).noting(revisions=measured["row_count"])
         return draft.holding(folders)

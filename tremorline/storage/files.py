@@ -1,7 +1,7 @@
 """File access on shared storage: small metadata files from the application, payloads from tasks."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -62,8 +62,9 @@ class OwnedFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/tremorline-{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path_class(self.uri), True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or only its entry `name`."""
+        self._fs.delete(self._path_class(self / name), True)
 
     def remove_at_exit(self) -> None:
         """Have the file system remove the folder when the application ends."""
@@ -81,8 +82,8 @@ def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row of (file name, bytes) as one file, from the executors.
 
-    A file gets its name only once it is complete, so a retried task just writes it again and a
-    stream that watches the folder never sees half of it.
+    A file gets its name only once it is complete, so a stream that watches the folder never sees half
+    of it. A file that is already there, from an earlier attempt of the task for one, is left as it is.
     """
     uri = Folder(files.sparkSession, folder).uri
 
@@ -94,9 +95,31 @@ def write_files(files: DataFrame, folder: str) -> None:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 if "/" in name:
                     raise ValueError(f"not a plain file name: {name!r}")
+                if filesystem.get_file_info(f"{root}/{name}").is_file:
+                    continue
                 with filesystem.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 filesystem.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
     files.toDF("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def copy_files(spark: SparkSession, sources: Sequence[str], folder: str) -> None:
+    """Copy files byte for byte into a new folder, from the executors."""
+    uri = Folder(spark, folder).uri
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_location(uri)
+        filesystem.create_dir(root)
+        for batch in batches:
+            for file in batch.to_pylist():
+                origin, path = arrow_location(file["source"])
+                arrow_fs.copy_files(path, f"{root}/{file['name']}", origin, filesystem)
+            yield batch
+
+    # Files from different folders may share a name.
+    names = [f"{number:06d}-{source.rpartition('/')[2]}" for number, source in enumerate(sources)]
+    files = spark.createDataFrame(pa.table({"source": sources, "name": names}))
+    tasks = min(len(sources), spark.sparkContext.defaultParallelism)
+    files.repartition(tasks, "name").mapInArrow(copy, files.schema).write.format("noop").mode("append").save()

@@ -6,7 +6,7 @@ true size, which is what broadcast and skew handling go by.
 
 import tempfile
 import uuid
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,21 +28,26 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
 
 
+def _unique_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def write_measured(rows: DataFrame, path: str, *partition_by: str, **metrics: Column) -> dict[str, Any]:
     """Write Parquet to a new folder. Returns `row_count` and the metrics, measured in the same pass."""
     observation = Observation()
-    measures = [metric.alias(name) for name, metric in {"row_count": F.count("*"), **metrics}.items()]
+    measures = [F.expr("count(*) AS row_count"), *(metric.alias(name) for name, metric in metrics.items())]
     rows.observe(observation, *measures).write.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 
 @dataclass(frozen=True)
 class Kept:
-    """An intermediate result that has been written down."""
+    """An intermediate result that has been written down, in the folder `name` of its scratch space."""
 
     rows: DataFrame
     row_count: int
-    metrics: dict[str, Any] = field(default_factory=dict)
+    metrics: dict[str, Any]
+    name: str
 
     def select(self, *expressions: str) -> Self:
         """The same rows with other columns, given as SQL expressions."""
@@ -74,10 +79,15 @@ class Scratch:
 
     def new_path(self, purpose: str) -> str:
         """The path of a folder that does not exist yet."""
-        return self._folder / f"{purpose}-{uuid.uuid4().hex[:12]}"
+        return self._folder / _unique_name(purpose)
 
     def keep(self, rows: DataFrame, **metrics: Column) -> Kept:
         """Compute `rows` once, measuring the aggregates in `metrics` on the way."""
-        path = self.new_path("table")
-        measured = write_measured(rows, path, **metrics)
-        return Kept(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["row_count"], measured)
+        name = _unique_name("table")
+        measured = write_measured(rows, self._folder / name, **metrics)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(self._folder / name)
+        return Kept(stored, measured["row_count"], measured, name)
+
+    def discard(self, kept: Kept) -> None:
+        """Free the space of a result that was kept here and will not be read again."""
+        self._folder.remove(kept.name)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorline.errors import ConcurrentWriteError
-from tremorline.storage.files import Folder
+from tremorline.storage.files import Folder, copy_files
 from tremorline.storage.scratch import write_measured
 
 
@@ -50,6 +50,10 @@ def _version_file(number: int) -> str:
     return f"version-{number:010d}.json"
 
 
+def _new_data_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 class VersionedTable:
     """A table with a fixed schema, for one writer and any number of readers."""
 
@@ -72,6 +76,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current().number > 0
 
+    def is_empty(self) -> bool:
+        return not self.current().folders
+
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders."""
         if not folders:
@@ -89,7 +96,7 @@ class VersionedTable:
 
         Returns the folders that received rows, and `row_count` with the other metrics.
         """
-        name = f"data/{uuid.uuid4().hex}"
+        name = _new_data_folder()
         split = [split_by] if split_by else []
         conforming = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in self.schema), *split)
         measured = write_measured(conforming, self.folder / name, *split, **metrics)
@@ -97,6 +104,14 @@ class VersionedTable:
             return [], measured
         return (self.folder.glob(f"{name}/{split_by}=*") if split_by else [name]), measured
 
+    def stage_files(self, files: Sequence[str]) -> list[str]:
+        """Like `stage`, for Parquet files that already have the table's columns. They are copied unread."""
+        if not files:
+            return []
+        name = _new_data_folder()
+        copy_files(self.spark, files, self.folder / name)
+        return [name]
+
     def commit(self, draft: Version) -> None:
         """Make a draft the current version, unless another writer has used its number."""
         stored = {

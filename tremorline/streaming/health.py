@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorline.functions.times import HOUR_SECONDS, feed_date, slot_of, slot_time
 from tremorline.operators.file_checks import delivered_records, inspect_archives
 from tremorline.schemas import BIGINT, DATE, schema
+from tremorline.session import configured
 from tremorline.storage.versioned import VersionedTable
 from tremorline.streaming.batches import start_stream
 
+_STATE_PARTITIONS = 2
 _HEALTH = schema(
     feed_date=DATE,
     file_count=BIGINT,
@@ -51,9 +53,11 @@ class FeedHealth:
 
     def start(self, archives: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream in the shape of `FEED_ARCHIVES`."""
-        return start_stream(
-            daily_health(archives), lambda days, _: self.health.replace(days), self._checkpoint, every, "complete"
-        )
+        # Every state partition writes a file on every batch, and a row per day does not need many.
+        with configured(archives.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return start_stream(
+                daily_health(archives), lambda days, _: self.health.replace(days), self._checkpoint, every, "complete"
+            )
 
     def read(self) -> DataFrame:
         """The health of every day so far."""
