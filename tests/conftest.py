@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tremorline.scratch import Scratch
 from tremorline.session import SESSION_SETTINGS
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.store import Store
 
 

@@ -12,8 +12,8 @@ from tremorline.errors import ConcurrentWriteError
 from tremorline.operators import joins
 from tremorline.operators.summaries import daily_totals, with_daily_means
 from tremorline.schemas import DAILY_SUMMARY, EVENT_LOG, ROOT_CODES
+from tremorline.scratch import Scratch
 from tremorline.storage.event_log import EventLog, newest_event_time
-from tremorline.storage.scratch import Scratch
 
 
 def apply_one_by_one(stored, rows):

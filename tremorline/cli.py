@@ -15,6 +15,7 @@ from tremorline.plans.publish import refresh_dashboard
 from tremorline.plans.run import preflight, run
 from tremorline.queries.catalog import all_queries
 from tremorline.schemas import MAP_LAYER
+from tremorline.scratch import Scratch
 from tremorline.session import build_session, tuned_for_small_files
 from tremorline.settings import (
     ARTICLES_PER_COUNTRY,
@@ -29,7 +30,6 @@ from tremorline.settings import (
 from tremorline.sources.boundaries import read_geojson, valid_boundaries
 from tremorline.sources.feed import Feed
 from tremorline.sources.manifest import listed_files, read_manifest
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.store import OUTPUTS, Store
 from tremorline.streaming.ingest import dashboard_refresher, ingest_landed_files
 

@@ -14,7 +14,7 @@ from tremorline.functions.times import day_of
 from tremorline.operators.anomalies import BASELINE_DAYS, day_tones, is_escalated, score_history
 from tremorline.operators.ordering import spread
 from tremorline.operators.timeline import by_country, newest_event
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 # With fewer training rows than this, a model would learn noise and the plain baseline is used.
 MIN_TRAINING_ROWS = 50

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.aggregates import sums
 from tremorline.functions.times import month_of
 from tremorline.operators.outlets import with_outlet
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 PENALTY = 10.0
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.times import month_of
+from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.settings import CONFLICT, RootCodeRange
-from tremorline.storage.scratch import Scratch
 
 _STARTS_PER_ATTEMPT = 3
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tremorline.operators.joins import look_up
 from tremorline.schemas import schema
-from tremorline.storage.scratch import Kept, Scratch
+from tremorline.scratch import Kept, Scratch
 
 MAX_EDGES_PER_TASK = 1_000_000
 

@@ -10,7 +10,7 @@ from tremorline.functions.geometry import cell_of
 from tremorline.operators.cleaning import conflict_events, first_arrivals
 from tremorline.operators.components import connected_components, with_component
 from tremorline.operators.summaries import mean_tone, tone_totals
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 # The cell size in degrees of each zoom level. Each is a multiple of the finest.
 ZOOM_LEVELS = {1: 8.0, 2: 2.0, 3: 0.5}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.storage.scratch import Kept
+from tremorline.scratch import Kept
 
 # About 150 MB as a hash table of 64-bit keys.
 MAX_BROADCAST_KEYS = 4_000_000

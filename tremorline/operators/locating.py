@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.geometry import cell_of, cells_between, distance_to_edge, ray_crossings, upward_edge
 from tremorline.operators.ordering import spread
+from tremorline.scratch import Scratch
 from tremorline.sources.boundaries import ring_edges
-from tremorline.storage.scratch import Scratch
 
 # Cells and edges together, at roughly 60 bytes each.
 MAX_BROADCAST_ENTRIES = 3_000_000

@@ -14,7 +14,7 @@ from tremorline.operators.components import connected_components, with_component
 from tremorline.operators.grids import on_globe, touching_cells, with_cell
 from tremorline.operators.joins import look_up
 from tremorline.operators.pagerank import pagerank
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 # About 11 km: the spread of the coordinates that different reports give for one town.
 INCIDENT_RADIUS = 0.1

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.aggregates import sums
 from tremorline.operators.joins import look_up
 from tremorline.schemas import BIGINT, DOUBLE, schema
-from tremorline.storage.scratch import Kept, Scratch
+from tremorline.scratch import Kept, Scratch
 
 DAMPING = 0.85
 MAX_LINKS_PER_TASK = 2_000_000

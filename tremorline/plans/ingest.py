@@ -12,6 +12,7 @@ from tremorline.errors import EmptyInputError
 from tremorline.operators.cleaning import TYPED_FIELDS, rejection_reason, typed_records
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.merging import collapse_versions
+from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.settings import CONFLICT, RUN_MODES, SLOTS_PER_BATCH, RootCodeRange, RunSettings
 from tremorline.sources.archives import fetch_and_unpack, is_skipped, is_status_row, records_of
@@ -19,7 +20,6 @@ from tremorline.sources.boundaries import NO_VALID_SHAPE, read_geojson, valid_bo
 from tremorline.sources.feed import Feed
 from tremorline.sources.manifest import SlotRange, files_in, listed_files, newest_slots, read_manifest
 from tremorline.storage.event_log import Merge
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.store import Store
 
 logger = logging.getLogger(__name__)

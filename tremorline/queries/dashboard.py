@@ -16,10 +16,10 @@ from tremorline.plans.reports import feature_overview
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, read_trusted, working_store
 from tremorline.schemas import BIGINT, DAILY_SUMMARY, INT, STRING, TIMESTAMP, TOP_ARTICLES, schema
+from tremorline.scratch import Scratch
 from tremorline.settings import RunSettings
 from tremorline.sources.tables import read_table
 from tremorline.storage.exports import read_export
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.versioned import VersionedTable
 
 _WEEKLY_CLOCKS = tuple(SNAPSHOT_CLOCK + timedelta(weeks=weeks) for weeks in (-1, 0, 1))

@@ -7,7 +7,7 @@ from tremorline.operators import anomalies
 from tremorline.operators.networks import escalated_regions
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import read_boundaries, read_log, read_trusted
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 _SCORES = f"""{sql.aged()},
 buckets AS (SELECT country_code, age, avg(avg_tone) AS tone FROM aged GROUP BY ALL),

@@ -8,13 +8,13 @@ from tremorline.operators.file_checks import audit_archives, record_widths, veri
 from tremorline.plans.run import preflight
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_boundaries, read_log
+from tremorline.scratch import Scratch
 from tremorline.settings import DEFAULT_SLOTS
 from tremorline.sources.archives import records_of, unpack
 from tremorline.sources.boundaries import describe_boundaries, read_geojson, require_boundaries, valid_boundaries
 from tremorline.sources.feed import write_geojson, write_manifest
 from tremorline.sources.manifest import file_queue, listed_files, read_manifest
 from tremorline.sources.tables import read_table
-from tremorline.storage.scratch import Scratch
 
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:

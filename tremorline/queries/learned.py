@@ -7,7 +7,7 @@ from tremorline.models.outlet_bias import outlet_biases
 from tremorline.models.profiles import assign_profiles, monthly_mixes
 from tremorline.models.regimes import find_regimes
 from tremorline.queries.workspace import read_log
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 
 def tone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

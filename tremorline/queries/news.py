@@ -11,8 +11,8 @@ from tremorline.operators.sketches import ARTICLE_SKETCHES, article_sketches, tr
 from tremorline.operators.timeline import day_before, since
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, read_trusted
+from tremorline.scratch import Scratch
 from tremorline.sources.tables import read_table
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.versioned import VersionedTable
 
 _ARTICLE_COLUMNS = ("event_id", "source_url", "num_sources", "num_articles", "root_code")

@@ -9,9 +9,9 @@ from tremorline.operators.locating import BorderIndex, CountryIndex, RoughCountr
 from tremorline.operators.record_checks import code_crosswalk
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import read_boundaries, read_countries
+from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.sources.tables import read_table
-from tremorline.storage.scratch import Scratch
 
 _GRIDDED = f"""{sql.cleaned()},
 {sql.firsts("(SELECT * FROM cleaned WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)")}"""

@@ -9,10 +9,10 @@ from tremorline.operators.record_checks import QUARANTINE, faulty_records, field
 from tremorline.operators.summaries import daily_totals, with_daily_means
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import read_countries, read_log
+from tremorline.scratch import Scratch
 from tremorline.settings import CONFLICT, SEVERE_VIOLENCE, RootCodeRange
 from tremorline.sources.archives import records_of, unpack
 from tremorline.sources.tables import read_table
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.versioned import VersionedTable
 
 

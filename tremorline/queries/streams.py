@@ -8,11 +8,11 @@ from tremorline.operators.cleaning import RECORD_KEY, TYPED_FIELDS
 from tremorline.plans.reports import country_overview
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_countries, read_log, read_trusted, working_store
+from tremorline.scratch import Scratch
 from tremorline.session import concurrently, tuned_for_small_files
 from tremorline.settings import RunSettings
 from tremorline.sources.feed import write_archives
 from tremorline.sources.tables import read_table
-from tremorline.storage.scratch import Scratch
 from tremorline.streaming.alerts import EscalationAlerts
 from tremorline.streaming.changes import ChangeFeed
 from tremorline.streaming.health import FeedHealth

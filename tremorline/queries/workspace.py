@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.reputation import TrustedDomains
+from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.sources.boundaries import valid_boundaries
 from tremorline.sources.feed import Feed, restore_feed
 from tremorline.sources.tables import read_table, table_path
 from tremorline.storage.event_log import EventLog
-from tremorline.storage.scratch import Scratch
 from tremorline.storage.store import Store
 
 # A folder of tables is a snapshot, so its reports take "now" from a fixed clock unless given another.

@@ -12,7 +12,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.storage.files import OwnedFolder
+from tremorline.filesystem import OwnedFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorline.filesystem import Folder, arrow_location
 from tremorline.schemas import BIGINT, FEED_FIELDS, STRING, schema
 from tremorline.sources.decoding import decode_archive
-from tremorline.storage.files import Folder, arrow_location
 
 READABLE = ("ok", "empty")
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.filesystem import write_files
 from tremorline.session import concurrently
 from tremorline.sources.manifest import listed_files
-from tremorline.storage.files import write_files
 
 _FEATURES_PER_FILE = 1_000
 

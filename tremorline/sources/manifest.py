@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorline.errors import EmptyInputError
 from tremorline.functions.times import slot_of
 from tremorline.operators.ordering import numbered
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 # What marks a line of the index as an event file, as opposed to the feed's other kinds of file.
 EVENT_FILE_MARKER = ".translation.export.CSV.zip"

@@ -1 +1 @@
-"""Sinks and stored state: the event log, the published tables, exports and scratch space."""
+"""Sinks and stored state: the event log, the published tables and their exports."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorline.filesystem import Folder, write_files
 from tremorline.operators.ordering import numbered
 from tremorline.schemas import schema
-from tremorline.storage.files import Folder, write_files
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 
 RECORDS_PER_CHUNK = 200
 

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorline.errors import ConcurrentWriteError
-from tremorline.storage.files import Folder, copy_files
-from tremorline.storage.scratch import write_measured
+from tremorline.filesystem import Folder, copy_files
+from tremorline.scratch import write_measured
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,7 @@ class VersionedTable:
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders."""
         if not folders:
+            # Catalyst optimises this away, which it cannot do with `createDataFrame([])`.
             return self.spark.range(0).limit(0).to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*(self.folder / name for name in folders))
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tremorline.functions.aggregates import sums
 from tremorline.operators.joins import narrow_to_keys
 from tremorline.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
-from tremorline.storage.scratch import Scratch
+from tremorline.scratch import Scratch
 from tremorline.storage.versioned import VersionedTable
 
 SEEN_EVENTS = schema(event_id=BIGINT, event_ts=TIMESTAMP, country_code=STRING, avg_tone=DOUBLE)
