@@ -9,10 +9,13 @@ import pytest
 from tests.builders import boundaries_of, box, event, frame, geometry, log_of, log_of_tones, record, records_frame
 from tests.expected import assert_same_rows, by_sql, components_by_search, rows_of, tuples
 from tremorline.operators import joins
+from tremorline.operators.actors import actor_ranks
 from tremorline.operators.components import connected_components
 from tremorline.operators.grids import gridded_events, hotspots
-from tremorline.operators.networks import actor_ranks, escalated_regions, incidents, stories
+from tremorline.operators.incidents import incidents
 from tremorline.operators.pagerank import pagerank
+from tremorline.operators.regions import escalated_regions
+from tremorline.operators.stories import stories
 from tremorline.queries import definitions, news
 from tremorline.schemas import BIGINT, schema
 

@@ -41,6 +41,7 @@ def test_a_run_from_the_command_line(spark, tmp_path):
     assert main(["setup", *where, "--map-features", features], spark) == 0
     assert main(["run", *where, *feed_options(feed), *settings, "--export-json"], spark) == 0
     assert main(["prune", *where], spark) == main(["compact", *where], spark) == 0
+    assert main(["query", "event_breakdown", "--data", root, "--output", str(tmp_path / "report")], spark) == 0
 
     store = Store(spark, root, {"top_articles": articles})
     logged = tuples(store.log.read(), "event_id", "country_code", "avg_tone", "num_sources")
@@ -53,6 +54,8 @@ def test_a_run_from_the_command_line(spark, tmp_path):
     assert ranked == [("AA", 1, 1), ("AA", 2, 0), ("NA", 1, 0)]
     (exported,) = (tmp_path / "the store").glob("exports/*/daily_summary/chunk-000001.json")
     assert json.loads(exported.read_text())[0]["attributes"]["summary_date"] == 1706572800000
+    report = tuples(spark.read.parquet(str(tmp_path / "report")), "country_code", "code_label", "event_count")
+    assert report == [("AA", "PROTEST", 2), ("NA", "PROTEST", 1)]
 
 
 def test_a_query_from_the_command_line(spark, samples, tmp_path):

@@ -42,4 +42,4 @@ def distance_to_edge(x: str, y: str, edge: str) -> str:
     east, north = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
     projection = f"try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise})"
     along = f"least(greatest({projection}, 0), 1)"
-    return f"hypot({east} - {along} * {run}, {north} - {along} * {rise})"
+    return f"sqrt(pow({east} - {along} * {run}, 2) + pow({north} - {along} * {rise}, 2))"

@@ -62,7 +62,8 @@ def _best_clustering(mixes: DataFrame, profiles: int) -> KMeansModel:
     seeds = itertools.count()
     while True:
         starts = [
-            KMeans(k=profiles, seed=next(seeds), maxIter=500, tol=1e-9) for _ in range(_STARTS_PER_ATTEMPT)
+            KMeans(k=profiles, seed=next(seeds), initSteps=profiles, maxIter=500, tol=1e-9)
+            for _ in range(_STARTS_PER_ATTEMPT)
         ]
         models = concurrently(mixes.sparkSession, *(partial(start.fit, points) for start in starts))
         for model in sorted(models, key=lambda model: model.summary.trainingCost):

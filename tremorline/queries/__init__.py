@@ -1,7 +1,8 @@
 """Ready-made jobs and reports over a folder of Parquet tables, each a function of `(spark, data_dir)`.
 
 The tables are those of `tremorline.sources.tables`, and they are never changed: a job that writes does
-so to a working copy under `spark.checkpoint.dir`, which lasts until the application ends.
+so to a working copy under `spark.checkpoint.dir`, which lasts until the application ends. The folder may
+also be the root of a `Store`, whose live log, labels and map features then stand in for those tables.
 
 Where SQL can state a result, a constant beside the function does so in DuckDB's dialect. It is the
 plain definition of what the function computes, and the tests hold the two together.

@@ -14,7 +14,7 @@ from tremorline.operators.tone import totals_by_age, unmatched_features
 from tremorline.plans import publish
 from tremorline.plans.reports import feature_overview
 from tremorline.queries import definitions as sql
-from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, read_trusted, working_store
+from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, read_map_features, read_trusted, working_store
 from tremorline.schemas import BIGINT, DAILY_SUMMARY, INT, STRING, TIMESTAMP, TOP_ARTICLES, schema
 from tremorline.scratch import Scratch
 from tremorline.settings import RunSettings
@@ -54,7 +54,7 @@ MAP_LAYER_REFRESH_SQL = f"WITH {sql.tones()}, {_UPDATED_LAYER} SELECT * FROM lay
 
 def map_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map features that no refresh reaches, and the logged countries that the map does not show."""
-    return unmatched_features(read_table(spark, data_dir, "map_layer"), read_log(spark, data_dir))
+    return unmatched_features(read_map_features(spark, data_dir), read_log(spark, data_dir))
 
 
 MAP_LAYER_AUDIT_SQL = """

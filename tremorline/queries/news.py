@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline.operators.actors import actor_ranks
 from tremorline.operators.articles import daily_top_articles, distinct_articles, top_articles
-from tremorline.operators.networks import actor_ranks, incidents, stories
+from tremorline.operators.incidents import incidents
 from tremorline.operators.outlets import domain_matches, dominant_outlets, outlet_profiles
 from tremorline.operators.sketches import ARTICLE_SKETCHES, article_sketches, trailing_article_counts
+from tremorline.operators.stories import stories
 from tremorline.operators.timeline import day_before, since
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, read_trusted

@@ -8,8 +8,7 @@ from tremorline.operators.sketches import monthly_tone_spread
 from tremorline.operators.summaries import summarise_periods
 from tremorline.operators.tone import MAP_TONES, rolling_tones, totals_by_age, trailing_tones, weighted_tones
 from tremorline.queries import definitions as sql
-from tremorline.queries.workspace import read_log, read_trusted
-from tremorline.sources.tables import read_table
+from tremorline.queries.workspace import read_labels, read_log, read_trusted
 
 
 def tone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ FROM periods AS this LEFT JOIN periods AS previous
 
 def event_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's events by labelled kind of action."""
-    return action_breakdown(read_log(spark, data_dir), read_table(spark, data_dir, "root_codes"))
+    return action_breakdown(read_log(spark, data_dir), read_labels(spark, data_dir))
 
 
 EVENT_BREAKDOWN_SQL = f"""

@@ -1,4 +1,4 @@
-"""Working copies of a folder's tables, for the jobs that change a store."""
+"""The inputs of the queries, and working copies of them for the jobs that change a store."""
 
 from datetime import UTC, datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.reputation import TrustedDomains
+from tremorline.schemas import EVENT_LOG
 from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.sources.boundaries import valid_boundaries
@@ -13,15 +14,37 @@ from tremorline.sources.feed import Feed, restore_feed
 from tremorline.sources.tables import read_table, table_path
 from tremorline.storage.event_log import EventLog
 from tremorline.storage.store import Store
+from tremorline.storage.versioned import VersionedTable
 
 # A folder of tables is a snapshot, so its reports take "now" from a fixed clock unless given another.
 SNAPSHOT_CLOCK = datetime(2024, 1, 31, tzinfo=UTC)
 
 
+def _is_store(spark: SparkSession, data_dir: str) -> bool:
+    return VersionedTable(spark, f"{data_dir}/event_log", EVENT_LOG).exists()
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live log if the folder is a store, else its table `event_log`."""
+    if _is_store(spark, data_dir):
+        return Store(spark, data_dir).log.read()
     return read_table(spark, data_dir, "event_log")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored labels if the folder is a store, else its table `root_codes`."""
+    if _is_store(spark, data_dir):
+        return Store(spark, data_dir).labels.read()
+    return read_table(spark, data_dir, "root_codes")
+
+
+def read_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored map features if the folder is a store, else its table `map_layer`."""
+    if _is_store(spark, data_dir):
+        return Store(spark, data_dir).map_layer.read()
+    return read_table(spark, data_dir, "map_layer")
+
+
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_boundaries(read_table(spark, data_dir, "country_shapes"))
 
@@ -37,10 +60,17 @@ def read_trusted(spark: SparkSession, data_dir: str) -> TrustedDomains:
 def working_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A new store with copies of some of 'event_log', 'root_codes' and 'map_layer'."""
     store = Store(spark, Scratch.until_exit(spark).new_path("store"))
+
+    def copy_log() -> None:
+        if _is_store(spark, data_dir):
+            store.log.replace(read_log(spark, data_dir))
+        else:
+            store.log.import_table(table_path(data_dir, "event_log"))
+
     copy = {
-        "event_log": lambda: store.log.import_table(table_path(data_dir, "event_log")),
-        "root_codes": lambda: store.labels.replace(read_table(spark, data_dir, "root_codes")),
-        "map_layer": lambda: store.load_map_features(read_table(spark, data_dir, "map_layer")),
+        "event_log": copy_log,
+        "root_codes": lambda: store.labels.replace(read_labels(spark, data_dir)),
+        "map_layer": lambda: store.load_map_features(read_map_features(spark, data_dir)),
     }
     concurrently(spark, *(copy[name] for name in tables))
     return store

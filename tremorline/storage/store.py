@@ -56,10 +56,9 @@ class Store:
         """Create the absent tables and add the absent standard labels. Existing rows are kept."""
         for table in self.tables:
             table.create()
-        draft = self.labels.current().next()
-        added, _ = self.labels.stage(missing_labels(self.labels.scan(draft.folders)))
-        if added:
-            self.labels.commit(draft.holding([*draft.folders, *added]))
+        missing = missing_labels(self.labels.read())
+        if not missing.isEmpty():
+            self.labels.append(missing)
 
     def rebuild(self, events: DataFrame, retention_days: int | None = None) -> None:
         """Discard the log, summary and labels, and start again from `events`, one row per id.
