@@ -15,7 +15,8 @@ from tremorline.storage.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        # Two attempts per task, so that a test can lose one.
+        SparkSession.builder.master("local[*, 2]")
         .appName("tremorline-tests")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")

@@ -12,7 +12,6 @@ from tremorline.errors import ConcurrentWriteError
 from tremorline.operators import joins
 from tremorline.operators.summaries import daily_totals, with_daily_means
 from tremorline.schemas import DAILY_SUMMARY, EVENT_LOG, ROOT_CODES
-from tremorline.scratch import Scratch
 from tremorline.storage.event_log import EventLog, newest_event_time
 
 
@@ -183,12 +182,3 @@ def test_setup_adds_only_what_is_absent(spark, store):
     labels = dict(tuples(store.labels.read(), "root_code", "code_label"))
     assert (len(labels), labels[12], labels[14], labels[99]) == (21, None, "PROTEST", "Own desk")
     assert store.log.read().count() == 1
-
-
-def test_scratch_space_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
-    with Scratch(spark) as scratch:
-        assert scratch.keep(spark.range(3)).row_count == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before

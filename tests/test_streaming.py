@@ -24,12 +24,19 @@ from tests.builders import (
 )
 from tests.expected import tuples
 from tremorline.operators.locating import CountryIndex
-from tremorline.schemas import FEED_ARCHIVES
+from tremorline.operators.reputation import TrustedDomains
+from tremorline.schemas import FEED_ARCHIVES, PENDING_EVENTS
 from tremorline.settings import RunSettings
 from tremorline.streaming.alerts import EscalationAlerts
+from tremorline.streaming.batches import watch_table
 from tremorline.streaming.changes import ChangeFeed
 from tremorline.streaming.health import FeedHealth
-from tremorline.streaming.ingest import ingest_landed_files
+from tremorline.streaming.ingest import (
+    dashboard_refresher,
+    ingest_announced_files,
+    ingest_landed_files,
+    ingest_located_events,
+)
 from tremorline.streaming.replay import replay, split_by_file_name
 from tremorline.streaming.sliding_tone import SlidingTone
 
@@ -83,6 +90,42 @@ def test_landed_files_are_merged_once_however_old_and_bad_ones_reported(store, c
     assert tuples(store.skipped_files.read(), "file_name", "status") == [(file_name(1), "damaged")]
 
 
+def test_only_announced_files_are_read(store, countries, tmp_path):
+    landing = write_feed(tmp_path, {file_name(slot): archive_of(record(slot)) for slot in range(3)}).landing
+    updates, checkpoint = tmp_path / "updates", str(tmp_path / "checkpoint")
+    updates.mkdir()
+    for number, slots in enumerate([(0, 9), (0, 2)]):
+        (updates / f"{number}.txt").write_text("".join(f"http://feed.example/{file_name(slot)}\n" for slot in slots))
+        ingest_announced_files(
+            store, landing, countries, RunSettings(), checkpoint, index_updates=str(updates)
+        ).awaitTermination()
+
+    assert tuples(store.log.read(), "event_id") == [(0,), (2,)]
+    assert tuples(store.skipped_files.read(), "file_name", "status") == [(file_name(9), "absent")]
+
+
+def test_a_running_stream_refreshes_the_dashboard_after_each_batch(spark, store, tmp_path, inbox):
+    settings = RunSettings(retention_days=365)
+    refresh = dashboard_refresher(store, TrustedDomains.of(spark), settings, clock=lambda: NOON)
+    Path(inbox).mkdir()
+    located, checkpoint = watch_table(spark, inbox, PENDING_EVENTS), str(tmp_path / "checkpoint")
+    stream = ingest_located_events(store, located, settings, checkpoint, refresh, every="100 milliseconds")
+
+    def deliver(*events):
+        pending_of(spark, events).coalesce(1).write.mode("append").parquet(inbox)
+        stream.processAllAvailable()
+
+    try:
+        deliver(event(1, event_ts=ago(400)))
+        assert tuples(store.summary.read(), "summary_date") == [(ago(400).date(),)]
+        assert store.top_articles.is_empty()
+        deliver(event(2), event(3, source_url="https://www.bbc.com/made-up"))
+        assert tuples(store.summary.read(), "summary_date", "event_count") == [(NOON.date(), 2)]
+        assert tuples(store.top_articles.read(), "article_rank", "is_reputable") == [(1, 1), (2, 0)]
+    finally:
+        stream.stop()
+
+
 @pytest.mark.parametrize("table", ["seen", "windows"])
 def test_sliding_windows_count_each_event_once(spark, countries, tmp_path, inbox, crash_after_commit, table):
     tone = SlidingTone(spark, str(tmp_path / "tone"), window_hours=2)

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +32,7 @@ from tremorline.sources.boundaries import read_geojson, valid_boundaries
 from tremorline.sources.feed import Feed
 from tremorline.sources.manifest import listed_files, read_manifest
 from tremorline.storage.store import OUTPUTS, Store
-from tremorline.streaming.ingest import dashboard_refresher, ingest_landed_files
+from tremorline.streaming.ingest import dashboard_refresher, ingest_announced_files, ingest_landed_files
 
 logger = logging.getLogger(__name__)
 
@@ -106,12 +107,13 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     )
     trusted = TrustedDomains.of(spark, arguments.trusted)
     refresh = dashboard_refresher(store, trusted, settings, lambda: arguments.clock or datetime.now(UTC))
+    start = ingest_landed_files
+    if arguments.index_updates:
+        start = partial(ingest_announced_files, index_updates=arguments.index_updates)
     store.set_up()
     with Scratch(spark) as scratch, tuned_for_small_files(spark):
         countries = load_countries(spark, arguments.boundaries, scratch)
-        stream = ingest_landed_files(
-            store, arguments.landing, countries, settings, arguments.checkpoint, refresh, arguments.every
-        )
+        stream = start(store, arguments.landing, countries, settings, arguments.checkpoint, refresh, arguments.every)
         stream.awaitTermination()
 
 
@@ -244,6 +246,7 @@ def _parser() -> Parser:
 
     command = add("stream", _stream, _add_store_options, _add_ingest_options, _add_publish_options)
     command.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    command.add_argument("--index-updates", help="folder of new index lines to follow in place of the landing folder")
     command.add_argument("--every", help="an interval such as '15 minutes'; without it, stop once caught up")
     command.add_argument("--retention-days", type=_positive, help="also prune the log to this many days")
 
@@ -259,6 +262,6 @@ def _parser() -> Parser:
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
     command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    command.add_argument("--data", required=True, help="folder of NAME.parquet tables")
+    command.add_argument("--data", required=True, help="folder of NAME.parquet tables, or of a store")
     command.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     return parser

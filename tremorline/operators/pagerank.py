@@ -3,10 +3,12 @@
 A walker who jumps uniformly, also from nodes without links, spends time in proportion to the solution
 of `score = 1 + damping * inflow(score)`, so such nodes need no special handling.
 
-Repeated links are first counted into weights. Each pass then joins the scores to the links and sums
-them per target. It starts from the best mix of the last few results (Walker and Ni, "Anderson
-acceleration for fixed-point iterations", SIAM J. Numer. Anal. 49(4), 2011), which about halves the
-number of passes. A weighted graph that is measured to fit one task is iterated there instead.
+Repeated links are counted into weights and partitioned once by source, with a hub's links salted over
+many partitions. A pass then moves only scores: to the links, and summed to their targets. It starts from
+the best mix of the last few results (Walker and Ni, "Anderson acceleration for fixed-point iterations",
+SIAM J. Numer. Anal. 49(4), 2011), which about halves the number of passes.
+
+A weighted graph that is measured to fit one task is iterated there instead.
 """
 
 import numpy as np
@@ -22,6 +24,7 @@ from tremorline.scratch import Kept, Scratch
 DAMPING = 0.85
 MAX_LINKS_PER_TASK = 2_000_000
 
+_LINKS_PER_SALT = 10_000
 _REMEMBERED_PASSES = 6
 
 
@@ -53,39 +56,61 @@ def pagerank(
 
 
 def _rank_by_joins(graph: DataFrame, scratch: Scratch, damping: float, tolerance: float) -> DataFrame:
-    """Each node carries its last `scores`, newest first, and the `steps` by which they were reached."""
     ends = graph.selectExpr("source AS node", "weight AS links_out", "0 AS links_in")
-    nodes = ends.union(graph.selectExpr("target", "0", "weight")).groupBy("node").agg(*sums("links_out", "links_in"))
-    state, mix = scratch.keep(nodes.selectExpr("*", "array(1D) AS scores", "array(1D) AS steps")), [1.0]
+    degrees = ends.union(graph.selectExpr("target", "0", "weight")).groupBy("node").agg(*sums("links_out", "links_in"))
+    nodes = scratch.keep(
+        degrees.selectExpr("*", "monotonically_increasing_id() AS id", f"ceil(links_out / {_LINKS_PER_SALT}) AS salts")
+    )
+    edges = _salted_edges(graph, nodes, scratch).repartition("id", "salt").persist()
+    try:
+        state = _iterate(edges, nodes.rows, scratch, damping, tolerance)
+    finally:
+        edges.unpersist()
+    rank = F.col("scores")[0] / state.metrics["total"]
+    return nodes.rows.join(state.rows, "id").select(*degrees.columns, rank.alias("rank"))
+
+
+def _salted_edges(graph: DataFrame, nodes: Kept, scratch: Scratch) -> DataFrame:
+    """The links between node ids, each with its `share` of the source's score and one of the source's salts."""
+    targets = nodes.select("node AS target", "id AS target_id", "links_in")
+    sources = nodes.select("node AS source", "id", "links_out", "salts")
+    half_done = scratch.keep(look_up(graph, targets, ["target"], "links_in").select("source", "target_id", "weight"))
+    return look_up(half_done.rows, sources, ["source"], "links_out").selectExpr(
+        "id", "pmod(xxhash64(target_id), salts) AS salt", "target_id", "weight / links_out AS share"
+    )
+
+
+def _iterate(edges: DataFrame, nodes: DataFrame, scratch: Scratch, damping: float, tolerance: float) -> Kept:
+    """Each node carries its last `scores`, newest first, and the `steps` by which they were reached."""
+    state, mix = scratch.keep(nodes.selectExpr("id", "salts", "array(1D) AS scores", "array(1D) AS steps")), [1.0]
     while True:
         remembered = range(min(len(mix) + 1, _REMEMBERED_PASSES))
         products = ", ".join(f"sum(steps[{i}] * steps[{j}])" for i in remembered for j in remembered)
         previous = state
         state = scratch.keep(
-            _next_state(graph, previous, mix, damping),
+            _next_state(edges, previous.rows, mix, damping),
             total=F.expr("sum(scores[0])"),
             change=F.expr("max(abs(steps[0]) / greatest(scores[0], 1))"),
             step_products=F.expr(f"array({products})"),
         )
         scratch.discard(previous)
         if state.metrics["change"] <= tolerance:
-            return state.rows.select(*nodes.columns, (F.col("scores")[0] / state.metrics["total"]).alias("rank"))
+            return state
         mix = _mix_with_shortest_step(np.reshape(state.metrics["step_products"], (len(remembered), -1)))
 
 
-def _next_state(graph: DataFrame, state: Kept, mix: list[float], damping: float) -> DataFrame:
+def _next_state(edges: DataFrame, state: DataFrame, mix: list[float], damping: float) -> DataFrame:
     start = " + ".join(f"double({share!r}) * scores[{age}]" for age, share in enumerate(mix))
-    per_link = state.select("node AS source", "links_out", f"try_divide({start}, links_out) AS per_link")
+    senders = state.where("salts > 0").selectExpr("id", "explode(sequence(0, salts - 1)) AS salt", f"{start} AS score")
     inflow = (
-        look_up(graph, per_link, ["source"], "links_out")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.expr("sum(weight * per_link) AS inflow"))
+        edges.join(senders.hint("shuffle_hash"), ["id", "salt"])
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(F.expr("sum(share * score) AS inflow"))
     )
     score = f"1 + {damping!r} * coalesce(inflow, 0)"
-    return state.rows.join(inflow, "node", "left").selectExpr(
-        "node",
-        "links_out",
-        "links_in",
+    return state.join(inflow, "id", "left").selectExpr(
+        "id",
+        "salts",
         f"slice(array({score}) || scores, 1, {_REMEMBERED_PASSES}) AS scores",
         f"slice(array({score} - ({start})) || steps, 1, {_REMEMBERED_PASSES}) AS steps",
     )

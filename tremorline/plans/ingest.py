@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,22 +78,27 @@ def take_delivery(
         yield Delivery(records_of(kept.rows), records_kept=kept.row_count - files, files_read=files - skipped)
 
 
-class _FeedReader:
-    """Checks a feed's boundaries and index before anything is changed, then reads ranges of its slots."""
+def merge_unpacked(store: Store, unpacked: DataFrame, countries: CountryIndex, settings: RunSettings) -> Merge:
+    """Take unpacked files into the log in one commit."""
+    with take_delivery(store, unpacked, countries, settings.root_codes) as delivery:
+        return store.log.upsert(delivery.events, delivery.records_kept, settings.retention_days)
+
+
+class _OpenFeed:
+    """A feed whose boundaries and index have been checked, with its `countries` and the `batches` to read."""
 
     def __init__(self, store: Store, feed: Feed, scratch: Scratch, slots: int, slots_per_batch: int | None = None):
-        self._store, self._landing = store, feed.landing
+        self._landing = feed.landing
         self._listed = listed_files(read_manifest(store.spark, feed.manifest))
-        self._countries, self.batches = concurrently(
+        self.countries, self.batches = concurrently(
             store.spark,
             lambda: load_countries(store.spark, feed.boundaries, scratch),
             lambda: newest_slots(self._listed, slots, slots_per_batch),
         )
 
-    def read(self, slots: SlotRange, root_codes: RootCodeRange) -> AbstractContextManager[Delivery]:
+    def unpack(self, slots: SlotRange) -> DataFrame:
         logger.info("reading %d files of the slots %s to %s", slots.file_count, slots.first_slot, slots.last_slot)
-        unpacked = fetch_and_unpack(files_in(self._listed, slots), slots.file_count, self._landing, TYPED_FIELDS)
-        return take_delivery(self._store, unpacked, self._countries, root_codes)
+        return fetch_and_unpack(files_in(self._listed, slots), slots.file_count, self._landing, TYPED_FIELDS)
 
 
 def ingest(store: Store, feed: Feed, settings: RunSettings) -> Merge:
@@ -103,9 +108,8 @@ def ingest(store: Store, feed: Feed, settings: RunSettings) -> Merge:
         EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
     """
     with Scratch(store.spark) as scratch:
-        reader = _FeedReader(store, feed, scratch, settings.run_size)
-        with reader.read(reader.batches[0], settings.root_codes) as delivery:
-            return store.log.upsert(delivery.events, delivery.records_kept, settings.retention_days)
+        source = _OpenFeed(store, feed, scratch, settings.run_size)
+        return merge_unpacked(store, source.unpack(source.batches[0]), source.countries, settings)
 
 
 def rebuild(store: Store, feed: Feed, settings: RunSettings) -> None:
@@ -115,8 +119,8 @@ def rebuild(store: Store, feed: Feed, settings: RunSettings) -> None:
         EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
     """
     with Scratch(store.spark) as scratch:
-        reader = _FeedReader(store, feed, scratch, replace(settings, rebuild=True).run_size)
-        with reader.read(reader.batches[0], settings.root_codes) as delivery:
+        source = _OpenFeed(store, feed, scratch, replace(settings, rebuild=True).run_size)
+        with take_delivery(store, source.unpack(source.batches[0]), source.countries, settings.root_codes) as delivery:
             store.rebuild(collapse_versions(delivery.events), settings.retention_days)
 
 
@@ -141,13 +145,13 @@ def catch_up(
         The reports of all batches that the run has committed, in this call or in earlier ones.
     """
     with Scratch(store.spark) as scratch:
-        reader = _FeedReader(store, feed, scratch, slots, slots_per_batch)
+        source = _OpenFeed(store, feed, scratch, slots, slots_per_batch)
         progress = store.log.table.current().notes.get("catch_up")
         if not progress or progress["run_id"] != run_id:
-            progress = {"run_id": run_id, "batches": [asdict(batch) for batch in reader.batches], "reports": []}
+            progress = {"run_id": run_id, "batches": [asdict(batch) for batch in source.batches], "reports": []}
         for planned in progress["batches"][len(progress["reports"]) :][:max_batches]:
             batch = SlotRange(**planned)
-            with reader.read(batch, root_codes) as delivery:
+            with take_delivery(store, source.unpack(batch), source.countries, root_codes) as delivery:
                 merge = store.log.prepare_merge(delivery.events, delivery.records_kept)
             report = BatchReport(
                 batch_no=len(progress["reports"]) + 1,

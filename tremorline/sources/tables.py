@@ -1,4 +1,16 @@
-"""A folder of Parquet tables, each stored as `NAME.parquet`."""
+"""A folder of Parquet tables, each stored as `NAME.parquet`.
+
+    country_shapes     the features of the boundary file, with their GeoJSON geometry
+    event_log          the conflict events of earlier runs, one row per id
+    feed_archives      downloaded ZIP files, one row per name, with the time they landed
+    feed_manifest      the lines of the feed's index
+    feed_rows          records that were delivered unpacked; a file delivered twice repeats its rows
+    map_layer          the dashboard's map features with the tones that they last showed
+    pending_events     cleaned and located rows that are not yet merged, one per record and shape
+    publish_receipts   the dashboard's JSON answers to earlier uploads
+    reputable_domains  the trusted domains
+    root_codes         the label table, which may have been edited by hand
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

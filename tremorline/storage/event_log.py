@@ -1,4 +1,4 @@
-"""The event log: one row per event id, merged into at the cost of the batch and not of the log.
+"""The event log: one row per event id, merged into without being rewritten.
 
 Once stored, an event never changes except for its two coverage counts, and those only rise. A merge
 therefore rewrites nothing. It appends new events to one folder and revised counts to another, and
@@ -7,11 +7,15 @@ touched partitions would mean rewriting the whole log on each run.
 
 `compact` folds the revisions in and lays all events out by period, one folder per month or day. Time
 filters and pruning then skip or drop whole folders.
+
+Every version notes the time of its `newest` event and its number of `revisions`.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 from typing import Literal
 from urllib.parse import unquote
 
@@ -42,12 +46,16 @@ def _folder_value(folder: str, column: str) -> str:
     return folder.partition(f"/{column}=")[2]
 
 
+def _of_kind(folders: Sequence[str], change_kind: str) -> list[str]:
+    return [folder for folder in folders if _folder_value(folder, "change_kind") == change_kind]
+
+
 def _event_folders(version: Version) -> list[str]:
     return [folder for folder in version.folders if _folder_value(folder, "change_kind") != "updated"]
 
 
 def _revision_folders(version: Version) -> list[str]:
-    return [folder for folder in version.folders if _folder_value(folder, "change_kind") == "updated"]
+    return _of_kind(version.folders, "updated")
 
 
 def _ends_before(folder: str, moment: datetime) -> bool:
@@ -162,14 +170,12 @@ class EventLog:
             updated=F.expr("count_if(change_kind = 'updated')"),
             newest=F.greatest(F.max(F.unix_seconds("event_ts")), F.lit(before.notes.get("newest"))),
         )
-        effective = [folder for folder in folders if _folder_value(folder, "change_kind") != "unchanged"]
+        effective = _of_kind(folders, "inserted") + _of_kind(folders, "updated")
         notes = {"newest": measured["newest"], "revisions": before.notes.get("revisions", 0) + measured["updated"]}
         after = before.next().holding([*before.folders, *effective]).noting(**notes)
         return Merge(before, after, tuple(folders), measured["inserted"], measured["updated"])
 
-    def upsert(
-        self, incoming: DataFrame, row_count: int | None = None, retention_days: int | None = None
-    ) -> Merge:
+    def upsert(self, incoming: DataFrame, row_count: int | None = None, retention_days: int | None = None) -> Merge:
         """Insert new ids and raise the counts of known ones. Merging rows again changes nothing.
 
         Args:
@@ -189,12 +195,15 @@ class EventLog:
 
         Its `change_kind` is 'inserted', 'updated' or 'unchanged'.
         """
-        change_kind = "regexp_extract(input_file_name(), 'change_kind=([a-z]+)/[^/]+$') AS change_kind"
-        return self.table.scan(merge.folders).selectExpr("event_id", change_kind, "event_ts", "country_code", *COUNTS)
+        kinds = (
+            self.table.scan(_of_kind(merge.folders, kind)).withColumn("change_kind", F.lit(kind))
+            for kind in ("inserted", "updated", "unchanged")
+        )
+        return reduce(DataFrame.union, kinds).select("event_id", "change_kind", "event_ts", "country_code", *COUNTS)
 
     def insertions(self, merge: Merge) -> DataFrame:
         """The events that a merge inserted."""
-        return self.table.scan([name for name in merge.folders if _folder_value(name, "change_kind") == "inserted"])
+        return self.table.scan(_of_kind(merge.folders, "inserted"))
 
     def prune(self, days: int = RETENTION_DAYS) -> None:
         """Delete the events that are `days` or more older than the newest one.

@@ -9,22 +9,26 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorline.operators.cleaning import TYPED_FIELDS
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.reputation import TrustedDomains
-from tremorline.plans.ingest import take_delivery
+from tremorline.plans.ingest import merge_unpacked
 from tremorline.plans.publish import refresh_dashboard
 from tremorline.settings import RunSettings
-from tremorline.sources.archives import empty_archives, unpack
+from tremorline.sources.archives import empty_archives, fetch_and_unpack, unpack
+from tremorline.sources.manifest import listed_files
 from tremorline.storage.store import Store
 from tremorline.streaming.batches import ANY_FILE_AGE, start_stream
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _nothing() -> None:
+    """The default step after a batch."""
+
+
 def dashboard_refresher(
     store: Store,
     trusted: TrustedDomains,
@@ -41,32 +45,52 @@ def ingest_landed_files(
     countries: CountryIndex,
     settings: RunSettings,
     checkpoint: str,
-    after_batch: Callable[[], None] | None = None,
+    after_batch: Callable[[], None] = _nothing,
     every: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Merge each ZIP file that appears in a landing folder into the log. Unreadable files are reported.
 
-    Run it inside `tremorline.session.tuned_for_small_files`.
+    Run it inside `tremorline.session.tuned_for_small_files`. The folder is listed for every batch, so
+    use `ingest_announced_files` if it keeps millions of files.
     """
-    files = (
-        store.spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(pathGlobFilter="*.zip", **ANY_FILE_AGE)
-        .options(**({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}))
-        .load(landing)
-        .select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("zip_bytes"))
-    )
+    reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    files = reader.load(landing, pathGlobFilter="*.zip", **ANY_FILE_AGE)
+    archives = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS zip_bytes")
 
     def merge_files(batch: DataFrame, _: str) -> None:
         unreported = empty_archives(store.spark, landing).join(store.skipped_files.read(), "file_name", "left_anti")
-        unpacked = unpack(unreported.unionByName(batch), TYPED_FIELDS)
-        with take_delivery(store, unpacked, countries, settings.root_codes) as delivery:
-            store.log.upsert(delivery.events, delivery.records_kept, settings.retention_days)
-        if after_batch:
-            after_batch()
+        merge_unpacked(store, unpack(unreported.unionByName(batch), TYPED_FIELDS), countries, settings)
+        after_batch()
+
+    return start_stream(archives, merge_files, checkpoint, every)
+
+
+def ingest_announced_files(
+    store: Store,
+    landing: str,
+    countries: CountryIndex,
+    settings: RunSettings,
+    checkpoint: str,
+    after_batch: Callable[[], None] = _nothing,
+    every: str | None = None,
+    *,
+    index_updates: str,
+) -> StreamingQuery:
+    """Like `ingest_landed_files`, without ever listing the landing folder.
+
+    Args:
+        index_updates: A folder that receives a text file of new index lines once their files have landed.
+    """
+    lines = store.spark.readStream.options(**ANY_FILE_AGE).text(index_updates, lineSep="\n").toDF("manifest_line")
+
+    def merge_files(queue: DataFrame, _: str) -> None:
+        merge_unpacked(store, fetch_and_unpack(queue, queue.count(), landing, TYPED_FIELDS), countries, settings)
+        after_batch()
 
-    return start_stream(files, merge_files, checkpoint, every)
+    return start_stream(listed_files(lines), merge_files, checkpoint, every)
 
 
 def ingest_located_events(
@@ -74,14 +98,13 @@ def ingest_located_events(
     located: DataFrame,
     settings: RunSettings,
     checkpoint: str,
-    after_batch: Callable[[], None] | None = None,
+    after_batch: Callable[[], None] = _nothing,
     every: str | None = None,
 ) -> StreamingQuery:
     """Merge a stream of cleaned and located rows, in the shape of `PENDING_EVENTS`, into the log."""
 
     def merge_rows(batch: DataFrame, _: str) -> None:
         store.log.upsert(batch, retention_days=settings.retention_days)
-        if after_batch:
-            after_batch()
+        after_batch()
 
     return start_stream(located, merge_rows, checkpoint, every)
