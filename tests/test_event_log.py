@@ -79,6 +79,15 @@ def test_batches_and_replays_give_the_log_of_applying_rows_one_by_one(spark, sto
     assert_same_rows(store.log.read(), apply_one_by_one(stored, sum(batches, [])))
 
 
+def test_a_batch_too_large_to_broadcast_still_rules_out_most_of_the_log(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    log = spark.range(-50_000, 50_000)
+    batch = spark.range(49_000, 53_000).union(spark.range(-50_000, 40_000, 9_001))
+    narrowed = joins.KeyFilter(batch, "id").narrow(log)
+    assert_same_rows(narrowed.join(batch, "id"), log.join(batch, "id"))
+    assert narrowed.count() < 5_000
+
+
 def test_a_merge_rewrites_none_of_the_stored_files(spark, store):
     store.log.replace(log_of(spark, [event(1, event_ts=ago(200)), event(2)]))
     files = set(store.log.read().inputFiles())

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from tests.builders import event, log_of, pending_of
+from tremorline.operators import joins
 from tremorline.operators.cleaning import conflict_events
-from tremorline.operators.joins import narrow_to_keys
 from tremorline.queries import escalation, log, news, places, tone
 from tremorline.queries.workspace import read_countries
 from tremorline.sources.tables import read_table
+from tremorline.storage import event_log
 
 # The JVM does not compile larger methods, and they then run many times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -45,9 +46,16 @@ def test_cleaning_and_locating_stay_in_one_compiled_stage_of_the_jvm(spark, data
     assert max(map(int, method_sizes)) < LARGEST_COMPILED_METHOD
 
 
-def test_a_small_batch_does_not_shuffle_the_log(spark, data_dir, plan_of):
-    events, batch = (read_table(spark, data_dir, name) for name in ("event_log", "pending_events"))
-    assert "hashpartitioning" not in plan_of(narrow_to_keys(events, batch, "event_id"))
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_KEYS, 0], ids=["small batch", "large batch"])
+def test_a_merge_filters_the_log_before_any_shuffle(spark, store, monkeypatch, plan_of, broadcast_limit):
+    batch = pending_of(spark, [event(1, num_sources=2)])
+    store.log.replace(log_of(spark, [event(1)]))
+    store.log.upsert(batch)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(event_log, "MAX_BROADCAST_REVISIONS", 0)
+    plan = plan_of(store.log.read(ids=joins.KeyFilter(batch)), "simple")
+    from_filter_to_scan = re.search(r"BroadcastHashJoin[^\n]*LeftSemi.*?FileScan[^\n]*source_url", plan, re.DOTALL)
+    assert "Exchange" not in from_filter_to_scan[0]
 
 
 def test_revisions_are_joined_only_where_counts_are_read(spark, store, plan_of):

@@ -14,6 +14,10 @@ MAX_BROADCAST_ROWS = 200_000
 # Once this many of the most frequent keys are taken out, none of the rest has 0.01 percent of the rows.
 CROWDED_KEYS = 10_000
 
+_RANGE_BITS = (0, 4, 8, 12, 16, 24)
+# Leaves 20 bits, or about a million ranges, whatever the keys are.
+_WIDEST_RANGE_BITS = 44
+
 
 def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str) -> DataFrame:
     """Inner-join rows, of which any share may have one key, to a table with one row per key.
@@ -31,16 +35,30 @@ def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str) -> D
     return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(table.rows, keys))
 
 
-def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
-    """Prepare a large table for a join with a batch. Every row whose key is in the batch is kept.
+class KeyFilter:
+    """Prepares a large table for a join with a batch, keeping every row whose integer key is in the batch.
 
-    An outer or anti join cannot broadcast the side that it preserves, so joining a small batch to the
-    log would shuffle the log. If the batch is small enough, its keys are broadcast to filter the table
-    during the scan. Otherwise the table is returned as it is, and the join shuffles both sides.
+    An outer or anti join cannot broadcast the side that it preserves, so joining a batch to the log would
+    shuffle the log. Instead the batch's keys are broadcast to filter the table during its scan. If they are
+    too many, they are coarsened into ranges until they fit. Event ids are issued in order, so even a huge
+    batch covers few ranges. Scattered keys merely let more rows through to the join.
 
-    Args:
-        batch_rows: An upper bound on the batch's rows, to save counting them.
+    `batch_rows` is an upper bound on the batch's rows, to save counting them.
     """
-    if (batch.count() if batch_rows is None else batch_rows) > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+    def __init__(self, batch: DataFrame, key: str = "event_id", batch_rows: int | None = None):
+        is_small = (batch.count() if batch_rows is None else batch_rows) <= MAX_BROADCAST_KEYS
+        self._range = F.col(key) if is_small else F.shiftright(key, _bits_to_drop(batch, key))
+        ranges = batch.select(self._range.alias("key_range"))
+        self._ranges = F.broadcast(ranges if is_small else ranges.distinct())
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        return table.join(self._ranges, self._range == F.col("key_range"), "left_semi")
+
+
+def _bits_to_drop(batch: DataFrame, key: str) -> int:
+    """The fewest low bits without which a batch has few enough distinct keys to broadcast."""
+    estimates = batch.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.shiftright(key, bits))) for bits in _RANGE_BITS))
+    # The estimates err by about 2 percent, so half the limit is a safe margin.
+    fitting = (bits for bits, ranges in zip(_RANGE_BITS, estimates.first()) if 2 * ranges <= MAX_BROADCAST_KEYS)
+    return next(fitting, _WIDEST_RANGE_BITS)

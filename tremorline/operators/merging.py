@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import disagrees, partly_null, strict_max
 from tremorline.operators.cleaning import RECORD_KEY, first_arrivals
-from tremorline.operators.joins import narrow_to_keys
+from tremorline.operators.joins import KeyFilter
 from tremorline.operators.ordering import first_per_key
 from tremorline.schemas import EVENT_LOG
 
@@ -92,7 +92,7 @@ def version_conflicts(log: DataFrame, pending: DataFrame) -> DataFrame:
     """For each id with several versions, what the rule would discard or erase."""
     compared = {"time": "event_ts", "country": "country_code", "tone": "avg_tone", "url": "source_url"}
     values = ["event_id", *compared.values(), *COUNTS]
-    stored = narrow_to_keys(log, pending, "event_id").select(*values, F.lit(True).alias("is_stored"))
+    stored = KeyFilter(pending).narrow(log).select(*values, F.lit(True).alias("is_stored"))
     sent = pending.select(*values, *RECORD_KEY).distinct().select(*values, F.lit(False).alias("is_stored"))
     return (
         stored.unionByName(sent)

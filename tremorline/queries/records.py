@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorline.operators.cleaning import RECORD_KEY, TYPED_FIELDS, conflict_events, first_arrivals, typed_records
+from tremorline.operators.joins import KeyFilter
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.merging import COUNTS, reconcile_with_log
 from tremorline.operators.record_checks import QUARANTINE, faulty_records, field_quality, funnel, screen_records
@@ -61,10 +62,11 @@ def ingest_funnel(spark: SparkSession, data_dir: str, quarantine_path: str | Non
     """Where each day's records are lost on the way to the log. The faulty ones go to a quarantine table."""
     scratch = Scratch.until_exit(spark)
     records = read_table(spark, data_dir, "feed_rows")
-    screened = scratch.keep(screen_records(records, read_countries(spark, data_dir))).rows
+    screened = scratch.keep(screen_records(records, read_countries(spark, data_dir)))
     quarantine = VersionedTable(spark, quarantine_path or scratch.new_path("quarantine"), QUARANTINE)
-    quarantine.replace(faulty_records(screened))
-    return funnel(screened, read_log(spark, data_dir))
+    quarantine.replace(faulty_records(screened.rows))
+    log = KeyFilter(screened.rows, batch_rows=screened.row_count).narrow(read_log(spark, data_dir))
+    return funnel(screened.rows, log)
 
 
 INGEST_FUNNEL_SQL = f"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import strict_max
 from tremorline.functions.times import as_utc, day_of, instant
-from tremorline.operators.joins import narrow_to_keys
+from tremorline.operators.joins import KeyFilter
 from tremorline.operators.merging import COUNTS, classify_changes, collapse_versions
 from tremorline.schemas import EVENT_LOG
 from tremorline.settings import RETENTION_DAYS
@@ -103,23 +103,26 @@ class EventLog:
         self.table = VersionedTable(spark, path, EVENT_LOG)
         self._period = F.substring(day_of("event_ts").cast("string"), 1, _PERIOD_LENGTH[grain])
 
-    def read(self, version: Version | None = None, since: datetime | None = None) -> DataFrame:
-        """The events of the current or a given version, all or from a time onward.
+    def read(
+        self, version: Version | None = None, since: datetime | None = None, ids: KeyFilter | None = None
+    ) -> DataFrame:
+        """The events of the current or a given version: all, from a time onward, or narrowed to some ids.
 
         Catalyst drops the join with the revisions from queries that do not use the counts.
         """
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self.table.scan([name for name in folders if not (since and _ends_before(name, since))])
+            if since:
+                rows = rows.where(F.col("event_ts") >= instant(since))
+            return ids.narrow(rows) if ids else rows
+
         version = version or self.table.current()
-        in_time = F.col("event_ts") >= instant(since) if since else F.lit(True)
-        folders = [name for name in _event_folders(version) if not (since and _ends_before(name, since))]
-        events = self.table.scan(folders).where(in_time)
+        events = scan(_event_folders(version))
         if not _revision_folders(version):
             return events
-        revisions = (
-            self.table.scan(_revision_folders(version))
-            .where(in_time)
-            .groupBy("event_id")
-            .agg(F.struct(*map(strict_max, COUNTS)).alias("revised"))
-        )
+        revised = F.struct(*map(strict_max, COUNTS)).alias("revised")
+        revisions = scan(_revision_folders(version)).groupBy("event_id").agg(revised)
         if version.notes["revisions"] <= MAX_BROADCAST_REVISIONS:
             revisions = F.broadcast(revisions)
         counts = {name: F.expr(f"if(revised IS NULL, {name}, revised.{name})") for name in COUNTS}
@@ -162,7 +165,7 @@ class EventLog:
     def prepare_merge(self, incoming: DataFrame, row_count: int | None = None) -> Merge:
         """Write what `upsert` would, leaving it to the caller to commit `Merge.after`."""
         before = self.table.current()
-        stored = narrow_to_keys(self.read(before), incoming, "event_id", row_count)
+        stored = self.read(before, ids=KeyFilter(incoming, batch_rows=row_count))
         folders, measured = self.table.stage(
             classify_changes(stored, collapse_versions(incoming)),
             split_by="change_kind",

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tremorline.functions.aggregates import sums
-from tremorline.operators.joins import narrow_to_keys
+from tremorline.operators.joins import KeyFilter
 from tremorline.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from tremorline.scratch import Scratch
 from tremorline.storage.versioned import VersionedTable
@@ -75,7 +75,7 @@ def admit_new_events(
             known = known.union(also_known.select("event_id"))
         with Scratch(seen.spark) as scratch:
             batch = scratch.keep(events)
-            repeated = narrow_to_keys(known, batch.rows, "event_id", batch.row_count)
+            repeated = KeyFilter(batch.rows, batch_rows=batch.row_count).narrow(known)
             added, _ = seen.stage(batch.rows.join(repeated, "event_id", "left_anti"))
         seen.commit(draft.holding([*draft.folders, *added]).noting(batch=batch_name, added=added))
     return seen.scan(seen.current().notes["added"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.operators.joins import narrow_to_keys
+from tremorline.operators.joins import KeyFilter
 from tremorline.operators.merging import ARRIVAL_ORDER, COUNTS, change_records
 from tremorline.schemas import BIGINT, INT, STRING, schema
 from tremorline.storage.versioned import VersionedTable
@@ -42,7 +42,7 @@ class ChangeFeed:
         """Append the changes that a batch makes."""
         if not has_taken(self.changes, batch_name):
             history = self._start.unionByName(self.changes.read().select(*self._start.columns))
-            records = change_records(narrow_to_keys(history, located, "event_id"), located)
+            records = change_records(KeyFilter(located).narrow(history), located)
             self.changes.append(records, batch=batch_name)
 
     def read(self) -> DataFrame:
