@@ -23,7 +23,7 @@ from tremorline.schemas import BIGINT, schema
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     """Makes lookups take the path that they take for large tables."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "CROWDED_KEYS", 3)
 
 

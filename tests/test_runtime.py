@@ -37,6 +37,11 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_removes_only_itself(spa
     assert set(shared.iterdir()) == before
 
 
+def test_long_texts_count_towards_the_size_of_a_kept_table(spark, scratch):
+    kept = scratch.keep(spark.range(4).selectExpr("if(id = 0, NULL, repeat('ø', 5000)) AS url"))
+    assert 30_000 < kept.memory_bytes < 31_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

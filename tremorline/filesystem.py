@@ -1,7 +1,8 @@
 """File access on shared storage: small metadata files from the application, payloads from tasks."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -23,7 +24,7 @@ class Folder:
     def _matches(self, pattern: str) -> list:
         return self._fs.globStatus(self._path_class(self / pattern)) or []
 
-    def _relative(self, status) -> str:
+    def _relative(self, status: Any) -> str:
         return status.getPath().toString().removeprefix(self / "")
 
     def glob(self, pattern: str) -> list[str]:
@@ -80,46 +81,47 @@ def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row of (file name, bytes) as one file, from the executors.
+    """Write each row of (file name, bytes) as one file, from the executors. No file is replaced."""
 
-    A file gets its name only once it is complete, so a stream that watches the folder never sees half
-    of it. A file that is already there, from an earlier attempt of the task for one, is left as it is.
+    def write(content: bytes, filesystem: arrow_fs.FileSystem, path: str) -> None:
+        with filesystem.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
+    _create_files(files, folder, write)
+
+
+def copy_files(spark: SparkSession, sources: Sequence[str], folder: str) -> None:
+    """Copy files byte for byte into a new folder, from the executors."""
+
+    def copy(source: str, filesystem: arrow_fs.FileSystem, path: str) -> None:
+        origin, source_path = arrow_location(source)
+        arrow_fs.copy_files(source_path, path, origin, filesystem)
+
+    # Files from different folders may share a name.
+    names = [f"{number:06d}-{source.rpartition('/')[2]}" for number, source in enumerate(sources)]
+    files = spark.createDataFrame(pa.table({"name": names, "source": sources}))
+    _create_files(files.repartition(min(len(sources), spark.sparkContext.defaultParallelism), "name"), folder, copy)
+
+
+def _create_files(files: DataFrame, folder: str, fill: Callable[[Any, arrow_fs.FileSystem, str], None]) -> None:
+    """Make one file for each row of (name, value), whose content `fill` writes from the value.
+
+    A file gets its name only once it is complete, so neither a lost task nor a stream that watches the
+    folder can come across half of one. A retried task skips the files that are already there.
     """
     uri = Folder(files.sparkSession, folder).uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def create(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = arrow_location(uri)
         filesystem.create_dir(root)
         draft = f"{root}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            for name, value in zip(batch["name"].to_pylist(), batch["value"]):
                 if "/" in name:
                     raise ValueError(f"not a plain file name: {name!r}")
-                if filesystem.get_file_info(f"{root}/{name}").is_file:
-                    continue
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                filesystem.move(draft, f"{root}/{name}")
+                if not filesystem.get_file_info(f"{root}/{name}").is_file:
+                    fill(value.as_py(), filesystem, draft)
+                    filesystem.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
-    files.toDF("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def copy_files(spark: SparkSession, sources: Sequence[str], folder: str) -> None:
-    """Copy files byte for byte into a new folder, from the executors."""
-    uri = Folder(spark, folder).uri
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_location(uri)
-        filesystem.create_dir(root)
-        for batch in batches:
-            for file in batch.to_pylist():
-                origin, path = arrow_location(file["source"])
-                arrow_fs.copy_files(path, f"{root}/{file['name']}", origin, filesystem)
-            yield batch
-
-    # Files from different folders may share a name.
-    names = [f"{number:06d}-{source.rpartition('/')[2]}" for number, source in enumerate(sources)]
-    files = spark.createDataFrame(pa.table({"source": sources, "name": names}))
-    tasks = min(len(sources), spark.sparkContext.defaultParallelism)
-    files.repartition(tasks, "name").mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+    files.toDF("name", "value").mapInArrow(create, "name string").write.format("noop").mode("append").save()

@@ -9,8 +9,7 @@ from tremorline.scratch import Kept
 
 # About 150 MB as a hash table of 64-bit keys.
 MAX_BROADCAST_KEYS = 4_000_000
-# The same for rows that may hold a URL or a name.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # Once this many of the most frequent keys are taken out, none of the rest has 0.01 percent of the rows.
 CROWDED_KEYS = 10_000
 
@@ -29,7 +28,7 @@ def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str) -> D
         weight: The column of `table` that says how many rows have each key, or at most have it.
     """
     keys = list(keys)
-    if table.row_count <= MAX_BROADCAST_ROWS:
+    if table.memory_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table.rows), keys)
     crowded = F.broadcast(table.rows.orderBy(F.desc(weight), *keys).limit(CROWDED_KEYS))
     return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(table.rows, keys))

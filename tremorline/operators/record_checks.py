@@ -73,6 +73,7 @@ def funnel(screened: DataFrame, log: DataFrame) -> DataFrame:
     # File names start with their date, so an id's first record lies in the earliest of its days.
     is_first_day = F.col("feed_date") == F.min("feed_date").over(Window.partitionBy("event_id"))
     settled = F.coalesce("outcome", F.when(F.col("is_logged"), "known_id"))
+    # Each tally is split in two: the one record of it that may be a new event, and all its others.
     new_events = F.col("new_events")
     outcomes = F.create_map(
         F.coalesce(settled, F.lit("repeated_id")), F.col("count") - new_events, F.lit("new_event"), new_events

@@ -24,6 +24,9 @@ from tremorline.storage.versioned import Version
 
 logger = logging.getLogger(__name__)
 
+# Room for five articles of every possible country code.
+_ARTICLES_PER_CHUNK = 5 * 26 * 26
+
 
 def publish_map(store: Store, totals: DataFrame) -> None:
     """Update the tones of the stored map features from `totals_by_age`."""
@@ -85,8 +88,8 @@ def export_summary(summary: DataFrame, folder: str) -> None:
 
 
 def export_articles(articles: DataFrame, folder: str) -> None:
-    """Export an article table as JSON records, by country and then rank."""
-    export_records(articles, ["country_code", "article_rank"], folder)
+    """Export an article table as JSON records, by country and then rank, normally in one piece."""
+    export_records(articles, ["country_code", "article_rank"], folder, _ARTICLES_PER_CHUNK)
 
 
 def export_dashboard(store: Store) -> str:

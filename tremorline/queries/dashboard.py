@@ -157,16 +157,13 @@ FROM daily
 
 
 def article_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The published top articles as exported to JSON files of 200 attribute records each."""
+    """The published top articles as exported to one JSON file of attribute records."""
     folder = folder or Scratch.until_exit(spark).new_path("export")
     publish.export_articles(top_articles_publish(spark, data_dir), folder)
-    return read_export(spark, folder, TOP_ARTICLES)
+    return read_export(spark, folder, TOP_ARTICLES).drop("chunk_no")
 
 
-ARTICLE_EXPORT_SQL = f"""
-SELECT *, (row_number() OVER (ORDER BY country_code, article_rank) + 199) // 200 AS chunk_no
-FROM ({TOP_ARTICLES_PUBLISH_SQL})
-"""
+ARTICLE_EXPORT_SQL = TOP_ARTICLES_PUBLISH_SQL
 
 
 def publish_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ class Kept:
     metrics: dict[str, Any]
     name: str
 
+    @property
+    def memory_bytes(self) -> int:
+        """About how large a hash table of the rows is, provided that they hold no arrays or structs."""
+        return self.row_count * 8 * (len(self.rows.columns) + 4) + self.metrics["text_bytes"]
+
     def select(self, *expressions: str) -> Self:
         """The same rows with other columns, given as SQL expressions."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
@@ -84,7 +89,9 @@ class Scratch:
     def keep(self, rows: DataFrame, **metrics: Column) -> Kept:
         """Compute `rows` once, measuring the aggregates in `metrics` on the way."""
         name = _unique_name("table")
-        measured = write_measured(rows, self._folder / name, **metrics)
+        lengths = [f"coalesce(octet_length({column}), 0)" for column, kind in rows.dtypes if kind == "string"]
+        text_bytes = F.expr(f"coalesce(sum({' + '.join(['0L', *lengths])}), 0)")
+        measured = write_measured(rows, self._folder / name, text_bytes=text_bytes, **metrics)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(self._folder / name)
         return Kept(stored, measured["row_count"], measured, name)
 
