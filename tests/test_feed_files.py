@@ -13,7 +13,7 @@ from tremorline.errors import EmptyInputError
 from tremorline.operators.file_checks import audit_archives, record_widths, verify_archives
 from tremorline.schemas import FEED_ARCHIVES, FEED_FIELDS, FEED_MANIFEST
 from tremorline.sources.archives import fetch_and_unpack, is_status_row, records_of, unpack
-from tremorline.sources.decoding import decode_archive, split_records
+from tremorline.sources.decoding import FIELD_SEPARATOR, decode_archive, split_records
 from tremorline.sources.manifest import SlotRange, file_queue, listed_files, newest_slots
 
 
@@ -25,6 +25,10 @@ def listing(spark, lines):
     return listed_files(frame(spark, FEED_MANIFEST, ({"manifest_line": line} for line in lines)))
 
 
+def fields_of(records):
+    return [[field.decode() for field in joined.split(FIELD_SEPARATOR)] for joined in records]
+
+
 def line_of(width):
     return "x" + "\t" * (width - 1) + "\n"
 
@@ -36,14 +40,14 @@ def test_the_layout_has_61_distinct_fields():
 
 def test_quotes_and_line_ends():
     text = 'a\t"b\tc\r\n""d"""e\tf"g\\\r\n\n\r\nlone\rreturn\t\n""'
-    assert list(split_records(text)) == [["a", 'b\tc\r\n"d"e', 'f"g\\'], ["lone\rreturn", ""], [""]]
+    assert fields_of(split_records(text.encode())) == [["a", 'b\tc\r\n"d"e', 'f"g\\'], ["lone\rreturn", ""], [""]]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.text('ab\t\r\n"', max_size=16))
+@given(st.text('aÿ\t\r\n"', max_size=16))
 def test_splitting_agrees_with_reading_character_by_character(text):
     try:
-        records = list(split_records(text))
+        records = fields_of(split_records(text.encode()))
     except ValueError:
         records = None
     assert records == records_by_character(text)
@@ -56,7 +60,7 @@ def test_no_corruption_raises_or_changes_a_record(compression):
         flips = [intact[:position] + bytes([intact[position] ^ bits]) + intact[position + 1 :] for bits in (1, 8, 255)]
         for content in (intact[:position], *flips):
             decoded = decode_archive(content)
-            assert decoded.status == "damaged" or decoded.records == [["a", "b"]] * 20
+            assert decoded.status == "damaged" or fields_of(decoded.records) == [["a", "b"]] * 20
 
 
 def test_unpacking_pads_short_records_and_drops_bad_files_whole(spark):

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tremorline.filesystem import Folder, arrow_location
 from tremorline.schemas import BIGINT, FEED_FIELDS, STRING, schema
-from tremorline.sources.decoding import decode_archive
+from tremorline.sources.decoding import FIELD_SEPARATOR, decode_archive
 
 READABLE = ("ok", "empty")
 
@@ -111,7 +111,7 @@ def inspect_archive(zip_bytes: Column | str) -> Column:
     def inspect(contents: pa.Array) -> pa.Array:
         decoded = (decode_archive(content.as_py()) for content in contents)
         return pa.array(
-            [(status, error_text, list(map(len, records))) for status, error_text, records in decoded],
+            [(status, error_text, widths) for status, error_text, _, widths in decoded],
             pa.struct({"status": pa.string(), "error_text": pa.string(), "widths": pa.list_(pa.int32())}),
         )
 
@@ -119,7 +119,7 @@ def inspect_archive(zip_bytes: Column | str) -> Column:
 
 
 def _unpacked_schema(fields: Sequence[str]) -> StructType:
-    return schema(line_no=BIGINT, file_name=STRING, status=STRING, error_text=STRING, **dict.fromkeys(fields, STRING))
+    return schema(file_name=STRING, line_no=BIGINT, status=STRING, error_text=STRING, **dict.fromkeys(fields, STRING))
 
 
 def _read_file(filesystem: arrow_fs.FileSystem, root: str, name: str) -> bytes | None:
@@ -132,23 +132,28 @@ def _read_file(filesystem: arrow_fs.FileSystem, root: str, name: str) -> bytes |
         return stream.read()
 
 
-def _unpacked_rows(files: Iterable[tuple[str, bytes | None]], fields: Sequence[str]) -> Iterator[list]:
-    positions = [FEED_FIELDS.index(field) for field in fields]
+def _unpacked_rows(files: Iterable[tuple[str, bytes | None]]) -> Iterator[tuple]:
+    """Rows of file name, line number, status, error text and the record, padded to its full width."""
     for name, content in files:
-        status, error_text, records = decode_archive(content)
-        yield [None, name, status, error_text] + [None] * len(positions)
-        for line_no, record in enumerate(records if status == "ok" else (), start=1):
-            record += [None] * (len(FEED_FIELDS) - len(record))
-            yield [line_no, name, None, None] + [record[position] for position in positions]
+        status, error_text, records, widths = decode_archive(content)
+        yield name, None, status, error_text, None
+        if status == "ok":
+            for line_no, (record, width) in enumerate(zip(records, widths), start=1):
+                yield name, line_no, None, None, record + FIELD_SEPARATOR * (len(FEED_FIELDS) - width)
 
 
 def _unpacked_batches(files: Iterable[tuple[str, bytes | None]], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    rows, missing = _unpacked_rows(files, fields), pa.array(MISSING_VALUES)
+    rows, missing = _unpacked_rows(files), pa.array(MISSING_VALUES)
     while batch := list(islice(rows, _ROWS_PER_BATCH)):
-        line_numbers, *texts = zip(*batch)
-        name, status, error_text, *values = (pa.array(column, pa.string()) for column in texts)
-        values = [pc.if_else(pc.is_in(column, missing), None, column) for column in values]
-        yield pa.record_batch(
-            [pa.array(line_numbers, pa.int64()), name, status, error_text, *values],
-            names=["line_no", "file_name", "status", "error_text", *fields],
-        )
+        names, line_numbers, statuses, error_texts, records = zip(*batch)
+        columns = {
+            "file_name": pa.array(names, pa.string()),
+            "line_no": pa.array(line_numbers, pa.int64()),
+            "status": pa.array(statuses, pa.string()),
+            "error_text": pa.array(error_texts, pa.string()),
+        }
+        split = pc.split_pattern(pa.array(records, pa.large_binary()), FIELD_SEPARATOR)
+        for field in fields:
+            values = pc.list_element(split, FEED_FIELDS.index(field)).cast(pa.string())
+            columns[field] = pc.if_else(pc.is_in(values, missing), None, values)
+        yield pa.record_batch(columns)

@@ -6,15 +6,18 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from tremorline.schemas import FEED_FIELDS
 
 NOT_LANDED = "the file has not landed"
 
+# No UTF-8 text holds this byte. Fields joined by it can be split by Arrow, without a Python object for each.
+FIELD_SEPARATOR = b"\xff"
+
 # One field: an optional quoted part, plain text, and the separator or line end that follows.
-_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^\t\r\n]++|\r(?!\n))*+)(\t|\r?\n|\Z)')
+_FIELD = re.compile(rb'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^\t\r\n]++|\r(?!\n))*+)(\t|\r?\n|\Z)')
 
 # What `zipfile` and its decompressors raise for broken, encrypted or unsupported archives.
 _DAMAGE = (
@@ -31,55 +34,59 @@ _DAMAGE = (
 
 
 class Decoded(NamedTuple):
-    """`status` is 'absent', 'damaged', 'too_wide', 'empty' or 'ok'. Records are not padded."""
+    """An archive's `status` ('absent', 'damaged', 'too_wide', 'empty' or 'ok'), records and their widths."""
 
     status: str
-    error_text: str | None
-    records: list[list[str]]
+    error_text: str | None = None
+    records: Sequence[bytes] = ()
+    widths: Sequence[int] = ()
 
 
-def split_records(text: str) -> Iterator[list[str]]:
-    """The tab-separated records of a text. Quoted fields may hold tabs, line ends and doubled quotes.
+def split_records(text: bytes) -> list[bytes]:
+    """The records of tab-separated UTF-8 text, each as its unquoted fields joined by `FIELD_SEPARATOR`.
 
-    The `csv` module would end a record at a lone carriage return and accept an unclosed quote.
+    Quoted fields may hold tabs, line ends and doubled quotes. The `csv` module would end a record at a
+    lone carriage return and accept an unclosed quote. The lines between quotes are split in bulk.
     """
-    position = 0
-    while position < len(text):
-        line_end = text.find("\n", position) + 1 or len(text)
-        line = text[position:line_end]
-        if '"' in line:
-            fields, position = _quoted_record(text, position)
-            yield fields
-            continue
-        position = line_end
-        if line := line.removesuffix("\r\n").removesuffix("\n"):
-            yield line.split("\t")
-
-
-def _quoted_record(text: str, position: int) -> tuple[list[str], int]:
-    fields, separator = [], "\t"
-    while separator == "\t":
+    records, position = [], 0
+    while (quote := text.find(b'"', position)) >= 0:
+        line_start = text.rfind(b"\n", 0, quote) + 1
+        records += _plain_records(text[position:line_start])
+        record, position = _quoted_record(text, line_start)
+        records.append(record)
+    return records + _plain_records(text[position:])
+
+
+def _plain_records(lines: bytes) -> list[bytes]:
+    return [line for line in lines.replace(b"\t", FIELD_SEPARATOR).replace(b"\r\n", b"\n").split(b"\n") if line]
+
+
+def _quoted_record(text: bytes, position: int) -> tuple[bytes, int]:
+    fields, ending = [], b"\t"
+    while ending == b"\t":
         match = _FIELD.match(text, position)
         if match is None:
             raise ValueError("the text ends inside a quoted field")
-        quoted, plain, separator = match.groups("")
-        fields.append(quoted.replace('""', '"') + plain)
+        quoted, plain, ending = match.groups(b"")
+        fields.append(quoted.replace(b'""', b'"') + plain)
         position = match.end()
-    return fields, position
+    return FIELD_SEPARATOR.join(fields), position
 
 
 def decode_archive(content: bytes | None) -> Decoded:
     """Decode the first member of an archive completely, so that a fault anywhere fails all of it."""
     if content is None:
-        return Decoded("absent", NOT_LANDED, [])
+        return Decoded("absent", NOT_LANDED)
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if not archive.filelist:
                 raise zipfile.BadZipFile("the archive has no member")
-            records = list(split_records(archive.read(archive.filelist[0]).decode("utf-8")))
+            text = archive.read(archive.filelist[0])
+        text.decode("utf-8", errors="strict")
+        records = split_records(text)
     except _DAMAGE as error:
-        return Decoded("damaged", f"{type(error).__name__}: {error}", [])
-    widest = max(map(len, records), default=0)
-    if widest > len(FEED_FIELDS):
-        return Decoded("too_wide", f"a record has {widest} fields, not {len(FEED_FIELDS)}", records)
-    return Decoded("ok" if records else "empty", None, records)
+        return Decoded("damaged", f"{type(error).__name__}: {error}")
+    widths = [record.count(FIELD_SEPARATOR) + 1 for record in records]
+    if (widest := max(widths, default=0)) > len(FEED_FIELDS):
+        return Decoded("too_wide", f"a record has {widest} fields, not {len(FEED_FIELDS)}", records, widths)
+    return Decoded("ok" if records else "empty", None, records, widths)

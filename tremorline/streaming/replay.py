@@ -11,6 +11,9 @@ from tremorline.streaming.batches import watch_table
 
 DELIVERIES = 3
 
+# A delivery may come from few input splits. Smaller files let all cores share in reading it.
+_ROWS_PER_FILE = 100_000
+
 
 def split_by_file_name(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Cut rows into deliveries of similar size, in order of `file_name`. A slot is never divided."""
@@ -27,7 +30,7 @@ def split_by_landing_time(rows: DataFrame, deliveries: int = DELIVERIES) -> list
 def replay(deliveries: Sequence[DataFrame], inbox: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Put each delivery in an inbox folder, and start the job again from its checkpoint to take it."""
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
+        delivery.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(inbox)
         start(watch_table(delivery.sparkSession, inbox, delivery.schema)).awaitTermination()
 
 
