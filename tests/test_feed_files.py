@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import archive_of, file_name, frame, record, write_feed, zipped
-from tests.expected import records_by_character, tuples
+from tests.expected import assert_same_rows, by_sql, records_by_character, tuples
 from tremorline.errors import EmptyInputError
 from tremorline.operators.file_checks import audit_archives, record_widths, verify_archives
+from tremorline.queries import definitions
+from tremorline.queries.files import archive_audit
 from tremorline.schemas import FEED_ARCHIVES, FEED_FIELDS, FEED_MANIFEST
 from tremorline.sources.archives import fetch_and_unpack, is_status_row, records_of, unpack
 from tremorline.sources.decoding import FIELD_SEPARATOR, decode_archive, split_records
@@ -102,6 +104,16 @@ def test_audit_gives_every_file_a_status(spark):
     ]
 
 
+def test_audit_of_the_sample(spark, samples):
+    data_dir = str(samples / "sf0.01")
+    expected = f"""WITH {definitions.LISTED}
+        SELECT file_name, coalesce(listings, 0) AS times_listed, coalesce(archive_states.status, 'absent') AS status,
+               octet_length(zip_bytes) AS byte_count, if(archive_states.status = 'ok', len(widths), 0) AS record_count
+        FROM (SELECT file_name, count(*) AS listings FROM listed GROUP BY ALL)
+        FULL JOIN (feed_archives JOIN archive_states USING (file_name)) USING (file_name)"""
+    assert_same_rows(archive_audit(spark, data_dir).drop("error_text"), by_sql(data_dir, expected))
+
+
 def test_the_layout_has_changed_only_if_all_records_agree(spark):
     archives = {
         "damaged": b"<html>",

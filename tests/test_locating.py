@@ -8,10 +8,12 @@ from itertools import pairwise
 import pytest
 
 from tests.builders import TWO_COUNTRIES, boundaries_of, box, frame, geometry, shapes_of
-from tests.expected import rows_of, tuples
+from tests.expected import by_sql, rows_of, tuples
 from tremorline.errors import EmptyInputError
 from tremorline.operators import locating
 from tremorline.operators.locating import BorderIndex, CountryIndex, RoughCountryIndex
+from tremorline.queries import definitions
+from tremorline.queries.places import locate_events_approx
 from tremorline.schemas import DOUBLE, schema
 from tremorline.sources.boundaries import describe_boundaries, read_geojson, require_boundaries
 from tremorline.sources.feed import write_geojson
@@ -117,6 +119,23 @@ def test_the_rough_index_errs_only_near_a_ring(spark, scratch):
         assert code in ({None, *containing, *near} if near else {min(containing, default=None)})
 
 
+def test_rough_countries_of_the_sample(spark, samples):
+    data_dir = str(samples / "sf0.01")
+    exact = by_sql(
+        data_dir,
+        f"""WITH {definitions.located()}
+        SELECT DISTINCT file_name, line_no, lon, lat, country_code FROM typed LEFT JOIN placed USING (lon, lat)
+        WHERE lon IS NOT NULL AND lat IS NOT NULL ORDER BY 1, 2""",
+    )
+    rings = by_sql(data_dir, f"WITH {definitions.RINGS} SELECT iso, [xy[:2] FOR xy IN ring] AS ring FROM rings")
+    rough = locate_events_approx(spark, data_dir)
+    for (*key, lon, lat, code), true in zip(tuples(rough, *rough.columns), exact, strict=True):
+        assert [*key, lon, lat] == list(true.values())[:4]
+        if code != true["country_code"]:
+            involved = [row["ring"] for row in rings if row["iso"] in (code, true["country_code"])]
+            assert min(distance_to_ring((lon, lat), ring) for ring in involved) <= 0.1
+
+
 def test_the_nearest_country_agrees_with_brute_force(spark, scratch):
     rings, generator = jagged_rings(seed=3), random.Random(4)
     points = points_frame(spark, [(generator.uniform(-16, 16), generator.uniform(-16, 16)) for _ in range(2000)])

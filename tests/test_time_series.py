@@ -8,6 +8,7 @@ import pytest
 from tests.builders import NOON, ago, event, file_name, frame, log_of, log_of_tones, pending_of
 from tests.expected import tuples
 from tremorline.operators import anomalies
+from tremorline.operators.alert_checks import outlet_dependence, threshold_outcomes
 from tremorline.operators.correlation import tone_correlations
 from tremorline.operators.coverage import arrival_lags, find_gaps
 from tremorline.operators.summaries import summarise_periods
@@ -44,6 +45,25 @@ def test_a_day_without_a_tone_ends_an_episode(spark):
     assert found == [(ago(3).date(), 2, ago(2).date(), False), (NOON.date(), 1, NOON.date(), True)]
 
 
+def test_an_escalation_that_rests_on_one_outlet_does_not_hold(spark):
+    history = log_of_tones(spark, **dict.fromkeys(["AA", "BB", "CC"], [-1.0, -2.0, -3.0, None]))
+    today = [("AA", "dark", -10), ("AA", "calm", -2), ("BB", "dark", -9), ("BB", "calm", -7), ("CC", "dark", -9)]
+    events = (event(0, country_code=c, source_url=f"http://{outlet}/", avg_tone=tone) for c, outlet, tone in today)
+    checks = outlet_dependence(history.union(log_of(spark, events)))
+    assert tuples(checks, "country_code", "z_score", "outlet", "z_without", "holds") == [
+        ("AA", -4, "dark", 0, False),
+        ("BB", -6, "dark", -5, True),
+        ("CC", -7, "dark", None, False),
+    ]
+
+
+def test_a_run_of_escalated_days_is_one_alert(spark):
+    calm = [-1.0, -3.0] * 40
+    log = log_of_tones(spark, AA=[*calm, -9.0, -9.0], BB=[*calm, -5.0, -2.0], CC=[*calm, -2.0, -5.0])
+    outcomes = threshold_outcomes(log, thresholds=[2, 4])
+    assert tuples(outcomes, *outcomes.columns) == [(2, 4, 3, 1, 0.5), (4, 2, 1, 1, 1)]
+
+
 def test_rolling_tones_weigh_events_and_cover_silent_days(spark):
     tones = [(4, -1.0), (4, -1.0), (3, -4.0), (1, None)]
     events = [event(n, event_ts=ago(days), avg_tone=tone) for n, (days, tone) in enumerate(tones)]

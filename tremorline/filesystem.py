@@ -36,6 +36,10 @@ class Folder:
         matches = self._matches(pattern)
         return self._relative(matches[-1]) if matches else None
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._path_class(self / name), self._path_class(self / new_name)):
+            raise OSError(f"could not rename {self / name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_class(self / name))
         try:

@@ -1,21 +1,55 @@
 """The network of who acted on whom in conflict events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tremorline.functions.times import month_of
 from tremorline.operators.cleaning import first_arrivals, typed_records, with_root_codes
 from tremorline.operators.pagerank import pagerank
 from tremorline.scratch import Scratch
+from tremorline.settings import SEVERE_VIOLENCE
 
 ACTOR_NAMES = ("actor1_name", "actor2_name")
 
+_ACTOR_COUNTRIES = ("actor1_country_code", "actor2_country_code")
+
+
+def _conflict_actions(records: DataFrame, values: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Typed `values` and raw `fields` of each conflict event's first record, with or without a place."""
+    typed = typed_records(with_root_codes(records), ["event_id", *values], carry=fields)
+    return first_arrivals(typed.where("event_id IS NOT NULL"), *values, *fields)
+
 
 def actor_links(records: DataFrame) -> DataFrame:
     """A link from `source` to `target` for each conflict event whose first record names two different actors."""
-    events = typed_records(with_root_codes(records), ["event_id"], carry=ACTOR_NAMES).where("event_id IS NOT NULL")
-    links = first_arrivals(events, *ACTOR_NAMES).select(*ACTOR_NAMES).toDF("source", "target")
+    links = _conflict_actions(records, (), ACTOR_NAMES).select(*ACTOR_NAMES).toDF("source", "target")
     return links.where("source != target")
 
 
 def actor_ranks(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Each linked actor's actions made and received, and its PageRank as `centrality`."""
     return pagerank(actor_links(records), scratch).toDF("actor_name", "actions_made", "actions_received", "centrality")
+
+
+def cross_border_actions(records: DataFrame) -> DataFrame:
+    """Per month, the conflict actions that actors of one country direct at actors of another.
+
+    The codes are the feed's own for the actors, wherever the action took place. `returned_events` counts
+    the same month's actions in the other direction, which tells an exchange from one-sided pressure.
+    """
+    actions = _conflict_actions(records, ["event_ts", "root_code", "goldstein"], _ACTOR_COUNTRIES)
+    pair = ("source_country", "target_country")
+    both_ways = Window.partitionBy("month_start", F.least(*pair), F.greatest(*pair))
+    return (
+        actions.withColumnsRenamed(dict(zip(_ACTOR_COUNTRIES, pair)))
+        .where("source_country != target_country AND event_ts IS NOT NULL")
+        .groupBy(month_of("event_ts").alias("month_start"), *pair)
+        .agg(
+            F.expr("count(*) AS event_count"),
+            F.expr(f"count_if(root_code >= {SEVERE_VIOLENCE.lowest}) AS severe_events"),
+            F.expr("avg(goldstein) AS avg_goldstein"),
+        )
+        .withColumn("returned_events", F.sum("event_count").over(both_ways) - F.col("event_count"))
+    )

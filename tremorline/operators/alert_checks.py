@@ -1,0 +1,72 @@
+"""How far escalations can be trusted: whether they rest on one outlet, and whether they last."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tremorline.functions.aggregates import z_score
+from tremorline.operators.anomalies import THRESHOLD, is_escalated, score_history, tone_scores
+from tremorline.operators.ordering import top_per_key
+from tremorline.operators.outlets import with_outlet
+from tremorline.operators.summaries import tone_totals
+from tremorline.operators.timeline import by_country, trailing
+
+
+def outlet_dependence(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Each escalated country's score without the one outlet that darkens its last 24 hours the most.
+
+    The baseline stays as it is. `holds` is false if the country would then not be escalated, or would
+    have no tone left. A country whose recent tones come from no known outlet gets no row.
+    """
+    last_day = trailing(events, days=1).where("avg_tone IS NOT NULL")
+    escalated = tone_scores(events).where(is_escalated(threshold))
+    # At most one row per two-letter code.
+    countries = F.broadcast(last_day.groupBy("country_code").agg(*tone_totals()).join(escalated, "country_code"))
+    outlets = (
+        with_outlet(last_day)
+        .groupBy("country_code", "outlet")
+        .agg(F.expr("count(*) AS outlet_events"), F.expr("sum(avg_tone) AS outlet_sum"))
+        .join(countries, "country_code")
+        .selectExpr("*", "try_divide(tone_sum - outlet_sum, tone_count - outlet_events) AS other_tone")
+        .withColumn("z_without", z_score("other_tone", "baseline_mean", "baseline_stddev"))
+    )
+    # Rounding makes a tie of outlets with equal tones, whatever the order in which they were summed.
+    order = [F.round("z_without", 9).desc_nulls_first(), F.asc("outlet")]
+    return top_per_key(outlets, ["country_code"], order, 1, "rank").selectExpr(
+        "country_code",
+        "z_score",
+        "event_count",
+        "outlet",
+        "outlet_events",
+        "z_without",
+        f"coalesce(z_without <= {-threshold!r}, false) AS holds",
+    )
+
+
+def threshold_outcomes(
+    events: DataFrame, thresholds: Sequence[float] = (1.5, 2.0, 2.5, 3.0, 4.0), follow_up_days: int = 3
+) -> DataFrame:
+    """What each threshold would have raised over the whole log, to weigh noise against missed crises.
+
+    An alert is raised on the first day of a run of escalated days. It is confirmed if the mean tone of the
+    following days is still one deviation or more below the same baseline. `confirmed_share` leaves out the
+    alerts after which the country had no tone.
+    """
+    following = F.avg("day_tone").over(by_country().rangeBetween(1, follow_up_days))
+    z_yesterday = F.max("z_score").over(by_country().rangeBetween(-1, -1))
+    return (
+        score_history(events)
+        .withColumns({"later_tone": following, "z_yesterday": z_yesterday})
+        .withColumn("is_confirmed", z_score("later_tone", "baseline_mean", "baseline_stddev") <= -1)
+        .withColumn("threshold", F.explode(F.lit([float(threshold) for threshold in thresholds])))
+        .where("z_score <= -threshold")
+        .selectExpr("*", "coalesce(z_yesterday > -threshold, true) AS is_alert")
+        .groupBy("threshold")
+        .agg(
+            F.expr("count(*) AS escalated_days"),
+            F.expr("count_if(is_alert) AS alert_count"),
+            F.expr("count_if(is_alert AND is_confirmed) AS confirmed_count"),
+            F.expr("avg(CAST(is_confirmed AS int)) FILTER (WHERE is_alert) AS confirmed_share"),
+        )
+    )

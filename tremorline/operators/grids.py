@@ -1,12 +1,14 @@
 """Events on a regular grid of longitude and latitude, regardless of borders."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import most_frequent, sums
 from tremorline.functions.geometry import cell_of
+from tremorline.functions.times import age_in_days, instant
 from tremorline.operators.cleaning import conflict_events, first_arrivals
 from tremorline.operators.components import connected_components, with_component
 from tremorline.operators.summaries import mean_tone, tone_totals
@@ -30,10 +32,10 @@ def with_cell(points: DataFrame, size: float) -> DataFrame:
     return points.selectExpr("*", f"{cell_of('lon', size)} AS cell_x", f"{cell_of('lat', size)} AS cell_y")
 
 
-def gridded_events(records: DataFrame) -> DataFrame:
-    """The first record on the globe of each conflict event, in its cell of the finest grid."""
-    events = conflict_events(records, optional=["avg_tone"]).where(on_globe())
-    return first_arrivals(with_cell(events, FINEST_CELL), "cell_x", "cell_y", "root_code", "avg_tone")
+def gridded_events(records: DataFrame, *columns: str) -> DataFrame:
+    """The first record on the globe of each conflict event: its cell of the finest grid, and `columns`."""
+    events = conflict_events(records, optional=columns).where(on_globe())
+    return first_arrivals(with_cell(events, FINEST_CELL), "cell_x", "cell_y", *columns)
 
 
 def touching_cells(cells: DataFrame, node: str, within: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +54,11 @@ def touching_cells(cells: DataFrame, node: str, within: Sequence[str] = ()) -> D
 
 
 def heat_map(events: DataFrame) -> DataFrame:
-    """The count, tone and most frequent action of `gridded_events` per cell of each zoom level."""
+    """The count, tone and most frequent action per cell of each zoom level.
+
+    Args:
+        events: `gridded_events` with their `root_code` and `avg_tone`.
+    """
 
     def cell_at(level: int, size: float) -> Column:
         x, y = (cell_of(axis, size / FINEST_CELL) for axis in ("cell_x", "cell_y"))
@@ -97,3 +103,41 @@ def hotspots(events: DataFrame, scratch: Scratch) -> DataFrame:
         F.count("*").over(cluster).alias("cluster_cells"),
         F.sum("event_count").over(cluster).alias("cluster_events"),
     )
+
+
+def cell_surges(
+    events: DataFrame,
+    clock: datetime,
+    size: float = ZOOM_LEVELS[2],
+    recent_days: int = 7,
+    baseline_days: int = 90,
+    threshold: float = 3.0,
+) -> DataFrame:
+    """How far each cell's share of all recent events exceeds its share of the days before.
+
+    Comparing shares cancels out the growth of the feed itself. `surge_score` is the number of binomial
+    deviations by which more of the cell's events are recent than of all cells' events. Cells without a
+    recent event get no row.
+
+    Args:
+        events: `gridded_events` with their `event_ts`.
+    """
+    cell = [F.expr(f"{cell_of(axis, size / FINEST_CELL)} AS {axis}") for axis in ("cell_x", "cell_y")]
+    # The unpartitioned window sees one row per cell of the grid.
+    recent_share = "sum(recent_events) OVER () / sum(recent_events + baseline_events) OVER ()"
+    score = "try_divide(recent_events - expected_events, sqrt(expected_events * (1 - share)))"
+    return (
+        events.select(*cell, age_in_days("event_ts", instant(clock)).alias("age_days"))
+        .where(f"age_days >= 0 AND age_days < {recent_days + baseline_days}")
+        .groupBy("cell_x", "cell_y")
+        .agg(
+            F.expr(f"count_if(age_days < {recent_days}) AS recent_events"),
+            F.expr(f"count_if(age_days >= {recent_days}) AS baseline_events"),
+        )
+        .selectExpr("*", f"{recent_share} AS share")
+        .selectExpr("*", "share * (recent_events + baseline_events) AS expected_events")
+        .selectExpr("*", f"{score} AS surge_score")
+        .selectExpr("*", f"coalesce(surge_score >= {threshold!r}, false) AS is_emerging")
+        .where("recent_events > 0")
+        .drop("share")
+    )

@@ -83,4 +83,5 @@ def dominant_outlets(events: DataFrame, percent: float = DOMINANT_PERCENT) -> Da
     """
     counts = with_outlet(events).groupBy("country_code", "outlet").agg(F.count("*").alias("event_count"))
     totals = counts.groupBy("country_code").agg(F.sum("event_count").alias("country_events"))
-    return counts.join(totals, "country_code").where(F.col("event_count") * 100 >= F.col("country_events") * percent)
+    # The totals have one row per two-letter code.
+    return counts.join(F.broadcast(totals), "country_code").where(f"event_count * 100 >= country_events * {percent!r}")

@@ -1,0 +1,65 @@
+"""Reports on where records end up: against the feed's own country codes, and where shapes overlap."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tremorline.functions.aggregates import most_frequent, sums
+from tremorline.operators.cleaning import conflict_events, record_points
+from tremorline.operators.joins import look_up
+from tremorline.operators.locating import CountryIndex
+from tremorline.scratch import Scratch
+
+
+def _coded_points(records: DataFrame, *values: str) -> DataFrame:
+    """The distinct records that have both a point and the feed's own country code, as `feed_code`."""
+    coded = records.withColumnRenamed("action_geo_country_code", "feed_code").where("feed_code IS NOT NULL")
+    return record_points(coded, values, carry=["feed_code"])
+
+
+def code_crosswalk(records: DataFrame, countries: CountryIndex) -> DataFrame:
+    """How often each of the feed's own country codes falls in each country, and its most usual one."""
+    per_code = Window.partitionBy("feed_code")
+    return (
+        countries.locate(_coded_points(records))
+        .groupBy("feed_code", "country_code")
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("code_share", F.col("record_count") / F.sum("record_count").over(per_code))
+        .withColumn("is_best", F.row_number().over(per_code.orderBy(F.desc("record_count"), "country_code")) == 1)
+    )
+
+
+def swapped_points(records: DataFrame, countries: CountryIndex, scratch: Scratch) -> DataFrame:
+    """The records whose latitude and longitude have changed places, with the corrected point.
+
+    Such a record lies outside the country where most records of its feed code lie, and inside it once
+    the two are swapped back. `found_code` is the country that ingest would give it, or null at sea.
+    """
+    as_sent = countries.assign(_coded_points(records, "event_id")).withColumnRenamed("country_code", "found_code")
+    both_ways = scratch.keep(countries.assign(as_sent.withColumns({"lon": F.col("lat"), "lat": F.col("lon")}))).rows
+    usual = scratch.keep(
+        both_ways.groupBy("feed_code", "found_code")
+        .agg(F.expr("count(found_code) AS located"), F.expr("count(*) AS records"))
+        .groupBy("feed_code")
+        .agg(most_frequent("found_code", "located").alias("usual_code"), *sums("records"))
+    )
+    return (
+        look_up(both_ways, usual, ["feed_code"], "records")
+        .where("country_code = usual_code AND found_code IS DISTINCT FROM country_code")
+        .select("file_name", "line_no", "event_id", "feed_code", "found_code", "country_code", "lon", "lat")
+    )
+
+
+def contested_points(records: DataFrame, countries: CountryIndex) -> DataFrame:
+    """How many conflict records each country loses to a lower code because their shapes overlap.
+
+    Records are counted per point first, so a crowded point is located once.
+    """
+    points = conflict_events(records, optional=()).distinct().groupBy("lon", "lat").count()
+    return (
+        countries.containing_shapes(points)
+        .groupBy("lon", "lat", "count")
+        .agg(F.expr("sort_array(collect_set(country_code)) AS codes"))
+        .selectExpr("codes[0] AS assigned_code", "explode(slice(codes, 2, size(codes))) AS other_code", "count")
+        .groupBy("assigned_code", "other_code")
+        .agg(F.expr("sum(count) AS record_count"), F.expr("count(*) AS point_count"))
+    )

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import sums
 from tremorline.functions.times import feed_date
-from tremorline.operators.cleaning import (
-    RECORD_KEY,
-    REQUIRED_VALUES,
-    TYPED_VALUES,
-    record_points,
-    rejection_reason,
-    typed_records,
-)
+from tremorline.operators.cleaning import RECORD_KEY, REQUIRED_VALUES, TYPED_VALUES, rejection_reason, typed_records
 from tremorline.operators.locating import CountryIndex
 from tremorline.schemas import FEED_FIELDS, FEED_ROWS, STRING, schema
 from tremorline.settings import CONFLICT, RootCodeRange
@@ -86,16 +79,3 @@ def funnel(screened: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy("feed_date", "outcome")
         .agg(*sums("record_count"))
     )
-
-
-def code_crosswalk(records: DataFrame, countries: CountryIndex) -> DataFrame:
-    """How often each of the feed's own country codes falls in each country, and its most usual one."""
-    coded = records.withColumnRenamed("action_geo_country_code", "feed_code").where(F.col("feed_code").isNotNull())
-    per_code = Window.partitionBy("feed_code")
-    return (
-        countries.locate(record_points(coded, carry=["feed_code"]))
-        .groupBy("feed_code", "country_code")
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("code_share", F.col("record_count") / F.sum("record_count").over(per_code))
-        .withColumn("is_best", F.row_number().over(per_code.orderBy(F.desc("record_count"), "country_code")) == 1)
-    )

@@ -1,7 +1,7 @@
 """Common table expressions that the SQL definitions of several queries share.
 
 They are written for plainness, not speed: every point meets every edge here. DuckDB cannot unzip, so
-the definitions that start from archives read two further views, `archive_states(file_name, status)`
+the definitions that start from archives read two further views, `archive_states(file_name, status, widths)`
 and `archive_rows`, the records of the readable archives in the shape of `feed_rows`.
 """
 

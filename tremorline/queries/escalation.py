@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.operators import anomalies
+from tremorline.operators.alert_checks import outlet_dependence, threshold_outcomes
 from tremorline.operators.regions import escalated_regions
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import read_boundaries, read_log, read_trusted
@@ -70,6 +71,30 @@ FROM aged SEMI JOIN escalated USING (country_code) WHERE age <= 364 GROUP BY cou
 """
 
 
+def escalation_outlet_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each escalation survives the removal of the single outlet that contributes most to it."""
+    return outlet_dependence(read_log(spark, data_dir))
+
+
+ESCALATION_OUTLET_CHECK_SQL = f"""
+WITH {_SCORES},
+last_day AS (
+    SELECT *, {sql.OUTLET} AS source FROM aged JOIN escalated USING (country_code)
+    WHERE age = 0 AND avg_tone IS NOT NULL
+),
+removals AS (
+    SELECT country_code, z_score, count(*) AS event_count, outlet,
+           count(*) FILTER (WHERE source = outlet) AS outlet_events,
+           (avg(avg_tone) FILTER (WHERE source IS DISTINCT FROM outlet) - baseline_mean) / baseline_stddev AS z_without
+    FROM last_day
+    JOIN (SELECT DISTINCT country_code, source AS outlet FROM last_day WHERE source IS NOT NULL) USING (country_code)
+    GROUP BY country_code, z_score, outlet, baseline_mean, baseline_stddev
+)
+SELECT *, coalesce(z_without <= -2, false) AS holds FROM removals
+QUALIFY row_number() OVER (PARTITION BY country_code ORDER BY round(z_without, 9) DESC NULLS FIRST, outlet) = 1
+"""
+
+
 def zscore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of the anomaly score: each country's tone on every day against its preceding year."""
     is_escalation = F.coalesce(anomalies.is_escalated(), F.lit(False)).alias("is_escalation")
@@ -86,6 +111,29 @@ FROM day_scores
 """
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each of five thresholds would have raised, and how many of them the next days bore out."""
+    return threshold_outcomes(read_log(spark, data_dir))
+
+
+THRESHOLD_BACKTEST_SQL = f"""
+WITH {sql.DAY_SCORES},
+days AS (
+    SELECT threshold,
+           NOT EXISTS (SELECT 1 FROM day_scores WHERE country_code = today.country_code
+                       AND event_date = today.event_date - 1 AND z_score <= -threshold) AS is_alert,
+           ((SELECT avg(day_tone) FROM day_tones WHERE country_code = today.country_code
+             AND event_date - today.event_date BETWEEN 1 AND 3) - baseline_mean) / deviation <= -1 AS is_confirmed
+    FROM (SELECT *, CAST(unnest([1.5, 2, 2.5, 3, 4]) AS DOUBLE) AS threshold FROM day_scores) AS today
+    WHERE z_score <= -threshold
+)
+SELECT threshold, count(*) AS escalated_days, count(*) FILTER (WHERE is_alert) AS alert_count,
+       count(*) FILTER (WHERE is_alert AND is_confirmed) AS confirmed_count,
+       confirmed_count / nullif(count(is_confirmed) FILTER (WHERE is_alert), 0) AS confirmed_share
+FROM days GROUP BY threshold
+"""
+
+
 def escalation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive escalated days grouped into episodes, so that one crisis raises one alert."""
     return anomalies.episodes(read_log(spark, data_dir))

@@ -63,6 +63,16 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_widths(read_table(spark, data_dir, "feed_archives"))
 
 
+SCHEMA_CHECK_SQL = """
+SELECT file_name, len(widths) AS record_count,
+       len([width FOR width IN widths IF width < 61]) AS short_records,
+       len([width FOR width IN widths IF width > 61]) AS wide_records,
+       list_min(widths) AS min_width, list_max(widths) AS max_width,
+       len(list_distinct(widths)) = 1 AND widths[1] <> 61 AS layout_changed
+FROM archive_states WHERE status <> 'damaged'
+"""
+
+
 def archive_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each downloaded archive has the size and checksum that the index gives for it."""
     return verify_archives(read_table(spark, data_dir, "feed_archives"), manifest_scan(spark, data_dir))

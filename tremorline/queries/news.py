@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.operators.actors import actor_ranks
+from tremorline.operators.actors import actor_ranks, cross_border_actions
 from tremorline.operators.articles import daily_top_articles, distinct_articles, top_articles
 from tremorline.operators.incidents import incidents
 from tremorline.operators.outlets import domain_matches, dominant_outlets, outlet_profiles
@@ -134,3 +134,22 @@ def incident_linking(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors on whom conflict actions converge, by PageRank over who acted on whom."""
     return actor_ranks(read_table(spark, data_dir, "feed_rows"), Scratch.until_exit(spark))
+
+
+def cross_border_tensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which country's actors act against which other's, month by month, and whether it is returned."""
+    return cross_border_actions(read_table(spark, data_dir, "feed_rows"))
+
+
+CROSS_BORDER_TENSIONS_SQL = f"""
+WITH {sql.typed()}, {sql.firsts("(SELECT * FROM typed WHERE root_code BETWEEN 10 AND 20 AND event_id IS NOT NULL)")},
+pairs AS (
+    SELECT {sql.EVENT_MONTH} AS month_start, actor1_country_code AS source_country,
+           actor2_country_code AS target_country, count(*) AS event_count,
+           count(*) FILTER (WHERE root_code >= 18) AS severe_events, avg(goldstein) AS avg_goldstein
+    FROM firsts WHERE actor1_country_code <> actor2_country_code AND event_ts IS NOT NULL GROUP BY ALL
+)
+SELECT forth.*, coalesce(back.event_count, 0) AS returned_events
+FROM pairs AS forth LEFT JOIN pairs AS back ON back.month_start = forth.month_start
+ AND back.source_country = forth.target_country AND back.target_country = forth.source_country
+"""

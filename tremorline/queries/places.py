@@ -1,14 +1,16 @@
 """Where events happen: countries, grid cells and hotspots."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.operators.cleaning import RECORD_KEY, conflict_events, record_points
-from tremorline.operators.grids import gridded_events, heat_map, hotspots
+from tremorline.operators.grids import cell_surges, gridded_events, heat_map, hotspots
 from tremorline.operators.locating import BorderIndex, CountryIndex, RoughCountryIndex
-from tremorline.operators.record_checks import code_crosswalk
+from tremorline.operators.place_checks import code_crosswalk, contested_points, swapped_points
 from tremorline.queries import definitions as sql
-from tremorline.queries.workspace import read_boundaries, read_countries
+from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_boundaries, read_countries
 from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.sources.tables import read_table
@@ -83,9 +85,48 @@ GROUP BY 1, 2 WINDOW per_code AS (PARTITION BY action_geo_country_code)
 """
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that are lost at sea or put in the wrong country because their coordinates are swapped."""
+    records = read_table(spark, data_dir, "feed_rows")
+    return swapped_points(records, read_countries(spark, data_dir), Scratch.until_exit(spark))
+
+
+SWAPPED_COORDINATES_SQL = f"""
+WITH coded AS (SELECT DISTINCT * FROM feed_rows WHERE action_geo_country_code IS NOT NULL),
+both_ways AS (
+    SELECT *, false AS is_swapped FROM coded
+    UNION ALL SELECT * REPLACE (action_geo_long AS action_geo_lat, action_geo_lat AS action_geo_long), true FROM coded
+),
+{sql.located("both_ways")},
+points AS (SELECT *, action_geo_country_code AS feed_code FROM typed LEFT JOIN placed USING (lon, lat)),
+usual AS (
+    SELECT feed_code, country_code FROM points WHERE NOT is_swapped AND country_code IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY feed_code ORDER BY count(*) DESC, country_code) = 1
+)
+SELECT file_name, line_no, sent.event_id, sent.feed_code, sent.country_code AS found_code,
+       swapped.country_code, swapped.lon, swapped.lat
+FROM (SELECT * FROM points SEMI JOIN usual USING (feed_code, country_code) WHERE is_swapped) AS swapped
+JOIN (SELECT * FROM points WHERE NOT is_swapped) AS sent USING (file_name, line_no)
+WHERE sent.country_code IS DISTINCT FROM swapped.country_code
+"""
+
+
+def boundary_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries whose shapes overlap where conflict is reported, and the records that one loses to the other."""
+    return contested_points(read_table(spark, data_dir, "feed_rows"), read_countries(spark, data_dir))
+
+
+BOUNDARY_OVERLAPS_SQL = f"""
+WITH {sql.located()}
+SELECT country_code AS assigned_code, iso AS other_code, count(DISTINCT (file_name, line_no)) AS record_count,
+       count(DISTINCT (lon, lat)) AS point_count
+FROM located JOIN inside USING (lon, lat) WHERE iso <> country_code GROUP BY 1, 2
+"""
+
+
 def tone_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-map cells of conflict events and their tone at three zoom levels."""
-    return heat_map(gridded_events(read_table(spark, data_dir, "feed_rows")))
+    return heat_map(gridded_events(read_table(spark, data_dir, "feed_rows"), "root_code", "avg_tone"))
 
 
 TONE_GRID_SQL = f"""
@@ -123,3 +164,24 @@ SELECT cell_x, cell_y, event_count, min(x) AS cluster_x, first(y ORDER BY x, y)
        count(*) AS cluster_cells, CAST(sum(events) AS BIGINT) AS cluster_events
 FROM reach GROUP BY ALL
 """
+
+
+def emerging_hotspots(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> DataFrame:
+    """The 2-degree cells with conflict in the last week, scored by how far that exceeds their usual share."""
+    return cell_surges(gridded_events(read_table(spark, data_dir, "feed_rows"), "event_ts"), clock)
+
+
+EMERGING_HOTSPOTS_SQL = f"""
+WITH {_GRIDDED},
+events AS (
+    SELECT CAST(floor(lon / 2) AS INTEGER) AS cell_x, CAST(floor(lat / 2) AS INTEGER) AS cell_y,
+           floor((epoch(TIMESTAMP '2024-01-31') - epoch(event_ts)) / 86400) AS age
+    FROM firsts WHERE age BETWEEN 0 AND 96
+)
+SELECT cell_x, cell_y, count(*) FILTER (WHERE age < 7) AS recent_events,
+       count(*) FILTER (WHERE age >= 7) AS baseline_events, count(*) * share AS expected_events,
+       (recent_events - expected_events) / nullif(sqrt(expected_events * (1 - share)), 0) AS surge_score,
+       coalesce(surge_score >= 3, false) AS is_emerging
+FROM (SELECT *, avg(CAST(age < 7 AS INTEGER)) OVER () AS share FROM events)
+GROUP BY cell_x, cell_y, share HAVING recent_events > 0
+"""

@@ -28,8 +28,8 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_table(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, as a stream."""
-    return spark.readStream.schema(columns).options(**ANY_FILE_AGE).parquet(folder)
+    """The rows of the Parquet files that appear in or below a folder, as a stream."""
+    return spark.readStream.schema(columns).options(**ANY_FILE_AGE).parquet(folder, recursiveFileLookup=True)
 
 
 def start_stream(

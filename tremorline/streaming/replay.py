@@ -1,12 +1,16 @@
 """Running a streaming job over stored rows, delivered in their original order. For backfills and trials."""
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorline.filesystem import Folder
 from tremorline.functions.times import SLOT_NAME_LENGTH, slot_of
+from tremorline.session import concurrently
 from tremorline.streaming.batches import watch_table
 
 DELIVERIES = 3
@@ -28,10 +32,18 @@ def split_by_landing_time(rows: DataFrame, deliveries: int = DELIVERIES) -> list
 
 
 def replay(deliveries: Sequence[DataFrame], inbox: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Put each delivery in an inbox folder, and start the job again from its checkpoint to take it."""
-    for delivery in deliveries:
-        delivery.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(inbox)
-        start(watch_table(delivery.sparkSession, inbox, delivery.schema)).awaitTermination()
+    """Release the deliveries into an inbox folder one by one, starting the job from its checkpoint for each."""
+    spark, columns = deliveries[0].sparkSession, deliveries[0].schema
+    folder, names = Folder(spark, inbox), [f"delivery-{uuid.uuid4().hex}" for _ in deliveries]
+
+    def prepare(delivery: DataFrame, name: str) -> None:
+        # Spark does not see a folder whose name starts with an underscore.
+        delivery.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder / f"_{name}")
+
+    concurrently(spark, *(partial(prepare, delivery, name) for delivery, name in zip(deliveries, names)))
+    for name in names:
+        folder.rename(f"_{name}", name)
+        start(watch_table(spark, inbox, columns)).awaitTermination()
 
 
 def _cut_points(rows: DataFrame, position: Column, deliveries: int) -> list[int]:
