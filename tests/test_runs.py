@@ -59,8 +59,8 @@ def test_a_run_from_the_command_line(spark, tmp_path):
 
 
 def test_a_query_from_the_command_line(spark, samples, tmp_path):
-    output = str(tmp_path / "result")
-    assert main(["query", "check_inputs", "--data", str(samples / "sf0.001"), "--output", output], spark) == 0
+    data_dir, output = str(samples / "sf0.001"), str(tmp_path / "result")
+    assert main(["query", "check_inputs", "--data", data_dir, "--clock", "2024-01-31", "--output", output], spark) == 0
     assert tuples(spark.read.parquet(output), "outcome") == [("run",)] * 4
 
 

@@ -90,6 +90,21 @@ def test_landed_files_are_merged_once_however_old_and_bad_ones_reported(store, c
     assert tuples(store.skipped_files.read(), "file_name", "status") == [(file_name(1), "damaged")]
 
 
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(store, countries, tmp_path):
+    landing = write_feed(tmp_path, {file_name(slot): archive_of(record(slot)) for slot in range(3)}).landing
+    log_sizes = []
+    ingest_landed_files(
+        store,
+        landing,
+        countries,
+        RunSettings(),
+        str(tmp_path / "checkpoint"),
+        after_batch=lambda: log_sizes.append(store.log.read().count()),
+        max_files_per_batch=2,
+    ).awaitTermination()
+    assert log_sizes == [2, 3]
+
+
 def test_only_announced_files_are_read(store, countries, tmp_path):
     landing = write_feed(tmp_path, {file_name(slot): archive_of(record(slot)) for slot in range(3)}).landing
     updates, checkpoint = tmp_path / "updates", str(tmp_path / "checkpoint")
@@ -119,6 +134,7 @@ def test_a_running_stream_refreshes_the_dashboard_after_each_batch(spark, store,
         deliver(event(1, event_ts=ago(400)))
         assert tuples(store.summary.read(), "summary_date") == [(ago(400).date(),)]
         assert store.top_articles.is_empty()
+        # A made-up article under one of the default trusted domains.
         deliver(event(2), event(3, source_url="https://www.bbc.com/made-up"))
         assert tuples(store.summary.read(), "summary_date", "event_count") == [(NOON.date(), 2)]
         assert tuples(store.top_articles.read(), "article_rank", "is_reputable") == [(1, 1), (2, 0)]

@@ -71,7 +71,7 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
     """Show which steps of a run would run, be skipped or abort."""
     boundaries = valid_boundaries(read_geojson(spark, arguments.boundaries))
     listed = listed_files(read_manifest(spark, arguments.manifest))
-    preflight(boundaries, listed, _store(spark, arguments).log.read(), arguments.clock or datetime.now(UTC)).show()
+    preflight(boundaries, listed, _store(spark, arguments).log.read(), _clock(arguments)).show()
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
@@ -106,7 +106,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         arguments, root_codes=RootCodeRange(*arguments.root_codes), retention_days=arguments.retention_days
     )
     trusted = TrustedDomains.of(spark, arguments.trusted)
-    refresh = dashboard_refresher(store, trusted, settings, lambda: arguments.clock or datetime.now(UTC))
+    refresh = dashboard_refresher(store, trusted, settings, lambda: _clock(arguments))
     start = ingest_landed_files
     if arguments.index_updates:
         start = partial(ingest_announced_files, index_updates=arguments.index_updates)
@@ -139,7 +139,10 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made job or report over a folder of Parquet tables."""
-    result = all_queries()[arguments.name](spark, arguments.data)
+    query = all_queries()[arguments.name]
+    if "clock" in inspect.signature(query).parameters:
+        query = partial(query, clock=_clock(arguments))
+    result = query(spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -150,13 +153,17 @@ def _store(spark: SparkSession, arguments: Arguments) -> Store:
     return Store(spark, arguments.store, dict(arguments.location), arguments.log_grain)
 
 
+def _clock(arguments: Arguments) -> datetime:
+    return arguments.clock or datetime.now(UTC)
+
+
 def _feed(arguments: Arguments) -> Feed:
     return Feed(arguments.manifest, arguments.landing, arguments.boundaries)
 
 
 def _settings(arguments: Arguments, **ingest_settings: object) -> RunSettings:
     return RunSettings(
-        clock=arguments.clock or datetime.now(UTC),
+        clock=_clock(arguments),
         articles_per_country=arguments.articles,
         export_json=arguments.export_json,
         **ingest_settings,
@@ -258,7 +265,7 @@ def _parser() -> Parser:
     add("compact", _compact, _add_store_options)
 
     queries = all_queries()
-    command = add("query", _query)
+    command = add("query", _query, _add_clock_option)
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
     command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")

@@ -27,6 +27,9 @@ class Folder:
     def _relative(self, status: Any) -> str:
         return status.getPath().toString().removeprefix(self / "")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path_class(self.uri))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, sorted."""
         return [self._relative(status) for status in self._matches(pattern)]

@@ -1,6 +1,5 @@
 """Publishing the dashboard's tables. Each result is read back from what was stored."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -22,7 +21,6 @@ from tremorline.sources.tables import read_table
 from tremorline.storage.exports import read_export
 from tremorline.storage.versioned import VersionedTable
 
-_WEEKLY_CLOCKS = tuple(SNAPSHOT_CLOCK + timedelta(weeks=weeks) for weeks in (-1, 0, 1))
 _RECENT_ACTIVITY = schema(country_code=STRING, event_count=BIGINT, newest_ts=TIMESTAMP, written_by=INT)
 
 
@@ -110,17 +108,17 @@ FROM layer LEFT JOIN published ON iso = country_code
 """
 
 
-def snapshot_replace(spark: SparkSession, data_dir: str, clocks: Sequence[datetime] = _WEEKLY_CLOCKS) -> DataFrame:
-    """Publish each country's recent activity once per clock, and show the table after every run.
+def snapshot_replace(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> DataFrame:
+    """A table of each country's recent activity, as it stands after each of three weekly runs around the clock.
 
     A run with nothing to publish leaves the table as it was; `written_by` is the run that wrote a row.
     """
     events = read_log(spark, data_dir)
     table = VersionedTable(spark, Scratch.until_exit(spark).new_path("recent_activity"), _RECENT_ACTIVITY)
     states = []
-    for run_no, clock in enumerate(clocks, start=1):
+    for run_no, weeks in enumerate((-1, 0, 1), start=1):
         activity = (
-            since(events, day_before(clock))
+            since(events, day_before(clock + timedelta(weeks=weeks)))
             .groupBy("country_code")
             .agg(F.count("*").alias("event_count"), F.max("event_ts").alias("newest_ts"))
         )

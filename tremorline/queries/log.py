@@ -41,11 +41,12 @@ EVENT_LOG_UPSERT_SQL = f"WITH {sql.merged('pending_events')} SELECT * FROM merge
 def event_log_extract(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = day_before(SNAPSHOT_CLOCK),
+    clock: datetime = SNAPSHOT_CLOCK,
+    start: datetime | None = None,
     columns: Sequence[str] = ("country_code", "source_url", "num_articles", "num_sources", "root_code"),
 ) -> DataFrame:
-    """Chosen columns of the log from a time onward, with each event's time in its published forms."""
-    events = with_published_times(since(read_log(spark, data_dir), start))
+    """Chosen columns of the log from `start` on, by default the last day, with the time in its published forms."""
+    events = with_published_times(since(read_log(spark, data_dir), start or day_before(clock)))
     return events.select("event_id", "event_time", "event_date", "day_millis", *columns)
 
 

@@ -1,6 +1,8 @@
 """The run modes, from the feed's files to a working copy of the store."""
 
 from dataclasses import asdict
+from datetime import datetime
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,13 @@ from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_trusted, working_s
 from tremorline.settings import DEFAULT_SLOTS, RUN_MODES, RunSettings
 
 
-def scheduled_run(spark: SparkSession, data_dir: str, settings: RunSettings | None = None) -> DataFrame:
-    """A whole run: set up, ingest the newest files and publish. Returns what each country now shows."""
-    settings = settings or RunSettings(clock=SNAPSHOT_CLOCK)
+def scheduled_run(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK, **options: Any) -> DataFrame:
+    """A whole run: set up, ingest the newest files and publish. Returns what each country now shows.
+
+    `options` are the other `RunSettings`. To choose where the outputs go, give `tremorline.plans.run.run` a
+    `Store` of your own.
+    """
+    settings = RunSettings(clock=clock, **options)
     store, feed = working_store_and_feed(spark, data_dir, settings.run_size, "event_log", "root_codes", "map_layer")
     run(store, feed, settings, read_trusted(spark, data_dir))
     return country_overview(store).select(

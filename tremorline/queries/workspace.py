@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline.filesystem import Folder
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.reputation import TrustedDomains
 from tremorline.schemas import EVENT_LOG
@@ -54,6 +55,9 @@ def read_countries(spark: SparkSession, data_dir: str) -> CountryIndex:
 
 
 def read_trusted(spark: SparkSession, data_dir: str) -> TrustedDomains:
+    """The folder's table `reputable_domains`, or the default list if it has none."""
+    if not Folder(spark, table_path(data_dir, "reputable_domains")).exists():
+        return TrustedDomains.of(spark)
     return TrustedDomains(read_table(spark, data_dir, "reputable_domains"))
 
 
