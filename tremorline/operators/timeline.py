@@ -52,15 +52,16 @@ def with_published_times(events: DataFrame) -> DataFrame:
     )
 
 
-def by_country(day: str = "event_date") -> WindowSpec:
-    """A country's days in order. Range frames on it count calendar days, with or without a row."""
-    return Window.partitionBy("country_code").orderBy(F.unix_date(day))
+def by_country() -> WindowSpec:
+    """A country's rows by `event_date`. Range frames on it count calendar days, with or without a row."""
+    return Window.partitionBy("country_code").orderBy(F.unix_date("event_date"))
 
 
 def fill_calendar(days: DataFrame, first_day: Column | None, last_day: Column) -> DataFrame:
     """Give each country a row for every `event_date` up to `last_day`, with null totals where it had none.
 
-    The rows start at `first_day`, or at the country's own first day if that is None.
+    The rows start at `first_day`, or at the country's own first day if that is None. Both bounds must
+    enclose the days that there are.
     """
     day, known_day = F.col("event_date"), F.col("known_day")
     start = day if first_day is None else F.when(F.lag(day).over(by_country()).isNull(), first_day).otherwise(day)
