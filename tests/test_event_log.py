@@ -1,6 +1,7 @@
 """The stored log: merging, pruning, compacting, and surviving failures."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -164,20 +165,44 @@ def test_compaction_keeps_the_content_and_names_what_can_go(spark, store):
     assert not any(name in path for name in obsolete for path in store.log.read().inputFiles())
 
 
-def test_the_summary_follows_merges_missed_merges_and_pruning(spark, store):
-    def assert_summary_is_current():
-        store.summary.follow(store.log)
-        afresh = with_daily_means(daily_totals(store.log.read())).select(*DAILY_SUMMARY.names)
-        assert_same_rows(store.summary.read(), afresh)
+def assert_summary_follows(store):
+    store.summary.follow(store.log)
+    afresh = with_daily_means(daily_totals(store.log.read())).select(*DAILY_SUMMARY.names)
+    assert_same_rows(store.summary.read(), afresh)
+
 
+def test_the_summary_follows_merges_missed_merges_and_pruning(spark, store):
     store.log.replace(log_of(spark, [event(1, event_ts=ago(400), avg_tone=None), event(2)]))
-    assert_summary_is_current()
+    assert_summary_follows(store)
     store.log.upsert(pending_of(spark, [event(2, avg_tone=9.0), event(3, event_ts=ago(400), goldstein=None)]))
     store.log.upsert(pending_of(spark, [event(4, avg_tone=-8.0)]))
-    assert_summary_is_current()
+    assert_summary_follows(store)
     assert store.summary.follow(store.log) == 0
     store.log.prune()
-    assert_summary_is_current()
+    assert_summary_follows(store)
+
+
+def test_the_summary_of_a_rolling_log_splits_the_day_of_the_cutoff(spark, store):
+    store.log.replace(log_of(spark, [event(1, event_ts=ago(365)), event(2, event_ts=ago(365, seconds=-1))]))
+    assert_summary_follows(store)
+    store.log.upsert(pending_of(spark, [event(3), event(4, event_ts=ago(370))]), retention_days=365)
+    store.log.compact()
+    store.log.upsert(pending_of(spark, [event(5, event_ts=ago(380))]))
+    turnover = store.log.turnover(1, 4)
+    assert (tuples(turnover.inserted, "event_id"), turnover.cutoff) == ([(3,), (4,), (5,)], ago(365))
+    assert_summary_follows(store)
+
+
+def test_the_summary_starts_afresh_if_it_cannot_tell_what_changed(spark, store):
+    store.log.replace(log_of(spark, [event(1)]))
+    assert_summary_follows(store)
+    store.log.replace(log_of(spark, [event(2, country_code="BB")]))
+    assert_summary_follows(store)
+    store.log.upsert(pending_of(spark, [event(3)]))
+    store.log.compact()
+    for folder in store.log.table.obsolete_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_summary_follows(store)
 
 
 def test_setup_adds_only_what_is_absent(spark, store):

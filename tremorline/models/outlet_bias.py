@@ -100,9 +100,11 @@ class _Coverage:
         self._count = entries.field("count").to_numpy()
 
     def per_outlet(self, context_values: np.ndarray) -> np.ndarray:
+        """For each outlet, the sum over its events of their contexts' values."""
         return np.bincount(self._outlet, self._count * context_values[self._context], self._shape[0])
 
     def per_context(self, outlet_values: np.ndarray) -> np.ndarray:
+        """For each context, the sum over its events of their outlets' values."""
         return np.bincount(self._context, self._count * outlet_values[self._outlet], self._shape[1])
 
 

@@ -52,6 +52,7 @@ class KeyFilter:
         self._ranges = F.broadcast(ranges if is_small else ranges.distinct())
 
     def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that may have one of the batch's keys. Apply it directly to a scan."""
         return table.join(self._ranges, self._range == F.col("key_range"), "left_semi")
 
 

@@ -20,6 +20,7 @@ def ascii_lower(text: str) -> str:
 
 
 def feed_time(text: str) -> str:
+    """The time that 14 digits name, or null."""
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{14}}') AND left({text}, 4) <> '0000'
         THEN timezone('UTC', try_strptime({text}, '%Y%m%d%H%M%S')) END"""
 
@@ -182,6 +183,7 @@ aged AS (SELECT *, floor((max(epoch(event_ts)) OVER () - epoch(event_ts)) / 8640
 
 
 def window_tone(condition: str) -> str:
+    """The mean tone of the events that meet a condition, or 0 if none does."""
     return f"CASE WHEN bool_or({condition}) THEN avg(avg_tone) FILTER (WHERE {condition}) ELSE 0 END"
 
 
@@ -210,6 +212,7 @@ ranked AS (
 
 
 def last_day(events: str = "event_log") -> str:
+    """The events from one day before the snapshot's clock onward."""
     return f"(SELECT * FROM {events} WHERE event_ts >= {LAST_DAY_START})"
 
 

@@ -47,10 +47,12 @@ def read_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid shapes of the table `country_shapes`."""
     return valid_boundaries(read_table(spark, data_dir, "country_shapes"))
 
 
 def read_countries(spark: SparkSession, data_dir: str) -> CountryIndex:
+    """The folder's boundaries, indexed for locating points."""
     return CountryIndex(read_boundaries(spark, data_dir), Scratch.until_exit(spark))
 
 

@@ -8,7 +8,7 @@ touched partitions would mean rewriting the whole log on each run.
 `compact` folds the revisions in and lays all events out by period, one folder per month or day. Time
 filters and pruning then skip or drop whole folders.
 
-Every version notes the time of its `newest` event and its number of `revisions`.
+Every version notes the time of its `newest` event, its number of `revisions`, and the `step` that led to it.
 """
 
 import logging
@@ -84,6 +84,14 @@ class Merge:
     updated: int
 
 
+@dataclass(frozen=True)
+class Turnover:
+    """The events `inserted` over some versions, as they first were, and the latest `cutoff` of any pruning."""
+
+    inserted: DataFrame
+    cutoff: datetime | None
+
+
 @dataclass(frozen=True)
 class Footprint:
     """The storage that a version of the log takes up."""
@@ -128,13 +136,19 @@ class EventLog:
         counts = {name: F.expr(f"if(revised IS NULL, {name}, revised.{name})") for name in COUNTS}
         return events.join(revisions, "event_id", "left").withColumns(counts).drop("revised")
 
-    def added_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The events inserted from one version to another, with the counts they first had.
+    def turnover(self, earlier: int, later: int) -> Turnover | None:
+        """What came and went from one version number to a later one.
 
-        None if the log was pruned, compacted or rebuilt in between.
+        None if the log was replaced in between, or if folders of that time have since been cleared away.
         """
-        known, present = set(_event_folders(earlier)), set(_event_folders(later))
-        return self.table.scan(sorted(present - known)) if known <= present else None
+        steps = [self.table.version(number).notes.get("step") for number in range(earlier + 1, later + 1)]
+        if None in steps:
+            return None
+        folders = [folder for step in steps for folder in step.get("inserted", ())]
+        if not all(self.table.folder.glob(folder) for folder in folders):
+            return None
+        cutoffs = [datetime.fromtimestamp(step["cutoff"], UTC) for step in steps if "cutoff" in step]
+        return Turnover(self.table.scan(folders), max(cutoffs, default=None))
 
     def replace(self, events: DataFrame, rebalance: bool = False) -> None:
         """Make `events`, one row per id, the whole log.
@@ -173,9 +187,12 @@ class EventLog:
             updated=F.expr("count_if(change_kind = 'updated')"),
             newest=F.greatest(F.max(F.unix_seconds("event_ts")), F.lit(before.notes.get("newest"))),
         )
-        effective = _of_kind(folders, "inserted") + _of_kind(folders, "updated")
-        notes = {"newest": measured["newest"], "revisions": before.notes.get("revisions", 0) + measured["updated"]}
-        after = before.next().holding([*before.folders, *effective]).noting(**notes)
+        after = before.next().holding([*before.folders, *_of_kind(folders, "inserted"), *_of_kind(folders, "updated")])
+        after = after.noting(
+            newest=measured["newest"],
+            revisions=before.notes.get("revisions", 0) + measured["updated"],
+            step={"inserted": _of_kind(folders, "inserted")},
+        )
         return Merge(before, after, tuple(folders), measured["inserted"], measured["updated"])
 
     def upsert(self, incoming: DataFrame, row_count: int | None = None, retention_days: int | None = None) -> Merge:
@@ -213,13 +230,13 @@ class EventLog:
 
         The cutoff follows the data and not the clock, so a stalled feed cannot empty the log.
         """
-        self.table.commit(self._without_expired(self.table.current().next(), days))
+        self.table.commit(self._without_expired(self.table.current().next().noting(step={}), days))
 
     def compact(self) -> tuple[Footprint, Footprint]:
         """Rewrite the log into few, evenly sized files. Returns its footprint before and after."""
         before = self.table.current()
         folders, _ = self._stage_by_period(self.read(before), rebalance=True)
-        after = before.next().holding(folders).noting(revisions=0)
+        after = before.next().holding(folders).noting(revisions=0, step={})
         self.table.commit(after)
         footprints = self.footprint(before), self.footprint(after)
         logger.info("event log compacted from %s to %s", *footprints)
@@ -249,6 +266,7 @@ class EventLog:
         if newest is None:
             return draft
         cutoff = newest - timedelta(days=days)
+        draft = draft.noting(step=draft.notes["step"] | {"cutoff": cutoff.timestamp()})
         is_kept = F.col("event_ts") > instant(cutoff)
         remaining = [name for name in _event_folders(draft) if not _ends_before(name, cutoff)]
         folders = [name for name in remaining if _starts_after(name, cutoff)]

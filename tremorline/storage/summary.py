@@ -1,7 +1,11 @@
 """The stored daily summary, which can follow the log without rereading it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tremorline.functions.times import day_of, instant, midnight
 from tremorline.operators.summaries import add_totals, daily_totals, with_daily_means
 from tremorline.schemas import BIGINT, DAILY_SUMMARY, DOUBLE, schema
 from tremorline.storage.event_log import EventLog
@@ -29,20 +33,29 @@ class SummaryTable:
         """Bring the summary up to a version of the log, by default the current one.
 
         The summary notes which version it reflects and adds only the events inserted since, however
-        old their days are. A job that stopped between the two commits is made good by the next call.
+        old their days are. After pruning, the days up to the cutoff are counted again. A job that stopped
+        between the two commits is made good by the next call.
+
         Returns the rows committed, which is 0 if there was nothing to do.
         """
         version = version or log.table.current()
         target = {"log": log.table.folder.uri, "version": version.number}
-        current = self.table.current()
-        reflected = current.notes.get("follows")
+        reflected = self.table.current().notes.get("follows")
         if reflected == target:
             return 0
-        added = None
-        if reflected and reflected["log"] == target["log"] and reflected["version"] < version.number:
-            added = log.added_between(log.table.version(reflected["version"]), version)
-        if added is None:
+        is_behind = reflected and reflected["log"] == target["log"] and reflected["version"] < version.number
+        turnover = log.turnover(reflected["version"], version.number) if is_behind else None
+        if turnover is None:
             totals = daily_totals(log.read(version))
         else:
-            totals = add_totals(self.table.scan(current.folders), daily_totals(added))
+            totals = add_totals(self.table.read(), daily_totals(turnover.inserted))
+            if turnover.cutoff:
+                totals = _recount_until(totals, log.read(version), turnover.cutoff)
         return self.table.replace(with_daily_means(totals), unless_empty=True, follows=target)
+
+
+def _recount_until(totals: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
+    """Replace the totals of the cutoff's day and all earlier days by those of the events left on them."""
+    last_day = day_of(instant(cutoff))
+    left = events.where(F.col("event_ts") < midnight(F.date_add(last_day, 1)))
+    return totals.where(F.col("summary_date") > last_day).unionByName(daily_totals(left))

@@ -40,9 +40,11 @@ class Version:
         return type(self)(self.number + 1, self.folders, self.notes)
 
     def holding(self, folders: Iterable[str]) -> Self:
+        """This draft with other content."""
         return type(self)(self.number, tuple(folders), self.notes)
 
     def noting(self, **notes: Any) -> Self:
+        """This draft with some notes set. The others carry over."""
         return type(self)(self.number, self.folders, {**self.notes, **notes})
 
 
@@ -67,9 +69,11 @@ class VersionedTable:
         return Version(stored["number"], tuple(stored["folders"]), stored["notes"])
 
     def version(self, number: int) -> Version:
-        return self._load(_version_file(number)) if number else Version()
+        """A committed version, by its number."""
+        return self._load(_version_file(number))
 
     def current(self) -> Version:
+        """The newest committed version."""
         newest = self.folder.last("version-*.json")
         return self._load(newest) if newest else Version()
 
