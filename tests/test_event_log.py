@@ -107,6 +107,15 @@ def test_an_imported_log_is_a_copy_of_its_own(spark, store, tmp_path, partition_
     assert tuples(store.log.read(), "event_id") == [(2,), (3,)]
 
 
+def test_a_log_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    log_of(spark, [event(1)]).write.parquet("viewfs://cluster/shared/old")
+    log = EventLog(spark, "viewfs://cluster/shared/log")
+    log.import_table("viewfs://cluster/shared/old")
+    log.upsert(pending_of(spark, [event(1, num_sources=4), event(2)]))
+    assert tuples(log.read(), "event_id", "num_sources") == [(1, 4), (2, 1)]
+
+
 def test_an_empty_log_can_be_merged_pruned_and_compacted(spark, store):
     store.log.upsert(pending_of(spark, []), retention_days=365)
     store.log.prune()

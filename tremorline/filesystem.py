@@ -87,6 +87,15 @@ def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def arrow_can_open(uri: str) -> bool:
+    """Whether Arrow has a file system for a URI. Hadoop knows more kinds."""
+    try:
+        arrow_location(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row of (file name, bytes) as one file, from the executors. No file is replaced."""
 

@@ -22,6 +22,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.filesystem import arrow_can_open
 from tremorline.functions.aggregates import strict_max
 from tremorline.functions.times import as_utc, day_of, instant
 from tremorline.operators.joins import KeyFilter
@@ -163,12 +164,12 @@ class EventLog:
     def import_table(self, path: str) -> None:
         """Make a copy of a Parquet table of events, one row per id, the whole log.
 
-        Its files are copied as they are, and are laid out by period at the first `compact`. A
-        partitioned table is rewritten instead, since its files lack the partition columns.
+        Its files are copied as they are, and are laid out by period at the first `compact`. The table is
+        rewritten instead if tasks cannot copy its files, or if it is partitioned and they lack some columns.
         """
         events = self.table.spark.read.schema(EVENT_LOG).parquet(path)
         files = [unquote(uri) for uri in events.inputFiles()]
-        if any("=" in file for file in files):
+        if any("=" in file for file in files) or not all(map(arrow_can_open, [self.table.folder.uri, *files[:1]])):
             self.replace(events)
             return
         number = self.table.current().number + 1
