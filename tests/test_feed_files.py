@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.builders import archive_of, file_name, frame, record, write_feed, zipped
 from tests.expected import assert_same_rows, by_sql, records_by_character, tuples
 from tremorline.errors import EmptyInputError
-from tremorline.operators.file_checks import audit_archives, record_widths, verify_archives
+from tremorline.operators.file_audits import audit_archives, record_widths, verify_archives
 from tremorline.queries import definitions
 from tremorline.queries.files import archive_audit
 from tremorline.schemas import FEED_ARCHIVES, FEED_FIELDS, FEED_MANIFEST

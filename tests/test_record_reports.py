@@ -18,8 +18,8 @@ from tests.expected import tuples
 from tremorline.operators.actors import cross_border_actions
 from tremorline.operators.grids import cell_surges, gridded_events, heat_map
 from tremorline.operators.locating import CountryIndex
-from tremorline.operators.place_checks import contested_points, swapped_points
-from tremorline.operators.record_checks import faulty_records, funnel, screen_records
+from tremorline.operators.place_audits import contested_points, swapped_points
+from tremorline.operators.record_audits import faulty_records, funnel, screen_records
 
 
 def at(event_id, lon, lat, **fields):

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import NOON, ago, event, file_name, frame, log_of, log_of_tones, pending_of
 from tests.expected import tuples
 from tremorline.operators import anomalies
-from tremorline.operators.alert_checks import outlet_dependence, threshold_outcomes
+from tremorline.operators.alert_audits import outlet_dependence, threshold_outcomes
 from tremorline.operators.correlation import tone_correlations
 from tremorline.operators.coverage import arrival_lags, find_gaps
 from tremorline.operators.summaries import summarise_periods

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.operators import anomalies
-from tremorline.operators.alert_checks import outlet_dependence, threshold_outcomes
+from tremorline.operators.alert_audits import outlet_dependence, threshold_outcomes
 from tremorline.operators.regions import escalated_regions
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import read_boundaries, read_log, read_trusted

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.operators.file_checks import audit_archives, record_widths, verify_archives
+from tremorline.operators.file_audits import audit_archives, record_widths, verify_archives
 from tremorline.plans.run import preflight
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_boundaries, read_log

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorline.operators.cleaning import RECORD_KEY, conflict_events, record_points
 from tremorline.operators.grids import cell_surges, gridded_events, heat_map, hotspots
 from tremorline.operators.locating import BorderIndex, CountryIndex, RoughCountryIndex
-from tremorline.operators.place_checks import code_crosswalk, contested_points, swapped_points
+from tremorline.operators.place_audits import code_crosswalk, contested_points, swapped_points
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_boundaries, read_countries
 from tremorline.scratch import Scratch

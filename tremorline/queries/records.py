@@ -6,7 +6,7 @@ from tremorline.operators.cleaning import RECORD_KEY, TYPED_FIELDS, conflict_eve
 from tremorline.operators.joins import KeyFilter
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.merging import COUNTS, reconcile_with_log
-from tremorline.operators.record_checks import QUARANTINE, faulty_records, field_quality, funnel, screen_records
+from tremorline.operators.record_audits import QUARANTINE, faulty_records, field_quality, funnel, screen_records
 from tremorline.operators.summaries import daily_totals, with_daily_means
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import read_countries, read_log

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorline.functions.times import HOUR_SECONDS, feed_date, slot_of, slot_time
-from tremorline.operators.file_checks import delivered_records, inspect_archives
+from tremorline.operators.file_audits import delivered_records, inspect_archives
 from tremorline.schemas import BIGINT, DATE, schema
 from tremorline.session import configured
 from tremorline.storage.versioned import VersionedTable
