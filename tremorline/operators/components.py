@@ -81,14 +81,21 @@ def _contract(graph: Kept, merges: Kept, scratch: Scratch) -> Kept:
     return contracted
 
 
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook each tree under its lowest neighbouring tree and flatten, until no edge joins two trees."""
-    positions, nodes = pd.factorize(pd.concat([edges["low"], edges["high"]]), sort=True)
-    ends, root = positions.reshape(2, -1), np.arange(len(nodes))
+def lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """The lowest node that each can reach, in a graph whose edges fit in memory as a 2 x E array.
+
+    Each tree is hooked under its lowest neighbouring tree and flattened, until no edge joins two trees.
+    """
+    root = np.arange(node_count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
+    positions, nodes = pd.factorize(pd.concat([edges["low"], edges["high"]]), sort=True)
+    return pd.DataFrame({"node": nodes, "component": nodes[lowest_reachable(positions.reshape(2, -1), len(nodes))]})
