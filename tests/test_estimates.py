@@ -16,6 +16,7 @@ from tremorline.models.profiles import assign_profiles, monthly_mixes
 from tremorline.models.regimes import find_regimes
 from tremorline.operators.sketches import article_sketches, monthly_tone_spread, trailing_article_counts
 from tremorline.queries import definitions, learned, news
+from tremorline.queries.tone import tone_quantiles_approx
 from tremorline.sources.tables import read_table
 
 
@@ -93,10 +94,43 @@ def test_predictions_do_not_look_ahead(spark, samples, scratch, model, output):
     assert_same_rows(other_future, as_it_was)
 
 
-def test_too_short_a_history_falls_back_to_the_baseline(spark, scratch):
+@pytest.mark.parametrize("days", [28, 30, 31, 35, 60, 1000])
+def test_both_models_are_accurate_on_a_log_of_any_age(spark, samples, scratch, days):
+    log = read_table(spark, str(samples / "sf0.1"), "event_log").where(day_of("event_ts") > ago(days).date())
+    forecast = forecast_tones(log, scratch)
+    actual, baseline, predicted = np.array(tuples(forecast, "actual_tone", "baseline_tone", "predicted_tone")).T
+    assert np.linalg.norm(predicted - actual) < 0.9 * np.linalg.norm(baseline - actual)
+    escalated, risk = np.array(tuples(escalation_risks(log, scratch), "was_escalated", "risk")).T
+    assert (risk[escalated == 1, None] > risk[escalated == 0]).mean() > 0.72
+
+
+def test_without_training_days_the_prior_weights_predict(spark, scratch):
     log = log_of_tones(spark, AA=[-1.0, None, -3.0, -9.0])
-    assert tuples(forecast_tones(log, scratch), "baseline_tone", "predicted_tone") == [(-2, -2), (-1, -1)]
-    assert tuples(escalation_risks(log, scratch), "was_escalated", "risk") == [(True, 0.5)]
+    # On the last day the baseline is -2. Only the look-backs of one and two days depart from it, by -2/3 each.
+    forecast = forecast_tones(log, scratch)
+    assert tuples(forecast, "baseline_tone", "predicted_tone") == [(-2, pytest.approx(-2.4)), (-1, -1)]
+    ((was_escalated, risk),) = tuples(escalation_risks(log, scratch), "was_escalated", "risk")
+    assert was_escalated and 0.05 < risk < 0.5
+    assert forecast_tones(log.limit(0), scratch).isEmpty() and escalation_risks(log.limit(0), scratch).isEmpty()
+
+
+def test_the_estimating_queries_account_for_every_tone_of_the_sample(spark, samples):
+    data_dir = str(samples / "sf0.001")
+    toned = f"(SELECT *, {definitions.OUTLET} AS outlet FROM event_log WHERE avg_tone IS NOT NULL)"
+    assert_same_rows(
+        tone_quantiles_approx(spark, data_dir).drop("tone_p05", "tone_p50", "tone_p95"),
+        by_sql(
+            data_dir,
+            f"""SELECT country_code, {definitions.EVENT_MONTH} AS month_start, count(*) AS tone_count,
+                       min(avg_tone) AS tone_min, max(avg_tone) AS tone_max FROM {toned} GROUP BY ALL""",
+        ),
+    )
+    outlets = f"SELECT outlet, count(*) AS event_count, avg(avg_tone) AS raw_tone FROM {toned} WHERE outlet > ''"
+    biases = learned.outlet_tone_bias(spark, data_dir)
+    assert_same_rows(biases.drop("tone_bias"), by_sql(data_dir, f"{outlets} GROUP BY 1"))
+    first_regimes = learned.tone_regimes(spark, data_dir).where("regime_no = 1").select("country_code", "start_date")
+    first_days = f"SELECT country_code, min({definitions.EVENT_DAY}) AS start_date FROM {toned} GROUP BY 1"
+    assert_same_rows(first_regimes, by_sql(data_dir, first_days))
 
 
 def test_outlet_biases_are_those_of_a_direct_ridge_fit(spark, scratch):

@@ -3,8 +3,14 @@
 One model is shared by all countries, since most have too few days for their own. It is trained on
 the days before a test period, and every feature of a day comes from window frames that end the day
 before.
+
+Each feature comes with a prior weight, a rule of thumb that training corrects under a ridge penalty. A young
+log therefore predicts by the rules of thumb and an old one by its data, with no switch between the two.
 """
 
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -16,38 +22,42 @@ from tremorline.operators.ordering import spread
 from tremorline.operators.timeline import by_country, newest_event
 from tremorline.scratch import Scratch
 
-# With fewer training rows than this, a model would learn noise and the plain baseline is used.
-MIN_TRAINING_ROWS = 50
-
-_LOOK_BACK_DAYS = (1, 2, 4, 7, 30)
-_RIDGE = 1e-3
+# By the days of a look-back: how much of its departure is expected to last one day more.
+_CARRY_OVER = {1: 0.4, 2: 0.2, 4: 0.1, 7: 0.0, 30: 0.0}
 # The weight of "no departure" in a look-back; a day with a single tone weighs 0.5.
-_PRIOR_WEIGHT = 0.25
+_NO_DEPARTURE_WEIGHT = 0.25
+# A prior weight counts for as much as this many country-days on which its feature is 1.
+_PRIOR_DAYS = 50.0
 _LARGEST_SCORE = 4.0
 
 
+class _Feature(NamedTuple):
+    value: Column
+    prior: float
+
+
 def forecast_tones(events: DataFrame, scratch: Scratch, test_days: int = 28) -> DataFrame:
     """Each country's `predicted_tone` on the log's last days, beside the actual and the baseline tone.
 
     The baseline is the mean of all earlier day tones. The model learns how much of the recent
-    departures from it carries over, and how far to trust the baseline of a short history.
+    departures from it carries over, and how far to draw the baseline of a short history towards the world's.
     """
+    tones = scratch.keep(day_tones(events)).rows
     earlier = by_country().rowsBetween(Window.unboundedPreceding, -1)
     baseline = F.col("baseline_tone")
-    novelty = 1 / F.row_number().over(by_country())
+    features = [
+        *(_Feature(F.expr(_departure(days, "baseline_tone")), share) for days, share in _CARRY_OVER.items()),
+        _Feature((F.col("world_tone") - baseline) / F.row_number().over(by_country()), 0.5),
+        _Feature(F.lit(1.0), 0.0),
+    ]
     days = scratch.keep(
-        spread(day_tones(events), "country_code")
+        spread(tones.join(_world_tones(tones), "event_date"), "country_code")
         .withColumn("baseline_tone", F.avg("day_tone").over(earlier))
-        .withColumn("inputs", F.array(*map(F.expr, _recent_departures("baseline_tone")), novelty, novelty * baseline))
+        .withColumn("inputs", F.array(*(feature.value for feature in features)))
         .where(baseline.isNotNull())
-        .withColumns({"label": F.col("day_tone") - baseline, "is_test": _is_test_day(events, test_days)}),
-        training_rows=F.count_if(~F.col("is_test")),
+        .withColumns({"label": F.col("day_tone") - baseline, "is_test": _is_test_day(events, test_days)})
     )
-    if days.metrics["training_rows"] >= MIN_TRAINING_ROWS:
-        predicted = _fit_and_predict(days.rows, "gaussian")
-    else:
-        predicted = days.rows.where("is_test").withColumn("prediction", F.lit(0.0))
-    return predicted.select(
+    return _fit_and_predict(days.rows, features, "gaussian").select(
         "country_code",
         "event_date",
         F.col("day_tone").alias("actual_tone"),
@@ -60,36 +70,40 @@ def escalation_risks(events: DataFrame, scratch: Scratch, test_days: int = 60) -
     """Each country's `risk` of being escalated on the log's last days, beside what happened.
 
     Crises last some days, so recent departures from the norm say the most. The other features tell
-    how likely a country is to cross the threshold by noise: a thin baseline, or few events a day.
+    how likely a country is to cross the threshold by noise: a narrow or thin baseline, or few events a day.
     """
-    recent_scores = [
-        F.expr(f"least(greatest(try_divide({departure}, baseline_stddev), -{_LARGEST_SCORE}), {_LARGEST_SCORE})")
-        for departure in _recent_departures("baseline_mean")
-    ]
-    noise = [
-        F.expr(_evidence(1)),
-        F.expr("ln(baseline_stddev + 0.1)"),
-        F.expr("try_divide(1, baseline_days)"),
-        F.avg(1 / F.col("tone_count")).over(by_country().rangeBetween(-BASELINE_DAYS, -1)),
+
+    def recent_score(days: int) -> Column:
+        score = f"try_divide({_departure(days, 'baseline_mean')}, baseline_stddev)"
+        return F.expr(f"least(greatest({score}, -{_LARGEST_SCORE}), {_LARGEST_SCORE})")
+
+    features = [
+        *(_Feature(recent_score(days), -share) for days, share in _CARRY_OVER.items()),
+        _Feature(F.expr("ln(baseline_stddev + 0.1)"), -1.0),
+        _Feature(F.expr("try_divide(1, baseline_days)"), 2.0),
+        _Feature(F.expr(_evidence(1)), 0.0),
+        _Feature(F.avg(1 / F.col("tone_count")).over(by_country().rangeBetween(-BASELINE_DAYS, -1)), 0.0),
+        _Feature(F.lit(1.0), -3.0),
     ]
     days = scratch.keep(
         score_history(events)
-        .withColumn("inputs", F.array(*recent_scores, *noise))
+        .withColumn("inputs", F.array(*(feature.value for feature in features)))
         .where(F.col("z_score").isNotNull())
-        .withColumns({"label": is_escalated().cast("double"), "is_test": _is_test_day(events, test_days)}),
-        training_rows=F.count_if(~F.col("is_test")),
-        escalated=F.count_if(~F.col("is_test") & is_escalated()),
+        .withColumns({"label": is_escalated().cast("double"), "is_test": _is_test_day(events, test_days)})
     )
-    training_rows, escalated = days.metrics["training_rows"], days.metrics["escalated"]
-    if training_rows >= MIN_TRAINING_ROWS and 0 < escalated < training_rows:
-        predicted = _fit_and_predict(days.rows, "binomial")
-    else:
-        predicted = days.rows.where("is_test").withColumn("prediction", F.lit((escalated + 1) / (training_rows + 2)))
-    return predicted.select(
+    return _fit_and_predict(days.rows, features, "binomial").select(
         "country_code", "event_date", is_escalated().alias("was_escalated"), F.col("prediction").alias("risk")
     )
 
 
+def _world_tones(tones: DataFrame) -> DataFrame:
+    """For each day, the mean of all countries' day tones before it. The window sees one row per calendar day."""
+    earlier = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = tones.groupBy("event_date").agg(F.sum("day_tone").alias("total"), F.count("*").alias("countries"))
+    world_tone = F.sum("total").over(earlier) / F.sum("countries").over(earlier)
+    return days.select("event_date", world_tone.alias("world_tone"))
+
+
 def _is_test_day(events: DataFrame, test_days: int) -> Column:
     return F.datediff(day_of(newest_event(events)), "event_date") < test_days
 
@@ -100,15 +114,32 @@ def _evidence(days: int, value: str = "1") -> str:
     return f"coalesce(sum({value} * tone_count / (tone_count + 1)) OVER ({frame}), 0)"
 
 
-def _recent_departures(level: str) -> list[str]:
-    """How far the tone lay from `level` in each look-back, shrunk towards 0 where there is little to go by."""
-    return [
-        f"({_evidence(days, 'day_tone')} - {level} * {_evidence(days)}) / ({_evidence(days)} + {_PRIOR_WEIGHT})"
-        for days in _LOOK_BACK_DAYS
-    ]
+def _departure(days: int, level: str) -> str:
+    """How far the tone lay from `level` in a look-back, shrunk towards 0 where there is little to go by."""
+    evidence = _evidence(days)
+    return f"({_evidence(days, 'day_tone')} - {level} * {evidence}) / ({evidence} + {_NO_DEPARTURE_WEIGHT})"
+
 
+def _fit_and_predict(
+    days: DataFrame, features: Sequence[_Feature], family: Literal["gaussian", "binomial"]
+) -> DataFrame:
+    """Learn corrections to the prior weights from the training days, and add a `prediction` to the test days.
 
-def _fit_and_predict(days: DataFrame, family: str) -> DataFrame:
-    examples = days.withColumn("features", array_to_vector(F.col("inputs")))
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(examples.where(~F.col("is_test")))
-    return model.transform(examples.where("is_test"))
+    Spark's own penalty applies to standardised features, and so leaves one that hardly varies unrestrained.
+    The ridge is therefore one extra example per feature, whose label says that it needs no correction.
+    """
+    prior = sum(F.col("inputs")[at] * feature.prior for at, feature in enumerate(features))
+    ridge = days.sparkSession.range(0, len(features), numPartitions=1).select(
+        F.array(*((F.col("id") == at).cast("double") for at in range(len(features)))).alias("inputs"),
+        F.lit(0.0 if family == "gaussian" else 0.5).alias("label"),
+        F.lit(False).alias("is_test"),
+        F.lit(0.0).alias("prior"),
+        F.lit(_PRIOR_DAYS).alias("weight"),
+    )
+    examples = (
+        days.withColumns({"prior": prior, "weight": F.lit(1.0)})
+        .unionByName(ridge, allowMissingColumns=True)
+        .withColumn("features", array_to_vector(F.col("inputs")))
+    )
+    estimator = GeneralizedLinearRegression(family=family, fitIntercept=False, offsetCol="prior", weightCol="weight")
+    return estimator.fit(examples.where(~F.col("is_test"))).transform(examples.where("is_test"))
