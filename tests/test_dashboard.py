@@ -132,6 +132,11 @@ def test_only_a_true_success_in_a_complete_response_counts(spark):
         ' {"updateResults":[{"success":true}], "addResults":[{"success":true},{"success":true}]}\n': (2, 2),
         '{"addResults":[{"success":true}]} trailing': (0, 0),
         '{"addResults":[{"success":true}]}}': (0, 0),
+        '{"addResults":[{"success":true}]},"x":1': (0, 0),
+        '{"addResults":[{"success":true}]},{"seal":""}]': (0, 0),
+        '{"addResults":[{"success":true}]},{}': (0, 0),
+        '{"addResults":[{"success":true},{"success":true,"a":1,"a":2}]}': (2, 2),
+        r'{"addResults":[{"success":true,"note":"\\\"\\"},"{\u0022success\u0022:true}"]}': (2, 1),
         '{"addResults":[{"success":true}]': (0, 0),
         '{"addResults":[{"success":true}],"other":{': (0, 0),
         '[{"addResults":[{"success":true}]}]': (0, 0),

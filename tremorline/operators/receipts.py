@@ -1,6 +1,6 @@
 """Checking the dashboard's answers to the rows that were sent to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -10,22 +10,35 @@ def reconcile_receipts(receipts: DataFrame) -> DataFrame:
     """Per receipt, how many of the rows sent the dashboard confirmed with `"success": true`.
 
     A response that is missing, is not one complete JSON object or has no `addResults` list confirms none.
+    Entries are read one by one, so an odd one leaves the others intact. Of a repeated member, the last counts.
     """
-    # `from_json` ignores what follows a value, so a member after the response proves that nothing does.
-    wrapped = F.concat(F.lit('{"response":'), "response_json", F.lit(',"is_whole":true}'))
-    parsed = F.from_json(wrapped, "response struct<addResults: array<variant>>, is_whole boolean", _STRICT_JSON)
-    results = F.when(F.col("is_whole"), F.col("response.addResults"))
-    confirmed = F.filter(results, lambda entry: F.to_json(F.try_variant_get(entry, "$.success", "variant")) == "true")
+
+    def is_confirmed(entry: Column) -> Column:
+        return F.to_json(F.from_json(entry, "success variant", _STRICT_JSON)["success"]) == "true"
+
     return (
-        receipts.select("receipt_id", "target_table", "rows_sent", F.inline_outer(F.array(parsed)))
+        receipts.withColumn("results", F.explode(F.array(_add_results(F.col("response_json")))))
         .select(
             "receipt_id",
             "target_table",
             "rows_sent",
-            F.coalesce(F.array_size(results), F.lit(0)).cast("bigint").alias("results_returned"),
-            F.coalesce(F.array_size(confirmed), F.lit(0)).cast("bigint").alias("rows_committed"),
+            F.array_size("results").cast("bigint").alias("results_returned"),
+            F.array_size(F.filter("results", is_confirmed)).cast("bigint").alias("rows_committed"),
         )
         .distinct()
         .withColumn("rows_lost", F.col("rows_sent") - F.col("rows_committed"))
         .withColumn("is_complete", F.col("rows_lost") == 0)
     )
+
+
+def _add_results(response: Column) -> Column:
+    """The text of each entry of a response's `addResults`; none unless the response is exactly one object."""
+    # An entry that is a string comes back unquoted. Without its inner quotes it cannot pass for an object.
+    defused = F.regexp_replace(response, r'\\(?:["\\]|u0022)', r"\\/")
+    # `from_json` ignores what follows a value. So the response is put in a list before its own hash, which it
+    # cannot contain, and it is whole if that comes out as the second element.
+    seal = F.md5(response)
+    sealed = F.concat(F.lit("["), defused, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, "array<struct<addResults: array<string>, seal: string>>", _STRICT_JSON)
+    results = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1).seal == seal, F.get(pair, 0).addResults))
+    return F.coalesce(results[0], F.array())
