@@ -7,3 +7,7 @@ class EmptyInputError(RuntimeError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to a table first. Nothing was changed, so the job can be run again."""
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit has not settled within its passes. No result is given, since it would be a wrong one."""

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.errors import NotConvergedError
 from tremorline.functions.aggregates import sums
 from tremorline.functions.times import month_of
 from tremorline.operators.outlets import with_outlet
@@ -141,11 +142,14 @@ def _conjugate_gradients(
 
     solution, residual = np.zeros_like(target), target
     direction, previous_energy = np.zeros_like(target), 1.0
-    while np.any(np.abs(residual) > tolerance * row_sums):
+    # Without rounding, one step for each unknown would be enough.
+    for _ in range(10 * len(target) + 1):
+        if np.all(np.abs(residual) <= tolerance * row_sums):
+            return solution
         descent = precondition(residual)
         energy = residual @ descent
         direction = descent + energy / previous_energy * direction
         image = multiply(direction)
         step = energy / (direction @ image)
         solution, residual, previous_energy = solution + step * direction, residual - step * image, energy
-    return solution
+    raise NotConvergedError("the outlet effects have not settled")

@@ -1,6 +1,5 @@
 """Typical mixes of conflict actions, learned by k-means over the months of all countries."""
 
-import itertools
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -8,12 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.errors import NotConvergedError
 from tremorline.functions.times import month_of
 from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.settings import CONFLICT, RootCodeRange
 
 _STARTS_PER_ATTEMPT = 3
+_MAX_STARTS = 30
 
 
 def monthly_mixes(events: DataFrame, min_events: int = 10, root_codes: RootCodeRange = CONFLICT) -> DataFrame:
@@ -59,13 +60,13 @@ def learn_centres(mixes: DataFrame, profiles: int) -> list[list[float]]:
 def _best_clustering(mixes: DataFrame, profiles: int) -> KMeansModel:
     """The best of several starts, leaving out any that ends with an empty cluster."""
     points = mixes.select(array_to_vector(F.col("mix")).alias("features"))
-    seeds = itertools.count()
-    while True:
+    for first_seed in range(0, _MAX_STARTS, _STARTS_PER_ATTEMPT):
         starts = [
-            KMeans(k=profiles, seed=next(seeds), initSteps=profiles, maxIter=500, tol=1e-9)
-            for _ in range(_STARTS_PER_ATTEMPT)
+            KMeans(k=profiles, seed=seed, initSteps=profiles, maxIter=500, tol=1e-9)
+            for seed in range(first_seed, first_seed + _STARTS_PER_ATTEMPT)
         ]
         models = concurrently(mixes.sparkSession, *(partial(start.fit, points) for start in starts))
         for model in sorted(models, key=lambda model: model.summary.trainingCost):
             if all(model.summary.clusterSizes):
                 return model
+    raise NotConvergedError(f"each of {_MAX_STARTS} starts of k-means left a profile empty")

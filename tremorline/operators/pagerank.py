@@ -7,55 +7,38 @@ Repeated links are counted into weights and partitioned once by source, with a h
 many partitions. A pass then moves only scores: to the links, and summed to their targets. It starts from
 the best mix of the last few results (Walker and Ni, "Anderson acceleration for fixed-point iterations",
 SIAM J. Numer. Anal. 49(4), 2011), which about halves the number of passes.
-
-A weighted graph that is measured to fit one task is iterated there instead.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.errors import NotConvergedError
 from tremorline.functions.aggregates import sums
 from tremorline.operators.joins import look_up
-from tremorline.schemas import BIGINT, DOUBLE, schema
 from tremorline.scratch import Kept, Scratch
 
 DAMPING = 0.85
-MAX_LINKS_PER_TASK = 2_000_000
+MAX_PASSES = 1000
 
 _LINKS_PER_SALT = 10_000
 _REMEMBERED_PASSES = 6
 
 
-def pagerank(
-    links: DataFrame,
-    scratch: Scratch,
-    damping: float = DAMPING,
-    tolerance: float = 1e-9,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
-) -> DataFrame:
+def pagerank(links: DataFrame, scratch: Scratch, damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
     """Each `node` with its `links_out`, `links_in` and `rank`. The ranks add up to 1.
 
     Args:
         links: One row per link, `source` to `target`. A repeated link weighs more.
         scratch: Holds the graph and the scores of the last pass.
         tolerance: Iteration stops once no score changes by more than this share of itself.
+
+    Raises:
+        NotConvergedError: If that takes over `MAX_PASSES` passes.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, got {damping}")
-    graph = scratch.keep(links.groupBy("source", "target").agg(F.expr("count(*) AS weight")))
-    if graph.row_count > max_links_per_task:
-        return _rank_by_joins(graph.rows, scratch, damping, tolerance)
-
-    def rank(weighted_links: pd.DataFrame) -> pd.DataFrame:
-        return _rank_in_task(weighted_links, damping)
-
-    columns = schema(node=links.schema["source"].dataType, links_out=BIGINT, links_in=BIGINT, rank=DOUBLE)
-    return graph.rows.groupBy().applyInPandas(rank, columns)
-
-
-def _rank_by_joins(graph: DataFrame, scratch: Scratch, damping: float, tolerance: float) -> DataFrame:
+    graph = scratch.keep(links.groupBy("source", "target").agg(F.expr("count(*) AS weight"))).rows
     ends = graph.selectExpr("source AS node", "weight AS links_out", "0 AS links_in")
     degrees = ends.union(graph.selectExpr("target", "0", "weight")).groupBy("node").agg(*sums("links_out", "links_in"))
     nodes = scratch.keep(
@@ -83,20 +66,21 @@ def _salted_edges(graph: DataFrame, nodes: Kept, scratch: Scratch) -> DataFrame:
 def _iterate(edges: DataFrame, nodes: DataFrame, scratch: Scratch, damping: float, tolerance: float) -> Kept:
     """Each node carries its last `scores`, newest first, and the `steps` by which they were reached."""
     state, mix = scratch.keep(nodes.selectExpr("id", "salts", "array(1D) AS scores", "array(1D) AS steps")), [1.0]
-    while True:
+    for _ in range(MAX_PASSES):
         remembered = range(min(len(mix) + 1, _REMEMBERED_PASSES))
         products = ", ".join(f"sum(steps[{i}] * steps[{j}])" for i in remembered for j in remembered)
         previous = state
         state = scratch.keep(
             _next_state(edges, previous.rows, mix, damping),
             total=F.expr("sum(scores[0])"),
-            change=F.expr("max(abs(steps[0]) / greatest(scores[0], 1))"),
+            change=F.expr("coalesce(max(abs(steps[0]) / greatest(scores[0], 1)), 0)"),
             step_products=F.expr(f"array({products})"),
         )
         scratch.discard(previous)
         if state.metrics["change"] <= tolerance:
             return state
         mix = _mix_with_shortest_step(np.reshape(state.metrics["step_products"], (len(remembered), -1)))
+    raise NotConvergedError(f"PageRank has not settled after {MAX_PASSES} passes")
 
 
 def _next_state(edges: DataFrame, state: DataFrame, mix: list[float], damping: float) -> DataFrame:
@@ -121,17 +105,3 @@ def _mix_with_shortest_step(step_products: np.ndarray) -> list[float]:
     # Late steps are nearly parallel, so the diagonal is raised a little to keep the system solvable.
     shares = np.linalg.solve(step_products * (1 + 1e-10 * np.eye(len(step_products))), np.ones(len(step_products)))
     return (shares / shares.sum()).tolist()
-
-
-def _rank_in_task(links: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """Follow the links until what is still being passed on is below machine precision."""
-    nodes = pd.Index(pd.concat([links["source"], links["target"]]).drop_duplicates())
-    source, target = nodes.get_indexer(links["source"]), nodes.get_indexer(links["target"])
-    weight = links["weight"].to_numpy()
-    links_out, links_in = (np.bincount(end, weight, len(nodes)).astype(np.int64) for end in (source, target))
-    passed_on = damping * weight / links_out[source]
-    score = wave = np.ones(len(nodes))
-    while wave.sum() > np.finfo(float).eps * score.sum():
-        wave = np.bincount(target, wave[source] * passed_on, len(nodes))
-        score = score + wave
-    return pd.DataFrame({"node": nodes, "links_out": links_out, "links_in": links_in, "rank": score / score.sum()})
