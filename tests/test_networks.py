@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import boundaries_of, box, event, frame, geometry, log_of, log_of_tones, record, records_frame
 from tests.expected import assert_same_rows, by_sql, components_by_search, rows_of, tuples
+from tremorline.errors import NotConvergedError
 from tremorline.operators import joins
 from tremorline.operators.actors import actor_ranks
 from tremorline.operators.components import connected_components
@@ -70,12 +71,11 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, scratch, ed
     assert tuples(labels, "node", "component") == expected
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 50], ids=["in a task", "by joins"])
-def test_pagerank_is_the_stationary_distribution(spark, scratch, links_per_task):
+def test_pagerank_is_the_stationary_distribution(spark, scratch):
     generator = random.Random(3)
     links = [(generator.randrange(30), generator.choice([0, generator.randrange(60)])) for _ in range(300)]
     links += [(1, 100), (100, 101), (101, 100)]
-    ranks = pagerank(links_frame(spark, links), scratch, max_links_per_task=links_per_task)
+    ranks = pagerank(links_frame(spark, links), scratch)
     links_out, links_in = (Counter(ends) for ends in zip(*links))
     assert tuples(ranks, *ranks.columns) == [
         (node, links_out[node], links_in[node], pytest.approx(share, rel=1e-8))
@@ -83,6 +83,13 @@ def test_pagerank_is_the_stationary_distribution(spark, scratch, links_per_task)
     ]
 
 
+def test_pagerank_gives_no_result_that_has_not_settled(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tremorline.operators.pagerank.MAX_PASSES", 1)
+    assert pagerank(links_frame(spark, []), scratch).isEmpty()
+    with pytest.raises(NotConvergedError):
+        pagerank(links_frame(spark, [(1, 2), (2, 3)]), scratch)
+
+
 def test_actor_links_come_from_each_first_conflict_record_with_two_different_names(spark, scratch):
     records = [
         record(1, actor1_name="UNION", actor2_name="POLICE", action_geo_lat=None, date_added=None),
@@ -159,6 +166,52 @@ def test_incidents_recover_planted_groups_and_keep_near_misses_apart(spark, scra
     assert sum(row["incident_weight"] for row in linked) == pytest.approx(len(truth))
 
 
+def test_incidents_are_recovered_from_noisy_reports(spark, scratch):
+    # The reports are made up. Their typing errors, wrong dates and far-off points are noise that no rule here undoes.
+    generator, records, truth = random.Random(5), [], []
+    districts, bodies = ("NORTH", "PORT", "HILL", "OLD TOWN"), ("UNION", "POLICE", "COURT")
+    names = [f"{district} {body}" for district in districts for body in bodies]
+
+    def as_reported(name):
+        spellings = [name, None, name.title(), f" the {name}.", name.replace("O", "", 1)]
+        return generator.choices(spellings, weights=[73, 15, 5, 5, 2])[0]
+
+    def report(incident, actors, day, lon, lat):
+        spread = generator.choices([0.03, 0.3], weights=[97, 3])[0]
+        first, second = map(as_reported, actors[:: generator.choices([1, -1], weights=[9, 1])[0]])
+        place = generator.gauss(lon, spread), generator.gauss(lat, spread), "4"
+        lon, lat, kind = generator.choices([place, (lon // 10 * 10 + 5, 1, "1")], weights=[95, 5])[0]
+        fields = {
+            "actor1_name": first,
+            "actor2_name": second,
+            "sql_date": str(20240110 + day + (generator.random() < 0.02)),
+            "event_root_code": generator.choices(["14", "17"], weights=[9, 1])[0],
+            "action_geo_type": kind,
+            "action_geo_country_code": str(lon // 10),
+        }
+        truth.append(incident)
+        records.append(record(len(records), action_geo_long=str(lon), action_geo_lat=str(lat), **fields))
+
+    towns = [(generator.uniform(-170, 170), generator.uniform(-80, 80)) for _ in range(60)]
+    for incident in range(300):
+        facts = generator.sample(names, 2), generator.randrange(8), *generator.choice(towns)
+        for _ in range(generator.randint(1, 20)):
+            report(incident, *facts)
+
+    linked = incidents(records_frame(spark, records), scratch, same_action=False)
+    found = [incident for _, incident in tuples(linked, "event_id", "incident_id")]
+    groupings = map(Counter, (zip(found, truth), found, truth))
+    right, claimed, real = (sum(size * (size - 1) for size in sizes.values()) for sizes in groupings)
+    assert right / claimed > 0.95 and right / real > 0.8, f"precision {right / claimed:.3f}, recall {right / real:.3f}"
+
+
+def test_a_report_with_one_actor_joins_only_the_larger_of_two_incidents(spark, scratch):
+    pairs = [("UNION", "POLICE"), ("UNION", "COURT"), ("UNION", "COURT"), ("UNION", None), (None, "UNION")]
+    records = (record(n, actor1_name=first, actor2_name=second) for n, (first, second) in enumerate(pairs))
+    linked = incidents(records_frame(spark, records), scratch)
+    assert [incident for _, incident in tuples(linked, "event_id", "incident_id")] == [0, 1, 1, 1, 4]
+
+
 def test_hotspots_join_at_corners_and_do_not_wrap(spark, scratch):
     dense = [(-0.25, 0.25), (0.25, -0.25), (0.75, -0.25), (1.75, -0.25), (179.9, 0), (-179.9, 0)]
     points = [*dense, *dense, (1.25, -0.25), (181, 0)]

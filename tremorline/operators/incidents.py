@@ -1,9 +1,12 @@
 """Incidents: conflict events with different ids and articles that report the same real occurrence.
 
-Reports are linked if they name the same actors doing the same kind of action on the same stated day
-(their *signature*), in the same or touching cells of a fine grid. The day that a report states is used,
-not the day it appeared, so late coverage joins its incident and a daily recurrence does not merge into
-one. A report that names no actor, or has no usable place, stays alone.
+Reports are linked if they name the same actors on the same stated day (their *signature*), in the same or
+touching cells of a fine grid. The day that a report states is used, not the day it appeared, so late coverage
+joins its incident and a daily recurrence does not merge into one.
+
+Some reports say less than others: they omit one actor, or give only the country. A group of those joins the
+largest more specific group that it fits. It joins only one, so a vague report never ties two incidents together.
+A report that names no actor, or has no usable place, stays alone.
 
 No two reports are ever compared. Those with one signature in one cell form a *site*, and only sites
 are linked, so an incident with millions of reports costs no more per report than any other.
@@ -13,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.times import day_of, parse_feed_time
-from tremorline.functions.urls import ascii_lower
 from tremorline.operators.actors import ACTOR_NAMES
 from tremorline.operators.cleaning import conflict_events, first_arrivals
 from tremorline.operators.components import connected_components, with_component
@@ -24,10 +26,15 @@ from tremorline.scratch import Scratch
 # About 11 km: the spread of the coordinates that different reports give for one town.
 INCIDENT_RADIUS = 0.1
 
+# The feed's kind of place for a point that stands for a whole country.
+_WHOLE_COUNTRY = "1"
+_PLACE_FIELDS = ("action_geo_type", "action_geo_country_code")
 _SITE = ("signature", "cell_x", "cell_y")
 
 
-def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RADIUS) -> DataFrame:
+def incidents(
+    records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RADIUS, same_action: bool = True
+) -> DataFrame:
     """One row per conflict event among the raw records, with its incident and that incident's size.
 
     `incident_id` is the incident's lowest event id. `incident_weight` adds up to 1 over an incident,
@@ -35,12 +42,17 @@ def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RAD
 
     Args:
         radius: The grid's cell size in degrees. Reports closer than this are always linked.
+        same_action: Whether reports must also agree on the root code and on who acted on whom. Outlets often
+            do not, so without it an incident is all that passed between two actors at one place on one day.
     """
-    reports = scratch.keep(_signed_reports(records, radius)).rows
-    sites = reports.groupBy(*_SITE).agg(F.expr("min(event_id) AS site"), F.expr("count(*) AS reports"))
-    labels = connected_components(touching_cells(sites, "site", within=["signature"]), scratch)
-    labelled_sites = scratch.keep(with_component(sites, "site", labels, "incident_id"))
-    linked = scratch.keep(look_up(reports, labelled_sites, _SITE, "reports").drop(*sites.columns)).rows
+    reports = scratch.keep(_signed_reports(records, radius, same_action)).rows
+    sites = scratch.keep(_sites(reports)).rows
+    neighbourhoods = connected_components(touching_cells(sites, "site", within=["signature"]), scratch)
+    grouped = scratch.keep(with_component(sites, "site", neighbourhoods, "group")).rows
+    links = grouped.select("site", "group").union(_hosts_of_vague_groups(grouped, scratch))
+    labelled_sites = with_component(sites, "site", connected_components(links, scratch), "incident_id")
+    linked = look_up(reports, scratch.keep(labelled_sites.select(*_SITE, "reports", "incident_id")), _SITE, "reports")
+    linked = scratch.keep(linked.select("event_id", "incident_id", "incident_date", "root_code", "source_url")).rows
     sizes = linked.groupBy("incident_id").agg(
         F.expr("count(*) AS incident_events"), F.expr("count(DISTINCT source_url) AS incident_articles")
     )
@@ -56,21 +68,78 @@ def incidents(records: DataFrame, scratch: Scratch, radius: float = INCIDENT_RAD
 
 
 def _normalised(actor: str) -> Column:
-    """A name without regard to case, spacing and punctuation; empty if there is none."""
-    return F.coalesce(F.trim(F.regexp_replace(ascii_lower(actor), r"[\s\p{Punct}]+", " ")), F.lit(""))
+    """A name without regard to case, spacing, punctuation, a leading article and a stray last letter; or null."""
+    words = F.trim(F.regexp_replace(F.lower(actor), r"[^\p{L}\p{N}]+", " "))
+    return F.nullif(F.regexp_replace(words, r"^the | \p{L}$", ""), F.lit(""))
 
 
-def _signed_reports(records: DataFrame, radius: float) -> DataFrame:
-    events = conflict_events(records, optional=["source_url"], carry=["sql_date", *ACTOR_NAMES])
+def _signed_reports(records: DataFrame, radius: float, same_action: bool) -> DataFrame:
+    """Each id's first report with its `occasion` and `actors`, which make up its signature, and its cell."""
+    fields = ["sql_date", *ACTOR_NAMES, *_PLACE_FIELDS]
+    events = conflict_events(records, optional=["source_url"], carry=fields)
     stated_day = day_of(parse_feed_time(F.concat("sql_date", F.lit("000000"))))
+    roles = ("by ", "on ") if same_action else ("", "")
+    named = F.array(*(F.concat(F.lit(role), _normalised(actor)) for role, actor in zip(roles, ACTOR_NAMES)))
     # The feed puts what it could not place at (0, 0).
     is_placed = on_globe() & F.expr("lon != 0 OR lat != 0")
-    own_id_if_alone = F.when(~is_placed | (F.concat(*ACTOR_NAMES) == ""), F.col("event_id"))
+    own_id_if_alone = F.when(~is_placed | (F.size("actors") == 0), F.col("event_id"))
     reports = (
-        first_arrivals(events, "event_ts", "root_code", "lat", "lon", "source_url", "sql_date", *ACTOR_NAMES)
-        .withColumns({actor: _normalised(actor) for actor in ACTOR_NAMES})
+        first_arrivals(events, "event_ts", "root_code", "lat", "lon", "source_url", *fields)
+        .withColumn("actors", F.sort_array(F.array_compact(named)))
         .withColumn("incident_date", F.coalesce(stated_day, day_of("event_ts")))
-        .withColumn("signature", F.concat_ws("|", "incident_date", "root_code", *ACTOR_NAMES, own_id_if_alone))
+        .withColumn("occasion", F.concat_ws("|", "incident_date", *["root_code"] * same_action, own_id_if_alone))
+        .withColumn("signature", F.concat_ws("|", "occasion", "actors"))
     )
     sited = with_cell(reports, radius).fillna({"cell_x": 0, "cell_y": 0})
-    return sited.select("event_id", "incident_date", "root_code", "source_url", *_SITE)
+    described = ("event_id", "incident_date", "root_code", "source_url", "occasion", "actors")
+    return sited.select(*described, *_PLACE_FIELDS, *_SITE)
+
+
+def _sites(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*_SITE, "occasion", "actors").agg(
+        F.expr("min(event_id) AS site"),
+        F.expr("count(*) AS reports"),
+        F.expr("min(action_geo_country_code) AS country"),
+        F.expr(f"bool_or(action_geo_type IS DISTINCT FROM '{_WHOLE_COUNTRY}') AS is_pinpointed"),
+    )
+
+
+def _hosts_of_vague_groups(sites: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pair each `group` that a more specific one could stand for with the most specific and largest such `host`.
+
+    Every site lists the vaguer descriptions that would fit it. Only the best host of each description is kept,
+    and a vague group looks up its own.
+    """
+
+    def by_cell(actors: Column, east: int = 0, north: int = 0) -> Column:
+        return F.xxhash64("occasion", actors, F.col("cell_x") + east, F.col("cell_y") + north)
+
+    def by_country(actors: Column) -> Column:
+        return F.when(F.col("country").isNotNull(), F.xxhash64("occasion", actors, "country"))
+
+    def without_the_other(actor: Column) -> Column:
+        nearby = (by_cell(F.array(actor), east, north) for east in (-1, 0, 1) for north in (-1, 0, 1))
+        return F.array(*nearby, by_country(F.array(actor)))
+
+    detail = F.max(2 * F.size("actors") + F.col("is_pinpointed").cast("int")).alias("detail")
+    groups = scratch.keep(sites.groupBy("group").agg(detail, F.sum("reports").alias("group_reports")))
+    sites, actors = look_up(sites, groups, ["group"], "group_reports"), F.col("actors")
+    is_pinpointed, has_both = F.col("detail") % 2 == 1, F.size(actors) == 2
+
+    offered = F.concat(
+        F.array(F.when(is_pinpointed, by_country(actors))),
+        F.when(has_both, F.flatten(F.transform(actors, without_the_other))).otherwise(F.array()),
+    )
+    hosts = (
+        sites.withColumn("description", F.explode(F.array_compact(offered)))
+        .groupBy("description")
+        .agg(F.max(F.struct("detail", "group_reports", "group")).alias("host"))
+    )
+    asked = F.array(F.when(~has_both, by_cell(actors)), F.when(~is_pinpointed, by_country(actors)))
+    return (
+        sites.select("group", "detail", F.explode(F.array_compact(asked)).alias("description"))
+        .join(hosts, "description")
+        .where(F.col("host.detail") > F.col("detail"))
+        .groupBy("group")
+        .agg(F.max("host")["group"].alias("host"))
+    )
