@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.urls import ascii_lower, contains_any
+from tremorline.operators.joins import MAX_BROADCAST_KEYS
 from tremorline.schemas import REPUTABLE_DOMAINS
 from tremorline.settings import DEFAULT_REPUTABLE_DOMAINS
 
@@ -56,15 +57,22 @@ class TrustedDomains:
         )
 
     def _joined(self, rows: DataFrame) -> DataFrame:
-        """Join every stretch of a URL that is as long as the shortest domain to the domains it begins."""
+        """Join every stretch of a URL that is as long as the shortest domain to the domains it begins.
+
+        Stretches that begin no domain, such as the "https:" of nearly every URL, are dropped before the shuffle.
+        The filter holds hash buckets, so it is small enough to broadcast for a list of any length.
+        """
         (width,) = self._table.agg(F.min(F.length("domain_name"))).first()
-        url = F.col("folded_url")
+        domains = self._table.distinct().withColumn("opening", F.substring("domain_name", 1, width))
+        url, bucket = F.col("folded_url"), F.pmod(F.xxhash64("opening"), F.lit(MAX_BROADCAST_KEYS))
+        used_buckets = F.broadcast(domains.select(bucket.alias("used_bucket")).distinct())
         stretches = F.transform(F.sequence(F.lit(1), F.length(url) - width + 1), lambda at: F.substring(url, at, width))
         return (
             rows.where(F.length("source_url") >= width)
             .withColumn("folded_url", ascii_lower("source_url"))
             .withColumn("opening", F.explode(F.array_distinct(stretches)))
-            .join(self._table.distinct().withColumn("opening", F.substring("domain_name", 1, width)), "opening")
+            .join(used_buckets, bucket == F.col("used_bucket"), "left_semi")
+            .join(domains, "opening")
             .where(url.contains(F.col("domain_name")))
             .select(*rows.columns, "domain_name")
         )
