@@ -1,7 +1,9 @@
 """The feed's index and archives. The damaged files here are corrupted on purpose for the tests."""
 
 import hashlib
+import tracemalloc
 import zipfile
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +16,7 @@ from tremorline.operators.file_audits import audit_archives, record_widths, veri
 from tremorline.queries import definitions
 from tremorline.queries.files import archive_audit
 from tremorline.schemas import FEED_ARCHIVES, FEED_FIELDS, FEED_MANIFEST
+from tremorline.sources import decoding
 from tremorline.sources.archives import fetch_and_unpack, is_status_row, records_of, unpack
 from tremorline.sources.decoding import FIELD_SEPARATOR, decode_archive, split_records
 from tremorline.sources.manifest import SlotRange, file_queue, listed_files, newest_slots
@@ -55,6 +58,26 @@ def test_splitting_agrees_with_reading_character_by_character(text):
     assert records == records_by_character(text)
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.text('aÿ\t\r\n"', max_size=24), st.integers(1, 6))
+def test_any_chunk_size_gives_the_same_records(text, chunk_bytes):
+    with patch.object(decoding, "CHUNK_BYTES", chunk_bytes):
+        decoded = decode_archive(zipped(text))
+        assert (None if decoded.status == "damaged" else fields_of(decoded.records)) == records_by_character(text)
+
+
+def test_a_hugely_inflating_archive_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(decoding, "CHUNK_BYTES", 2**16)
+    content = zipped(("x" * 999 + "\n") * 50_000)
+    tracemalloc.start()
+    try:
+        decoded = decode_archive(content)
+        assert (decoded.status, decoded.widths, sum(1 for _ in decoded.records)) == ("ok", {1: 50_000}, 50_000)
+        assert tracemalloc.get_traced_memory()[1] < 2 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_no_corruption_raises_or_changes_a_record(compression):
     intact = zipped("a\tb\n" * 20, compression=compression)

@@ -10,16 +10,21 @@ from tremorline.sources.decoding import NOT_LANDED
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Replace `zip_bytes` by `status`, `error_text`, the record `widths` and `byte_count`."""
+    """Replace `zip_bytes` by `status`, `error_text`, the histogram of record `widths` and `byte_count`."""
     others = [name for name in archives.columns if name != "zip_bytes"]
     # The generator keeps Catalyst from unpacking a file once more for each filter on the result.
     inspected = F.inline(F.array(inspect_archive("zip_bytes")))
     return archives.select(*others, inspected, F.length("zip_bytes").cast("bigint").alias("byte_count"))
 
 
+def _records(condition: str = "true") -> Column:
+    """How many records of an inspected archive have a `width` that meets a condition."""
+    return F.expr(f"aggregate(map_values(map_filter(widths, (width, n) -> {condition})), 0L, (total, n) -> total + n)")
+
+
 def delivered_records() -> Column:
     """How many records an inspected archive contributes: none unless all of it can be read."""
-    return F.when(F.col("status") == "ok", F.size("widths")).otherwise(0).cast("bigint")
+    return F.when(F.col("status") == "ok", _records()).otherwise(0)
 
 
 def audit_archives(listed: DataFrame, archives: DataFrame) -> DataFrame:
@@ -42,15 +47,15 @@ def record_widths(archives: DataFrame, expected: int = len(FEED_FIELDS)) -> Data
 
     `layout_changed` is true where all records agree on another width, which stray tabs cannot explain.
     """
-    narrowest, widest = F.array_min("widths"), F.array_max("widths")
+    narrowest, widest = F.array_min(F.map_keys("widths")), F.array_max(F.map_keys("widths"))
     return (
         inspect_archives(archives)
         .where(F.col("status") != "damaged")
         .select(
             "file_name",
-            F.size("widths").cast("bigint").alias("record_count"),
-            F.size(F.filter("widths", lambda width: width < expected)).cast("bigint").alias("short_records"),
-            F.size(F.filter("widths", lambda width: width > expected)).cast("bigint").alias("wide_records"),
+            _records().alias("record_count"),
+            _records(f"width < {expected}").alias("short_records"),
+            _records(f"width > {expected}").alias("wide_records"),
             narrowest.alias("min_width"),
             widest.alias("max_width"),
             F.coalesce((narrowest == widest) & (widest != expected), F.lit(False)).alias("layout_changed"),

@@ -92,11 +92,16 @@ def fetch_and_unpack(
 
 
 def empty_archives(spark: SparkSession, landing: str) -> DataFrame:
-    """The ZIP files of zero bytes in a folder. Spark's file source passes over them without a trace."""
-    filesystem, root = arrow_location(Folder(spark, landing).uri)
-    files = filesystem.get_file_info(arrow_fs.FileSelector(root))
-    names = pa.array((file.base_name for file in files if file.size == 0 and file.extension == "zip"), pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names})).withColumn("zip_bytes", F.lit(b""))
+    """The ZIP files of zero bytes in a folder, listed by a task. Spark's file source passes over them unseen."""
+    landing_uri = Folder(spark, landing).uri
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_location(landing_uri)
+        files = filesystem.get_file_info(arrow_fs.FileSelector(root))
+        names = (file.base_name for file in files if file.size == 0 and file.extension == "zip")
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string").withColumn("zip_bytes", F.lit(b""))
 
 
 def records_of(unpacked: DataFrame) -> DataFrame:
@@ -105,14 +110,14 @@ def records_of(unpacked: DataFrame) -> DataFrame:
 
 
 def inspect_archive(zip_bytes: Column | str) -> Column:
-    """A struct of an archive's `status`, `error_text` and the `widths` of its records."""
+    """A struct of an archive's `status`, `error_text` and `widths`: its number of records of each width."""
 
-    @F.arrow_udf("status string, error_text string, widths array<int>")
+    @F.arrow_udf("status string, error_text string, widths map<int, bigint>")
     def inspect(contents: pa.Array) -> pa.Array:
         decoded = (decode_archive(content.as_py()) for content in contents)
         return pa.array(
-            [(status, error_text, widths) for status, error_text, _, widths in decoded],
-            pa.struct({"status": pa.string(), "error_text": pa.string(), "widths": pa.list_(pa.int32())}),
+            [(status, error_text, list(widths.items())) for status, error_text, _, widths in decoded],
+            pa.struct({"status": pa.string(), "error_text": pa.string(), "widths": pa.map_(pa.int32(), pa.int64())}),
         )
 
     return inspect(zip_bytes)
@@ -138,8 +143,12 @@ def _unpacked_rows(files: Iterable[tuple[str, bytes | None]]) -> Iterator[tuple]
         status, error_text, records, widths = decode_archive(content)
         yield name, None, status, error_text, None
         if status == "ok":
-            for line_no, (record, width) in enumerate(zip(records, widths), start=1):
-                yield name, line_no, None, None, record + FIELD_SEPARATOR * (len(FEED_FIELDS) - width)
+            for line_no, record in enumerate(records if min(widths) == len(FEED_FIELDS) else map(_padded, records), 1):
+                yield name, line_no, None, None, record
+
+
+def _padded(record: bytes) -> bytes:
+    return record + FIELD_SEPARATOR * (len(FEED_FIELDS) - 1 - record.count(FIELD_SEPARATOR))
 
 
 def _unpacked_batches(files: Iterable[tuple[str, bytes | None]], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,24 @@
-"""Decoding one zipped feed file inside a task. Spark has no reader for ZIP members."""
+"""Decoding one zipped feed file inside a task. Spark has no reader for ZIP members.
 
+A member is inflated a chunk at a time, so memory follows its longest record and not its size.
+"""
+
+import codecs
 import io
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 from tremorline.schemas import FEED_FIELDS
 
 NOT_LANDED = "the file has not landed"
+CHUNK_BYTES = 8 * 2**20
 
 # No UTF-8 text holds this byte. Fields joined by it can be split by Arrow, without a Python object for each.
 FIELD_SEPARATOR = b"\xff"
@@ -34,12 +41,12 @@ _DAMAGE = (
 
 
 class Decoded(NamedTuple):
-    """An archive's `status` ('absent', 'damaged', 'too_wide', 'empty' or 'ok'), records and their widths."""
+    """An archive's `status` ('absent', 'damaged', 'too_wide', 'empty' or 'ok'), records, and their count by width."""
 
     status: str
     error_text: str | None = None
-    records: Sequence[bytes] = ()
-    widths: Sequence[int] = ()
+    records: Iterable[bytes] = ()
+    widths: Mapping[int, int] = {}
 
 
 def split_records(text: bytes) -> list[bytes]:
@@ -48,45 +55,74 @@ def split_records(text: bytes) -> list[bytes]:
     Quoted fields may hold tabs, line ends and doubled quotes. The `csv` module would end a record at a
     lone carriage return and accept an unclosed quote. The lines between quotes are split in bulk.
     """
+    records, used = _closed_records(text)
+    if used < len(text):
+        raise ValueError("the text ends inside a quoted field")
+    return records
+
+
+def _closed_records(text: bytes) -> tuple[list[bytes], int]:
+    """The records before any whose quotes the text leaves open, and the number of bytes that they take."""
     records, position = [], 0
     while (quote := text.find(b'"', position)) >= 0:
         line_start = text.rfind(b"\n", 0, quote) + 1
         records += _plain_records(text[position:line_start])
-        record, position = _quoted_record(text, line_start)
+        if (closed := _quoted_record(text, line_start)) is None:
+            return records, line_start
+        record, position = closed
         records.append(record)
-    return records + _plain_records(text[position:])
+    return records + _plain_records(text[position:]), len(text)
 
 
 def _plain_records(lines: bytes) -> list[bytes]:
     return [line for line in lines.replace(b"\t", FIELD_SEPARATOR).replace(b"\r\n", b"\n").split(b"\n") if line]
 
 
-def _quoted_record(text: bytes, position: int) -> tuple[bytes, int]:
+def _quoted_record(text: bytes, position: int) -> tuple[bytes, int] | None:
     fields, ending = [], b"\t"
     while ending == b"\t":
         match = _FIELD.match(text, position)
         if match is None:
-            raise ValueError("the text ends inside a quoted field")
+            return None
         quoted, plain, ending = match.groups(b"")
         fields.append(quoted.replace(b'""', b'"') + plain)
         position = match.end()
     return FIELD_SEPARATOR.join(fields), position
 
 
+def _record_chunks(content: bytes) -> Iterator[list[bytes]]:
+    """The records of an archive's first member, about `CHUNK_BYTES` of them at a time."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if not archive.filelist:
+            raise zipfile.BadZipFile("the archive has no member")
+        with archive.open(archive.filelist[0]) as member:
+            utf8, text = codecs.getincrementaldecoder("utf-8")(), b""
+            while chunk := member.read(max(CHUNK_BYTES, len(text))):
+                utf8.decode(chunk)
+                text += chunk
+                records, used = _closed_records(text[: text.rfind(b"\n") + 1])
+                text = text[used:]
+                yield records
+    utf8.decode(b"", final=True)
+    yield split_records(text)
+
+
 def decode_archive(content: bytes | None) -> Decoded:
-    """Decode the first member of an archive completely, so that a fault anywhere fails all of it."""
+    """Check the first member of an archive to its end, so that a fault anywhere fails all of it.
+
+    The records of a member that takes more than one chunk are not held, but inflated again as they are read.
+    """
     if content is None:
         return Decoded("absent", NOT_LANDED)
+    widths, held, byte_count = Counter(), [], 0
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if not archive.filelist:
-                raise zipfile.BadZipFile("the archive has no member")
-            text = archive.read(archive.filelist[0])
-        text.decode("utf-8", errors="strict")
-        records = split_records(text)
+        for chunk in _record_chunks(content):
+            widths.update(record.count(FIELD_SEPARATOR) + 1 for record in chunk)
+            byte_count += sum(map(len, chunk)) + len(chunk)
+            held = held + chunk if byte_count <= CHUNK_BYTES else []
     except _DAMAGE as error:
         return Decoded("damaged", f"{type(error).__name__}: {error}")
-    widths = [record.count(FIELD_SEPARATOR) + 1 for record in records]
+    records = held if byte_count <= CHUNK_BYTES else chain.from_iterable(_record_chunks(content))
     if (widest := max(widths, default=0)) > len(FEED_FIELDS):
         return Decoded("too_wide", f"a record has {widest} fields, not {len(FEED_FIELDS)}", records, widths)
-    return Decoded("ok" if records else "empty", None, records, widths)
+    return Decoded("ok" if widths else "empty", None, records, widths)
