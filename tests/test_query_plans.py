@@ -58,6 +58,13 @@ def test_a_merge_filters_the_log_before_any_shuffle(spark, store, monkeypatch, p
     assert "Exchange" not in from_filter_to_scan[0]
 
 
+def test_a_merge_pushes_the_ranges_of_its_ids_into_the_scan(spark, store, plan_of):
+    store.log.replace(log_of(spark, [event(1), event(1000)]))
+    batch = pending_of(spark, [event(7), event(998), event(999)])
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(store.log.read(ids=joins.KeyFilter(batch))))
+    assert re.findall(r"OrEqual\(event_id,(\d+)\)", pushed) == ["7", "7", "998", "999"]
+
+
 def test_revisions_are_joined_only_where_counts_are_read(spark, store, plan_of):
     store.log.replace(log_of(spark, [event(1)]))
     store.log.upsert(pending_of(spark, [event(1, num_sources=2)]))

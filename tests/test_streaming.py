@@ -27,6 +27,7 @@ from tremorline.operators.locating import CountryIndex
 from tremorline.operators.reputation import TrustedDomains
 from tremorline.schemas import FEED_ARCHIVES, PENDING_EVENTS
 from tremorline.settings import RunSettings
+from tremorline.storage import keyed
 from tremorline.streaming.alerts import EscalationAlerts
 from tremorline.streaming.batches import watch_table
 from tremorline.streaming.changes import ChangeFeed
@@ -90,19 +91,13 @@ def test_landed_files_are_merged_once_however_old_and_bad_ones_reported(store, c
     assert tuples(store.skipped_files.read(), "file_name", "status") == [(file_name(1), "damaged")]
 
 
-def test_a_backlog_can_be_taken_a_few_files_at_a_time(store, countries, tmp_path):
-    landing = write_feed(tmp_path, {file_name(slot): archive_of(record(slot)) for slot in range(3)}).landing
-    log_sizes = []
-    ingest_landed_files(
-        store,
-        landing,
-        countries,
-        RunSettings(),
-        str(tmp_path / "checkpoint"),
-        after_batch=lambda: log_sizes.append(store.log.read().count()),
-        max_files_per_batch=2,
-    ).awaitTermination()
-    assert log_sizes == [2, 3]
+def test_file_names_and_not_modification_times_decide_the_first_row(store, countries, tmp_path):
+    files = {file_name(slot): archive_of(record(1, avg_tone=str(slot))) for slot in range(3)}
+    landing = write_feed(tmp_path, files).landing
+    for slot, name in enumerate(files):
+        os.utime(Path(landing, name), (0, ago(slot).timestamp()))
+    ingest_landed_files(store, landing, countries, RunSettings(), str(tmp_path / "checkpoint")).awaitTermination()
+    assert tuples(store.log.read(), "event_id", "avg_tone") == [(1, 0)]
 
 
 def test_only_announced_files_are_read(store, countries, tmp_path):
@@ -158,6 +153,18 @@ def test_sliding_windows_count_each_event_once(spark, countries, tmp_path, inbox
     assert [(start.hour, *figures) for start, *figures in found] == [(11, 1, -2), (12, 2, -4), (13, 1, -6)]
 
 
+def test_many_batches_leave_few_folders_and_rewrite_only_their_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_APPENDED_FOLDERS", 2)
+    tone = SlidingTone(spark, str(tmp_path), window_hours=1)
+    tone.apply_batch(pending_of(spark, [event(0, event_ts=ago(100))]), "first")
+    old_month = set(tone.windows.current().folders)
+    for number in range(1, 6):
+        tone.apply_batch(pending_of(spark, [event(0), event(number - 1), event(number)]), f"batch {number}")
+        assert len(tone.seen.current().folders) <= 3
+    assert old_month < set(tone.windows.current().folders)
+    assert tuples(tone.read(), "window_start", "event_count") == [(ago(100), 1), (NOON, 5)]
+
+
 def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     alerts = EscalationAlerts(spark, str(tmp_path), log_of_tones(spark, AA=[-1.0, -2.0, -3.0, -50.0]))
     alarming = pending_of(spark, [event(10, avg_tone=-5.0), event(0, avg_tone=9.0)])

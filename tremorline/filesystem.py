@@ -21,23 +21,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
-    def _matches(self, pattern: str) -> list:
-        return self._fs.globStatus(self._path_class(self / pattern)) or []
-
-    def _relative(self, status: Any) -> str:
-        return status.getPath().toString().removeprefix(self / "")
-
-    def exists(self) -> bool:
-        return self._fs.exists(self._path_class(self.uri))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder is there, or its entry `name`."""
+        return self._fs.exists(self._path_class(self / name))
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, sorted."""
-        return [self._relative(status) for status in self._matches(pattern)]
-
-    def last(self, pattern: str) -> str | None:
-        """The last path that `glob` would give, without fetching the others."""
-        matches = self._matches(pattern)
-        return self._relative(matches[-1]) if matches else None
+        matches = self._fs.globStatus(self._path_class(self / pattern)) or []
+        return [status.getPath().toString().removeprefix(self / "") for status in matches]
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._path_class(self / name), self._path_class(self / new_name)):

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.scratch import Kept
@@ -12,13 +13,15 @@ MAX_BROADCAST_KEYS = 4_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Once this many of the most frequent keys are taken out, none of the rest has 0.01 percent of the rows.
 CROWDED_KEYS = 10_000
+# A scan is told about the keys that it is searched for as this many ranges at most.
+MAX_PUSHED_RANGES = 48
 
 _RANGE_BITS = (0, 4, 8, 12, 16, 24)
 # Leaves 20 bits, or about a million ranges, whatever the keys are.
 _WIDEST_RANGE_BITS = 44
 
 
-def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str) -> DataFrame:
+def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str, max_bytes: int | None = None) -> DataFrame:
     """Inner-join rows, of which any share may have one key, to a table with one row per key.
 
     A small table is broadcast. Of a large one, only the rows of the most crowded keys are broadcast,
@@ -26,9 +29,10 @@ def look_up(rows: DataFrame, table: Kept, keys: Sequence[str], weight: str) -> D
 
     Args:
         weight: The column of `table` that says how many rows have each key, or at most have it.
+        max_bytes: The largest table that counts as small, by default `MAX_BROADCAST_BYTES`.
     """
     keys = list(keys)
-    if table.memory_bytes <= MAX_BROADCAST_BYTES:
+    if table.memory_bytes <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes):
         return rows.join(F.broadcast(table.rows), keys)
     crowded = F.broadcast(table.rows.orderBy(F.desc(weight), *keys).limit(CROWDED_KEYS))
     return rows.join(crowded, keys).unionByName(rows.join(crowded, keys, "left_anti").join(table.rows, keys))
@@ -42,18 +46,36 @@ class KeyFilter:
     too many, they are coarsened into ranges until they fit. Event ids are issued in order, so even a huge
     batch covers few ranges. Scattered keys merely let more rows through to the join.
 
+    The widest gaps between the keys are also ruled out by a literal predicate, which Parquet answers from
+    its statistics without reading the rows.
+
     `batch_rows` is an upper bound on the batch's rows, to save counting them.
     """
 
     def __init__(self, batch: DataFrame, key: str = "event_id", batch_rows: int | None = None):
         is_small = (batch.count() if batch_rows is None else batch_rows) <= MAX_BROADCAST_KEYS
-        self._range = F.col(key) if is_small else F.shiftright(key, _bits_to_drop(batch, key))
-        ranges = batch.select(self._range.alias("key_range"))
-        self._ranges = F.broadcast(ranges if is_small else ranges.distinct())
+        self._key, self._bits = key, 0 if is_small else _bits_to_drop(batch, key)
+        ranges = batch.select(F.shiftright(key, self._bits).alias("key_range")).dropna()
+        self._ranges = ranges if is_small else ranges.distinct()
+        self._sorted = np.unique(self._ranges.toArrow()["key_range"].to_numpy())
+
+    def overlaps(self, lowest: int, highest: int) -> bool:
+        """Whether a key of the batch may lie between two keys, both included."""
+        first = np.searchsorted(self._sorted, lowest >> self._bits)
+        return first < len(self._sorted) and self._sorted[first] <= highest >> self._bits
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of a table that may have one of the batch's keys. Apply it directly to a scan."""
-        return table.join(self._ranges, self._range == F.col("key_range"), "left_semi")
+        in_range = F.shiftright(self._key, self._bits) == F.col("key_range")
+        return table.where(self._outside_widest_gaps()).join(F.broadcast(self._ranges), in_range, "left_semi")
+
+    def _outside_widest_gaps(self) -> Column:
+        gaps = np.diff(self._sorted).astype(np.uint64)
+        widest = np.sort(np.argsort(gaps, kind="stable")[::-1][: MAX_PUSHED_RANGES - 1])
+        runs = [run for run in np.split(self._sorted, widest[gaps[widest] > 1] + 1) if len(run)]
+        bounds = [(int(run[0]) << self._bits, (int(run[-1]) + 1 << self._bits) - 1) for run in runs]
+        tests = [f"{self._key} >= {lowest}L AND {self._key} <= {highest}L" for lowest, highest in bounds]
+        return F.expr(" OR ".join(tests) or "false")
 
 
 def _bits_to_drop(batch: DataFrame, key: str) -> int:

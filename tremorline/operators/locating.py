@@ -4,8 +4,8 @@ Spark has no spatial predicate. Each index here turns the boundaries into a tabl
 so a point meets only the few edges that can matter to it, and all the work stays in the JVM.
 
 An index is measured as it is built. A small one is broadcast and the points are never shuffled, so
-crowded places cost nothing extra. A large one is joined by shuffle, where adaptive execution splits
-the crowded cells.
+crowded places cost nothing extra. A large one is joined by shuffle, with each cell's points dealt over
+several copies of it, and adaptive execution splits what is still crowded.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.geometry import cell_of, cells_between, distance_to_edge, ray_crossings, upward_edge
+from tremorline.operators.joins import look_up
 from tremorline.operators.ordering import spread
-from tremorline.scratch import Scratch
+from tremorline.scratch import Keeper, Scratch
 from tremorline.sources.boundaries import ring_edges
 
 # Cells and edges together, at roughly 60 bytes each.
@@ -24,6 +25,7 @@ MAX_BROADCAST_ENTRIES = 3_000_000
 DISTANCE_TOLERANCE = 1e-9
 
 _CELL = ("cell_x", "cell_y")
+_CELL_COPIES = 16
 _POLYGON_ROW = ("cell_y", "country_code", "feature_id", "polygon_no")
 _ALONG_ROW = f"PARTITION BY {', '.join(_POLYGON_ROW)}"
 
@@ -31,15 +33,19 @@ _ALONG_ROW = f"PARTITION BY {', '.join(_POLYGON_ROW)}"
 class _CellTable:
     """A table keyed by cell, broadcast if it turns out small enough."""
 
-    def __init__(self, rows: DataFrame, entries_per_row: str, scratch: Scratch):
+    def __init__(self, rows: DataFrame, entries_per_row: str, scratch: Keeper):
         kept = scratch.keep(rows, entries=F.expr(f"sum({entries_per_row})"))
         self.is_empty = kept.row_count == 0
-        is_small = self.is_empty or kept.metrics["entries"] <= MAX_BROADCAST_ENTRIES
-        self._rows = kept.rows.hint("broadcast" if is_small else "merge")
+        self._rows = kept.rows
+        self._is_small = self.is_empty or kept.metrics["entries"] <= MAX_BROADCAST_ENTRIES
 
     def _look_up(self, points: DataFrame, cell_x: str, cell_y: str) -> DataFrame:
         keyed = points.selectExpr("*", f"{cell_x} AS cell_x", f"{cell_y} AS cell_y")
-        return keyed.join(self._rows, list(_CELL), "left")
+        if self._is_small:
+            return keyed.join(F.broadcast(self._rows), list(_CELL), "left")
+        dealt = keyed.withColumn("cell_copy", F.pmod(F.hash(*points.columns), F.lit(_CELL_COPIES)))
+        copies = self._rows.selectExpr("*", f"explode(sequence(0, {_CELL_COPIES - 1})) AS cell_copy")
+        return dealt.join(copies.hint("merge"), [*_CELL, "cell_copy"], "left")
 
 
 def _edges_by_cell(boundaries: DataFrame, size: float) -> DataFrame:
@@ -62,7 +68,7 @@ class CountryIndex(_CellTable):
 
     _CONTAINING = f"filter(polygons, p -> (p.east_crossings + {ray_crossings('lon', 'lat', 'p.edges')}) % 2 = 1)"
 
-    def __init__(self, boundaries: DataFrame, scratch: Scratch, cell_size: float = 1.0):
+    def __init__(self, boundaries: DataFrame, scratch: Keeper, cell_size: float = 1.0):
         self._size = cell_size
         cells = self._fill_inland(self._border_cells(boundaries))
         super().__init__(cells, "size(polygons) + size(flatten(polygons.edges))", scratch)
@@ -168,33 +174,37 @@ class BorderIndex(_CellTable):
     """The search for the country whose rings come closest to a point, up to `reach` degrees away."""
 
     def __init__(self, boundaries: DataFrame, scratch: Scratch, reach: float = 1.0):
-        self._reach = reach
+        self._reach, self._scratch = reach, scratch
         super().__init__(_edges_by_cell(boundaries, reach).select(*_CELL, "country_code", "edge"), "1", scratch)
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per `keys`, which must determine the point, with `country_code` and `distance_deg`.
 
-        The lowest code wins a tie. Both columns are null if no shape is within reach.
+        The lowest code wins a tie. Both columns are null if no shape is within reach. Each distinct point is
+        solved once, however many rows have it.
         """
+        rows = self._scratch.keep(points.select(*keys, "lon", "lat").distinct()).rows
+        solved = self._scratch.keep(self._solve(rows.groupBy("lon", "lat").count()))
+        return look_up(rows, solved, ["lon", "lat"], "count").select(*keys, "country_code", "distance_deg")
 
+    def _solve(self, points: DataFrame) -> DataFrame:
         def cells_in_reach(axis: str) -> str:
             radius = self._reach + 2 * DISTANCE_TOLERANCE
             return f"explode_outer({cells_between(f'{axis} - {radius!r}', f'{axis} + {radius!r}', self._reach)})"
 
-        # Partitioned by the keys before the join multiplies them, the rows need no further shuffle.
-        once_each = spread(points.select(*keys, "lon", "lat").distinct(), *keys)
         closest = f"filter(countries, c -> c.distance <= shortest + {DISTANCE_TOLERANCE})"
         return (
-            self._look_up(once_each, cells_in_reach("lon"), cells_in_reach("lat"))
-            .groupBy(*keys, "country_code")
+            # Partitioned by point before the join multiplies them, the rows need no further shuffle.
+            self._look_up(spread(points, "lon", "lat"), cells_in_reach("lon"), cells_in_reach("lat"))
+            .groupBy(*points.columns, "country_code")
             .agg(F.expr(f"min({distance_to_edge('lon', 'lat', 'edge')}) AS distance"))
-            .groupBy(*keys)
+            .groupBy(*points.columns)
             .agg(
                 F.expr(f"min(distance) FILTER (WHERE distance <= {self._reach!r}) AS shortest"),
                 F.expr("collect_list(struct(country_code, distance)) AS countries"),
             )
             .selectExpr(
-                *keys,
+                *points.columns,
                 f"array_min({closest}.country_code) AS country_code",
                 f"if(shortest < {DISTANCE_TOLERANCE}, 0, shortest) AS distance_deg",
             )

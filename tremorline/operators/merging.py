@@ -16,6 +16,7 @@ from tremorline.operators.cleaning import RECORD_KEY, first_arrivals
 from tremorline.operators.joins import KeyFilter
 from tremorline.operators.ordering import first_per_key
 from tremorline.schemas import EVENT_LOG
+from tremorline.scratch import Scratch
 
 COUNTS = ("num_sources", "num_articles")
 ARRIVAL_ORDER = (*RECORD_KEY, "country_code")
@@ -67,7 +68,8 @@ def change_records(history: DataFrame, incoming: DataFrame) -> DataFrame:
     candidates = first_per_key(
         incoming.select("event_id", *COUNTS, *ARRIVAL_ORDER), ["event_id", *COUNTS], ARRIVAL_ORDER
     )
-    timeline = history.select("event_id", "change_no", *COUNTS).unionByName(candidates, allowMissingColumns=True)
+    latest = history.groupBy("event_id").agg(F.max(F.struct("change_no", *COUNTS)).alias("latest"))
+    timeline = latest.select("event_id", "latest.*").unionByName(candidates, allowMissingColumns=True)
     in_order = Window.partitionBy("event_id").orderBy(F.asc_nulls_last("change_no"), *ARRIVAL_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = [F.when(F.every(F.isnotnull(name)).over(so_far), F.max(name).over(so_far)).alias(name) for name in COUNTS]
@@ -109,9 +111,11 @@ def version_conflicts(log: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_with_log(located: DataFrame, log: DataFrame) -> DataFrame:
+def reconcile_with_log(located: DataFrame, log: DataFrame, scratch: Scratch) -> DataFrame:
     """Count per country how the first located record of each id compares with its logged row."""
-    stored = log.select("event_id", F.struct("country_code", "event_ts", *COUNTS).alias("logged"))
+    firsts = scratch.keep(first_arrivals(located, "event_ts", *COUNTS).drop(*RECORD_KEY))
+    same_ids = KeyFilter(firsts.rows, batch_rows=firsts.row_count).narrow(log)
+    stored = same_ids.select("event_id", F.struct("country_code", "event_ts", *COUNTS).alias("logged"))
     logged = F.col("logged")
     finding = (
         F.when(logged.isNull(), "not_logged")
@@ -121,8 +125,7 @@ def reconcile_with_log(located: DataFrame, log: DataFrame) -> DataFrame:
         .otherwise("agrees")
     )
     return (
-        first_arrivals(located, "event_ts", *COUNTS)
-        .join(stored, "event_id", "left")
+        firsts.rows.join(stored, "event_id", "left")
         .groupBy("country_code", finding.alias("finding"))
         .agg(F.count("*").alias("event_count"), F.min("event_id").alias("example_id"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.errors import EmptyInputError
@@ -19,6 +19,7 @@ from tremorline.sources.archives import fetch_and_unpack, is_skipped, is_status_
 from tremorline.sources.boundaries import NO_VALID_SHAPE, read_geojson, valid_boundaries
 from tremorline.sources.feed import Feed
 from tremorline.sources.manifest import SlotRange, files_in, listed_files, newest_slots, read_manifest
+from tremorline.storage.cache import Cache
 from tremorline.storage.event_log import Merge
 from tremorline.storage.store import Store
 
@@ -47,9 +48,15 @@ class BatchReport:
     events_added: int
 
 
-def load_countries(spark: SparkSession, boundaries_path: str, scratch: Scratch) -> CountryIndex:
-    """Index a GeoJSON boundary file, or raise `EmptyInputError` if it has no valid shape."""
-    countries = CountryIndex(valid_boundaries(read_geojson(spark, boundaries_path)), scratch)
+def load_countries(store: Store, boundaries_path: str) -> CountryIndex:
+    """The index of a GeoJSON boundary file. The store keeps it for as long as the file's content is the same.
+
+    Raises:
+        EmptyInputError: If the file has no valid shape.
+    """
+    checksums = store.spark.read.format("binaryFile").load(boundaries_path).select(F.md5("content")).collect()
+    cache = Cache(store.country_index, " ".join(sorted(checksum for (checksum,) in checksums)))
+    countries = CountryIndex(valid_boundaries(read_geojson(store.spark, boundaries_path)), cache)
     if countries.is_empty:
         raise EmptyInputError(NO_VALID_SHAPE)
     return countries
@@ -87,12 +94,12 @@ def merge_unpacked(store: Store, unpacked: DataFrame, countries: CountryIndex, s
 class _OpenFeed:
     """A feed whose boundaries and index have been checked, with its `countries` and the `batches` to read."""
 
-    def __init__(self, store: Store, feed: Feed, scratch: Scratch, slots: int, slots_per_batch: int | None = None):
+    def __init__(self, store: Store, feed: Feed, slots: int, slots_per_batch: int | None = None):
         self._landing = feed.landing
         self._listed = listed_files(read_manifest(store.spark, feed.manifest))
         self.countries, self.batches = concurrently(
             store.spark,
-            lambda: load_countries(store.spark, feed.boundaries, scratch),
+            lambda: load_countries(store, feed.boundaries),
             lambda: newest_slots(self._listed, slots, slots_per_batch),
         )
 
@@ -107,9 +114,8 @@ def ingest(store: Store, feed: Feed, settings: RunSettings) -> Merge:
     Raises:
         EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
     """
-    with Scratch(store.spark) as scratch:
-        source = _OpenFeed(store, feed, scratch, settings.run_size)
-        return merge_unpacked(store, source.unpack(source.batches[0]), source.countries, settings)
+    source = _OpenFeed(store, feed, settings.run_size)
+    return merge_unpacked(store, source.unpack(source.batches[0]), source.countries, settings)
 
 
 def rebuild(store: Store, feed: Feed, settings: RunSettings) -> None:
@@ -118,10 +124,9 @@ def rebuild(store: Store, feed: Feed, settings: RunSettings) -> None:
     Raises:
         EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
     """
-    with Scratch(store.spark) as scratch:
-        source = _OpenFeed(store, feed, scratch, replace(settings, rebuild=True).run_size)
-        with take_delivery(store, source.unpack(source.batches[0]), source.countries, settings.root_codes) as delivery:
-            store.rebuild(collapse_versions(delivery.events), settings.retention_days)
+    source = _OpenFeed(store, feed, replace(settings, rebuild=True).run_size)
+    with take_delivery(store, source.unpack(source.batches[0]), source.countries, settings.root_codes) as delivery:
+        store.rebuild(collapse_versions(delivery.events), settings.retention_days)
 
 
 def catch_up(
@@ -144,25 +149,24 @@ def catch_up(
     Returns:
         The reports of all batches that the run has committed, in this call or in earlier ones.
     """
-    with Scratch(store.spark) as scratch:
-        source = _OpenFeed(store, feed, scratch, slots, slots_per_batch)
-        progress = store.log.table.current().notes.get("catch_up")
-        if not progress or progress["run_id"] != run_id:
-            progress = {"run_id": run_id, "batches": [asdict(batch) for batch in source.batches], "reports": []}
-        for planned in progress["batches"][len(progress["reports"]) :][:max_batches]:
-            batch = SlotRange(**planned)
-            with take_delivery(store, source.unpack(batch), source.countries, root_codes) as delivery:
-                merge = store.log.prepare_merge(delivery.events, delivery.records_kept)
-            report = BatchReport(
-                batch_no=len(progress["reports"]) + 1,
-                first_slot=batch.first_slot,
-                last_slot=batch.last_slot,
-                files_listed=batch.file_count,
-                files_read=delivery.files_read,
-                records_kept=delivery.records_kept,
-                events_added=merge.inserted,
-            )
-            progress["reports"].append(asdict(report))
-            store.log.table.commit(merge.after.noting(catch_up=progress))
-            logger.info("catch-up %s committed %s", run_id, report)
+    source = _OpenFeed(store, feed, slots, slots_per_batch)
+    progress = store.log.table.current().notes.get("catch_up")
+    if not progress or progress["run_id"] != run_id:
+        progress = {"run_id": run_id, "batches": [asdict(batch) for batch in source.batches], "reports": []}
+    for planned in progress["batches"][len(progress["reports"]) :][:max_batches]:
+        batch = SlotRange(**planned)
+        with take_delivery(store, source.unpack(batch), source.countries, root_codes) as delivery:
+            merge = store.log.prepare_merge(delivery.events, delivery.records_kept)
+        report = BatchReport(
+            batch_no=len(progress["reports"]) + 1,
+            first_slot=batch.first_slot,
+            last_slot=batch.last_slot,
+            files_listed=batch.file_count,
+            files_read=delivery.files_read,
+            records_kept=delivery.records_kept,
+            events_added=merge.inserted,
+        )
+        progress["reports"].append(asdict(report))
+        store.log.table.commit(merge.after.noting(catch_up=progress))
+        logger.info("catch-up %s committed %s", run_id, report)
     return [BatchReport(**report) for report in progress["reports"]]

@@ -95,7 +95,8 @@ SELECT feed_date, outcome, count(*) AS record_count FROM outcomes GROUP BY ALL
 def log_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records held against the log, to find the events that it lacks or holds differently."""
     events = conflict_events(read_table(spark, data_dir, "feed_rows"), optional=COUNTS)
-    return reconcile_with_log(read_countries(spark, data_dir).locate(events), read_log(spark, data_dir))
+    located = read_countries(spark, data_dir).locate(events)
+    return reconcile_with_log(located, read_log(spark, data_dir), Scratch.until_exit(spark))
 
 
 LOG_FEED_RECONCILE_SQL = f"""

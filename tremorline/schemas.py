@@ -118,3 +118,4 @@ TOP_ARTICLES = schema(
 PUBLISH_RECEIPTS = schema(
     receipt_id=BIGINT, target_table=STRING, sent_at=TIMESTAMP, rows_sent=BIGINT, response_json=STRING
 )
+TONE_ALERTS = schema(country_code=STRING, event_count=BIGINT, z_before=DOUBLE, z_score=DOUBLE, alert_state=STRING)

@@ -6,8 +6,9 @@ true size, which is what broadcast and skew handling go by.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Any, Self
+from typing import Any, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,16 @@ def _unique_name(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_measured(rows: DataFrame, path: str, *partition_by: str, **metrics: Column) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), **metrics: Column
+) -> dict[str, Any]:
     """Write Parquet to a new folder. Returns `row_count` and the metrics, measured in the same pass."""
     observation = Observation()
     measures = [F.expr("count(*) AS row_count"), *(metric.alias(name) for name, metric in metrics.items())]
-    rows.observe(observation, *measures).write.partitionBy(*partition_by).parquet(path)
+    rows = rows.observe(observation, *measures)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 
@@ -59,6 +65,12 @@ class Kept:
         return replace(self, rows=self.rows.selectExpr(*expressions))
 
 
+class Keeper(Protocol):
+    """A place where results can be written down."""
+
+    def keep(self, rows: DataFrame, **metrics: Column) -> Kept: ...
+
+
 class Scratch:
     """A private folder under `spark.checkpoint.dir`.
 

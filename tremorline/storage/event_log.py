@@ -6,7 +6,7 @@ reads lay the revisions over the events. Late rows touch almost every stored day
 touched partitions would mean rewriting the whole log on each run.
 
 `compact` folds the revisions in and lays all events out by period, one folder per month or day. Time
-filters and pruning then skip or drop whole folders.
+filters and pruning then skip or drop whole folders, and so does the lookup by id with which a merge begins.
 
 Every version notes the time of its `newest` event, its number of `revisions`, and the `step` that led to it.
 """
@@ -29,7 +29,8 @@ from tremorline.operators.joins import KeyFilter
 from tremorline.operators.merging import COUNTS, classify_changes, collapse_versions
 from tremorline.schemas import EVENT_LOG
 from tremorline.settings import RETENTION_DAYS
-from tremorline.storage.versioned import Version, VersionedTable
+from tremorline.storage.keyed import KeyedTable
+from tremorline.storage.versioned import Footprint, Version, folder_value
 
 logger = logging.getLogger(__name__)
 
@@ -40,19 +41,15 @@ MAX_BROADCAST_REVISIONS = 2_000_000
 
 # A period is named by the start that the ISO dates of all its days have in common.
 _PERIOD_LENGTH = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
-
-
-def _folder_value(folder: str, column: str) -> str:
-    """The value in a folder name `.../column=value`, or "" if it was not split by that column."""
-    return folder.partition(f"/{column}=")[2]
+_CHANGE_KINDS = ("inserted", "updated", "unchanged")
 
 
 def _of_kind(folders: Sequence[str], change_kind: str) -> list[str]:
-    return [folder for folder in folders if _folder_value(folder, "change_kind") == change_kind]
+    return [folder for folder in folders if folder_value(folder, "change_kind") == change_kind]
 
 
 def _event_folders(version: Version) -> list[str]:
-    return [folder for folder in version.folders if _folder_value(folder, "change_kind") != "updated"]
+    return [folder for folder in version.folders if folder_value(folder, "change_kind") != "updated"]
 
 
 def _revision_folders(version: Version) -> list[str]:
@@ -60,12 +57,12 @@ def _revision_folders(version: Version) -> list[str]:
 
 
 def _ends_before(folder: str, moment: datetime) -> bool:
-    period = _folder_value(folder, "period")
+    period = folder_value(folder, "period")
     return period < as_utc(moment).date().isoformat()[: len(period)]
 
 
 def _starts_after(folder: str, moment: datetime) -> bool:
-    return _folder_value(folder, "period") > as_utc(moment).date().isoformat()
+    return folder_value(folder, "period") > as_utc(moment).date().isoformat()
 
 
 def newest_event_time(version: Version) -> datetime | None:
@@ -93,14 +90,6 @@ class Turnover:
     cutoff: datetime | None
 
 
-@dataclass(frozen=True)
-class Footprint:
-    """The storage that a version of the log takes up."""
-
-    file_count: int
-    byte_count: int
-
-
 class EventLog:
     """The stored conflict events.
 
@@ -109,7 +98,7 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = "month"):
-        self.table = VersionedTable(spark, path, EVENT_LOG)
+        self.table = KeyedTable(spark, path, EVENT_LOG)
         self._period = F.substring(day_of("event_ts").cast("string"), 1, _PERIOD_LENGTH[grain])
 
     def read(
@@ -119,14 +108,13 @@ class EventLog:
 
         Catalyst drops the join with the revisions from queries that do not use the counts.
         """
+        version = version or self.table.current()
 
         def scan(folders: list[str]) -> DataFrame:
-            rows = self.table.scan([name for name in folders if not (since and _ends_before(name, since))])
-            if since:
-                rows = rows.where(F.col("event_ts") >= instant(since))
-            return ids.narrow(rows) if ids else rows
+            folders = [name for name in folders if not (since and _ends_before(name, since))]
+            rows = self.table.look_up(ids, version.holding(folders)) if ids else self.table.scan(folders)
+            return rows.where(F.col("event_ts") >= instant(since)) if since else rows
 
-        version = version or self.table.current()
         events = scan(_event_folders(version))
         if not _revision_folders(version):
             return events
@@ -137,6 +125,14 @@ class EventLog:
         counts = {name: F.expr(f"if(revised IS NULL, {name}, revised.{name})") for name in COUNTS}
         return events.join(revisions, "event_id", "left").withColumns(counts).drop("revised")
 
+    def look_up(self, request: DataFrame) -> DataFrame:
+        """Each distinct `event_id` of any table, with `is_logged` and the logged row's columns, or nulls.
+
+        Only the parts of the log that may hold those ids are read. The request is read more than once.
+        """
+        logged = self.read(ids=KeyFilter(request)).select(F.lit(True).alias("is_logged"), "*")
+        return request.select("event_id").distinct().join(logged, "event_id", "left").fillna({"is_logged": False})
+
     def turnover(self, earlier: int, later: int) -> Turnover | None:
         """What came and went from one version number to a later one.
 
@@ -146,7 +142,7 @@ class EventLog:
         if None in steps:
             return None
         folders = [folder for step in steps for folder in step.get("inserted", ())]
-        if not all(self.table.folder.glob(folder) for folder in folders):
+        if not all(map(self.table.folder.exists, folders)):
             return None
         cutoffs = [datetime.fromtimestamp(step["cutoff"], UTC) for step in steps if "cutoff" in step]
         return Turnover(self.table.scan(folders), max(cutoffs, default=None))
@@ -184,11 +180,13 @@ class EventLog:
         folders, measured = self.table.stage(
             classify_changes(stored, collapse_versions(incoming)),
             split_by="change_kind",
+            split_values=_CHANGE_KINDS,
             inserted=F.expr("count_if(change_kind = 'inserted')"),
             updated=F.expr("count_if(change_kind = 'updated')"),
             newest=F.greatest(F.max(F.unix_seconds("event_ts")), F.lit(before.notes.get("newest"))),
         )
-        after = before.next().holding([*before.folders, *_of_kind(folders, "inserted"), *_of_kind(folders, "updated")])
+        changed = [*_of_kind(folders, "inserted"), *_of_kind(folders, "updated")]
+        after = before.next().holding([*self._consolidated(before), *changed])
         after = after.noting(
             newest=measured["newest"],
             revisions=before.notes.get("revisions", 0) + measured["updated"],
@@ -218,7 +216,7 @@ class EventLog:
         """
         kinds = (
             self.table.scan(_of_kind(merge.folders, kind)).withColumn("change_kind", F.lit(kind))
-            for kind in ("inserted", "updated", "unchanged")
+            for kind in _CHANGE_KINDS
         )
         return reduce(DataFrame.union, kinds).select("event_id", "change_kind", "event_ts", "country_code", *COUNTS)
 
@@ -233,29 +231,45 @@ class EventLog:
         """
         self.table.commit(self._without_expired(self.table.current().next().noting(step={}), days))
 
-    def compact(self) -> tuple[Footprint, Footprint]:
-        """Rewrite the log into few, evenly sized files. Returns its footprint before and after."""
-        before = self.table.current()
+    def compact(self, vacuum: bool = False) -> tuple[Footprint, Footprint]:
+        """Rewrite the log into few, evenly sized files. Returns its current files' footprint before and after.
+
+        Args:
+            vacuum: Then free what was superseded, as `VersionedTable.vacuum` does. Otherwise storage grows.
+        """
+        before, stored_before = self.table.current(), self.table.footprint()
+        live_before = self.table.footprint(before)
         folders, _ = self._stage_by_period(self.read(before), rebalance=True)
         after = before.next().holding(folders).noting(revisions=0, step={})
         self.table.commit(after)
-        footprints = self.footprint(before), self.footprint(after)
-        logger.info("event log compacted from %s to %s", *footprints)
-        return footprints
-
-    def footprint(self, version: Version) -> Footprint:
-        """Count a version's data files and their bytes, from the listing alone."""
-        if not version.folders:
-            return Footprint(0, 0)
-        paths = [self.table.folder / name for name in version.folders]
-        files = self.table.spark.read.format("binaryFile").load(paths)
-        return Footprint(*files.agg(F.count("*"), F.sum("length")).first())
+        if vacuum:
+            self.table.vacuum()
+        live, stored = (live_before, self.table.footprint(after)), (stored_before, self.table.footprint())
+        logger.info("event log compacted from %s to %s; all its storage went from %s to %s", *live, *stored)
+        return live
+
+    def fold_revisions(self) -> None:
+        """Write the revised counts into their events, rewriting only the folders that may hold one of them."""
+        before = self.table.current()
+        if revised := _revision_folders(before):
+            ids = KeyFilter(self.table.scan(revised), batch_rows=before.notes["revisions"])
+            touched = self.table.folders_with(ids, before.holding(_event_folders(before)))
+            rewritten, _ = self._stage_by_period(self.read(before.holding([*touched, *revised])), rebalance=True)
+            untouched = [name for name in _event_folders(before) if name not in touched]
+            self.table.commit(before.next().holding([*untouched, *rewritten]).noting(revisions=0, step={}))
+
+    def _consolidated(self, version: Version) -> list[str]:
+        """A version's folders, among which those that merges have added stay few."""
+        folders = [name for name in version.folders if not folder_value(name, "change_kind")]
+        for kind in ("inserted", "updated"):
+            folders += self.table.consolidated(version.holding(_of_kind(version.folders, kind)), change_kind=kind)
+        return folders
 
     def _stage_by_period(self, events: DataFrame, rebalance: bool = False) -> tuple[list[str], int | None]:
         events = events.withColumn("period", self._period)
         if rebalance:
             # Unlike a repartition by period, this splits a crowded period over many tasks.
-            events = events.hint("rebalance", "period").sortWithinPartitions("period", "event_ts")
+            events = events.hint("rebalance", "period")
         folders, measured = self.table.stage(events, split_by="period", newest=F.max(F.unix_seconds("event_ts")))
         return folders, measured["newest"]
 

@@ -24,7 +24,7 @@ def export_records(
     if records_per_chunk < 1:
         raise ValueError(f"a chunk must hold at least one record, got {records_per_chunk}")
     target = Folder(rows.sparkSession, folder)
-    if target.last("*"):
+    if target.glob("*"):
         raise FileExistsError(f"export folder {folder} is not empty")
     record = F.to_json(F.struct(F.struct(*rows.columns).alias("attributes")), {"ignoreNullFields": "false"})
     with Scratch(rows.sparkSession) as scratch:

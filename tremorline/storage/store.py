@@ -1,17 +1,20 @@
 """All the tables of one deployment."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import schemas
 from tremorline.operators.labels import missing_labels, standard_labels
+from tremorline.session import concurrently
 from tremorline.storage.event_log import EventLog, Grain
 from tremorline.storage.summary import SummaryTable
-from tremorline.storage.versioned import VersionedTable
+from tremorline.storage.versioned import Footprint, VersionedTable
 
-OUTPUTS = ("event_log", "daily_summary", "root_codes", "map_layer", "top_articles", "skipped_files", "exports")
+TABLES = ("event_log", "daily_summary", "root_codes", "map_layer", "top_articles", "tone_alerts", "skipped_files")
+OUTPUTS = (*TABLES, "country_index", "exports")
 
 _STORED_MAP_LAYER = schemas.schema(schemas.MAP_LAYER, was_updated=schemas.BOOLEAN)
 
@@ -38,17 +41,21 @@ class Store:
         self.labels = VersionedTable(spark, path["root_codes"], schemas.ROOT_CODES)
         self.map_layer = VersionedTable(spark, path["map_layer"], _STORED_MAP_LAYER)
         self.top_articles = VersionedTable(spark, path["top_articles"], schemas.TOP_ARTICLES)
+        self.alerts = VersionedTable(spark, path["tone_alerts"], schemas.TONE_ALERTS)
         self.skipped_files = VersionedTable(spark, path["skipped_files"], schemas.SKIPPED_FILES)
+        self.country_index = path["country_index"]
         self.exports = path["exports"]
 
     @property
     def tables(self) -> list[VersionedTable]:
+        """The tables in the order of `TABLES`."""
         return [
             self.log.table,
             self.summary.table,
             self.labels,
             self.map_layer,
             self.top_articles,
+            self.alerts,
             self.skipped_files,
         ]
 
@@ -72,6 +79,21 @@ class Store:
         if not self.summary.follow(self.log):
             self.summary.table.clear()
 
+    def vacuum(self) -> dict[str, tuple[Footprint, Footprint]]:
+        """Free what this instance wrote and has since superseded. No job may be using the store.
+
+        Revised counts are first folded into their events, so that each event is stored once. Returns all the
+        storage of each of `TABLES`, just before and after freeing.
+        """
+
+        def free(table: VersionedTable) -> tuple[Footprint, Footprint]:
+            before = table.footprint()
+            table.vacuum()
+            return before, table.footprint()
+
+        self.log.fold_revisions()
+        return dict(zip(TABLES, concurrently(self.spark, *(partial(free, table) for table in self.tables))))
+
     def load_map_features(self, features: DataFrame) -> None:
         """Set the features whose tones the runs keep up to date."""
         self.map_layer.replace(features.withColumn("was_updated", F.lit(False)))

@@ -7,20 +7,20 @@ small numbered file that lists the table's folders:
     table/data/<random name>/part-*.parquet
 
 A job that fails before that file appears has changed nothing, and readers of an earlier version are
-never disturbed. Nothing is deleted here: see `VersionedTable.obsolete_folders`.
+never disturbed. Superseded folders stay until `VersionedTable.vacuum` is called.
 """
 
 import json
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.errors import ConcurrentWriteError
-from tremorline.filesystem import Folder, copy_files
+from tremorline.filesystem import Folder, OwnedFolder, copy_files
 from tremorline.scratch import write_measured
 
 
@@ -48,34 +48,50 @@ class Version:
         return type(self)(self.number, self.folders, {**self.notes, **notes})
 
 
-def _version_file(number: int) -> str:
-    return f"version-{number:010d}.json"
+@dataclass(frozen=True)
+class Footprint:
+    """The storage that some data files take up."""
+
+    file_count: int
+    byte_count: int
 
 
-def _new_data_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
+def folder_value(folder: str, column: str) -> str:
+    """The value in a folder name `.../column=value`, or "" if it was not split by that column."""
+    return folder.partition(f"/{column}=")[2]
+
+
+def _version_file(number: int) -> str:
+    return f"version-{number:010d}.json"
 
 
 class VersionedTable:
     """A table with a fixed schema, for one writer and any number of readers."""
 
+    _FILE_ORDER: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
-
-    def _load(self, name: str) -> Version:
-        stored = json.loads(self.folder.read_text(name))
-        return Version(stored["number"], tuple(stored["folders"]), stored["notes"])
+        self._written: dict[str, OwnedFolder] = {}
+        self._newest_seen = 0
 
     def version(self, number: int) -> Version:
         """A committed version, by its number."""
-        return self._load(_version_file(number))
+        stored = json.loads(self.folder.read_text(_version_file(number)))
+        return Version(stored["number"], tuple(stored["folders"]), stored["notes"])
 
     def current(self) -> Version:
-        """The newest committed version."""
-        newest = self.folder.last("version-*.json")
-        return self._load(newest) if newest else Version()
+        """The newest committed version. Numbers have no gaps, so a few probes find it without a listing."""
+        number, stride = self._newest_seen, 1
+        while stride:
+            if self.folder.exists(_version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._newest_seen = number
+        return self.version(number) if number else Version()
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -87,7 +103,8 @@ class VersionedTable:
         """The rows of some of the table's folders."""
         if not folders:
             # Catalyst optimises this away, which it cannot do with `createDataFrame([])`.
-            return self.spark.range(0).limit(0).to(self.schema)
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
         return self.spark.read.schema(self.schema).parquet(*(self.folder / name for name in folders))
 
     def read(self) -> DataFrame:
@@ -101,10 +118,10 @@ class VersionedTable:
 
         Returns the folders that received rows, and `row_count` with the other metrics.
         """
-        name = _new_data_folder()
+        name = self._new_data_folder()
         split = [split_by] if split_by else []
         conforming = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in self.schema), *split)
-        measured = write_measured(conforming, self.folder / name, *split, **metrics)
+        measured = write_measured(conforming, self.folder / name, split, self._FILE_ORDER, **metrics)
         if not measured["row_count"]:
             return [], measured
         return (self.folder.glob(f"{name}/{split_by}=*") if split_by else [name]), measured
@@ -113,7 +130,7 @@ class VersionedTable:
         """Like `stage`, for Parquet files that already have the table's columns. They are copied unread."""
         if not files:
             return []
-        name = _new_data_folder()
+        name = self._new_data_folder()
         copy_files(self.spark, files, self.folder / name)
         return [name]
 
@@ -158,15 +175,51 @@ class VersionedTable:
         folders, _ = self.stage(self.scan(draft.folders).hint("rebalance"))
         self.commit(draft.holding(folders))
 
+    def footprint(self, version: Version | None = None) -> Footprint:
+        """The data files of a version or, without one, all that are in storage, superseded or not."""
+        names = version.folders if version else self.folder.glob("data")
+        if not names:
+            return Footprint(0, 0)
+        paths = [self.folder / name for name in names]
+        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        return Footprint(*files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
+
+    def rows_in_storage(self) -> int:
+        """The rows of all data files that are in storage, superseded or not."""
+        if not self.folder.exists("data"):
+            return 0
+        return self.spark.read.schema(self.schema).parquet(self.folder / "data", recursiveFileLookup=True).count()
+
+    def vacuum(self) -> None:
+        """Remove the superseded folders that this instance wrote itself. No job may be using the table.
+
+        Current folders are never touched, so it can be stopped at any point and called again. What other
+        runs wrote is left to the storage's owner: see `obsolete_folders`.
+        """
+        for name, part in self._obsolete_parts(list(self._written)):
+            self._written[name].remove(part)
+            if not part:
+                del self._written[name]
+
     def obsolete_folders(self) -> list[str]:
-        """Folders of superseded versions and failed writes, for the storage's owner to delete.
+        """Folders of superseded versions and failed writes, of any run.
 
         They are safe to delete while no job is reading or writing the table.
         """
+        obsolete = self._obsolete_parts(self.folder.glob("data/*"))
+        return [self.folder / f"{name}/{part}".rstrip("/") for name, part in obsolete]
+
+    def _obsolete_parts(self, names: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """Each written folder with the subfolders that are no longer current, or with "" if none of it is."""
         live = set(self.current().folders)
         partly_live = {name.rpartition("/")[0] for name in live}
-        obsolete = []
-        for name in self.folder.glob("data/*"):
-            parts = self.folder.glob(f"{name}/*=*") if name in partly_live else [name]
-            obsolete += [self.folder / part for part in parts if part not in live]
-        return obsolete
+        for name in names:
+            for part in self.folder.glob(f"{name}/*=*") if name in partly_live else [name]:
+                if part not in live:
+                    yield name, part.removeprefix(name).lstrip("/")
+
+    def _new_data_folder(self) -> str:
+        written = OwnedFolder(self.spark, self.folder / "data")
+        name = written.uri.removeprefix(self.folder / "")
+        self._written[name] = written
+        return name

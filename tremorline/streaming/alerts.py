@@ -11,6 +11,7 @@ from tremorline.operators.cleaning import first_arrivals
 from tremorline.operators.merging import ARRIVAL_ORDER
 from tremorline.operators.summaries import tone_totals
 from tremorline.schemas import BIGINT, DATE, DOUBLE, STRING, schema
+from tremorline.storage.keyed import KeyedTable
 from tremorline.storage.versioned import VersionedTable
 from tremorline.streaming.batches import SEEN_EVENTS, TONE_TOTALS, add_tone_totals, admit_new_events, start_stream
 
@@ -30,7 +31,7 @@ class EscalationAlerts:
         self._log, self._threshold = log, threshold
         self._checkpoint = f"{path}/checkpoint"
         self.norms = VersionedTable(spark, f"{path}/norms", _NORMS)
-        self.seen = VersionedTable(spark, f"{path}/seen_events", SEEN_EVENTS)
+        self.seen = KeyedTable(spark, f"{path}/seen_events", SEEN_EVENTS)
         self.days = VersionedTable(spark, f"{path}/day_totals", _DAYS)
         self.alerts = VersionedTable(spark, f"{path}/alerts", _ALERTS)
 
@@ -46,7 +47,7 @@ class EscalationAlerts:
         firsts = first_arrivals(located, "event_ts", "avg_tone")
         new_events = admit_new_events(self.seen, firsts, batch_name, also_known=self._log)
         totals = new_events.groupBy("country_code", day_of("event_ts").alias("event_date")).agg(*tone_totals())
-        add_tone_totals(self.days, totals, ["country_code", "event_date"], batch_name)
+        add_tone_totals(self.days, totals, ["country_code", "event_date"], F.col("event_date"), batch_name)
         scored = (
             self.days.read()
             .join(self.norms.read(), "country_code")

@@ -9,7 +9,7 @@ commit as its rows, and skips that batch if it comes a second time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,7 +18,8 @@ from tremorline.functions.aggregates import sums
 from tremorline.operators.joins import KeyFilter
 from tremorline.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from tremorline.scratch import Scratch
-from tremorline.storage.versioned import VersionedTable
+from tremorline.storage.keyed import KeyedTable
+from tremorline.storage.versioned import VersionedTable, folder_value
 
 SEEN_EVENTS = schema(event_id=BIGINT, event_ts=TIMESTAMP, country_code=STRING, avg_tone=DOUBLE)
 TONE_TOTALS = {"event_count": BIGINT, "avg_tone": DOUBLE, "tone_sum": DOUBLE, "tone_count": BIGINT}
@@ -62,28 +63,40 @@ def has_taken(table: VersionedTable, batch_name: str) -> bool:
 
 
 def admit_new_events(
-    seen: VersionedTable, events: DataFrame, batch_name: str, also_known: DataFrame | None = None
+    seen: KeyedTable, events: DataFrame, batch_name: str, also_known: DataFrame | None = None
 ) -> DataFrame:
     """Add to `seen` the events, one row per id, whose id is neither there nor in `also_known`.
 
     Returns the added rows, and returns the same rows again if the batch is repeated.
     """
     if not has_taken(seen, batch_name):
-        draft = seen.current().next()
-        known = seen.scan(draft.folders).select("event_id")
-        if also_known is not None:
-            known = known.union(also_known.select("event_id"))
         with Scratch(seen.spark) as scratch:
             batch = scratch.keep(events)
-            repeated = KeyFilter(batch.rows, batch_rows=batch.row_count).narrow(known)
-            added, _ = seen.stage(batch.rows.join(repeated, "event_id", "left_anti"))
-        seen.commit(draft.holding([*draft.folders, *added]).noting(batch=batch_name, added=added))
+            ids = KeyFilter(batch.rows, batch_rows=batch.row_count)
+            known = seen.look_up(ids).select("event_id")
+            if also_known is not None:
+                known = known.union(ids.narrow(also_known).select("event_id"))
+            seen.append(batch.rows.join(known, "event_id", "left_anti"), batch=batch_name)
     return seen.scan(seen.current().notes["added"])
 
 
-def add_tone_totals(table: VersionedTable, totals: DataFrame, keys: Sequence[str], batch_name: str) -> None:
-    """Add a batch's `tone_totals` to a table of them, once. Its keys must be bounded by the calendar."""
-    if not has_taken(table, batch_name):
-        both = table.read().select(*totals.columns).unionByName(totals)
-        merged = both.groupBy(*keys).agg(*sums("event_count", "tone_sum", "tone_count"))
-        table.replace(merged.withColumn("avg_tone", F.try_divide("tone_sum", "tone_count")), batch=batch_name)
+def add_tone_totals(
+    table: VersionedTable, totals: DataFrame, keys: Sequence[str], day: Column, batch_name: str
+) -> None:
+    """Add a batch's `tone_totals` to a table of them, once, rewriting only the months that they fall in.
+
+    Args:
+        keys: What the totals are grouped by. They must be bounded by the calendar.
+        day: The date that a row belongs to, from its keys.
+    """
+    if has_taken(table, batch_name):
+        return
+    draft, month = table.current().next(), F.trunc(day, "month").cast("string").alias("month")
+    months = {name for (name,) in totals.select(month).distinct().collect()}
+    touched = [name for name in draft.folders if folder_value(name, "month") in {*months, ""}]
+    both = table.scan(touched).select(*totals.columns).unionByName(totals)
+    merged = both.groupBy(*keys).agg(*sums("event_count", "tone_sum", "tone_count"))
+    merged = merged.select("*", F.try_divide("tone_sum", "tone_count").alias("avg_tone"), month)
+    rewritten, _ = table.stage(merged.hint("rebalance", "month"), split_by="month")
+    untouched = [name for name in draft.folders if name not in touched]
+    table.commit(draft.holding([*untouched, *rewritten]).noting(batch=batch_name))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorline.operators.joins import KeyFilter
 from tremorline.operators.merging import ARRIVAL_ORDER, COUNTS, change_records
 from tremorline.schemas import BIGINT, INT, STRING, schema
-from tremorline.storage.versioned import VersionedTable
+from tremorline.storage.keyed import KeyedTable
 from tremorline.streaming.batches import has_taken, start_stream
 
 _CHANGES = schema(
@@ -31,7 +31,7 @@ class ChangeFeed:
     def __init__(self, spark: SparkSession, path: str, log: DataFrame):
         self._start = log.select("event_id", F.lit(0).alias("change_no"), *COUNTS)
         self._checkpoint = f"{path}/checkpoint"
-        self.changes = VersionedTable(spark, f"{path}/changes", _CHANGES)
+        self.changes = KeyedTable(spark, f"{path}/changes", _CHANGES)
 
     def start(self, located: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream in the shape of `PENDING_EVENTS`."""
@@ -41,9 +41,9 @@ class ChangeFeed:
     def apply_batch(self, located: DataFrame, batch_name: str) -> None:
         """Append the changes that a batch makes."""
         if not has_taken(self.changes, batch_name):
-            history = self._start.unionByName(self.changes.read().select(*self._start.columns))
-            records = change_records(KeyFilter(located).narrow(history), located)
-            self.changes.append(records, batch=batch_name)
+            ids = KeyFilter(located)
+            history = ids.narrow(self._start).unionByName(self.changes.look_up(ids).select(*self._start.columns))
+            self.changes.append(change_records(history, located), batch=batch_name)
 
     def read(self) -> DataFrame:
         """All changes so far."""

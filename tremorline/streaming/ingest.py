@@ -7,8 +7,10 @@ first row of an event is the one that arrived first.
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorline.operators.cleaning import TYPED_FIELDS
@@ -22,6 +24,9 @@ from tremorline.sources.manifest import listed_files
 from tremorline.storage.store import Store
 from tremorline.streaming.batches import ANY_FILE_AGE, start_stream
 
+# A day of quarter-hourly batches.
+BATCHES_PER_SWEEP = 96
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -47,27 +52,37 @@ def ingest_landed_files(
     checkpoint: str,
     after_batch: Callable[[], None] = _nothing,
     every: str | None = None,
-    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Merge each ZIP file that appears in a landing folder into the log. Unreadable files are reported.
 
-    Run it inside `tremorline.session.tuned_for_small_files`. The folder is listed for every batch, so
+    A batch takes all the files that are new, so their names and not their modification times decide which
+    row of an event is the first. Files of zero bytes never reach a batch. They are looked for when the stream
+    starts, and then once in `BATCHES_PER_SWEEP` batches.
+
+    Run it inside `tremorline.session.tuned_for_small_files`. Spark lists the folder for every batch, so
     use `ingest_announced_files` if it keeps millions of files.
     """
     reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     files = reader.load(landing, pathGlobFilter="*.zip", **ANY_FILE_AGE)
     archives = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS zip_bytes")
+    batch_numbers = count(1)
 
     def merge_files(batch: DataFrame, _: str) -> None:
-        unreported = empty_archives(store.spark, landing).join(store.skipped_files.read(), "file_name", "left_anti")
-        merge_unpacked(store, unpack(unreported.unionByName(batch), TYPED_FIELDS), countries, settings)
+        merge_unpacked(store, unpack(batch, TYPED_FIELDS), countries, settings)
         after_batch()
+        if next(batch_numbers) % BATCHES_PER_SWEEP == 0:
+            report_empty_files(store, landing)
 
+    report_empty_files(store, landing)
     return start_stream(archives, merge_files, checkpoint, every)
 
 
+def report_empty_files(store: Store, landing: str) -> None:
+    """Add to `skipped_files` the landed files of zero bytes that it does not have yet."""
+    unreported = empty_archives(store.spark, landing).join(store.skipped_files.read(), "file_name", "left_anti")
+    store.skipped_files.append(unpack(unreported, fields=()).withColumn("reported_at", F.current_timestamp()))
+
+
 def ingest_announced_files(
     store: Store,
     landing: str,

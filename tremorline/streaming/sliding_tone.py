@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.functions.times import HOUR_SECONDS, periods_since_epoch
+from tremorline.functions.times import HOUR_SECONDS, day_of, periods_since_epoch
 from tremorline.operators.cleaning import conflict_events, first_arrivals
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.summaries import tone_totals
 from tremorline.schemas import STRING, TIMESTAMP, schema
 from tremorline.settings import CONFLICT, RootCodeRange
+from tremorline.storage.keyed import KeyedTable
 from tremorline.storage.versioned import VersionedTable
 from tremorline.streaming.batches import SEEN_EVENTS, TONE_TOTALS, add_tone_totals, admit_new_events, start_stream
 
@@ -20,7 +21,7 @@ class SlidingTone:
     def __init__(self, spark: SparkSession, path: str, window_hours: int = 24):
         self._window_hours = window_hours
         self._checkpoint = f"{path}/checkpoint"
-        self.seen = VersionedTable(spark, f"{path}/seen_events", SEEN_EVENTS)
+        self.seen = KeyedTable(spark, f"{path}/seen_events", SEEN_EVENTS)
         self.windows = VersionedTable(
             spark, f"{path}/windows", schema(country_code=STRING, window_start=TIMESTAMP, **TONE_TOTALS)
         )
@@ -52,7 +53,7 @@ class SlidingTone:
             .withColumn("window_start", F.timestamp_seconds(hour * HOUR_SECONDS))
             .drop("hour")
         )
-        add_tone_totals(self.windows, windows, ["country_code", "window_start"], batch_name)
+        add_tone_totals(self.windows, windows, ["country_code", "window_start"], day_of("window_start"), batch_name)
 
     def read(self) -> DataFrame:
         """Each country's windows that hold an event."""
