@@ -8,7 +8,7 @@ from tests.builders import archive_of, box, event, file_name, frame, geometry, l
 from tests.expected import tuples
 from tremorline.cli import main
 from tremorline.errors import EmptyInputError
-from tremorline.plans.ingest import catch_up, ingest, rebuild
+from tremorline.plans.ingest import catch_up, ingest, load_countries, rebuild
 from tremorline.schemas import MAP_LAYER, ROOT_CODES
 from tremorline.settings import RootCodeRange, RunSettings
 from tremorline.storage.store import Store
@@ -58,6 +58,24 @@ def test_a_run_from_the_command_line(spark, tmp_path):
     assert report == [("AA", "PROTEST", 2), ("NA", "PROTEST", 1)]
 
 
+def test_watching_from_the_command_line_keeps_a_year(spark, store, tmp_path):
+    expired = record(2, date_added="20230130120000", action_geo_long="15")
+    feed = write_feed(tmp_path, {file_name(): archive_of(record(1), expired)})
+    assert main(["watch", "--store", str(tmp_path / "store"), *feed_options(feed), "--mode", "hourly"], spark) == 0
+    assert tuples(store.log.read(), "event_id") == [(1,)]
+    assert tuples(store.alerts.read(), "country_code", "event_count") == [("AA", 1), ("NA", 0)]
+
+
+def test_the_spatial_index_is_built_again_only_for_other_boundaries(spark, store, tmp_path):
+    def country_of_the_point(iso):
+        feed = write_feed(tmp_path, {}, [(iso, geometry([box(0, 0, 10, 10)]))])
+        located = load_countries(store, feed.boundaries).locate(spark.sql("SELECT 5D AS lon, 5D AS lat"))
+        return tuples(located, "country_code"), located.inputFiles()
+
+    first, again, changed = map(country_of_the_point, ["AA", "AA", "BB"])
+    assert first == again and (first[0], changed[0]) == ([("AA",)], [("BB",)])
+
+
 def test_a_query_from_the_command_line(spark, samples, tmp_path):
     data_dir, output = str(samples / "sf0.001"), str(tmp_path / "result")
     assert main(["query", "check_inputs", "--data", data_dir, "--clock", "2024-01-31", "--output", output], spark) == 0

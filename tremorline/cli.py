@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tremorline.errors import ConcurrentWriteError, EmptyInputError
+from tremorline.operators.anomalies import THRESHOLD
 from tremorline.operators.reputation import TrustedDomains
 from tremorline.plans.ingest import catch_up, load_countries
 from tremorline.plans.publish import refresh_dashboard
-from tremorline.plans.run import preflight, run
+from tremorline.plans.run import preflight, run, watch
 from tremorline.queries.catalog import all_queries
 from tremorline.schemas import MAP_LAYER
-from tremorline.scratch import Scratch
 from tremorline.session import build_session, tuned_for_small_files
 from tremorline.settings import (
     ARTICLES_PER_COUNTRY,
@@ -86,6 +86,18 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     run(_store(spark, arguments), _feed(arguments), settings, TrustedDomains.of(spark, arguments.trusted))
 
 
+def _watch(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest the newest feed files into a rolling log, and show the alerts that are raised, ongoing or cleared."""
+    store = _store(spark, arguments)
+    settings = RunSettings(
+        slots=RUN_MODES.get(arguments.mode, arguments.slots),
+        root_codes=RootCodeRange(*arguments.root_codes),
+        retention_days=arguments.retention_days,
+    )
+    watch(store, _feed(arguments), settings, arguments.threshold)
+    store.alerts.read().where("alert_state != 'none'").orderBy("z_score").show(26 * 26)
+
+
 def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest a long stretch of the feed in committed batches. Repeat it with the same run id to resume."""
     catch_up(
@@ -111,8 +123,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.index_updates:
         start = partial(ingest_announced_files, index_updates=arguments.index_updates)
     store.set_up()
-    with Scratch(spark) as scratch, tuned_for_small_files(spark):
-        countries = load_countries(spark, arguments.boundaries, scratch)
+    countries = load_countries(store, arguments.boundaries)
+    with tuned_for_small_files(spark):
         stream = start(store, arguments.landing, countries, settings, arguments.checkpoint, refresh, arguments.every)
         stream.awaitTermination()
 
@@ -210,6 +222,12 @@ def _add_ingest_options(command: Parser) -> None:
     )
 
 
+def _add_size_options(command: Parser) -> None:
+    size = command.add_mutually_exclusive_group()
+    size.add_argument("--mode", choices=RUN_MODES, help="a preset number of slots")
+    size.add_argument("--slots", type=_positive, help="how many of the newest 15-minute slots to read")
+
+
 def _add_clock_option(command: Parser) -> None:
     command.add_argument("--clock", type=datetime.fromisoformat, help="time to take as now; UTC unless it has a zone")
 
@@ -238,14 +256,17 @@ def _parser() -> Parser:
 
     add("check", _check, _add_store_options, _add_index_option, _add_boundaries_option, _add_clock_option)
 
-    command = add("run", _run, _add_store_options, _add_index_option, _add_ingest_options, _add_publish_options)
-    size = command.add_mutually_exclusive_group()
-    size.add_argument("--mode", choices=RUN_MODES, help="a preset number of slots")
-    size.add_argument("--slots", type=_positive, help="how many of the newest 15-minute slots to read")
+    feed_options = (_add_store_options, _add_index_option, _add_ingest_options)
+
+    command = add("run", _run, *feed_options, _add_size_options, _add_publish_options)
     command.add_argument("--rebuild", action="store_true", help="discard the log, summary and labels")
     command.add_argument("--retention-days", type=_positive, help="also prune the log to this many days")
 
-    command = add("catch-up", _catch_up, _add_store_options, _add_index_option, _add_ingest_options)
+    command = add("watch", _watch, *feed_options, _add_size_options)
+    command.add_argument("--retention-days", type=_positive, default=RETENTION_DAYS, help="days to keep")
+    command.add_argument("--threshold", type=float, default=THRESHOLD, help="deviations below the norm that alert")
+
+    command = add("catch-up", _catch_up, *feed_options)
     command.add_argument("--run-id", required=True, help="any name for this catch-up")
     command.add_argument("--slots", type=_positive, default=RUN_MODES["weekly"], help="slots to reach back")
     command.add_argument("--slots-per-batch", type=_positive, default=SLOTS_PER_BATCH, help="slots per commit")

@@ -45,6 +45,7 @@ def _scores(totals: DataFrame) -> DataFrame:
             F.expr(f"if({deviation} < {MIN_DEVIATION}, 0, {deviation}) AS baseline_stddev"),
             sum_where(_CURRENT, "event_count").alias("all_current"),
             sum_where(_BASELINE, "event_count").alias("all_baseline"),
+            *sums("event_count"),
         )
         .withColumn("z_score", z_score("current_tone", "baseline_mean", "baseline_stddev"))
     )
@@ -62,11 +63,27 @@ def ranked_escalations(scores: DataFrame, threshold: float = THRESHOLD) -> DataF
     return scores.where(is_escalated(threshold)).withColumn("severity_rank", rank)
 
 
+def alert_states(scores_before: DataFrame, events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """How each country's alert has changed from earlier `tone_scores` to those of a log.
+
+    `alert_state` is 'raised', 'cleared', 'ongoing' or 'none'. A country that only one side has gets a row too.
+    """
+    was, is_now = (F.coalesce(F.col(score) <= -threshold, F.lit(False)) for score in ("z_before", "z_score"))
+    state = F.when(was & is_now, "ongoing").when(is_now, "raised").when(was, "cleared").otherwise("none")
+    return (
+        scores_before.select("country_code", F.col("z_score").alias("z_before"))
+        .join(_scores(totals_by_age(events)), "country_code", "full")
+        .select("country_code", "event_count", "z_before", "z_score", state.alias("alert_state"))
+        .fillna({"event_count": 0})
+    )
+
+
 def briefing(events: DataFrame, trusted: TrustedDomains, threshold: float = THRESHOLD) -> DataFrame:
     """The leading articles of the last 24 hours for each escalated country."""
-    escalated = tone_scores(events).where(is_escalated(threshold))
+    # At most one row per two-letter code.
+    escalated = F.broadcast(tone_scores(events).where(is_escalated(threshold)))
     return (
-        top_articles(trailing(events, days=1), trusted)
+        top_articles(trailing(events, days=1).join(escalated, "country_code", "left_semi"), trusted)
         .join(escalated, "country_code")
         .select("country_code", "article_rank", "z_score", "event_id", "source_url", "num_sources", "is_reputable")
     )

@@ -1,13 +1,16 @@
 """Reports that read a store back, to show what a job has done to it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.aggregates import sums
-from tremorline.functions.times import month_of
+from tremorline.functions.times import day_of, month_of
 from tremorline.operators.tone import MAP_TONES
 from tremorline.storage.event_log import EventLog, Merge
 from tremorline.storage.store import Store
+from tremorline.storage.versioned import Footprint, VersionedTable
 
 _COUNTS = ["summary_days", "event_count", "article_count", "reputable_count"]
 
@@ -83,3 +86,29 @@ def monthly_balance(log: EventLog, merge: Merge) -> DataFrame:
             F.coalesce(F.sum("sources"), F.lit(0)).alias("sources_kept"),
         )
     )
+
+
+def storage_report(store: Store, freed: Mapping[str, tuple[Footprint, Footprint]]) -> DataFrame:
+    """What the log and the summary hold and take up in storage, given the result of `Store.vacuum`."""
+
+    def describe(name: str, table: VersionedTable, days: DataFrame) -> DataFrame:
+        before, after = freed[name]
+        storage = {
+            "rows_in_storage": table.rows_in_storage(),
+            "files_before": before.file_count,
+            "bytes_before": before.byte_count,
+            "files_after": after.file_count,
+            "bytes_after": after.byte_count,
+        }
+        return days.toDF("day", "events").agg(
+            F.lit(name).alias("table_name"),
+            F.expr("count(*) AS row_count"),
+            F.expr("coalesce(sum(events), 0) AS event_count"),
+            F.expr("min(day) AS first_date"),
+            F.expr("max(day) AS last_date"),
+            *(F.lit(value).cast("bigint").alias(column) for column, value in storage.items()),
+        )
+
+    log = describe("event_log", store.log.table, store.log.read().select(day_of("event_ts"), F.lit(1)))
+    days = store.summary.read().select("summary_date", "event_count")
+    return log.union(describe("daily_summary", store.summary.table, days))

@@ -1,16 +1,18 @@
-"""The scheduled run, and the check that can precede it."""
+"""The scheduled runs, and the check that can precede them."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.operators.anomalies import THRESHOLD, alert_states, tone_scores
 from tremorline.operators.reputation import TrustedDomains
 from tremorline.operators.timeline import day_before, since
 from tremorline.plans.ingest import ingest, rebuild
 from tremorline.plans.publish import refresh_dashboard
-from tremorline.settings import RunSettings
+from tremorline.settings import RETENTION_DAYS, RunSettings
 from tremorline.sources.feed import Feed
 from tremorline.storage.store import Store
 
@@ -31,6 +33,21 @@ def run(store: Store, feed: Feed, settings: RunSettings, trusted: TrustedDomains
     refresh_dashboard(store, trusted or TrustedDomains.of(store.spark), settings)
 
 
+def watch(store: Store, feed: Feed, settings: RunSettings, threshold: float = THRESHOLD) -> None:
+    """Ingest the newest feed files into a rolling log, and publish each country's score and alert state.
+
+    The log keeps a year unless the settings name another span. The states compare the log as this run found it
+    with the log that it leaves. A country whose last events have just expired is published one more time.
+
+    Raises:
+        EmptyInputError: If there is no valid shape or no listed file. Nothing is ingested or published.
+    """
+    merge = ingest(store, feed, replace(settings, retention_days=settings.retention_days or RETENTION_DAYS))
+    arrivals = store.log.insertions(merge).select("country_code").distinct()
+    before = tone_scores(store.log.read(merge.before)).join(arrivals, "country_code", "full")
+    store.alerts.replace(alert_states(before, store.log.read(merge.after), threshold))
+
+
 def preflight(boundaries: DataFrame, listed: DataFrame, events: DataFrame, clock: datetime) -> DataFrame:
     """Count a run's inputs, and say for each whether its step would 'run', be skipped or abort the run."""
     checks = [

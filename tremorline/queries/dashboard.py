@@ -68,7 +68,7 @@ GROUP BY country_code
 def top_articles_publish(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Each country's five leading articles of the last day, reputable sources first and others filling in."""
     store = working_store(spark, data_dir)
-    events, trusted = read_log(spark, data_dir), read_trusted(spark, data_dir)
+    events, trusted = read_log(spark, data_dir, day_before(clock)), read_trusted(spark, data_dir)
     publish.publish_articles(store, events, trusted, RunSettings(clock=clock))
     return store.top_articles.read()
 

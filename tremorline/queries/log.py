@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.functions.times import slot_of
 from tremorline.operators.coverage import arrival_lags, find_gaps, freshness
 from tremorline.operators.merging import version_conflicts
-from tremorline.operators.timeline import day_before, since, with_published_times
-from tremorline.plans.reports import gained_days, monthly_balance, pruning_report
+from tremorline.operators.timeline import day_before, with_published_times
+from tremorline.plans.reports import gained_days, monthly_balance, pruning_report, storage_report
 from tremorline.queries import definitions as sql
-from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, working_log_by_period, working_store
-from tremorline.settings import RETENTION_DAYS
+from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, working_store, working_store_by_period
+from tremorline.scratch import Scratch
+from tremorline.settings import RETENTION_DAYS, RUN_MODES
 from tremorline.sources.manifest import listed_files
 from tremorline.sources.tables import read_table
 
@@ -38,6 +40,29 @@ def event_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_LOG_UPSERT_SQL = f"WITH {sql.merged('pending_events')} SELECT * FROM merged"
 
 
+def event_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged row, if there is one, of each pending id: those of the last hour's files, and those of the backlog."""
+    log, pending = working_store_by_period(spark, data_dir).log, read_table(spark, data_dir, "pending_events")
+    slots = pending.select(slot_of("file_name").alias("slot")).distinct().orderBy(F.desc("slot"))
+    is_last_hour = slot_of("file_name").isin([slot for (slot,) in slots.take(RUN_MODES["hourly"])])
+    last_hour, backlog = (
+        log.look_up(pending.where(is_requested)).select(F.lit(name).alias("request_name"), "*")
+        for name, is_requested in (("last_hour", is_last_hour), ("backlog", ~is_last_hour))
+    )
+    return last_hour.union(backlog)
+
+
+EVENT_LOOKUP_SQL = """
+WITH requests AS (
+    SELECT DISTINCT event_id,
+           if(dense_rank() OVER (ORDER BY left(file_name, 14) DESC) <= 4, 'last_hour', 'backlog') AS request_name
+    FROM pending_events
+)
+SELECT request_name, event_id, event_ts IS NOT NULL AS is_logged, event_log.* EXCLUDE (event_id)
+FROM requests LEFT JOIN event_log USING (event_id)
+"""
+
+
 def event_log_extract(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +71,7 @@ def event_log_extract(
     columns: Sequence[str] = ("country_code", "source_url", "num_articles", "num_sources", "root_code"),
 ) -> DataFrame:
     """Chosen columns of the log from `start` on, by default the last day, with the time in its published forms."""
-    events = with_published_times(since(read_log(spark, data_dir), start or day_before(clock)))
+    events = with_published_times(read_log(spark, data_dir, start or day_before(clock)))
     return events.select("event_id", "event_time", "event_date", "day_millis", *columns)
 
 
@@ -59,11 +84,11 @@ FROM {sql.last_day()}
 
 
 def prune_retention(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
-    """Delete the expired events from the log, and report per country what went and what stayed."""
-    log = working_log_by_period(spark, data_dir)
-    before = log.read()
+    """Delete the expired events from the log and from storage, and report per country what went and what stayed."""
+    log = working_store_by_period(spark, data_dir).log
     log.prune(days)
-    return pruning_report(before, log.read())
+    log.table.vacuum()
+    return pruning_report(read_log(spark, data_dir), log.read())
 
 
 PRUNE_RETENTION_SQL = f"""
@@ -76,8 +101,11 @@ FROM aged GROUP BY ALL
 
 def rolling_window_merge(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
     """Merge and prune in one commit, so replayed files cannot revive expired events. A balance per month."""
-    log = working_log_by_period(spark, data_dir)
-    return monthly_balance(log, log.upsert(read_table(spark, data_dir, "pending_events"), retention_days=days))
+    log = working_store_by_period(spark, data_dir).log
+    merge = log.upsert(read_table(spark, data_dir, "pending_events"), retention_days=days)
+    balance = Scratch.until_exit(spark).keep(monthly_balance(log, merge))
+    log.table.vacuum()
+    return balance.rows
 
 
 ROLLING_WINDOW_MERGE_SQL = f"""
@@ -90,6 +118,24 @@ FROM (SELECT *, event_id IN (SELECT event_id FROM event_log) AS is_stored FROM a
 """
 
 
+def store_vacuum(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Merge, prune and republish, then free the storage that this superseded. One row each for log and summary."""
+    store = working_store_by_period(spark, data_dir)
+    store.summary.follow(store.log)
+    store.log.upsert(read_table(spark, data_dir, "pending_events"), retention_days=days)
+    store.summary.follow(store.log)
+    return storage_report(store, store.vacuum())
+
+
+STORE_VACUUM_CONTENT_SQL = f"""
+WITH {sql.merged("pending_events")}, {sql.aged("merged")}, {sql.daily("(SELECT * FROM aged WHERE age < 365)")}
+SELECT unnest(['event_log', 'daily_summary']) AS table_name, unnest([events, days]) AS row_count,
+       events AS event_count, first_date, last_date, unnest([events, days]) AS rows_in_storage
+FROM (SELECT CAST(coalesce(sum(event_count), 0) AS BIGINT) AS events, count(*) AS days,
+             min(summary_date) AS first_date, max(summary_date) AS last_date FROM daily)
+"""
+
+
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending events and add them onto the stored summary. Returns the days that gained events."""
     store = working_store(spark, data_dir, "event_log")

@@ -4,15 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.operators.actors import actor_ranks, cross_border_actions
+from tremorline.operators.actors import ACTOR_NAMES, actor_ranks, cross_border_actions
 from tremorline.operators.articles import daily_top_articles, distinct_articles, top_articles
+from tremorline.operators.cleaning import conflict_events
 from tremorline.operators.incidents import incidents
 from tremorline.operators.outlets import domain_matches, dominant_outlets, outlet_profiles
+from tremorline.operators.precursors import warning_outcomes
 from tremorline.operators.sketches import ARTICLE_SKETCHES, article_sketches, trailing_article_counts
 from tremorline.operators.stories import stories
-from tremorline.operators.timeline import day_before, since
+from tremorline.operators.timeline import day_before
 from tremorline.queries import definitions as sql
-from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_log, read_trusted
+from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_countries, read_log, read_trusted
 from tremorline.scratch import Scratch
 from tremorline.sources.tables import read_table
 from tremorline.storage.versioned import VersionedTable
@@ -22,7 +24,7 @@ _ARTICLE_COLUMNS = ("event_id", "source_url", "num_sources", "num_articles", "ro
 
 def recent_articles(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """All distinct articles of each country's last day, flagged as reputable or not: the pool of the top five."""
-    articles = distinct_articles(since(read_log(spark, data_dir), day_before(clock)))
+    articles = distinct_articles(read_log(spark, data_dir, day_before(clock)))
     return read_trusted(spark, data_dir).flag(articles).select("country_code", *_ARTICLE_COLUMNS, "is_reputable")
 
 
@@ -34,7 +36,7 @@ SELECT country_code, event_id, source_url, num_sources, num_articles, root_code,
 
 def top_reputable_only(spark: SparkSession, data_dir: str, clock: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Each country's five leading articles of the last day, from trusted domains only."""
-    last_day = since(read_log(spark, data_dir), day_before(clock))
+    last_day = read_log(spark, data_dir, day_before(clock))
     articles = top_articles(last_day, read_trusted(spark, data_dir), reputable_only=True)
     return articles.select("country_code", "article_rank", *_ARTICLE_COLUMNS)
 
@@ -131,6 +133,37 @@ def incident_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(read_table(spark, data_dir, "feed_rows"), Scratch.until_exit(spark))
 
 
+def reported_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `incident_linking`, over the heavily covered reports, whose outlets differ on the action and its roles."""
+    return incidents(read_table(spark, data_dir, "report_rows"), Scratch.until_exit(spark), same_action=False)
+
+
+def violence_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, milder actions are followed within a week by violence between the same two actors."""
+    records = read_table(spark, data_dir, "feed_rows").union(read_table(spark, data_dir, "report_rows"))
+    located = read_countries(spark, data_dir).locate(conflict_events(records, optional=(), carry=ACTOR_NAMES))
+    return warning_outcomes(located, Scratch.until_exit(spark))
+
+
+VIOLENCE_PRECURSORS_SQL = f"""
+WITH {sql.located("(FROM feed_rows UNION ALL FROM report_rows)")}, {sql.firsts("located")},
+taken AS (
+    SELECT event_id, country_code, root_code, CAST(epoch(event_ts) AS BIGINT) AS moment,
+           list_sort([actor1_name, actor2_name]) AS actors
+    FROM firsts WHERE actor1_name <> actor2_name
+),
+warnings AS (
+    SELECT warning.event_id, warning.country_code, warning.root_code, min(violence.moment - warning.moment) AS delay
+    FROM taken AS warning LEFT JOIN (SELECT * FROM taken WHERE root_code >= 18) AS violence
+      ON violence.actors = warning.actors AND violence.moment BETWEEN warning.moment + 1 AND warning.moment + 604800
+    WHERE warning.root_code < 18 AND warning.moment <= (SELECT max(moment) FROM taken) - 604800 GROUP BY ALL
+)
+SELECT country_code, root_code, count(*) AS warning_count, count(delay) AS followed_count,
+       count(delay) / count(*) AS followed_share, quantile_disc(delay, 0.5) AS median_delay
+FROM warnings GROUP BY ALL
+"""
+
+
 def actor_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors on whom conflict actions converge, by PageRank over who acted on whom."""
     return actor_ranks(read_table(spark, data_dir, "feed_rows"), Scratch.until_exit(spark))

@@ -12,7 +12,7 @@ from tremorline.functions.times import day_of
 from tremorline.operators.coverage import gained_quarters
 from tremorline.plans.ingest import catch_up, ingest, rebuild
 from tremorline.plans.reports import country_overview
-from tremorline.plans.run import run
+from tremorline.plans.run import run, watch
 from tremorline.queries import definitions as sql
 from tremorline.queries.workspace import SNAPSHOT_CLOCK, read_trusted, working_store_and_feed
 from tremorline.settings import DEFAULT_SLOTS, RUN_MODES, RunSettings
@@ -38,6 +38,35 @@ SELECT country_code, summary_days, event_count, avg_tone_7d, article_count, lead
 """
 
 
+def escalation_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operational run: ingest, hold the log to a year, and publish each country's score and alert state."""
+    store, feed = working_store_and_feed(spark, data_dir, DEFAULT_SLOTS, "event_log")
+    watch(store, feed, RunSettings())
+    return store.alerts.read()
+
+
+ESCALATION_WATCH_SQL = f"""
+WITH {sql.ingested(1164)},
+logs AS (
+    SELECT *, floor((max(epoch(event_ts)) OVER (PARTITION BY is_final) - epoch(event_ts)) / 86400) AS age
+    FROM (SELECT *, false AS is_final FROM event_log UNION ALL SELECT *, true FROM merged)
+),
+scores AS (
+    SELECT is_final, country_code, coalesce(sum(events) FILTER (WHERE age < 365), 0) AS events,
+           stddev_samp(tone) FILTER (WHERE age BETWEEN 1 AND 364) AS deviation,
+           CASE WHEN deviation >= 1e-9 THEN
+               (max(tone) FILTER (WHERE age = 0) - avg(tone) FILTER (WHERE age BETWEEN 1 AND 364)) / deviation END AS z
+    FROM (SELECT is_final, country_code, age, count(*) AS events, avg(avg_tone) AS tone FROM logs GROUP BY ALL)
+    GROUP BY is_final, country_code
+)
+SELECT country_code, CAST(max(events) FILTER (WHERE is_final) AS BIGINT) AS event_count,
+       max(z) FILTER (WHERE NOT is_final) AS z_before, max(z) FILTER (WHERE is_final) AS z_score,
+       CASE WHEN z_before <= -2 AND z_score <= -2 THEN 'ongoing' WHEN z_score <= -2 THEN 'raised'
+            WHEN z_before <= -2 THEN 'cleared' ELSE 'none' END AS alert_state
+FROM scores GROUP BY country_code
+"""
+
+
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log after the newest zipped files have been parsed, cleaned, located and merged into it."""
     store, feed = working_store_and_feed(spark, data_dir, DEFAULT_SLOTS, "event_log")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorline.filesystem import Folder
 from tremorline.operators.locating import CountryIndex
 from tremorline.operators.reputation import TrustedDomains
+from tremorline.operators.timeline import since
 from tremorline.schemas import EVENT_LOG
 from tremorline.scratch import Scratch
 from tremorline.session import concurrently
 from tremorline.sources.boundaries import valid_boundaries
 from tremorline.sources.feed import Feed, restore_feed
 from tremorline.sources.tables import read_table, table_path
-from tremorline.storage.event_log import EventLog
 from tremorline.storage.store import Store
 from tremorline.storage.versioned import VersionedTable
 
@@ -25,11 +25,12 @@ def _is_store(spark: SparkSession, data_dir: str) -> bool:
     return VersionedTable(spark, f"{data_dir}/event_log", EVENT_LOG).exists()
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live log if the folder is a store, else its table `event_log`."""
+def read_log(spark: SparkSession, data_dir: str, start: datetime | None = None) -> DataFrame:
+    """The live log if the folder is a store, else its table `event_log`: all of it, or from `start` onward."""
     if _is_store(spark, data_dir):
-        return Store(spark, data_dir).log.read()
-    return read_table(spark, data_dir, "event_log")
+        return Store(spark, data_dir).log.read(since=start)
+    events = read_table(spark, data_dir, "event_log")
+    return since(events, start) if start else events
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +83,11 @@ def working_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     return store
 
 
-def working_log_by_period(spark: SparkSession, data_dir: str) -> EventLog:
-    """A copy of the log in one folder per month, so that pruning can drop most of what expires unread."""
-    log = working_store(spark, data_dir).log
-    log.replace(read_log(spark, data_dir))
-    return log
+def working_store_by_period(spark: SparkSession, data_dir: str) -> Store:
+    """A new store with a copy of the log in one folder per month, which pruning and lookups can pass over unread."""
+    store = working_store(spark, data_dir)
+    store.log.replace(read_log(spark, data_dir))
+    return store
 
 
 def working_store_and_feed(spark: SparkSession, data_dir: str, slots: int, *tables: str) -> tuple[Store, Feed]:

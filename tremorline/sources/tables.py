@@ -8,6 +8,7 @@
     map_layer          the dashboard's map features with the tones that they last showed
     pending_events     cleaned and located rows that are not yet merged, one per record and shape
     publish_receipts   the dashboard's JSON answers to earlier uploads
+    report_rows        more unpacked records, in which many articles report the same incidents
     reputable_domains  the trusted domains
     root_codes         the label table, which may have been edited by hand
 """
@@ -25,6 +26,7 @@ TABLE_SCHEMAS = {
     "map_layer": schemas.MAP_LAYER,
     "pending_events": schemas.PENDING_EVENTS,
     "publish_receipts": schemas.PUBLISH_RECEIPTS,
+    "report_rows": schemas.FEED_ROWS,
     "reputable_domains": schemas.REPUTABLE_DOMAINS,
     "root_codes": schemas.ROOT_CODES,
 }
