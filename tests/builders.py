@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from tremorline import schemas
 from tremorline.sources.boundaries import valid_boundaries
 from tremorline.sources.feed import Feed
+from tremorline.sources.tables import TABLE_SCHEMAS, table_path
 
 NOON = datetime(2024, 1, 30, 12, tzinfo=UTC)
 
@@ -119,12 +121,15 @@ def geometry(*polygons: Sequence[Ring]) -> dict:
     return {"type": "MultiPolygon", "coordinates": closed}
 
 
-def shapes_of(spark: SparkSession, *features: tuple[str | None, dict | None]) -> DataFrame:
-    rows = (
+def _shape_rows(features: Iterable[tuple[str | None, dict | None]]) -> list[dict]:
+    return [
         {"feature_id": number, "iso": iso, "geometry_json": shape and json.dumps(shape)}
         for number, (iso, shape) in enumerate(features, start=1)
-    )
-    return frame(spark, schemas.COUNTRY_SHAPES, rows)
+    ]
+
+
+def shapes_of(spark: SparkSession, *features: tuple[str | None, dict | None]) -> DataFrame:
+    return frame(spark, schemas.COUNTRY_SHAPES, _shape_rows(features))
 
 
 def boundaries_of(spark: SparkSession, *features: tuple[str | None, dict | None]) -> DataFrame:
@@ -145,3 +150,17 @@ def write_feed(folder: Path, files: dict[str, bytes | None], features: Sequence[
     collection = [{"type": "Feature", "properties": {"ISO": iso}, "geometry": shape} for iso, shape in features]
     boundaries.write_text(json.dumps({"type": "FeatureCollection", "features": collection}, indent=1))
     return Feed(str(manifest), str(landing), str(boundaries))
+
+
+def write_tables(folder: Path, archives: dict[str, bytes] | None = None, **tables: Iterable[dict]) -> str:
+    """A folder of tables for the ready-made queries, with `TWO_COUNTRIES`. The tables not given are empty."""
+    tables = {
+        "country_shapes": _shape_rows(TWO_COUNTRIES),
+        "feed_archives": [{"file_name": name, "zip_bytes": content} for name, content in (archives or {}).items()],
+        "feed_manifest": [{"manifest_line": f"http://feed.example/{name}"} for name in archives or ()],
+        "reputable_domains": [{"domain_name": "wire.example"}],
+    } | tables
+    for name, columns in TABLE_SCHEMAS.items():
+        rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(columns))
+        pq.write_table(rows, table_path(str(folder), name))
+    return str(folder)
