@@ -15,12 +15,13 @@ Everything here is a built-in Spark expression.
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.corpus import KEY, exact_threshold, keyed, largest_partner, min_overlap, restored, settle
-from tremorline.operators.joins import look_up
 from tremorline.scratch import Kept, Scratch
 
 SIMILARITY = 0.8
@@ -31,9 +32,8 @@ _RARITY_BUCKETS = 2**20
 _BUCKETS_PER_ROW = 2**10
 # A word's code has its frequency level, twice the binary logarithm of its count, above this many bits of its hash.
 _HASH_BITS = 56
-_NARROW_BITMAP_LONGS = 2
 _WIDE_BITMAP_LONGS = 16
-# Above this many words, the narrow bitmap starts to let unrelated lines through.
+# Above this many words, a bitmap of two longs starts to let unrelated lines through.
 _WIDE_BITMAP_FROM = 150
 _PLACE = [*KEY, "line_no"]
 
@@ -56,8 +56,11 @@ def remove_repeated_lines(docs: DataFrame, scratch: Scratch, similarity: float =
         survivors = lines.rows.join(matched, "line", "left_anti")
         kept = settle(scratch, survivors.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
 
-    numbers = F.coalesce("kept", F.array().cast("array<int>")).alias("kept")
-    split = rows.drop("text").join(kept.rows, KEY, "left").select("row", numbers, F.split("row.text", "\n").alias("lines"))
+    split = (
+        rows.drop("text")
+        .join(kept.rows.hint("shuffle_hash"), KEY, "left")
+        .select("row", F.coalesce("kept", F.array()).alias("kept"), F.split("row.text", "\n").alias("lines"))
+    )
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
     remainder = F.array_join(F.transform("kept", lambda line_no: F.get("lines", line_no)), "\n")
     return restored(
@@ -69,13 +72,14 @@ def remove_repeated_lines(docs: DataFrame, scratch: Scratch, similarity: float =
 
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
-    """Each distinct line's `words`, separated by spaces, with its first place and a number, `line`.
+    """Each distinct line's `words`, separated by one space, with its first place and a number, `line`.
 
     A line without words is distinct wherever it stands, and its `words` are null.
     """
-    spaced = F.col("text")
-    for blank in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    text = F.col("text")
+    # Searching for plain strings is several times faster than matching the pattern.
+    is_uneven = reduce(or_, map(text.contains, [*"\t\v\f\r", "  "]))
+    spaced = F.when(is_uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
     lines = rows.select(*KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "words"))
     words, place = F.nullif(F.trim("words"), F.lit("")), F.struct(*_PLACE)
     return (
@@ -90,60 +94,75 @@ def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -
     partitions = int(worded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = _salts(lines_per_task=lines.row_count / partitions + 1, limit=partitions)
 
-    postings = settle(work, _postings_with_candidates(_postings(worded, threshold), salts, threshold))
-    suspects = settle(work, _suspects(worded, postings.rows))
-    placed = postings.rows.join(suspects.rows.drop("words"), "line")
-    entries = settle(work, placed.select("token", F.struct("place", *placed.drop("token", "place").columns).alias("ours")))
+    postings = settle(work, _postings_with_candidates(_postings(worded, threshold), salts, threshold)).rows
+    suspects = settle(work, _suspects(worded, postings)).rows
+    placed = postings.join(suspects.drop("words"), "line")
+    entry = F.struct("place", *placed.drop("token", "place").columns)
+    entries = settle(work, placed.select("token", entry.alias("entry"))).rows
+
+    leaders = entries.groupBy("token").agg(F.min("entry").alias("theirs"))
+    with_leaders = _candidates(leaders, entries.toDF("token", "ours"), salts, threshold)
+    settled = settle(work, _verified(with_leaders, suspects, threshold)).rows
+    unsettled = entries.join(settled, F.col("entry.line") == F.col("line"), "left_anti")
+    with_all = _candidates(unsettled.toDF("token", "ours"), entries.toDF("token", "theirs"), salts, threshold)
+    return settled.union(_verified(with_all, suspects, threshold))
+
+
+def _bucket(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(_RARITY_BUCKETS - 1)
 
-    settled = settle(work, _verified(_pairs_with_leaders(entries.rows, threshold, work), suspects.rows, threshold)).rows
-    unsettled = entries.rows.join(settled, F.col("ours.line") == F.col("line"), "left_anti")
-    return settled.union(_verified(_all_pairs(unsettled, entries.rows, salts, threshold), suspects.rows, threshold))
 
+def _frequency_levels(lines: DataFrame) -> Column:
+    """The frequency level of every bucket of words, counted over all distinct lines, as an array of bytes.
 
-def _word_list(words: str = "words") -> Column:
-    return F.array_remove(F.split(words, " "), "")
+    It is a subquery and not a literal, which would be spelled out in every description of the plan.
+    """
 
+    def in_order(position: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
-def _frequency_levels(lines: DataFrame) -> bytes:
-    """The frequency level of every bucket of words, counted over all distinct lines, as one byte each."""
-    bucket = F.xxhash64("word").bitwiseAND(_RARITY_BUCKETS - 1)
-    occurrences = lines.select(F.explode(F.split("words", " ")).alias("word")).select(bucket.alias("id"))
-    counts = occurrences.union(lines.sparkSession.range(_RARITY_BUCKETS)).groupBy("id").count()
-    entries = F.sort_array(F.collect_list(F.col("id") * 256 + F.floor(2 * F.log2("count"))))
-    levels = F.array_join(F.transform(entries, lambda entry: F.char(entry % 256)), "")
-    return "".join(row for _, row in sorted(counts.groupBy(F.floor(F.col("id") / _BUCKETS_PER_ROW)).agg(levels).collect())).encode()
+    occurrences = lines.select(F.explode(F.split("words", " ")).alias("word")).select(_bucket(F.col("word")))
+    counts = lines.sparkSession.range(_RARITY_BUCKETS).union(occurrences).groupBy("id").count()
+    level = F.floor(2 * F.log2("count")).cast("byte")
+    parts = counts.groupBy(F.floor(F.col("id") / _BUCKETS_PER_ROW).alias("part")).agg(in_order("id", level).alias("levels"))
+    return parts.agg(F.flatten(in_order("part", F.col("levels")))).scalar()
 
 
-def _parity(codes: Column, part: int, parts: int) -> Column:
+def _parity(codes: str, part: int, parts: int) -> Column:
     """One of the longs of a bitmap in which every word of a line flips one bit."""
 
     def flip(bits: Column, code: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-        return F.when(code.bitwiseAND(64 * (parts - 1)) == 64 * part, bits.bitwiseXOR(bit)).otherwise(bits)
+        is_here = F.lit(1) if parts == 1 else code.bitwiseAND(64 * (parts - 1)) == 64 * part
+        return bits.bitwiseXOR(F.call_function("shiftleft", is_here.cast("long"), code.bitwiseAND(63).cast("int")))
 
     return F.aggregate(codes, F.lit(0).cast("long"), flip)
 
 
 def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each `token` of each line's prefix. `reach` is the largest line that it can be the first match of."""
-    levels = F.lit(_frequency_levels(lines))
-
-    def code(word_hash: Column) -> Column:
-        bucket = word_hash.bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
-        level = F.ascii(levels.substr(bucket + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
-
-    hashes = F.transform(_word_list(), lambda word: F.xxhash64(word))
-    ordered = lines.select("line", F.sort_array(F.array_distinct(F.transform(hashes, code))).alias("codes"))
-    size = F.size("codes")
-    bitmap = [_parity(F.col("codes"), part, _NARROW_BITMAP_LONGS).alias(f"bits{part}") for part in range(_NARROW_BITMAP_LONGS)]
-    prefix = F.slice("codes", 1, size - min_overlap(size, threshold) + 1)
+
+    def code(word: Column) -> Column:
+        level = F.coalesce(F.get("levels", _bucket(word)).cast("long"), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+
+    codes = F.sort_array(F.array_distinct(F.transform(F.split("words", " "), code)))
+    size, position = F.col("size"), F.col("position")
+    # The outer generator and the columns without nulls leave Catalyst no filter to push below the ordering,
+    # which would then be computed again for each.
     return (
-        ordered.select("line", size.alias("size"), *bitmap, prefix.alias("prefix"))
+        lines.withColumn("levels", _frequency_levels(lines))
+        .select("line", codes.alias("codes"))
+        .withColumns({"size": F.size("codes"), "folded": _parity("codes", 0, 1), "bits1": _parity("codes", 1, 2)})
+        .withColumn("prefix", F.slice("codes", 1, size - min_overlap(size, threshold) + 1))
         .select("*", F.posexplode_outer("prefix").alias("position", "token"))
-        .withColumn("token", F.coalesce("token", F.lit(0)))
-        .withColumn("reach", F.coalesce(largest_partner(F.col("size"), F.col("size") - F.col("position"), threshold), F.lit(0)))
-        .drop("prefix", "position")
+        .select(
+            "line",
+            size,
+            F.col("folded").bitwiseXOR(F.col("bits1")).alias("bits0"),
+            "bits1",
+            F.coalesce("token", F.lit(0)).alias("token"),
+            F.coalesce(largest_partner(size, size - position, threshold), F.lit(0)).alias("reach"),
+        )
     )
 
 
@@ -161,8 +180,7 @@ def _may_match(threshold: Fraction, wide: bool = False) -> Column:
         spare, total = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
         return f"({distance}) * {total}L <= (ours.size + theirs.size) * {spare}L"
 
-    filters = ["theirs.size <= ours.reach", "ours.size <= theirs.reach"]
-    filters.append(few_enough([f"bits{part}" for part in range(_NARROW_BITMAP_LONGS)]))
+    filters = ["theirs.size <= ours.reach", "ours.size <= theirs.reach", few_enough(["bits0", "bits1"])]
     if wide:
         filters.append(f"coalesce({few_enough([f'wide_bits[{part}]' for part in range(_WIDE_BITMAP_LONGS)])}, true)")
     return F.expr(" AND ".join(filters))
@@ -170,52 +188,49 @@ def _may_match(threshold: Fraction, wide: bool = False) -> Column:
 
 def _postings_with_candidates(postings: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
     """The postings that pass the filters with some other line. Those of crowded tokens pass without meeting."""
-    is_crowded = salts > 1
-    meeting = postings.withColumn("meeting", F.when(is_crowded, F.col("line")).otherwise(-1))
+    meeting = postings.withColumn("meeting", F.when(salts > 1, F.coalesce("line", F.lit(0))).otherwise(-1))
     same_meeting = F.expr("ours.token = theirs.token AND ours.meeting = theirs.meeting")
-    is_witness = F.expr("ours.line != theirs.line OR ours.meeting >= 0")
-    passes = (F.col("ours.meeting") >= 0) | _may_match(threshold)
-    return meeting.alias("ours").join(meeting.alias("theirs"), same_meeting & passes & is_witness, "left_semi").drop("meeting")
+    passes = (F.col("ours.meeting") >= 0) | (_may_match(threshold) & F.expr("ours.line != theirs.line"))
+    return meeting.alias("ours").join(meeting.alias("theirs"), same_meeting & passes, "left_semi").drop("meeting")
 
 
 def _suspects(lines: DataFrame, postings: DataFrame) -> DataFrame:
     """The place and words of the lines that have a candidate, and a wider bitmap for the long ones."""
     needs_wide = postings.groupBy("line").agg((F.max("size") >= _WIDE_BITMAP_FROM).alias("is_long"))
-    hashes = F.when(F.col("is_long"), F.array_distinct(F.transform(_word_list(), lambda word: F.xxhash64(word))))
-    wide_bits = F.array(*(_parity(F.col("hashes"), part, _WIDE_BITMAP_LONGS) for part in range(_WIDE_BITMAP_LONGS)))
+    hashes = F.array_distinct(F.transform(F.split("words", " "), lambda word: F.xxhash64(word)))
+    wide_bits = F.array(*(_parity("hashes", part, _WIDE_BITMAP_LONGS) for part in range(_WIDE_BITMAP_LONGS)))
+    is_long = F.col("is_long")
     return (
-        lines.join(needs_wide, "line")
-        .withColumn("hashes", hashes)
-        .select("line", F.struct(*_PLACE).alias("place"), "words", F.when(F.col("is_long"), wide_bits).alias("wide_bits"))
+        lines.join(needs_wide.hint("shuffle_hash"), "line")
+        .withColumn("hashes", F.when(is_long, hashes))
+        .select("line", F.struct(*_PLACE).alias("place"), "words", F.when(is_long, wide_bits).alias("wide_bits"))
     )
 
 
-def _is_earlier_candidate(threshold: Fraction) -> Column:
-    return _may_match(threshold, wide=True) & (F.col("theirs.place") < F.col("ours.place"))
-
+def _candidates(few: DataFrame, many: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
+    """The distinct pairs of a `line` and an earlier `other` that share a token and pass the filters.
 
-def _pairs_with_leaders(entries: DataFrame, threshold: Fraction, work: Scratch) -> DataFrame:
-    """Pair each line with the earliest line of each of its tokens."""
-    earliest = entries.groupBy("token").agg(F.min("ours").alias("theirs"), F.count("*").alias("lines"))
-    return look_up(entries, settle(work, earliest), ["token"], "lines").where(_is_earlier_candidate(threshold))
-
-
-def _all_pairs(probes: DataFrame, entries: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
-    """Pair the probing lines with all their candidates. A crowded token's lines are dealt out, and probed in turn."""
-    dealt = entries.select("token", F.col("ours").alias("theirs"), F.pmod(F.hash("ours.line"), salts).alias("salt"))
-    probing = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return probing.join(dealt, ["token", "salt"]).where(_is_earlier_candidate(threshold))
+    One side has the entries `ours` and the other `theirs`. A crowded token's entries of `many` are dealt over
+    several tasks, and those of `few` visit each.
+    """
+    dealt = many.withColumn("salt", F.pmod(F.hash(F.col(many.columns[1])["line"]), salts))
+    visiting = few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return (
+        visiting.join(dealt, ["token", "salt"])
+        .where(_may_match(threshold, wide=True) & (F.col("theirs.place") < F.col("ours.place")))
+        .selectExpr("ours.line", "theirs.line AS other")
+        .distinct()
+    )
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines `ours` whose words really reach the threshold with those of some line `theirs`."""
+    """Each `line` whose words really reach the threshold with those of some `other`."""
     texts = suspects.select("line", "words")
+    ours, theirs = (F.array_distinct(F.split(words, " ")) for words in ("words", "other_words"))
     sets = (
-        pairs.selectExpr("ours.line", "theirs.line AS other")
-        .distinct()
-        .join(texts.toDF("other", "other_words"), "other")
+        pairs.join(texts.toDF("other", "other_words"), "other")
         .join(texts, "line")
-        .select("line", F.array_distinct(_word_list()).alias("ours"), F.array_distinct(_word_list("other_words")).alias("theirs"))
+        .select("line", ours.alias("ours"), theirs.alias("theirs"))
     )
     shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
     total = (F.size("ours") + F.size("theirs")).cast("long")
