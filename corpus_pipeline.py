@@ -76,4 +76,5 @@ def _shortened(cleaned: DataFrame) -> DataFrame:
     if "n_chars" in cleaned.schema["original"].dataType.names:
         row = row.withField("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("original.n_chars")))
     # A filter would be pushed below the cleaning, which would then be computed twice.
-    return cleaned.select(F.inline(F.when(~is_changed | F.col("text").rlike(r"[^ \t-\r]"), F.array(row))))
+    row_or_none = F.when(~is_changed | F.col("text").rlike(r"[^ \t-\r]"), F.array(row))
+    return cleaned.select(F.explode(row_or_none).alias("row")).select("row.*")
