@@ -29,7 +29,8 @@ def encoder(vocabulary):
 
 def by_merging(vocabulary: ByteBPE):
     ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, vocabulary):
@@ -88,7 +89,8 @@ def test_stored_encodings_take_appends(spark, vocabulary):
 
 def test_unknown_ids_malformed_bytes_and_no_rows(spark, vocabulary):
     ids = spark.createDataFrame([(None,), ([],), ([64, None],), ([-1],), ([10**6],), ([64],)], "ids array<int>")
-    assert [row[0] for row in ids.coalesce(1).select(vocabulary.decode("ids")).collect()] == [None, b"", *[None] * 3, b"a"]
+    decoded = ids.coalesce(1).select(vocabulary.decode("ids"))
+    assert [row[0] for row in decoded.collect()] == [None, b"", *[None] * 3, b"a"]
     # The malformed text is made up: a lone continuation byte.
     round_trip = vocabulary.decode(vocabulary.encode(F.unhex(F.lit("6180")).cast("string")))
     assert spark.range(1).select(round_trip).first()[0] == "a\ufffd".encode()

@@ -17,7 +17,8 @@ def turns(spark, rows):
 
 def read_back(spark, rows, template=ChatTemplate(), **options):
     formatted = format_conversations(turns(spark, rows), template, **options)
-    recovered = {"turns": template.parse(F.col("text")), "masked": template.texts_under(F.col("text"), F.col("loss_spans"))}
+    text, spans = F.col("text"), F.col("loss_spans")
+    recovered = {"turns": template.parse(text), "masked": template.texts_under(text, spans)}
     return formatted.withColumns(recovered).orderBy("conv_id", "part").collect()
 
 
@@ -52,10 +53,11 @@ def test_any_mix_of_markers_reads_back(spark, template):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -1, None, None)]
     nameless, *parts = read_back(spark, [*rows, (None, 0, "assistant", None)])
     assert (list(map(tuple, nameless.turns)), nameless.masked) == ([("assistant", "")], [""])
-    assert [tuple(turn) for part in parts for turn in part.turns] == [("", ""), *(("user", t) for t in ["a", "a", "b", "last"])]
+    expected = [("", ""), *(("user", text) for text in ["a", "a", "b", "last"])]
+    assert [tuple(turn) for part in parts for turn in part.turns] == expected
 
 
 def test_a_long_conversation_comes_in_parts_and_a_long_text_whole(spark):

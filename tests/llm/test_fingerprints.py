@@ -78,4 +78,5 @@ def test_an_empty_corpus_still_gives_a_ranking(spark):
     empty = documents(spark, [])
     ranking = EntropyRanking.measure(empty)
     assert empty.select(digest("text", ranking)).count() == 0
-    assert spark.range(1).select(likeness(digest(F.lit(prose(1, 50)), ranking), F.lit(None).cast("binary"))).first()[0] == 0
+    with_nothing = likeness(digest(F.lit(prose(1, 50)), ranking), F.lit(None).cast("binary"))
+    assert spark.range(1).select(with_nothing).first()[0] == 0

@@ -35,7 +35,8 @@ def test_matches_brute_force(spark, scratch, similarity):
     lines += [edited(draw, family, draw.randint(0, 6)) for _ in range(300)]
     lines += [made_up_words(draw, draw.randint(0, 7), vocabulary=12) for _ in range(200)]
     draw.shuffle(lines)
-    texts = ["\n".join(draw.choice([" ", " \t"]).join(words) for words in lines[at : at + 6]) for at in range(0, 780, 6)]
+    lines = [draw.choice([" ", " \t"]).join(words) for words in lines]
+    texts = ["\n".join(lines[at : at + 6]) for at in range(0, 780, 6)]
     texts += ODD_TEXTS * 2
     found = cleaned(documents(spark, enumerate(texts)), scratch, similarity=float(similarity))
     assert found == brute_force(texts, Fraction(similarity))

@@ -15,7 +15,7 @@ def embeddings(spark, rows):
 def brute_force(vectors: dict[int, list[float]], query_ids) -> list[tuple[int, int, int, float]]:
     expected = []
     for query in query_ids:
-        distances = sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)
+        distances = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors.keys() - {query})
         expected += [(query, rank, other, distance) for rank, (distance, other) in enumerate(distances[:10], 1)]
     return expected
 
@@ -59,7 +59,7 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark, scrat
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [5.0, 5.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = [*usable.items(), *usable.items(), *enumerate(unusable, 10), (None, [1.0, 0.1])]
-    table = embeddings(spark, rows).withColumns({name: F.lit("clash") for name in ("list", "cell", "score", "query_id")})
+    table = embeddings(spark, rows).withColumns(dict.fromkeys(["list", "cell", "score", "query_id"], F.lit("clash")))
     assert_same(VectorIndex.build(table, scratch).search(table), brute_force(usable, usable))
 
 

@@ -10,7 +10,7 @@ from tremorline.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_pa
 
 def brute_force(texts: list[str | None], width: int) -> list[set[int]]:
     """The positions of each text's words that lie in a repeated window."""
-    windows = [[tuple(words[at : at + width]) for at in range(len(words) - width + 1)] for words in map(words_of, texts)]
+    windows = [[tuple(own[at : at + width]) for at in range(len(own) - width + 1)] for own in map(words_of, texts)]
     counts = Counter(window for own in windows for window in own)
     return [{at + k for at, window in enumerate(own) if counts[window] > 1 for k in range(width)} for own in windows]
 
@@ -45,7 +45,7 @@ def test_matches_brute_force_at_every_alignment(spark, scratch, width):
 
 
 def test_white_space_odd_ids_and_clashing_columns(spark, scratch):
-    rows = [(None, " keep\ta b  c\nthis "), (1, "a b c"), (1, "x y z"), (2, "p q r s"), (2, "p q r s"), (3, "end a b c\n")]
+    rows = [(None, " keep\ta b  c\nthis "), (1, "a b c"), (1, "x y z"), *[(2, "p q r s")] * 2, (3, "end a b c\n")]
     docs = documents(spark, rows).withColumns({name: F.lit(name) for name in ("cut", "doc", "n_words")})
     found = remove_repeated_passages(docs, scratch, window_words=3).orderBy("doc_id", "text").collect()
     assert [row.text for row in found] == [" keep\tthis ", "", "x y z", "", "", "end "]

@@ -43,7 +43,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
 
 
 def solve_configurations(lengths: np.ndarray, demands: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
-    """How many sequences, fractionally, take each configuration: indexes into the ascending `lengths`, longest first."""
+    """The fractional number of sequences per configuration: indexes into the ascending `lengths`, longest first."""
     log_prices = np.log(lengths / capacity)
     for step_size in _STEP_SIZES:
         amounts: dict[tuple[int, ...], float] = defaultdict(float)

@@ -20,6 +20,7 @@ from tremorline.llm.packing import pack
 from tremorline.llm.pieces import cut_into_pieces
 from tremorline.llm.quality import ACCEPTED_SCORE, QualityModel
 from tremorline.llm.substring_dedup import remove_repeated_passages
+from tremorline.queries.definitions import ascii_lower
 from tremorline.scratch import Scratch
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -27,6 +28,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 QUERY_ID_STEP = 100
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A vocabulary file in the given folder, or else in the one that the variable TOKENIZER_DIR names."""
@@ -74,11 +77,53 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(_single_spaced("text"), 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS words FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 33)) AS start,
+           unnest([array_to_string(words[i : i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS passage
+    FROM texts
+),
+repeats AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 35)) AS place FROM repeats) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates and number of links, by shingles of five words."""
+    """Each document's group of near duplicates, by shingles of five words."""
     return link_near_duplicates(_texts(spark, data_dir), Scratch.until_exit(spark))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({ascii_lower("coalesce(text, '')")}, '{_WORD}') AS words FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i : i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM texts UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier that the labels teach, apart from the held-out quarter."""
     return QualityModel.fit(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
@@ -87,7 +132,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether that is enough to accept it."""
     docs = _texts(spark, data_dir)
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), quality_model(docs, data_dir).score().alias("score"))
+    score = quality_model(docs, data_dir).score()
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
 
@@ -119,7 +165,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = LanguageModel.fit(docs.where(~is_held_out()))
     found = docs.select("doc_id", is_held_out().alias("held_out"), model.identify().alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.nearest").alias("lang_pred"), "found.score", "found.rejected")
+    return found.selectExpr("doc_id", "held_out", "found.nearest AS lang_pred", "found.score", "found.rejected")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
