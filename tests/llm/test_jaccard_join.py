@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, made_up_words, words_of
-from tremorline.llm import jaccard_join
+from tremorline.llm import jaccard_join, sparse_product
 from tremorline.llm.arrays import offsets_of
-from tremorline.llm.jaccard_join import drop_near_duplicates, link_near_duplicates, overlap_counts
+from tremorline.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
+from tremorline.llm.sparse_product import overlap_counts
 
 
 def brute_force(texts: list[str | None], width: int, similarity: Fraction) -> list[tuple[int, int, int, int]]:
@@ -36,12 +37,31 @@ def test_matches_brute_force(spark, scratch, width, similarity, block_rows):
         corpus += [edited(draw, original, draw.randint(0, 2)) for _ in range(draw.randint(1, 4))]
     texts = [*map(" ".join, corpus), *ODD_TEXTS * 2, "a " * 500, "A " * 7]
     draw.shuffle(texts)
-    found = link_near_duplicates(documents(spark, enumerate(texts)), scratch, width, float(similarity), block_rows)
-    assert sorted(map(tuple, found.collect())) == brute_force(texts, width, Fraction(similarity))
+    docs, expected = documents(spark, enumerate(texts)), brute_force(texts, width, Fraction(similarity))
+    counted = link_near_duplicates(docs, scratch, width, float(similarity), block_rows, count_links=True)
+    assert sorted(map(tuple, counted.collect())) == expected
+    found = link_near_duplicates(docs, scratch, width, float(similarity), block_rows)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in expected]
+
+
+def test_the_blocks_of_one_family_are_not_multiplied_with_each_other(spark, scratch, monkeypatch):
+    # Each copy is linked with the original, which comes last, but with hardly any other copy.
+    draw, visits = random.Random(0), []
+    edits = [draw.sample(range(150), 3) for _ in range(400)] + [[]]
+    texts = [" ".join(f"e{n}" if at in own else f"w{at}" for at in range(150)) for n, own in enumerate(edits)]
+    find_visits = jaccard_join._Matrix._visits
+
+    def counting(matrix, groups):
+        visits.append(find_visits(matrix, groups).count())
+        return find_visits(matrix, groups)
+
+    monkeypatch.setattr(jaccard_join._Matrix, "_visits", counting)
+    found = link_near_duplicates(documents(spark, enumerate(texts)), scratch, block_rows=16)
+    assert {row.component_id for row in found.collect()} == {0} and visits == [0]
 
 
 def test_the_sparse_product_equals_the_dense_one(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_CELLS_AT_ONCE", 500)
+    monkeypatch.setattr(sparse_product, "_CELLS_AT_ONCE", 500)
     draw = np.random.default_rng(0)
     left, right = (draw.random((rows, 900)) < np.linspace(0, 1, 900) ** 6 for rows in (120, 90))
     sparse = [part for matrix in (left, right) for part in (np.nonzero(matrix)[1], offsets_of(matrix.sum(axis=1)))]
@@ -65,8 +85,8 @@ def test_one_row_of_each_group_stays(spark, scratch):
     docs = documents(spark, rows).withColumns({name: F.lit(name) for name in ("row", "size", "component_id")})
     kept = drop_near_duplicates(docs, scratch)
     assert kept.columns == docs.columns
-    expected = [rows[at] for at in (10, 0, 3, 4, 5, 6, 7, 9)]
-    assert list(map(tuple, kept.orderBy("doc_id").collect())) == [(*row, "row", "size", "component_id") for row in expected]
+    expected = [(*rows[at], "row", "size", "component_id") for at in (10, 0, 3, 4, 5, 6, 7, 9)]
+    assert list(map(tuple, kept.orderBy("doc_id").collect())) == expected
 
 
 def test_an_empty_table(spark, scratch):

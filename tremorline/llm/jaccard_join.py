@@ -6,19 +6,25 @@ which a link is possible is ever computed:
 1. A document can spare only so many shingles, by its size. One column block, a third of the shingles, is enough to
    find most of those with more shingles than that to themselves. They have no link and leave the matrix.
 2. Equal rows collapse into one that carries their number, and columns with a single entry are dropped.
-3. Rows are dealt into blocks of bounded size, like rows together.
-4. Two blocks are multiplied if they share a column among their rows' rarest few, at sizes that allow a link.
-   Every linked pair meets that condition, while boilerplate that many documents share does not.
-5. A product is reduced in its task to each row's number of links and a spanning forest. Pairs are never emitted.
+3. Like rows are dealt into blocks of bounded size, and each block is multiplied with itself. The most typical row
+   of a family, its leader, is a guest in all the family's blocks.
+4. The rows that reach their leader are one group, so their blocks are never multiplied with each other. A family of
+   near copies therefore costs time in proportion to its size.
+5. The other blocks are multiplied, with only those rows that share a column among their rarest few, at sizes that
+   allow a link. Every linked pair meets that condition, while boilerplate that many documents share does not.
+
+Each product is reduced in its task to a label per row. Pairs are never emitted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tremorline.llm.arrays import (
@@ -34,6 +40,7 @@ from tremorline.llm.arrays import (
 )
 from tremorline.llm.corpus import KEY, exact_threshold, keyed, largest_partner, min_overlap, settle
 from tremorline.llm.hashing import Words, mix, window_hashes
+from tremorline.llm.sparse_product import overlap_counts
 from tremorline.operators.components import connected_components, lowest_reachable, with_component
 from tremorline.operators.joins import look_up
 from tremorline.scratch import Kept, Scratch
@@ -45,11 +52,13 @@ BLOCK_ROWS = 512
 
 _ENTRIES_PER_ROW = 1024
 _COLUMN_BLOCKS = 3
-# A column that touches over this share of a product's cells is cheaper to multiply densely.
-_DENSE_SHARE = 1 / 512
-_CELLS_AT_ONCE = 2**21
+# A row stands for leader under this many of its shingles, so an edit to one of them does not split its family.
+_ANCHORS = 4
 _SET = ["set_high", "set_low"]
 
+# The tables that are looked up here grow with the corpus, so little more than their crowded keys is ever broadcast.
+_look_up = partial(look_up, max_bytes=2**20)
+
 
 def link_near_duplicates(
     docs: DataFrame,
@@ -57,17 +66,22 @@ def link_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
     block_rows: int = BLOCK_ROWS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `n_links`, and as `component_id` the lowest id that links lead to.
+    """For every row: `doc_id`, `n_shingles`, and as `component_id` the lowest id that links lead to.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A document's set is its distinct
     shingles, compared by 64-bit hashes; one with fewer words than a shingle has them all as one. Two documents are
     linked if their sets have at least this Jaccard similarity.
 
     A text that is null or has no words is linked with nothing. So is a row without a doc_id, whose component is
-    null. Rows that repeat a doc_id are compared like any others. Other columns are ignored.
+    null. Rows that repeat a doc_id are compared like any others. Other columns are ignored; no rows give no rows.
+
+    Args:
+        count_links: Add `n_links`, the number of documents that each is linked with. Components stay the same, but
+            the blocks of a family must then all be multiplied, which takes time with the square of its size.
     """
-    return _linked(docs, scratch, shingle_words, exact_threshold(similarity), block_rows).drop(*KEY)
+    return _linked(docs, scratch, shingle_words, similarity, block_rows, count_links).drop(*KEY)
 
 
 def drop_near_duplicates(
@@ -77,26 +91,30 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, one stays.
     """
-    linked = _linked(docs, scratch, shingle_words, exact_threshold(similarity), BLOCK_ROWS)
+    linked = _linked(docs, scratch, shingle_words, similarity, BLOCK_ROWS, count_links=False)
     later = linked.where(F.col("component_id") != F.col("doc_id"))
     return keyed(docs).drop("text").dropDuplicates(KEY).join(later, KEY, "left_anti").select("row.*")
 
 
-def _linked(docs: DataFrame, scratch: Scratch, width: int, threshold: Fraction, block_rows: int) -> DataFrame:
-    rows = keyed(docs).select(*KEY, "row.doc_id", "text")
+def _linked(
+    docs: DataFrame, scratch: Scratch, width: int, similarity: float, block_rows: int, count_links: bool
+) -> DataFrame:
+    rows, threshold = keyed(docs).select(*KEY, "row.doc_id", "text"), exact_threshold(similarity)
     with Scratch(docs.sparkSession) as work:
         loners = settle(work, _loners(rows, width, threshold))
         sets = settle(work, _shingle_sets(rows.join(loners.rows, KEY, "left"), width)).rows
         members = sets.where(F.col("set_high").isNotNull())
         distinct_sets = settle(work, _collapse_copies(members)).rows
-        matrix = _blocked(_shared_columns(distinct_sets, threshold, work), block_rows, work)
-        products = _tiles(matrix, threshold).groupBy("left", "right")
-        links = products.applyInArrow(lambda tile: _tile_links(tile, threshold), "row long, root long, links long")
-        labelled = look_up(members.drop("shingles"), _label_sets(distinct_sets, links, work), _SET, "copies")
+
+        incidence = settle(work, _shared_columns(distinct_sets, threshold, work)).rows
+        matrix = _Matrix(incidence, threshold, block_rows, work)
+        groups = matrix.ungrouped() if count_links else matrix.multiply_own_blocks()
+        labels = _label_sets(distinct_sets, groups, matrix.multiply_other_blocks(groups), work)
 
         alone = sets.where(F.col("set_high").isNull())
         alone = alone.withColumns({"component_id": F.col("doc_id").cast("long"), "n_links": F.lit(0).cast("long")})
-        columns = [*KEY, "doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links"]
+        columns = [*KEY, "doc_id", F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count_links]
+        labelled = _look_up(members.drop("shingles"), labels, _SET, "copies")
         return settle(scratch, labelled.select(columns).union(alone.select(columns))).rows
 
 
@@ -160,126 +178,157 @@ def _collapse_copies(members: DataFrame) -> DataFrame:
 
 
 def _shared_columns(sets: DataFrame, threshold: Fraction, work: Scratch) -> DataFrame:
-    """The rows that share enough `shingles` for a link, with only those, rarest first, and their `cluster`.
+    """The rows that share enough `shingles` for a link, with only those, rarest first.
 
-    The cluster is the lowest of the shingles that are about as frequent as the row's median. That passes over both
-    a copy's own edits and boilerplate, so the near copies of one text nearly all agree on it.
+    A row's `anchors` are the lowest of its shingles that are about as frequent as its median one. That passes over
+    both a copy's own edits and boilerplate, so the near copies of one text nearly all agree on the first.
     """
     entries = sets.select("row", F.explode("shingles").alias("shingle"))
     frequencies = settle(work, entries.groupBy("shingle").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))
-    shared = look_up(entries, frequencies, ["shingle"], "count").groupBy("row").agg(by_rarity.alias("shared"))
+    shared = _look_up(entries, frequencies, ["shingle"], "count").groupBy("row").agg(by_rarity.alias("shared"))
     median = F.expr("shared[int(size(shared) / 2)].count")
-    typical = F.filter("shared", lambda entry: entry["count"].between(median / 2, median * 2))
     return (
-        sets.drop("shingles", *_SET)
-        .join(shared, "row")
+        sets.join(shared, "row")
         .where(F.size("shared") >= min_overlap(F.col("size"), threshold))
-        .withColumns({"cluster": F.array_min(typical["shingle"]), "shingles": F.col("shared.shingle")})
-        .drop("shared")
+        .withColumn("typical", F.filter("shared", lambda entry: entry["count"].between(median / 2, median * 2)))
+        .select(
+            "row",
+            "copies",
+            "size",
+            F.col("shared.shingle").alias("shingles"),
+            F.greatest(F.size("shared") / _ENTRIES_PER_ROW, F.lit(1)).alias("weight"),
+            F.slice(F.sort_array("typical.shingle"), 1, _ANCHORS).alias("anchors"),
+            (2 * F.size("typical") - F.col("size")).alias("typicality"),
+        )
     )
 
 
-def _blocked(rows: DataFrame, block_rows: int, work: Scratch) -> DataFrame:
-    """Give each row a `block`, dealing a large cluster into as many as it needs."""
-    weight = F.greatest(F.size("shingles") / _ENTRIES_PER_ROW, F.lit(1))
-    stored = settle(work, rows.withColumn("weight", weight)).rows
-    clusters = settle(work, stored.groupBy("cluster").agg(F.ceil(F.sum("weight") / block_rows).alias("blocks")))
-    block = F.xxhash64("cluster", F.pmod(F.xxhash64("row"), "blocks"))
-    dealt = look_up(stored, clusters, ["cluster"], "blocks").withColumn("block", block)
-    return dealt.drop("cluster", "blocks", "weight")
-
-
-def _tiles(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows of both blocks, `left` and `right`, of every product that may hold a link."""
-    size, shared = F.col("size"), F.col("shared")
-    prefix = F.slice("shingles", 1, shared - min_overlap(size, threshold) + 1)
-    reach = largest_partner(size, shared - F.col("position"), threshold)
-    postings = (
-        matrix.withColumn("shared", F.size("shingles"))
-        .select("block", size, shared, F.posexplode(prefix).alias("position", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(F.min(size).alias("size"), F.max(reach).alias("reach"))
-    )
-    may_link = F.expr("a.block < b.block AND a.size <= b.reach AND b.size <= a.reach")
-    pairs = postings.alias("a").join(postings.alias("b"), "shingle").where(may_link)
-    pairs = pairs.selectExpr("a.block AS left", "b.block AS right").distinct()
-    across = matrix.join(pairs.withColumn("block", F.explode(F.array("left", "right"))), "block")
-    return across.unionByName(matrix.withColumns({"left": F.col("block"), "right": F.col("block")}))
-
-
-def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Multiply two blocks. Each row with a link gets the documents it is linked to, and the lowest that it reaches."""
-    tile = tile.sort_by("first_doc")
-    rows, docs, copies, sizes, blocks = map(np.asarray, tile.select(["row", "first_doc", "copies", "size", "block"]))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
-    shingles = tile["shingles"].combine_chunks()
+@dataclass(frozen=True)
+class _Matrix:
+    """The products over the rows of `_shared_columns`.
+
+    Between them, each row has a `label`, which it shares only with rows that links lead to, and a `group`. A group
+    `is_open` if there may be a link within it that joins two labels.
+    """
+
+    rows: DataFrame
+    threshold: Fraction
+    block_rows: int
+    work: Scratch
+
+    def ungrouped(self) -> DataFrame:
+        """Labels and groups for which nothing has been multiplied."""
+        return self.rows.selectExpr("row", "row AS label", "anchors[0] AS group", "true AS is_open")
+
+    def multiply_own_blocks(self) -> DataFrame:
+        """Labels and groups after each block of a family has been multiplied with itself and its leader."""
+        families = settle(
+            self.work,
+            self.rows.select("row", "weight", "typicality", F.posexplode("anchors").alias("position", "anchor"))
+            .groupBy("anchor")
+            .agg(F.expr("max(struct(typicality, row)).row AS leader"), self._blocks("if(position = 0, weight, 0)"))
+            .where("blocks > 0"),
+        )
+        members = _look_up(self.rows.withColumn("anchor", F.col("anchors")[0]), families, ["anchor"], "blocks")
+        members = members.selectExpr("*", "pmod(xxhash64(row), blocks) AS block", "false AS is_guest")
+        guests = self.rows.join(families.rows, F.col("row") == F.col("leader"))
+        guests = guests.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "true AS is_guest")
+        tiles = members.unionByName(guests).groupBy("anchor", "block")
+        return self._reduce(tiles, _group_block, "row long, label long, group long, is_open boolean")
+
+    def multiply_other_blocks(self, groups: DataFrame) -> DataFrame:
+        """Per product and linked row: its `label`, the lowest label that it `reaches`, and its number of `links`."""
+        visits = settle(self.work, self._visits(groups)).rows
+        sides = visits.groupBy("group", "other").agg(self._blocks("weight"))
+        grids = settle(self.work, sides.join(sides.toDF("other", "group", "other_blocks"), ["group", "other"]))
+        tiles = (
+            _look_up(visits, grids, ["group", "other"], "blocks")
+            .join(self.rows, "row")
+            .selectExpr("*", "xxhash64(group, pmod(xxhash64(row), blocks)) AS block")
+            .selectExpr("*", "explode(transform(sequence(0, other_blocks - 1), n -> xxhash64(other, n))) AS host")
+            .selectExpr("row", "label", "copies", "size", "shingles", "block", "sort_array(array(block, host)) AS tile")
+            .groupBy("tile")
+        )
+        return self._reduce(tiles, _link_blocks, "row long, label long, reaches long, links long")
+
+    def _reduce(self, tiles: GroupedData, multiply: Callable[[pa.Table, Fraction], pa.Table], layout: str) -> DataFrame:
+        threshold = self.threshold
+        return settle(self.work, tiles.applyInArrow(lambda tile: multiply(tile, threshold), layout)).rows
+
+    def _blocks(self, weight: str) -> Column:
+        return F.ceil(F.sum(F.expr(weight)) / self.block_rows).alias("blocks")
+
+    def _visits(self, groups: DataFrame) -> DataFrame:
+        """Each row once for every `other` group, its own too if that is open, in which it may have a link."""
+        size, shared = F.col("size"), F.col("shared")
+        prefix = F.slice("shingles", 1, shared - min_overlap(size, self.threshold) + 1)
+        postings = (
+            self.rows.withColumn("shared", F.size("shingles"))
+            .select("row", "weight", size, shared, prefix.alias("prefix"))
+            .join(groups, "row")
+            .select("*", F.posexplode("prefix").alias("position", "shingle"))
+            .withColumn("reach", largest_partner(size, shared - F.col("position"), self.threshold))
+        )
+        columns = postings.groupBy("shingle", "group", "is_open").agg(
+            F.min(size).alias("size"), F.max("reach").alias("reach"), F.count("*").alias("entries")
+        )
+        meetings = (
+            columns.alias("a")
+            .join(columns.alias("b"), "shingle")
+            .where("a.size <= b.reach AND b.size <= a.reach AND (a.group != b.group OR a.is_open AND a.entries > 1)")
+            .selectExpr("shingle", "a.group", "b.group AS other", "b.size AS other_size", "b.reach AS other_reach")
+        )
+        return (
+            postings.join(meetings, ["shingle", "group"])
+            .where("size <= other_reach AND other_size <= reach")
+            .select("row", "label", "weight", "group", "other")
+            .distinct()
+        )
+
+
+def _links(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Multiply two sets of a tile's rows, and give the pairs that reach the threshold as a 2 x E array."""
+    shingles, sizes = tile["shingles"].combine_chunks(), tile["size"].to_numpy()
     overlaps = overlap_counts(*ragged(shingles.take(left)), *ragged(shingles.take(right)))
     needed = (sizes[left, None] + sizes[right]) * threshold.numerator
     at_left, at_right = np.nonzero(overlaps * (threshold.numerator + threshold.denominator) >= needed)
-    ends = np.array([left[at_left], right[at_right]])
-    if blocks[left[0]] == blocks[right[0]]:
+    return np.array([left[at_left], right[at_right]])
+
+
+def _group_block(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The rows that reach the guest take its number as label and group. The others stay with their anchor."""
+    rows, anchors, blocks, is_guest = map(np.asarray, tile.select(["row", "anchor", "blocks", "is_guest"]))
+    everyone, guest = np.arange(len(tile)), is_guest.argmax()
+    roots = lowest_reachable(_links(tile, everyone, everyone, threshold), len(tile))
+    follows = roots == roots[guest]
+    labels, groups = (np.where(follows, rows[guest], otherwise) for otherwise in (rows[roots], anchors))
+    is_open = ~follows & (blocks > 1)
+    return pa.table({"row": rows, "label": labels, "group": groups, "is_open": is_open}).filter(~is_guest)
+
+
+def _link_blocks(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Multiply the two blocks of a tile, or its only block with itself."""
+    tile = tile.sort_by("label")
+    rows, labels, copies, blocks = map(np.asarray, tile.select(["row", "label", "copies", "block"]))
+    ends = _links(tile, np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max()), threshold)
+    if blocks.min() == blocks.max():
         ends = ends[:, ends[0] < ends[1]]
     links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
-    roots, is_linked = docs[lowest_reachable(ends, len(tile))], links > 0
-    return pa.table({"row": rows[is_linked], "root": roots[is_linked], "links": links[is_linked]})
-
-
-def overlap_counts(
-    left: np.ndarray, left_offsets: np.ndarray, right: np.ndarray, right_offsets: np.ndarray
-) -> np.ndarray:
-    """The product L·Rᵀ of two sparse 0/1 matrices, each given as the distinct column ids of its rows.
-
-    Rare columns add their few products one by one. Frequent ones go through dense panels of bounded size.
-    """
-    names, columns = np.unique(np.concatenate([left, right]), return_inverse=True)
-    (left_rows, left_starts), (right_rows, right_starts) = (
-        _by_column(side, offsets, len(names))
-        for side, offsets in zip(np.split(columns, [len(left)]), (left_offsets, right_offsets))
-    )
-    height, breadth = len(left_offsets) - 1, len(right_offsets) - 1
-    left_counts, right_counts = np.diff(left_starts), np.diff(right_starts)
-    products, overlaps = left_counts * right_counts, np.zeros((height, breadth), np.int64)
-    is_dense = products > _DENSE_SHARE * height * breadth
-
-    dense, panel_width = np.flatnonzero(is_dense), _CELLS_AT_ONCE // max(height, breadth) + 1
-    for panel in np.split(dense, range(panel_width, len(dense), panel_width)):
-        ours, theirs = _panel(left_rows, left_starts, panel, height), _panel(right_rows, right_starts, panel, breadth)
-        overlaps += (ours.T @ theirs).astype(np.int64)
-
-    sparse = np.flatnonzero((products > 0) & ~is_dense)
-    for run in np.split(sparse, np.flatnonzero(np.diff(np.cumsum(products[sparse]) // _CELLS_AT_ONCE)) + 1):
-        column = np.repeat(run, products[run])
-        ours, theirs = np.divmod(ranges(0, products[run]), right_counts[column])
-        np.add.at(overlaps, (left_rows[left_starts[column] + ours], right_rows[right_starts[column] + theirs]), 1)
-    return overlaps
-
-
-def _by_column(columns: np.ndarray, offsets: np.ndarray, column_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Transpose a sparse matrix: the rows of each column, and their offsets."""
-    return owners(offsets)[np.argsort(columns)], offsets_of(np.bincount(columns, minlength=column_count))
-
-
-def _panel(rows: np.ndarray, starts: np.ndarray, columns: np.ndarray, row_count: int) -> np.ndarray:
-    counts = starts[columns + 1] - starts[columns]
-    panel = np.zeros((len(columns), row_count), np.float32)
-    panel[np.repeat(np.arange(len(columns)), counts), rows[ranges(starts[columns], counts)]] = 1
-    return panel
-
-
-def _label_sets(sets: DataFrame, links: DataFrame, work: Scratch) -> Kept:
-    """Each distinct set's component and links. Only rows with different roots in different products add an edge."""
-    totals = [F.min("root").alias("root"), F.collect_set("root").alias("roots"), F.sum("links").alias("links")]
-    linked = settle(work, links.groupBy("row").agg(*totals)).rows
-    merged = connected_components(linked.select("root", F.explode("roots")), work)
-    roots = settle(work, with_component(linked.groupBy("root").count(), "root", merged))
-    labels = look_up(linked.drop("roots"), roots, ["root"], "count")
-    return settle(
-        work,
-        sets.join(labels, "row", "left").select(
-            *_SET,
-            "copies",
-            F.coalesce("component", "first_doc").alias("component_id"),
-            F.expr("copies - 1 + coalesce(links, 0) AS n_links"),
-        ),
-    )
+    reaches = labels[lowest_reachable(ends, len(tile))]
+    return pa.table({"row": rows, "label": labels, "reaches": reaches, "links": links}).filter(links > 0)
+
+
+def _label_sets(sets: DataFrame, groups: DataFrame, links: DataFrame, work: Scratch) -> Kept:
+    """Each distinct set's component and counted links. The graph has a node per label, not per row."""
+    totals = links.groupBy("row").agg(F.sum("links").alias("links"))
+    joined = sets.drop("shingles").join(groups.select("row", "label"), "row", "left").join(totals, "row", "left")
+    labelled = settle(work, joined.withColumn("label", F.coalesce("label", "row"))).rows
+    labels = labelled.groupBy("label").agg(F.min("first_doc").alias("lowest"), F.count("*").alias("count"))
+    # A label is the number of a row, which may itself have followed another leader.
+    leaders = labelled.join(labels.select(F.col("label").alias("row")), "row", "left_semi").select("row", "label")
+    components = connected_components(links.select("label", "reaches").union(leaders), work)
+    merged = with_component(labels, "label", components)
+    names = merged.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    named = _look_up(labelled, settle(work, merged.join(names, "component")), ["label"], "count")
+    return settle(work, named.selectExpr(*_SET, "copies", "component_id", "copies - 1 + coalesce(links, 0) AS n_links"))
