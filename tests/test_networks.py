@@ -212,6 +212,18 @@ def test_a_report_with_one_actor_joins_only_the_larger_of_two_incidents(spark, s
     assert [incident for _, incident in tuples(linked, "event_id", "incident_id")] == [0, 1, 1, 1, 4]
 
 
+@pytest.mark.parametrize(
+    ("query", "table"), [(news.incident_linking, "feed_rows"), (news.reported_incidents, "report_rows")]
+)
+def test_the_incidents_of_the_sample_hold_every_event_once(spark, samples, query, table):
+    data_dir = str(samples / "sf0.001")
+    events = by_sql(data_dir, f"WITH {definitions.cleaned(table)} SELECT DISTINCT event_id FROM cleaned")
+    linked = rows_of(query(spark, data_dir))
+    assert sorted(row["event_id"] for row in linked) == sorted(row["event_id"] for row in events)
+    sizes = {row["incident_id"]: row["incident_events"] for row in linked}
+    assert sizes == Counter(row["incident_id"] for row in linked)
+
+
 def test_hotspots_join_at_corners_and_do_not_wrap(spark, scratch):
     dense = [(-0.25, 0.25), (0.25, -0.25), (0.75, -0.25), (1.75, -0.25), (179.9, 0), (-179.9, 0)]
     points = [*dense, *dense, (1.25, -0.25), (181, 0)]
