@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, made_up_words, plan_of, runs_python, words_of, written_plans
+from tremorline.llm import line_dedup
 from tremorline.llm.line_dedup import remove_repeated_lines
 
 
@@ -50,6 +51,19 @@ def test_the_threshold_counts_and_removed_lines_still_match(spark, scratch):
     assert plans and not any(runs_python(plan) or "Cartesian" in plan or "NestedLoop" in plan for plan in plans)
 
 
+def test_lines_that_merely_share_a_template_never_meet(spark, scratch, monkeypatch):
+    texts = [f"posted by user{number} early on monday" for number in range(3000)]
+    meetings, verify = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        meetings.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    assert cleaned(documents(spark, enumerate(texts)), scratch) == [(text, 1, 0) for text in texts]
+    assert meetings == [len(texts), 0]
+
+
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark, scratch):
     long_text = "\n".join(f"line{number % 20_000}" for number in range(30_000))
     rows = [(None, "same\nnameless"), (5, "same"), (5, "same"), (6, "one"), (6, "two\nsame"), (7, long_text)]

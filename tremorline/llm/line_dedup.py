@@ -9,7 +9,8 @@ A line needs only one earlier match, so the pairs of a large family are never li
 1. Equal lines collapse into their first, by aggregation.
 2. A semi-join keeps the prefix words that have any candidate at all, and stops at the first that it finds.
 3. Each line is verified against the earliest line with one of its prefix words. That settles nearly all of a family.
-4. Only the lines that are still unmatched are joined with all their candidates.
+4. Only the lines that are still unmatched are joined with all their candidates. The length and positional filters
+   are applied to whole size classes first, so lines that merely share a template never meet.
 
 Everything here is a built-in Spark expression.
 """
@@ -98,14 +99,11 @@ def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -
     suspects = settle(work, _suspects(worded, postings)).rows
     placed = postings.join(suspects.drop("words"), "line")
     entry = F.struct("place", *placed.drop("token", "place").columns)
-    entries = settle(work, placed.select("token", entry.alias("entry"))).rows
+    entries = settle(work, placed.select("token", entry.alias("ours"))).rows
 
-    leaders = entries.groupBy("token").agg(F.min("entry").alias("theirs"))
-    with_leaders = _candidates(leaders, entries.toDF("token", "ours"), salts, threshold)
-    settled = settle(work, _verified(with_leaders, suspects, threshold)).rows
-    unsettled = entries.join(settled, F.col("entry.line") == F.col("line"), "left_anti")
-    with_all = _candidates(unsettled.toDF("token", "ours"), entries.toDF("token", "theirs"), salts, threshold)
-    return settled.union(_verified(with_all, suspects, threshold))
+    settled = settle(work, _verified(_with_leaders(entries, salts), suspects, threshold)).rows
+    unsettled = entries.join(settled, F.col("ours.line") == F.col("line"), "left_anti")
+    return settled.union(_verified(_with_fitting_sizes(unsettled, entries, salts), suspects, threshold))
 
 
 def _bucket(word: Column) -> Column:
@@ -207,28 +205,36 @@ def _suspects(lines: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(few: DataFrame, many: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
-    """The distinct pairs of a `line` and an earlier `other` that share a token and pass the filters.
+def _salted_join(few: DataFrame, many: DataFrame, entry: str, keys: list[str], salts: Column) -> DataFrame:
+    """Deal a crowded token's rows of `many`, by the line of their `entry`, over several tasks that `few` all visit."""
+    dealt = many.withColumn("salt", F.pmod(F.hash(f"{entry}.line"), salts))
+    return few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).join(dealt, [*keys, "salt"])
 
-    One side has the entries `ours` and the other `theirs`. A crowded token's entries of `many` are dealt over
-    several tasks, and those of `few` visit each.
-    """
-    dealt = many.withColumn("salt", F.pmod(F.hash(F.col(many.columns[1])["line"]), salts))
-    visiting = few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return (
-        visiting.join(dealt, ["token", "salt"])
-        .where(_may_match(threshold, wide=True) & (F.col("theirs.place") < F.col("ours.place")))
-        .selectExpr("ours.line", "theirs.line AS other")
-        .distinct()
-    )
+
+def _with_leaders(entries: DataFrame, salts: Column) -> DataFrame:
+    """Pair each entry with that of the earliest line that has its token."""
+    leaders = entries.groupBy("token").agg(F.min("ours").alias("theirs"))
+    return _salted_join(leaders, entries, "ours", ["token"], salts)
+
+
+def _with_fitting_sizes(probes: DataFrame, entries: DataFrame, salts: Column) -> DataFrame:
+    """Pair each probe with its token's entries of all the sizes among which it may have an earlier match."""
+    sized = entries.selectExpr("token", "ours.size", "ours AS theirs")
+    extremes = F.max("theirs.reach").alias("reach"), F.min("theirs.place").alias("first")
+    fitting = _salted_join(sized.groupBy("token", "size").agg(*extremes), probes, "ours", ["token"], salts)
+    fitting = fitting.where("size <= ours.reach AND ours.size <= reach AND first < ours.place")
+    return _salted_join(fitting, sized, "theirs", ["token", "size"], salts)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `line` whose words really reach the threshold with those of some `other`."""
+    """Each `line` of the entries `ours` whose words reach the threshold with those of an earlier `theirs`."""
+    candidates = pairs.where(_may_match(threshold, wide=True) & (F.col("theirs.place") < F.col("ours.place")))
     texts = suspects.select("line", "words")
     ours, theirs = (F.array_distinct(F.split(words, " ")) for words in ("words", "other_words"))
     sets = (
-        pairs.join(texts.toDF("other", "other_words"), "other")
+        candidates.selectExpr("ours.line", "theirs.line AS other")
+        .distinct()
+        .join(texts.toDF("other", "other_words"), "other")
         .join(texts, "line")
         .select("line", ours.alias("ours"), theirs.alias("theirs"))
     )
