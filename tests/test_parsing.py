@@ -48,6 +48,7 @@ def test_whole_numbers(spark):
         "7." + "0" * 50: 7,
     }
     malformed = ["14.5", "9223372036854775808", "9007199254740993.5", "1e19", "1e-30", "1e999999999", "14d", "--", None]
+    malformed += ["1e-400", "9.99999999999999999999", "7." + "0" * 50 + "1"]
     expected = valid | dict.fromkeys(malformed)
     assert evaluate(spark, parse_whole_number("text"), expected) == expected
 
@@ -57,7 +58,7 @@ def test_random_text_is_parsed_as_python_would(spark):
     texts = {"".join(generator.choices("0011459..eE+- d", k=generator.randint(1, 7))) for _ in range(20_000)}
     numeric = {text for text in texts if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text)}
     finite = {text for text in numeric if math.isfinite(float(text))}
-    whole = {text for text in finite if float(text).is_integer() and abs(float(text)) < 2**63}
+    whole = {text for text in finite if abs(float(text)) < 2**63 and Decimal(text) == int(Decimal(text))}
     nothing = dict.fromkeys(texts)
     assert evaluate(spark, parse_number("text"), texts) == nothing | {text: float(text) for text in finite}
     assert evaluate(spark, parse_whole_number("text"), texts) == nothing | {text: int(Decimal(text)) for text in whole}

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Spark's own casts also accept "2f", "NaN" and "Infinity", so the syntax is checked first.
 _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _PLAIN_INTEGER = r"^\d{1,18}+\z"
+_NOT_ZERO = r"^[^1-9eE]*+[1-9]"
+# No 64-bit integer has over 19 significant digits, and a cast would round the further ones away.
+_SHORT_NUMBER = rf"(?!{_NOT_ZERO}(?:\.?+\d){{18}}[0.]*+[1-9]){_NUMBER}"
 
 
 def parse_number(field: str) -> Column:
@@ -23,7 +26,7 @@ def parse_whole_number(field: str) -> Column:
     exact = f"try_cast({field} AS decimal(38, 19))"
     return F.expr(f"""
         CASE WHEN {field} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({field} AS bigint)
-             WHEN {field} NOT RLIKE r'{_NUMBER}' OR {rough} % 1 != 0 THEN NULL
-             WHEN {rough} = 0 THEN 0
+             WHEN {field} NOT RLIKE r'{_SHORT_NUMBER}' OR {rough} % 1 != 0 THEN NULL
+             WHEN {rough} = 0 THEN if({field} RLIKE r'{_NOT_ZERO}', NULL, 0)
              WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
         END""")
