@@ -19,6 +19,7 @@ from tremorline.operators.ordering import spread
 from tremorline.scratch import Keeper, Scratch
 from tremorline.sources.boundaries import ring_edges
 
+CELL_DEGREES = 1.0
 # Cells and edges together, at roughly 60 bytes each.
 MAX_BROADCAST_ENTRIES = 3_000_000
 # Distances that differ by less than this many degrees count as equal.
@@ -68,7 +69,7 @@ class CountryIndex(_CellTable):
 
     _CONTAINING = f"filter(polygons, p -> (p.east_crossings + {ray_crossings('lon', 'lat', 'p.edges')}) % 2 = 1)"
 
-    def __init__(self, boundaries: DataFrame, scratch: Keeper, cell_size: float = 1.0):
+    def __init__(self, boundaries: DataFrame, scratch: Keeper, cell_size: float = CELL_DEGREES):
         self._size = cell_size
         cells = self._fill_inland(self._border_cells(boundaries))
         super().__init__(cells, "size(polygons) + size(flatten(polygons.edges))", scratch)

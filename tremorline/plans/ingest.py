@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorline.errors import EmptyInputError
 from tremorline.operators.cleaning import TYPED_FIELDS, rejection_reason, typed_records
-from tremorline.operators.locating import CountryIndex
+from tremorline.operators.locating import CELL_DEGREES, CountryIndex
 from tremorline.operators.merging import collapse_versions
 from tremorline.scratch import Scratch
 from tremorline.session import concurrently
@@ -55,7 +55,7 @@ def load_countries(store: Store, boundaries_path: str) -> CountryIndex:
         EmptyInputError: If the file has no valid shape.
     """
     checksums = store.spark.read.format("binaryFile").load(boundaries_path).select(F.md5("content")).collect()
-    cache = Cache(store.country_index, " ".join(sorted(checksum for (checksum,) in checksums)))
+    cache = Cache(store.country_index, repr([CELL_DEGREES, *sorted(checksum for (checksum,) in checksums)]))
     countries = CountryIndex(valid_boundaries(read_geojson(store.spark, boundaries_path)), cache)
     if countries.is_empty:
         raise EmptyInputError(NO_VALID_SHAPE)
@@ -112,7 +112,7 @@ def ingest(store: Store, feed: Feed, settings: RunSettings) -> Merge:
     """Merge the newest slots of the feed into the log. Runs may overlap freely: a repeat changes nothing.
 
     Raises:
-        EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
+        EmptyInputError: If there is no valid shape or no listed file. No table is then changed.
     """
     source = _OpenFeed(store, feed, settings.run_size)
     return merge_unpacked(store, source.unpack(source.batches[0]), source.countries, settings)
@@ -122,7 +122,7 @@ def rebuild(store: Store, feed: Feed, settings: RunSettings) -> None:
     """Replace the log, labels and summary with what the newest slots of the feed hold.
 
     Raises:
-        EmptyInputError: If there is no valid shape or no listed file. The store is then untouched.
+        EmptyInputError: If there is no valid shape or no listed file. No table is then changed.
     """
     source = _OpenFeed(store, feed, replace(settings, rebuild=True).run_size)
     with take_delivery(store, source.unpack(source.batches[0]), source.countries, settings.root_codes) as delivery:
