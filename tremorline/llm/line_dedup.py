@@ -15,6 +15,7 @@ A line needs only one earlier match, so the pairs of a large family are never li
 Everything here is a built-in Spark expression.
 """
 
+import math
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -30,7 +31,8 @@ SIMILARITY = 0.8
 # Words are counted in this many hash buckets, so the table that orders them takes 1 MB for any corpus.
 # Words of one bucket look more frequent than they are, which may cost candidates but never a match.
 _RARITY_BUCKETS = 2**20
-_BUCKETS_PER_ROW = 2**10
+# Counting this many buckets in one row leaves few enough rows for the aggregate's fastest hash table.
+_BUCKETS_PER_ROW = 16
 # A word's code has its frequency level, twice the binary logarithm of its count, above this many bits of its hash.
 _HASH_BITS = 56
 _WIDE_BITMAP_LONGS = 16
@@ -93,9 +95,10 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
 def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -> DataFrame:
     worded = lines.rows.where(F.col("words").isNotNull())
     partitions = int(worded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = _salts(lines_per_task=lines.row_count / partitions + 1, limit=partitions)
+    lines_per_task = lines.row_count / partitions + 1
+    salts = _salts(lines_per_task, limit=partitions)
 
-    postings = settle(work, _postings_with_candidates(_postings(worded, threshold), salts, threshold)).rows
+    postings = settle(work, _postings_with_candidates(_postings(worded, threshold), lines_per_task, threshold)).rows
     suspects = settle(work, _suspects(worded, postings)).rows
     placed = postings.join(suspects.drop("words"), "line")
     entry = F.struct("place", *placed.drop("token", "place").columns)
@@ -115,15 +118,17 @@ def _frequency_levels(lines: DataFrame) -> Column:
 
     It is a subquery and not a literal, which would be spelled out in every description of the plan.
     """
-
-    def in_order(position: str, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
-
     occurrences = lines.select(F.explode(F.split("words", " ")).alias("word")).select(_bucket(F.col("word")))
-    counts = lines.sparkSession.range(_RARITY_BUCKETS).union(occurrences).groupBy("id").count()
-    level = F.floor(2 * F.log2("count")).cast("byte")
-    parts = counts.groupBy(F.floor(F.col("id") / _BUCKETS_PER_ROW).alias("part")).agg(in_order("id", level).alias("levels"))
-    return parts.agg(F.flatten(in_order("part", F.col("levels")))).scalar()
+    counts = [F.expr(f"count(*) FILTER (WHERE slot = {slot})") for slot in range(_BUCKETS_PER_ROW)]
+    return (
+        lines.sparkSession.range(0, _RARITY_BUCKETS, _BUCKETS_PER_ROW, numPartitions=1)
+        .union(occurrences)
+        .selectExpr(f"id DIV {_BUCKETS_PER_ROW} AS part", f"id % {_BUCKETS_PER_ROW} AS slot")
+        .groupBy("part")
+        .agg(F.array(*(F.floor(2 * F.log2(count + 1)).cast("byte") for count in counts)).alias("levels"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"]))
+        .scalar()
+    )
 
 
 def _parity(codes: str, part: int, parts: int) -> Column:
@@ -184,12 +189,21 @@ def _may_match(threshold: Fraction, wide: bool = False) -> Column:
     return F.expr(" AND ".join(filters))
 
 
-def _postings_with_candidates(postings: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
-    """The postings that pass the filters with some other line. Those of crowded tokens pass without meeting."""
-    meeting = postings.withColumn("meeting", F.when(salts > 1, F.coalesce("line", F.lit(0))).otherwise(-1))
-    same_meeting = F.expr("ours.token = theirs.token AND ours.meeting = theirs.meeting")
-    passes = (F.col("ours.meeting") >= 0) | (_may_match(threshold) & F.expr("ours.line != theirs.line"))
-    return meeting.alias("ours").join(meeting.alias("theirs"), same_meeting & passes, "left_semi").drop("meeting")
+def _postings_with_candidates(postings: DataFrame, lines_per_task: float, threshold: Fraction) -> DataFrame:
+    """The postings that pass the filters with some other line. Those of crowded tokens pass without meeting.
+
+    Mixing its line into a crowded token scatters it and keeps its level; doing so again restores it. The join thus
+    has a single integer key, which Spark sorts by radix.
+    """
+    first_crowded = int(2 * math.log2(lines_per_task)) << _HASH_BITS
+    mixed_in = F.when(F.col("token") >= first_crowded, F.coalesce("line", F.lit(0))).otherwise(0)
+    scattered = postings.withColumn("token", F.col("token").bitwiseXOR(mixed_in))
+    passes = (_may_match(threshold) & F.expr("ours.line != theirs.line")) | (F.col("ours.token") >= first_crowded)
+    return (
+        scattered.alias("ours")
+        .join(scattered.alias("theirs"), F.expr("ours.token = theirs.token") & passes, "left_semi")
+        .withColumn("token", F.col("token").bitwiseXOR(mixed_in))
+    )
 
 
 def _suspects(lines: DataFrame, postings: DataFrame) -> DataFrame:
