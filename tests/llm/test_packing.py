@@ -32,7 +32,8 @@ def test_the_knapsack_finds_the_dearest_configuration(seed):
     lengths = np.sort(draw.choice(np.arange(3, 60), 8, replace=False))
     prices, best = lengths * draw.uniform(0.8, 1.2, 8), [0.0]
     for room in range(1, 101):
-        best.append(max((best[room - length] + price for length, price in zip(lengths, prices) if length <= room), default=0))
+        options = [best[room - length] + price for length, price in zip(lengths, prices) if length <= room]
+        best.append(max(options, default=0))
     chosen = list(dearest_configuration(lengths, prices, 100))
     assert lengths[chosen].sum() <= 100 and prices[chosen].sum() == pytest.approx(best[100])
 
@@ -58,6 +59,7 @@ def test_document_lengths_fill_sequences_almost_completely(pieces):
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     long_text = " ".join(made_up_words(random.Random(0), 30_000))
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "It's <|endoftext|>x e\u0301 \u0301e", long_text]
+    texts.append("<|ENDOFTEXT|>. IT'S, ΟΔΟΣ. J\u030c, İ.,. a.b, .,. É!. 1., 'Ll")
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(name))), []
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -86,10 +88,12 @@ def test_every_piece_is_found_at_its_place_under_any_partitioning(spark, scratch
 
 
 def test_no_documents_give_no_pieces(spark, scratch):
-    assert pack(cut_into_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), end_id=1), scratch).collect() == []
+    pieces = cut_into_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), end_id=1)
+    assert pack(pieces, scratch).collect() == []
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark, scratch):
-    pieces = spark.createDataFrame([(1, 0, 0, 65), (2, 0, 0, None)], "doc_id long, piece int, ids_crc32 long, length long")
+    layout = "doc_id long, piece int, ids_crc32 long, length long"
+    pieces = spark.createDataFrame([(1, 0, 0, 65), (2, 0, 0, None)], layout)
     with pytest.raises(ValueError, match="2 pieces"):
         pack(pieces, scratch, capacity=64)

@@ -1,8 +1,10 @@
 """Tokenising documents with a `tokenizers` file and cutting them into pieces that fit a training sequence."""
 
+import os
 import zlib
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +13,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tremorline.llm.arrays import list_column, offsets_of, ranges, slices
+from tremorline.llm.arrays import in_slices, list_column, offsets_of, ragged, ranges, slices
 from tremorline.llm.corpus import valid_text
 
 SEQUENCE_TOKENS = 4096
 
 # The distinct words of this much text are tokenised once.
-_VOCABULARY_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 128
+_VOCABULARY_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 256
 # Stands between the words of one call. It is a control character, so hardly any word ends in its token.
 _DIVIDER = "\x01"
+_PROBE = f" Words,\tand\nMORE\r\n words.\v{_DIVIDER}\f'S 12 3 . Ünd,. "
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def cut_into_pieces(
@@ -36,15 +41,13 @@ def cut_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encode = _fastest_encoder(definition.value)
         for batch in batches:
             for part in (batch[run] for run in slices(batch["text"], _VOCABULARY_BYTES)):
-                for rows, ids, offsets in _tokenise(part["text"], tokenizer):
-                    ended = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                    pieces = _pieces(part["doc_id"][rows], *ended, capacity)
-                    yield pieces if with_ids else pieces.drop_columns("ids")
+                ids, offsets = ragged(encode(part["text"]))
+                ended = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                pieces = _pieces(part["doc_id"], *ended, capacity)
+                yield pieces if with_ids else pieces.drop_columns("ids")
 
     layout = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(docs["doc_id"].cast("long"), valid_text("text").alias("text")).mapInArrow(cut, layout)
@@ -67,52 +70,63 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: i
     )
 
 
-def _tokenise(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """The ids and offsets of one slice of rows after another.
+def _fastest_encoder(definition: str) -> Encoder:
+    """From texts to lists of ids, by the quickest way that gives a probe the same ids as the plain one does.
 
-    If the tokenizer drops the white space between words, a text's ids are those of its words. Each distinct word
-    is then tokenised only once, which is several times faster.
+    If the tokenizer drops the white space between words, each distinct word needs tokenising only once. If it
+    also ignores case and splits off punctuation, "Word" and "word," are not even distinct.
     """
-    if not _drops_white_space(tokenizer):
-        yield from ((rows, *_encode_each(texts[rows].to_pylist(), tokenizer)) for rows in slices(texts))
-        return
-    words = pc.ascii_split_whitespace(texts)
-    word_offsets, words = offsets_of(words.value_lengths().to_numpy()), words.flatten().dictionary_encode()
-    spellings, spelling_offsets = _encode_words(words.dictionary, tokenizer)
-    entries, token_counts = words.indices.to_numpy(), np.diff(spelling_offsets)
-    for rows in slices(texts):
-        bounds = word_offsets[rows.start : rows.stop + 1]
-        used = entries[bounds[0] : bounds[-1]]
-        counts = token_counts[used]
-        yield rows, spellings[ranges(spelling_offsets[used], counts)], offsets_of(counts)[bounds - bounds[0]]
-
+    # A task has one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-def _encode(text: str, tokenizer: Tokenizer) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    plain, packed = (partial(in_slices, partial(way, tokenizer=tokenizer)) for way in (_encode_each, _encode_words))
+    if len(_encode(_DIVIDER, tokenizer)) != 1:
+        return plain
+    by_word = partial(_encode_by_word, encode=packed)
+    by_bare_word = partial(_encode_by_word, encode=lambda words: by_word(_bare(words)))
+    probe = pa.array([_PROBE])
+    return next(encode for encode in (by_bare_word, by_word, plain) if encode(probe).equals(plain(probe)))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = f" Words,\tand\nmore\r\n words\v{_DIVIDER}\f12 3 . "
-    by_word = [token for word in probe.split() for token in _encode(word, tokenizer)]
-    return by_word == _encode(probe, tokenizer) and len(_encode(_DIVIDER, tokenizer)) == 1
+def _encode(text: str, tokenizer: Tokenizer) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.int32)
 
 
-def _encode_each(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [_encode(text, tokenizer) for text in texts]
-    return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([len(ids) for ids in encoded])
+def _encode_each(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    return pa.array([_encode(text, tokenizer) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     """Like `_encode_each`, but with many words to a call, unless one of them holds the divider's token itself."""
-    (divider,), spellings, counts = _encode(_DIVIDER, tokenizer), [], []
-    for group in chain.from_iterable(batched(words[run].to_pylist(), _WORDS_PER_CALL) for run in slices(words)):
-        ids = np.array(_encode(f" {_DIVIDER} ".join(group), tokenizer), np.int32)
+    (divider,), encoded = _encode(_DIVIDER, tokenizer), []
+    for group in batched(words.to_pylist(), _WORDS_PER_CALL):
+        ids = _encode(f" {_DIVIDER} ".join(group), tokenizer)
         dividers = np.flatnonzero(ids == divider)
         if len(dividers) == len(group) - 1:
-            ids, lengths = np.delete(ids, dividers), np.diff(dividers, prepend=-1, append=len(ids)) - 1
+            lengths = np.diff(dividers, prepend=-1, append=len(ids)) - 1
+            encoded.append(list_column(np.delete(ids, dividers), offsets_of(lengths)))
         else:
-            ids, offsets = _encode_each(group, tokenizer)
-            lengths = np.diff(offsets)
-        spellings.append(ids)
-        counts.append(lengths)
-    return np.concatenate(spellings), offsets_of(np.concatenate(counts))
+            encoded.append(_encode_each(pa.array(group), tokenizer))
+    return pa.concat_arrays(encoded)
+
+
+def _encode_by_word(texts: pa.Array, encode: Encoder) -> pa.Array:
+    split = pc.ascii_split_whitespace(texts)
+    word_offsets, words = offsets_of(split.value_lengths().to_numpy()), split.flatten().dictionary_encode()
+    spelled = encode(words.dictionary).take(words.indices)
+    return list_column(spelled.flatten(), spelled.offsets.to_numpy()[word_offsets])
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    """Words of letters with A to Z in lower case, and a space before any full stops and commas. Others stay.
+
+    The last letter must be one of a to z, since a tokenizer may turn another into a letter and a combining mark.
+    """
+    stems = pc.ascii_rtrim(words, ".,")
+    endings = pc.struct_field(pc.extract_regex(words, "[a-zA-Z](?P<ending>[.,]*)$"), "ending")
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), endings, pa.scalar(" ", words.type))
+    return pc.if_else(pc.utf8_is_alpha(stems), pc.coalesce(apart, words), words)
