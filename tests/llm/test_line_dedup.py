@@ -49,6 +49,7 @@ def test_the_threshold_counts_and_removed_lines_still_match(spark, scratch):
         found = cleaned(documents(spark, enumerate(texts)), scratch)
     assert found == [(texts[0], 3, 0), ("\nq r s t", 3, 1), ("A B C D", 2, 1)]
     assert plans and not any(runs_python(plan) or "Cartesian" in plan or "NestedLoop" in plan for plan in plans)
+    assert not any("] AS levels" in plan for plan in plans), "the rarity table must not be copied into every row"
 
 
 def test_lines_that_merely_share_a_template_never_meet(spark, scratch, monkeypatch):
