@@ -28,9 +28,11 @@ from tremorline.scratch import Kept, Scratch
 
 SIMILARITY = 0.8
 
-# Words are counted in this many hash buckets, so the table that orders them takes 1 MB for any corpus.
+# Words are counted in hash buckets, a byte each in the table that orders them. It grows with the corpus up to 4 MB.
 # Words of one bucket look more frequent than they are, which may cost candidates but never a match.
-_RARITY_BUCKETS = 2**20
+_LINES_PER_BUCKET = 8
+_MIN_BUCKETS = 2**16
+_MAX_BUCKETS = 2**22
 # Counting this many buckets in one row leaves few enough rows for the aggregate's fastest hash table.
 _BUCKETS_PER_ROW = 16
 # A word's code has its frequency level, twice the binary logarithm of its count, above this many bits of its hash.
@@ -97,8 +99,10 @@ def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -
     partitions = int(worded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines_per_task = lines.row_count / partitions + 1
     salts = _salts(lines_per_task, limit=partitions)
+    buckets = min(max(2 ** (lines.row_count // _LINES_PER_BUCKET).bit_length(), _MIN_BUCKETS), _MAX_BUCKETS)
 
-    postings = settle(work, _postings_with_candidates(_postings(worded, threshold), lines_per_task, threshold)).rows
+    postings = _postings(worded, buckets, threshold)
+    postings = settle(work, _postings_with_candidates(postings, lines_per_task, threshold)).rows
     suspects = settle(work, _suspects(worded, postings)).rows
     placed = postings.join(suspects.drop("words"), "line")
     entry = F.struct("place", *placed.drop("token", "place").columns)
@@ -109,19 +113,19 @@ def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -
     return settled.union(_verified(_with_fitting_sizes(unsettled, entries, salts), suspects, threshold))
 
 
-def _bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(_RARITY_BUCKETS - 1)
+def _bucket(word: Column | str, buckets: int) -> Column:
+    return F.hash(word).bitwiseAND(buckets - 1)
 
 
-def _frequency_levels(lines: DataFrame) -> Column:
+def _frequency_levels(lines: DataFrame, buckets: int) -> Column:
     """The frequency level of every bucket of words, counted over all distinct lines, as an array of bytes.
 
     It is a subquery and not a literal, which would be spelled out in every description of the plan.
     """
-    occurrences = lines.select(F.explode(F.split("words", " ")).alias("word")).select(_bucket(F.col("word")))
+    occurrences = lines.select(F.explode(F.split("words", " ")).alias("word")).select(_bucket("word", buckets))
     counts = [F.expr(f"count(*) FILTER (WHERE slot = {slot})") for slot in range(_BUCKETS_PER_ROW)]
     return (
-        lines.sparkSession.range(0, _RARITY_BUCKETS, _BUCKETS_PER_ROW, numPartitions=1)
+        lines.sparkSession.range(0, buckets, _BUCKETS_PER_ROW, numPartitions=1)
         .union(occurrences)
         .selectExpr(f"id DIV {_BUCKETS_PER_ROW} AS part", f"id % {_BUCKETS_PER_ROW} AS slot")
         .groupBy("part")
@@ -133,19 +137,17 @@ def _frequency_levels(lines: DataFrame) -> Column:
 
 def _parity(codes: str, part: int, parts: int) -> Column:
     """One of the longs of a bitmap in which every word of a line flips one bit."""
+    single_bits = ", ".join(f"shiftleft(1L, {bit})" for bit in range(64))
+    before, after = (f"array_repeat(0L, {64 * longs})" for longs in (part, parts - 1 - part))
+    flips = F.expr(f"concat({before}, array({single_bits}), {after})")
+    return F.aggregate(codes, F.expr("0L"), lambda bits, code: bits.bitwiseXOR(flips[code.bitwiseAND(64 * parts - 1)]))
 
-    def flip(bits: Column, code: Column) -> Column:
-        is_here = F.lit(1) if parts == 1 else code.bitwiseAND(64 * (parts - 1)) == 64 * part
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_here.cast("long"), code.bitwiseAND(63).cast("int")))
 
-    return F.aggregate(codes, F.lit(0).cast("long"), flip)
-
-
-def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _postings(lines: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
     """One row for each `token` of each line's prefix. `reach` is the largest line that it can be the first match of."""
 
     def code(word: Column) -> Column:
-        level = F.coalesce(F.get("levels", _bucket(word)).cast("long"), F.lit(0))
+        level = F.coalesce(F.get("levels", _bucket(word, buckets)).cast("long"), F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
     codes = F.sort_array(F.array_distinct(F.transform(F.split("words", " "), code)))
@@ -153,15 +155,15 @@ def _postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     # The outer generator and the columns without nulls leave Catalyst no filter to push below the ordering,
     # which would then be computed again for each.
     return (
-        lines.withColumn("levels", _frequency_levels(lines))
+        lines.withColumn("levels", _frequency_levels(lines, buckets))
         .select("line", codes.alias("codes"))
-        .withColumns({"size": F.size("codes"), "folded": _parity("codes", 0, 1), "bits1": _parity("codes", 1, 2)})
+        .withColumns({"size": F.size("codes"), "bits0": _parity("codes", 0, 2), "bits1": _parity("codes", 1, 2)})
         .withColumn("prefix", F.slice("codes", 1, size - min_overlap(size, threshold) + 1))
         .select("*", F.posexplode_outer("prefix").alias("position", "token"))
         .select(
             "line",
             size,
-            F.col("folded").bitwiseXOR(F.col("bits1")).alias("bits0"),
+            "bits0",
             "bits1",
             F.coalesce("token", F.lit(0)).alias("token"),
             F.coalesce(largest_partner(size, size - position, threshold), F.lit(0)).alias("reach"),
@@ -183,7 +185,8 @@ def _may_match(threshold: Fraction, wide: bool = False) -> Column:
         spare, total = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
         return f"({distance}) * {total}L <= (ours.size + theirs.size) * {spare}L"
 
-    filters = ["theirs.size <= ours.reach", "ours.size <= theirs.reach", few_enough(["bits0", "bits1"])]
+    # The bitmaps go first because they nearly always refuse, which a processor can predict.
+    filters = [few_enough(["bits0", "bits1"]), "theirs.size <= ours.reach", "ours.size <= theirs.reach"]
     if wide:
         filters.append(f"coalesce({few_enough([f'wide_bits[{part}]' for part in range(_WIDE_BITMAP_LONGS)])}, true)")
     return F.expr(" AND ".join(filters))
