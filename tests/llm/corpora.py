@@ -2,14 +2,16 @@
 
 import random
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorline import scratch
+from tremorline.llm.byte_bpe import ByteBPE
 
 Document = tuple[int | None, str | None]
 
@@ -51,6 +53,13 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return spark.createDataFrame(table).repartition(3)
 
 
+def by_merging(vocabulary: ByteBPE) -> Callable[[str], list[int]]:
+    """An independent encoder for the same vocabulary."""
+    ranks = dict(vocabulary.ranks)
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The physical plans of the intermediate tables that are written within a block."""

@@ -3,12 +3,11 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, documents
+from tests.llm.corpora import ODD_TEXTS, by_merging, documents
 from tremorline.llm import byte_bpe
 from tremorline.llm.byte_bpe import ByteBPE, PrefixEncoder
 from tremorline.llm.queries import BYTE_BPE_RANKS, tokenizer_file
@@ -27,12 +26,6 @@ def encoder(vocabulary):
     return PrefixEncoder(vocabulary)
 
 
-def by_merging(vocabulary: ByteBPE):
-    ranks = dict(vocabulary.ranks)
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
 def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, vocabulary):
     draw = random.Random(0)
     characters = "".join(chr(code) for code in range(0x3400) if chr(code).isprintable() or code < 0x100)
@@ -57,7 +50,6 @@ def test_any_ranking_works_even_one_that_no_training_would_give(seed):
 
 
 def test_forgetting_changes_no_id(vocabulary, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_MAX_REMEMBERED_CHARACTERS", 5)
     monkeypatch.setattr(byte_bpe, "_MAX_REMEMBERED_PAIRS", 5)
     encoder, text = PrefixEncoder(vocabulary), "forgetful forgetfulness unforgettably"
     assert [encoder.encode(pa.array([text]))[0].as_py() for _ in range(2)] == [by_merging(vocabulary)(text)] * 2

@@ -12,8 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.expected import assert_same_rows, rows_of
-from tests.llm.corpora import words_of
-from tests.llm.test_byte_bpe import by_merging
+from tests.llm.corpora import by_merging, words_of
 from tremorline.llm import queries
 from tremorline.llm.byte_bpe import ByteBPE
 

@@ -12,7 +12,7 @@ import math
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -29,10 +29,11 @@ from tremorline.llm.corpus import valid_text
 # Contractions, words, numbers, symbols and white space. Tokens never span two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task forgets the encoded pieces, or the tested pairs, once they take about 50 MB.
-_MAX_REMEMBERED_CHARACTERS = 3_000_000
+# A task forgets the pairs that it has tested once they take about 50 MB.
 _MAX_REMEMBERED_PAIRS = 600_000
-_SLICE_BYTES = 2 * 2**20
+# The distinct pieces of this much text are encoded once.
+_VOCABULARY_BYTES = 32 * 2**20
+_TEXTS_DECODED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class ByteBPE:
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = PrefixEncoder(self)
             for texts in batches:
-                yield in_slices(encoder.encode, texts, max_bytes=_SLICE_BYTES)
+                yield in_slices(encoder.encode, texts, max_bytes=_VOCABULARY_BYTES)
 
         return bpe_encode(valid_text(text))
 
@@ -72,11 +73,18 @@ class ByteBPE:
 
         @F.arrow_udf("binary")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens, ranks = pa.array(self.ranks.keys(), pa.binary()), pa.array(self.ranks.values(), pa.int32())
-            for lists in batches:
-                spelled = tokens.take(pc.index_in(lists.flatten(), ranks))
+            by_rank = {rank: token for token, rank in self.ranks.items()}
+            tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+
+            def spell(lists: pa.Array) -> pa.Array:
+                ranks = lists.flatten().fill_null(-1).to_numpy()
+                spelled = tokens.take(pa.array(ranks, mask=(ranks < 0) | (ranks >= len(tokens))))
                 offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                yield pc.if_else(lists.is_valid(), pc.binary_join(list_column(spelled, offsets), b""), None)
+                return pc.if_else(lists.is_valid(), pc.binary_join(list_column(spelled, offsets), b""), None)
+
+            for lists in batches:
+                starts = range(0, len(lists), _TEXTS_DECODED_AT_ONCE)
+                yield from (spell(lists[start : start + _TEXTS_DECODED_AT_ONCE]) for start in starts)
 
         return bpe_decode(ids)
 
@@ -106,7 +114,7 @@ class ByteBPE:
 
 
 class PrefixEncoder:
-    """One task's encoder, with a bounded memory of the pieces and token pairs that it has met."""
+    """One task's encoder, with a bounded memory of the token pairs that it has tested."""
 
     def __init__(self, vocabulary: ByteBPE):
         self._ranks = vocabulary.ranks
@@ -115,23 +123,23 @@ class PrefixEncoder:
         self._longest_ending_in = {token[-2:]: len(token) for token in sorted(self._ranks, key=len)}
         self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
         self._pairs: dict[int, bool] = {}
-        self._pieces: dict[str, bytes] = {}
-        self._remembered_characters = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._remembered_characters > _MAX_REMEMBERED_CHARACTERS:
-            self._pieces, self._remembered_characters = {}, 0
-        splits = [self._split(text) for text in texts.to_pylist()]
+        splits = in_slices(lambda rows: pa.array(map(self._split, rows.to_pylist()), pa.list_(pa.string())), texts)
+        piece_offsets, pieces = splits.offsets.to_numpy(), splits.flatten().dictionary_encode()
+        spelled = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        return list_column(spelled.flatten(), spelled.offsets.to_numpy()[piece_offsets])
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """In sorted order, most of a piece's table is that of the piece before it."""
+        order, ids, ends = pc.sort_indices(pieces), array("i"), array("i", [0])
         previous, table = b"", []
-        # In sorted order, most of a piece's table is that of the piece before it.
-        for piece in sorted(set(chain.from_iterable(splits)).difference(self._pieces)):
-            current = piece.encode()
-            self._refill(table, previous, current)
-            self._pieces[piece] = array("i", self.walk_back(table)).tobytes()
-            self._remembered_characters += len(piece)
-            previous = current
-        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in splits]
-        return list_column(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed]))
+        for piece in pieces.take(order).to_numpy(zero_copy_only=False):
+            self._refill(table, previous, piece)
+            ids.extend(self.walk_back(table))
+            ends.append(len(ids))
+            previous = piece
+        return list_column(np.asarray(ids), np.asarray(ends)).take(pc.sort_indices(order))
 
     def revise(self, text: str, earlier_text: str, earlier_table: list[int]) -> list[int]:
         """The table of a text, from that of its earlier version. Unchanged pieces at either end keep their part."""
