@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorline.llm.arrays import in_slices, list_column, offsets_of
+from tremorline.llm.arrays import in_slices, list_column, offsets_of, slices
 from tremorline.llm.corpus import valid_text
 
 # Contractions, words, numbers, symbols and white space. Tokens never span two matches.
@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task forgets the pairs that it has tested once they take about 50 MB.
 _MAX_REMEMBERED_PAIRS = 600_000
 # The distinct pieces of this much text are encoded once.
-_VOCABULARY_BYTES = 32 * 2**20
+_VOCABULARY_BYTES = 16 * 2**20
 _TEXTS_DECODED_AT_ONCE = 256
 
 
@@ -64,7 +64,7 @@ class ByteBPE:
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = PrefixEncoder(self)
             for texts in batches:
-                yield in_slices(encoder.encode, texts, max_bytes=_VOCABULARY_BYTES)
+                yield from (encoder.encode(texts[rows]) for rows in slices(texts, _VOCABULARY_BYTES))
 
         return bpe_encode(valid_text(text))
 
