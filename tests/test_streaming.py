@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,6 +29,8 @@ from tremorline.operators.reputation import TrustedDomains
 from tremorline.schemas import FEED_ARCHIVES, PENDING_EVENTS
 from tremorline.settings import RunSettings
 from tremorline.storage import keyed
+from tremorline.storage.versioned import VersionedTable
+from tremorline.streaming import batches
 from tremorline.streaming.alerts import EscalationAlerts
 from tremorline.streaming.batches import watch_table
 from tremorline.streaming.changes import ChangeFeed
@@ -100,6 +103,49 @@ def test_file_names_and_not_modification_times_decide_the_first_row(store, count
     assert tuples(store.log.read(), "event_id", "avg_tone") == [(1, 0)]
 
 
+def test_landed_files_are_not_tracked_one_by_one_in_the_streams_own_log(store, countries, tmp_path):
+    files = {file_name(0, number): archive_of(record(number)) for number in range(40)}
+    ignored = dict.fromkeys(["_partial.zip", ".hidden.zip", "notes.txt"], archive_of(record(99)))
+    landing, checkpoint = write_feed(tmp_path, files | ignored).landing, tmp_path / "checkpoint"
+    for _ in range(2):
+        ingest_landed_files(store, landing, countries, RunSettings(), str(checkpoint)).awaitTermination()
+
+    assert tuples(store.log.read(), "event_id") == [(number,) for number in range(40)]
+    assert store.log.table.current().number == 1
+    metadata = [path for path in checkpoint.rglob("*") if path.is_file() and path.suffix != ".parquet"]
+    assert metadata and not any(b".zip" in path.read_bytes() for path in metadata)
+
+
+def test_a_replayed_batch_reports_once_and_the_running_stream_goes_on(store, countries, tmp_path, crash_after_commit):
+    def start(**options):
+        return ingest_landed_files(store, landing, countries, RunSettings(), str(tmp_path / "checkpoint"), **options)
+
+    # The damaged file is made up for the test.
+    landing = write_feed(tmp_path, {file_name(1): archive_of(record(1)), file_name(2): b"not a ZIP file"}).landing
+    crash_after_commit(store.skipped_files, lambda: start().awaitTermination())
+    write_feed(tmp_path, {file_name(0): archive_of(record(1, avg_tone="9"), record(2))})
+    merges = Queue()
+    stream = start(after_batch=lambda: merges.put(store.log.read().count()), every="100 milliseconds")
+    try:
+        assert [merges.get(timeout=300) for _ in range(2)] == [1, 2]
+    finally:
+        stream.stop()
+
+    assert tuples(store.log.read(), "event_id", "avg_tone") == [(1, -2), (2, -2)]
+    assert tuples(store.skipped_files.read(), "file_name", "status") == [(file_name(2), "damaged")]
+
+
+def test_each_file_is_admitted_once_and_their_table_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_APPENDED_FOLDERS", 1)
+    seen = VersionedTable(spark, str(tmp_path), batches.SEEN_FILES)
+    for number in (0, 1, 1, 2, 2):
+        landed = spark.range(number + 1).selectExpr("concat(id, '.zip') AS file_name")
+        queue, file_count = batches.admit_new_files(seen, landed, f"batch {number}")
+        assert (tuples(queue, "file_name"), file_count) == ([(f"{number}.zip",)], 1)
+        assert len(seen.current().folders) <= 2
+    assert seen.rows_in_storage() == 3
+
+
 def test_only_announced_files_are_read(store, countries, tmp_path):
     landing = write_feed(tmp_path, {file_name(slot): archive_of(record(slot)) for slot in range(3)}).landing
     updates, checkpoint = tmp_path / "updates", str(tmp_path / "checkpoint")

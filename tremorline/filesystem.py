@@ -1,5 +1,6 @@
 """File access on shared storage: small metadata files from the application, payloads from tasks."""
 
+import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
@@ -87,6 +88,17 @@ def arrow_can_open(uri: str) -> bool:
     return True
 
 
+def file_names(uri: str) -> Iterator[str]:
+    """The names of the files directly in a `Folder.uri`, for use in a task."""
+    filesystem, root = arrow_location(uri)
+    if isinstance(filesystem, arrow_fs.LocalFileSystem):
+        # Arrow would look at every file, and hold the whole listing before it returns any of it.
+        with os.scandir(root) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        yield from (file.base_name for file in filesystem.get_file_info(arrow_fs.FileSelector(root)) if file.is_file)
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row of (file name, bytes) as one file, from the executors. No file is replaced."""
 

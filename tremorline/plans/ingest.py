@@ -64,11 +64,16 @@ def load_countries(store: Store, boundaries_path: str) -> CountryIndex:
 
 @contextmanager
 def take_delivery(
-    store: Store, unpacked: DataFrame, countries: CountryIndex, root_codes: RootCodeRange = CONFLICT
+    store: Store,
+    unpacked: DataFrame,
+    countries: CountryIndex,
+    root_codes: RootCodeRange = CONFLICT,
+    batch_name: str | None = None,
 ) -> Iterator[Delivery]:
     """Clean and locate unpacked files in one pass, and record the unreadable ones in `skipped_files`.
 
-    The delivery can be read until the `with` block ends.
+    The delivery can be read until the `with` block ends. One that is repeated under the same `batch_name`
+    does not record its unreadable files again.
     """
     typed = typed_records(unpacked, carry=["status", "error_text"])
     located = countries.assign(typed.where(is_status_row() | rejection_reason(root_codes).isNull()))
@@ -79,15 +84,19 @@ def take_delivery(
             skipped=F.count_if(is_skipped()),
         )
         files, skipped = kept.metrics["files"], kept.metrics["skipped"]
-        if skipped:
-            store.skipped_files.append(kept.rows.where(is_skipped()).withColumn("reported_at", F.current_timestamp()))
+        is_repeat = batch_name and store.skipped_files.current().notes.get("batch") == batch_name
+        if skipped and not is_repeat:
+            reports = kept.rows.where(is_skipped()).withColumn("reported_at", F.current_timestamp())
+            store.skipped_files.append(reports, **({"batch": batch_name} if batch_name else {}))
             logger.warning("skipped %d of %d files; see %s", skipped, files, store.skipped_files.folder.uri)
         yield Delivery(records_of(kept.rows), records_kept=kept.row_count - files, files_read=files - skipped)
 
 
-def merge_unpacked(store: Store, unpacked: DataFrame, countries: CountryIndex, settings: RunSettings) -> Merge:
+def merge_unpacked(
+    store: Store, unpacked: DataFrame, countries: CountryIndex, settings: RunSettings, batch_name: str | None = None
+) -> Merge:
     """Take unpacked files into the log in one commit."""
-    with take_delivery(store, unpacked, countries, settings.root_codes) as delivery:
+    with take_delivery(store, unpacked, countries, settings.root_codes, batch_name) as delivery:
         return store.log.upsert(delivery.events, delivery.records_kept, settings.retention_days)
 
 

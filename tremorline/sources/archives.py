@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorline.filesystem import Folder, arrow_location
+from tremorline.filesystem import Folder, arrow_location, file_names
 from tremorline.schemas import BIGINT, FEED_FIELDS, STRING, schema
 from tremorline.sources.decoding import FIELD_SEPARATOR, decode_archive
 
@@ -91,17 +91,16 @@ def fetch_and_unpack(
     return names.mapInArrow(fetch_partition, _unpacked_schema(fields))
 
 
-def empty_archives(spark: SparkSession, landing: str) -> DataFrame:
-    """The ZIP files of zero bytes in a folder, listed by a task. Spark's file source passes over them unseen."""
+def landed_archives(spark: SparkSession, landing: str) -> DataFrame:
+    """The `file_name` of each ZIP file in a folder, listed by a task. Names that start with . or _ are hidden."""
     landing_uri = Folder(spark, landing).uri
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_location(landing_uri)
-        files = filesystem.get_file_info(arrow_fs.FileSelector(root))
-        names = (file.base_name for file in files if file.size == 0 and file.extension == "zip")
-        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+        names = (name for name in file_names(landing_uri) if name.endswith(".zip") and not name.startswith((".", "_")))
+        while batch := list(islice(names, _ROWS_PER_BATCH)):
+            yield pa.record_batch({"file_name": pa.array(batch, pa.string())})
 
-    return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string").withColumn("zip_bytes", F.lit(b""))
+    return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string")
 
 
 def records_of(unpacked: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from tremorline.functions.aggregates import sums
 from tremorline.operators.joins import KeyFilter
 from tremorline.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
 from tremorline.scratch import Scratch
-from tremorline.storage.keyed import KeyedTable
+from tremorline.storage.keyed import MAX_APPENDED_FOLDERS, KeyedTable
 from tremorline.storage.versioned import VersionedTable, folder_value
 
 SEEN_EVENTS = schema(event_id=BIGINT, event_ts=TIMESTAMP, country_code=STRING, avg_tone=DOUBLE)
+SEEN_FILES = schema(file_name=STRING)
 TONE_TOTALS = {"event_count": BIGINT, "avg_tone": DOUBLE, "tone_sum": DOUBLE, "tone_count": BIGINT}
 
 # The file source otherwise ignores files that are a week older than the newest it has seen.
@@ -33,6 +34,11 @@ def watch_table(spark: SparkSession, folder: str, columns: StructType) -> DataFr
     return spark.readStream.schema(columns).options(**ANY_FILE_AGE).parquet(folder, recursiveFileLookup=True)
 
 
+def polls(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for a job whose tasks look for new input themselves."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def start_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, str], object],
@@ -80,6 +86,25 @@ def admit_new_events(
     return seen.scan(seen.current().notes["added"])
 
 
+def admit_new_files(seen: VersionedTable, files: DataFrame, batch_name: str) -> tuple[DataFrame, int]:
+    """Add to `seen` the files whose `file_name` is not there. No name leaves the executors.
+
+    Returns the added rows and their number, and returns the same again if the batch is repeated.
+    """
+    if not has_taken(seen, batch_name):
+        if len(seen.current().folders) > MAX_APPENDED_FOLDERS:
+            seen.compact()
+            seen.vacuum()
+        with Scratch(seen.spark) as scratch:
+            # Names compress so well that Spark would take millions of them for few enough to broadcast.
+            new = scratch.keep(files.join(seen.read().hint("merge"), "file_name", "left_anti"))
+            if not new.row_count:
+                return seen.scan([]), 0
+            seen.append(new.rows, batch=batch_name, files=new.row_count)
+    latest = seen.current()
+    return seen.scan(latest.folders[-1:]), latest.notes["files"]
+
+
 def add_tone_totals(
     table: VersionedTable, totals: DataFrame, keys: Sequence[str], day: Column, batch_name: str
 ) -> None:

@@ -7,10 +7,8 @@ first row of an event is the one that arrived first.
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
-from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorline.operators.cleaning import TYPED_FIELDS
@@ -19,15 +17,11 @@ from tremorline.operators.reputation import TrustedDomains
 from tremorline.plans.ingest import merge_unpacked
 from tremorline.plans.publish import refresh_dashboard
 from tremorline.settings import RunSettings
-from tremorline.sources.archives import empty_archives, fetch_and_unpack, unpack
+from tremorline.sources.archives import fetch_and_unpack, landed_archives
 from tremorline.sources.manifest import listed_files
 from tremorline.storage.store import Store
-from tremorline.streaming.batches import ANY_FILE_AGE, start_stream
-
-# A day of quarter-hourly batches.
-BATCHES_PER_SWEEP = 96
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from tremorline.storage.versioned import VersionedTable
+from tremorline.streaming.batches import ANY_FILE_AGE, SEEN_FILES, admit_new_files, polls, start_stream
 
 
 def _nothing() -> None:
@@ -56,31 +50,22 @@ def ingest_landed_files(
     """Merge each ZIP file that appears in a landing folder into the log. Unreadable files are reported.
 
     A batch takes all the files that are new, so their names and not their modification times decide which
-    row of an event is the first. Files of zero bytes never reach a batch. They are looked for when the stream
-    starts, and then once in `BATCHES_PER_SWEEP` batches.
+    row of an event is the first.
 
-    Run it inside `tremorline.session.tuned_for_small_files`. Spark lists the folder for every batch, so
-    use `ingest_announced_files` if it keeps millions of files.
+    Spark's file source would gather the status of every file in one process and keep all their paths in its
+    memory. Here a task lists the folder, and the names are joined with a table of those already taken, which
+    lies in the checkpoint. `ingest_announced_files` saves that listing too.
     """
-    reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.load(landing, pathGlobFilter="*.zip", **ANY_FILE_AGE)
-    archives = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS zip_bytes")
-    batch_numbers = count(1)
-
-    def merge_files(batch: DataFrame, _: str) -> None:
-        merge_unpacked(store, unpack(batch, TYPED_FIELDS), countries, settings)
-        after_batch()
-        if next(batch_numbers) % BATCHES_PER_SWEEP == 0:
-            report_empty_files(store, landing)
-
-    report_empty_files(store, landing)
-    return start_stream(archives, merge_files, checkpoint, every)
+    seen = VersionedTable(store.spark, f"{checkpoint}/seen_files", SEEN_FILES)
 
+    def merge_files(_: DataFrame, batch_name: str) -> None:
+        queue, file_count = admit_new_files(seen, landed_archives(store.spark, landing), batch_name)
+        if file_count:
+            unpacked = fetch_and_unpack(queue, file_count, landing, TYPED_FIELDS)
+            merge_unpacked(store, unpacked, countries, settings, batch_name)
+            after_batch()
 
-def report_empty_files(store: Store, landing: str) -> None:
-    """Add to `skipped_files` the landed files of zero bytes that it does not have yet."""
-    unreported = empty_archives(store.spark, landing).join(store.skipped_files.read(), "file_name", "left_anti")
-    store.skipped_files.append(unpack(unreported, fields=()).withColumn("reported_at", F.current_timestamp()))
+    return start_stream(polls(store.spark), merge_files, f"{checkpoint}/polls", every)
 
 
 def ingest_announced_files(
