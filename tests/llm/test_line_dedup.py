@@ -65,6 +65,20 @@ def test_lines_that_merely_share_a_template_never_meet(spark, scratch, monkeypat
     assert meetings == [len(texts), 0]
 
 
+def test_lines_without_a_candidate_are_not_shuffled_for_verification(spark, scratch, monkeypatch):
+    texts = [f"a{number} b{number} c{number} d{number}" for number in range(2000)] + ["d7 c7 b7 a7 more"]
+    shuffled, find_suspects = [], line_dedup._suspects
+
+    def recording(lines, postings):
+        shuffled.extend(row.words for row in lines.collect())
+        return find_suspects(lines, postings)
+
+    monkeypatch.setattr(line_dedup, "_suspects", recording)
+    found = cleaned(documents(spark, enumerate(texts)), scratch)
+    assert found == [*((text, 1, 0) for text in texts[:-1]), ("", 1, 1)]
+    assert {texts[7], texts[-1]} <= set(shuffled) and len(shuffled) < 10
+
+
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark, scratch):
     long_text = "\n".join(f"line{number % 20_000}" for number in range(30_000))
     rows = [(None, "same\nnameless"), (5, "same"), (5, "same"), (6, "one"), (6, "two\nsame"), (7, long_text)]

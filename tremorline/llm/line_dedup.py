@@ -58,7 +58,8 @@ def remove_repeated_lines(docs: DataFrame, scratch: Scratch, similarity: float =
     with Scratch(docs.sparkSession) as work:
         lines = settle(work, _distinct_lines(rows))
         matched = _lines_with_earlier_match(lines, exact_threshold(similarity), work)
-        survivors = lines.rows.join(matched, "line", "left_anti")
+        # A document's lines lie all over the partitions, so gathering them before the shuffle would only cost time.
+        survivors = lines.rows.join(matched, "line", "left_anti").repartition(*KEY)
         kept = settle(scratch, survivors.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("kept")))
 
     split = (
@@ -82,8 +83,8 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
     A line without words is distinct wherever it stands, and its `words` are null.
     """
     text = F.col("text")
-    # Searching for plain strings is several times faster than matching the pattern.
-    is_uneven = reduce(or_, map(text.contains, [*"\t\v\f\r", "  "]))
+    # Searching for plain bytes is several times faster than matching the pattern.
+    is_uneven = reduce(or_, (F.contains(text.cast("binary"), F.lit(gap.encode())) for gap in [*"\t\v\f\r", "  "]))
     spaced = F.when(is_uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
     lines = rows.select(*KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "words"))
     words, place = F.nullif(F.trim("words"), F.lit("")), F.struct(*_PLACE)
@@ -103,7 +104,7 @@ def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -
 
     postings = _postings(worded, buckets, threshold)
     postings = settle(work, _postings_with_candidates(postings, lines_per_task, threshold)).rows
-    suspects = settle(work, _suspects(worded, postings)).rows
+    suspects = settle(work, _suspects(_narrowed(worded, postings, buckets), postings)).rows
     placed = postings.join(suspects.drop("words"), "line")
     entry = F.struct("place", *placed.drop("token", "place").columns)
     entries = settle(work, placed.select("token", entry.alias("ours"))).rows
@@ -113,29 +114,40 @@ def _lines_with_earlier_match(lines: Kept, threshold: Fraction, work: Scratch) -
     return settled.union(_verified(_with_fitting_sizes(unsettled, entries, salts), suspects, threshold))
 
 
-def _bucket(word: Column | str, buckets: int) -> Column:
-    return F.hash(word).bitwiseAND(buckets - 1)
+def _hashes(words: str) -> Column:
+    """The 64-bit hash of each of a line's words."""
+    return F.transform(F.split(words, " "), lambda word: F.xxhash64(word))
 
 
-def _frequency_levels(lines: DataFrame, buckets: int) -> Column:
-    """The frequency level of every bucket of words, counted over all distinct lines, as an array of bytes.
+def _table(blocks: DataFrame, block_count: int, blank: Column) -> Column:
+    """The arrays `block` end to end in the order of their `id`, with `blank` for each id that is absent.
 
     It is a subquery and not a literal, which would be spelled out in every description of the plan.
     """
-    occurrences = lines.select(F.explode(F.split("words", " ")).alias("word")).select(_bucket("word", buckets))
-    counts = [F.expr(f"count(*) FILTER (WHERE slot = {slot})") for slot in range(_BUCKETS_PER_ROW)]
+    numbered = F.struct("id", F.coalesce("block", blank).alias("block"))
     return (
-        lines.sparkSession.range(0, buckets, _BUCKETS_PER_ROW, numPartitions=1)
-        .union(occurrences)
-        .selectExpr(f"id DIV {_BUCKETS_PER_ROW} AS part", f"id % {_BUCKETS_PER_ROW} AS slot")
-        .groupBy("part")
-        .agg(F.array(*(F.floor(2 * F.log2(count + 1)).cast("byte") for count in counts)).alias("levels"))
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"]))
+        blocks.sparkSession.range(block_count, numPartitions=1)
+        .join(blocks.hint("merge"), "id", "left")
+        .agg(F.flatten(F.sort_array(F.collect_list(numbered))["block"]))
         .scalar()
     )
 
 
-def _parity(codes: str, part: int, parts: int) -> Column:
+def _frequency_levels(lines: DataFrame, buckets: int) -> Column:
+    """The frequency level of every bucket of words, counted over all distinct lines, as an array of bytes."""
+    counts = [F.expr(f"count(*) FILTER (WHERE slot = {slot})") for slot in range(_BUCKETS_PER_ROW)]
+    # Nothing but projections between splitting and counting, so that both compile into one loop.
+    levels = (
+        lines.select(F.explode(F.split("words", " ")).alias("word"))
+        .select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"))
+        .selectExpr(f"bucket >> {_BUCKETS_PER_ROW.bit_length() - 1} AS id", f"bucket & {_BUCKETS_PER_ROW - 1} AS slot")
+        .groupBy("id")
+        .agg(F.array(*(F.floor(2 * F.log2(count + 1)).cast("byte") for count in counts)).alias("block"))
+    )
+    return _table(levels, buckets // _BUCKETS_PER_ROW, F.expr(f"array_repeat(0Y, {_BUCKETS_PER_ROW})"))
+
+
+def _parity(codes: str, part: int = 0, parts: int = 1) -> Column:
     """One of the longs of a bitmap in which every word of a line flips one bit."""
     single_bits = ", ".join(f"shiftleft(1L, {bit})" for bit in range(64))
     before, after = (f"array_repeat(0L, {64 * longs})" for longs in (part, parts - 1 - part))
@@ -146,18 +158,23 @@ def _parity(codes: str, part: int, parts: int) -> Column:
 def _postings(lines: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
     """One row for each `token` of each line's prefix. `reach` is the largest line that it can be the first match of."""
 
-    def code(word: Column) -> Column:
-        level = F.coalesce(F.get("levels", _bucket(word, buckets)).cast("long"), F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+    def code(word_hash: Column) -> Column:
+        level = F.coalesce(F.col("levels")[word_hash.bitwiseAND(buckets - 1)].cast("long"), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
-    codes = F.sort_array(F.array_distinct(F.transform(F.split("words", " "), code)))
+    # Lambdas are interpreted, and cost far more than sorting. So the hashes are cut at an added zero, and each long
+    # of the bitmap visits only its own half of them.
+    hashes = F.sort_array(F.array_distinct(F.concat(_hashes("words"), F.expr("array(0L)"))))
+    summary = {"size": F.size("low") + F.size("high"), "bits0": _parity("low"), "bits1": _parity("high")}
     size, position = F.col("size"), F.col("position")
     # The outer generator and the columns without nulls leave Catalyst no filter to push below the ordering,
     # which would then be computed again for each.
     return (
-        lines.withColumn("levels", _frequency_levels(lines, buckets))
-        .select("line", codes.alias("codes"))
-        .withColumns({"size": F.size("codes"), "bits0": _parity("codes", 0, 2), "bits1": _parity("codes", 1, 2)})
+        lines.select("line", hashes.alias("hashes"))
+        .selectExpr("*", "int(array_position(hashes, 0L)) AS zero")
+        .selectExpr("line", "slice(hashes, 1, zero - 1) AS low", "slice(hashes, zero + 1, size(hashes) - zero) AS high")
+        .withColumns(summary | {"hashes": F.concat("low", "high"), "levels": _frequency_levels(lines, buckets)})
+        .select("line", *summary, F.sort_array(F.transform("hashes", code)).alias("codes"))
         .withColumn("prefix", F.slice("codes", 1, size - min_overlap(size, threshold) + 1))
         .select("*", F.posexplode_outer("prefix").alias("position", "token"))
         .select(
@@ -209,15 +226,22 @@ def _postings_with_candidates(postings: DataFrame, lines_per_task: float, thresh
     )
 
 
+def _narrowed(lines: DataFrame, wanted: DataFrame, table_bytes: int) -> DataFrame:
+    """The lines that `wanted` names, and a few others, picked by a bitmap so that the rest need not be shuffled."""
+    longs = table_bytes // 8
+    at, bit = F.expr(f"shiftright(hash(line), 6) & {longs - 1}"), F.expr("shiftleft(1L, hash(line) & 63)")
+    marks = wanted.groupBy(at.alias("id")).agg(F.array(F.bit_or(bit)).alias("block"))
+    return lines.where(~_table(marks, longs, F.expr("array(0L)"))[at].bitwiseAND(bit).eqNullSafe(0))
+
+
 def _suspects(lines: DataFrame, postings: DataFrame) -> DataFrame:
     """The place and words of the lines that have a candidate, and a wider bitmap for the long ones."""
     needs_wide = postings.groupBy("line").agg((F.max("size") >= _WIDE_BITMAP_FROM).alias("is_long"))
-    hashes = F.array_distinct(F.transform(F.split("words", " "), lambda word: F.xxhash64(word)))
     wide_bits = F.array(*(_parity("hashes", part, _WIDE_BITMAP_LONGS) for part in range(_WIDE_BITMAP_LONGS)))
     is_long = F.col("is_long")
     return (
         lines.join(needs_wide.hint("shuffle_hash"), "line")
-        .withColumn("hashes", F.when(is_long, hashes))
+        .withColumn("hashes", F.when(is_long, F.array_distinct(_hashes("words"))))
         .select("line", F.struct(*_PLACE).alias("place"), "words", F.when(is_long, wide_bits).alias("wide_bits"))
     )
 
