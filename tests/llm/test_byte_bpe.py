@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, by_merging, documents
+from tests.llm.corpora import ODD_TEXTS, by_merging, documents, made_up_words, plan_of, runs_python
 from tremorline.llm import byte_bpe
+from tremorline.llm.arrays import SLICE_BYTES
 from tremorline.llm.byte_bpe import ByteBPE, PrefixEncoder
-from tremorline.llm.queries import BYTE_BPE_RANKS, tokenizer_file
+from tremorline.llm.queries import BYTE_BPE_RANKS, byte_bpe_round_trip, tokenizer_file
 
 FRAGMENTS = st.lists(st.sampled_from(["a", "b", "th", "ing", " ", "  ", "\n", "'s", "'", "1", "!", "é", "語", "🙂"]))
 TEXTS = FRAGMENTS.map("".join)
@@ -87,3 +88,32 @@ def test_unknown_ids_malformed_bytes_and_no_rows(spark, vocabulary):
     round_trip = vocabulary.decode(vocabulary.encode(F.unhex(F.lit("6180")).cast("string")))
     assert spark.range(1).select(round_trip).first()[0] == "a\ufffd".encode()
     assert documents(spark, []).select(vocabulary.encode("text")).collect() == []
+
+
+def test_a_round_trip_needs_one_python_worker_per_task(spark, tmp_path):
+    documents(spark, enumerate(ODD_TEXTS)).write.parquet(str(tmp_path / "documents.parquet"))
+    steps = plan_of(byte_bpe_round_trip(spark, str(tmp_path))).splitlines()
+    python_steps = sum(map(runs_python, steps))
+    assert python_steps == 1
+
+
+def test_a_large_batch_comes_in_small_chunks_and_encodes_each_piece_once(vocabulary, encoder):
+    draw = random.Random(0)
+    texts = [" ".join(made_up_words(draw, 500)) for _ in range(1000)]
+    # Enough empty texts that some slices have no piece at all.
+    texts = [*[""] * 5000, *texts[:500], *[""] * 10_000, *texts[500:]]
+    with patch.object(encoder, "_refill", wraps=encoder._refill) as refill:
+        ids = pa.chunked_array(encoder.encode(pa.array(texts)))
+    assert ids.to_pylist() == list(map(by_merging(vocabulary), texts))
+    assert refill.call_count == len({call.args[-1] for call in refill.call_args_list})
+    # A byte of text gives at most one id of four bytes.
+    assert max(chunk.get_total_buffer_size() for chunk in ids.chunks) <= 4 * SLICE_BYTES
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_decoding_keeps_partial_characters_and_refuses_unused_ranks(spark):
+    vocabulary = ByteBPE({bytes([byte]): byte for byte in range(256)} | {b"ab": 258})
+    expected = {(*range(256), 258): bytes(range(256)) + b"ab", (0xE8,): b"\xe8"}
+    expected |= dict.fromkeys([(256,), (256, 257), (97, 257, 97), (259,), (None, None), (2**32 + 97,)])
+    ids = spark.createDataFrame(pa.table({"ids": list(map(list, expected))}))
+    assert {tuple(row[0]): row[1] for row in ids.select("ids", vocabulary.decode("ids")).collect()} == expected

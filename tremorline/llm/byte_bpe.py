@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorline.llm.arrays import in_slices, list_column, offsets_of, slices
+from tremorline.llm.arrays import in_slices, list_column, slices
 from tremorline.llm.corpus import valid_text
 
 # Contractions, words, numbers, symbols and white space. Tokens never span two matches.
@@ -33,7 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAX_REMEMBERED_PAIRS = 600_000
 # The distinct pieces of this much text are encoded once.
 _VOCABULARY_BYTES = 16 * 2**20
-_TEXTS_DECODED_AT_ONCE = 256
+# Stands for an id without a token. It is no hexadecimal digit, so `unhex` gives null.
+_NO_TOKEN = "?"
 
 
 @dataclass(frozen=True)
@@ -64,29 +65,21 @@ class ByteBPE:
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = PrefixEncoder(self)
             for texts in batches:
-                yield from (encoder.encode(texts[rows]) for rows in slices(texts, _VOCABULARY_BYTES))
+                for rows in slices(texts, _VOCABULARY_BYTES):
+                    yield from encoder.encode(texts[rows]).chunks
 
         return bpe_encode(valid_text(text))
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes of token ids. Null if the array is null, or holds a null or an unknown id."""
+        """The bytes of token ids. Null if the array is null, or holds a null or an unknown id.
 
-        @F.arrow_udf("binary")
-        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_rank = {rank: token for token, rank in self.ranks.items()}
-            tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-
-            def spell(lists: pa.Array) -> pa.Array:
-                ranks = lists.flatten().fill_null(-1).to_numpy()
-                spelled = tokens.take(pa.array(ranks, mask=(ranks < 0) | (ranks >= len(tokens))))
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                return pc.if_else(lists.is_valid(), pc.binary_join(list_column(spelled, offsets), b""), None)
-
-            for lists in batches:
-                starts = range(0, len(lists), _TEXTS_DECODED_AT_ONCE)
-                yield from (spell(lists[start : start + _TEXTS_DECODED_AT_ONCE]) for start in starts)
-
-        return bpe_decode(ids)
+        The vocabulary becomes a constant of the plan, so a task that also encodes needs no second Python worker.
+        """
+        by_rank = {rank: token.hex() for token, rank in self.ranks.items()}
+        # A NumPy array gives one literal, where a list would give an expression for each token.
+        tokens = F.lit(np.array([by_rank.get(rank, _NO_TOKEN) for rank in range(max(by_rank) + 1)]))
+        spelled = F.transform(ids, lambda rank: F.get(tokens, rank.try_cast("int")))
+        return F.unhex(F.array_join(spelled, "", _NO_TOKEN)).alias("bpe_decode")
 
     def encode_editable(self, text: Column | str, earlier: Column | str | None = None) -> Column:
         """A struct of the `text`, its `ids`, and the `last_tokens` of all its byte prefixes.
@@ -124,11 +117,21 @@ class PrefixEncoder:
         self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
         self._pairs: dict[int, bool] = {}
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        splits = in_slices(lambda rows: pa.array(map(self._split, rows.to_pylist()), pa.list_(pa.string())), texts)
-        piece_offsets, pieces = splits.offsets.to_numpy(), splits.flatten().dictionary_encode()
-        spelled = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
-        return list_column(spelled.flatten(), spelled.offsets.to_numpy()[piece_offsets])
+    def encode(self, texts: pa.Array) -> pa.ChunkedArray:
+        """The ids of texts, one chunk per small slice. Only the distinct pieces are gathered over all slices."""
+        runs = list(slices(texts)) or [slice(0, 0)]
+        pieces, piece_offsets = zip(*(self._numbered_pieces(texts[rows]) for rows in runs))
+        pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+        ids_of_piece, chunks = self._encode_pieces(pieces[0].dictionary.cast(pa.binary())), []
+        for numbered, offsets in zip(pieces, piece_offsets, strict=True):
+            spelled = ids_of_piece.take(numbered.indices)
+            chunks.append(list_column(spelled.flatten(), spelled.offsets.to_numpy()[offsets]))
+        return pa.chunked_array(chunks)
+
+    def _numbered_pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts end to end, and their offsets."""
+        splits = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
+        return splits.flatten().dictionary_encode(), splits.offsets.to_numpy()
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """In sorted order, most of a piece's table is that of the piece before it."""
