Shuffle most actor pairs only once in violence_precursors

Symptom: violence_precursors wrote and read 68 MB of shuffle for 64 MB of input, about 1,060 MB per input GB.
Evidence: After 29 MB to pick each id's first record, every pair paid for skew protection: 12 MB to count events per second, 2 MB for daily violence, and 23 MB for a window that got seven copies of each violent day.
Fix: Count pairs by hash, and reduce and cut into days only the crowded ones, of which at most 10,000 hashes are broadcast. All other pairs go to the window whole, in one shuffle. Results are unchanged.
Effect: at 1 GB of input CPU 385 -> 405 s, shuffle 0.72 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 159 -> 117 MB; at 6 GB of input CPU 961 -> 998 s, shuffle 4.24 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.36 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 285 -> 203 MB; with hot keys, at 1 GB of input CPU 440 -> 392 s, shuffle 0.72 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 159 -> 117 MB.

@@ -1,22 +1,27 @@
 """How often, and how soon, milder conflict actions are followed by violence between the same two actors.
 
-This is a forward as-of join in which no two events are ever paired. Events are reduced to one row per second,
-and each pair's timeline is cut into days. A day sees its own violence and the first of the days that follow,
-so a pair with a third of all events still gives a task no more than one day of seconds.
+This is a forward as-of join in which no two events are ever paired. Most pairs have few events, and their
+timelines are shuffled once, whole. A crowded pair's events are reduced to one row per second, and its timeline
+is cut into days. A day sees its own violence and the first of the days that follow, so a pair with a third of
+all events still gives a task no more than one day of seconds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.times import DAY_SECONDS
 from tremorline.operators.actors import ACTOR_NAMES
 from tremorline.operators.cleaning import first_arrivals
-from tremorline.scratch import Scratch
+from tremorline.operators.joins import CROWDED_KEYS
+from tremorline.scratch import Kept, Scratch
 from tremorline.settings import SEVERE_VIOLENCE
 
 HORIZON_DAYS = 7
+# A pair with more events is crowded. Spark's windows hold this many rows of a group before they need a spill buffer.
+MAX_UNCUT_EVENTS = 4096
 
-_PAIR_AND_DAY = ("one_actor", "other_actor", "day")
+_PAIR = ("one_actor", "other_actor")
+_PAIR_AND_DAY = (*_PAIR, "day")
 _KIND = ("country_code", "root_code")
 
 
@@ -32,40 +37,75 @@ def warning_outcomes(located: DataFrame, scratch: Scratch, horizon_days: int = H
         located: Located conflict records with `ACTOR_NAMES`.
     """
     horizon = horizon_days * DAY_SECONDS
-    moments = scratch.keep(_moments(located), newest=F.coalesce(F.max("second"), F.lit(0)))
-    is_violent = F.col("root_code") >= SEVERE_VIOLENCE.lowest
-    warnings = moments.rows.where(~is_violent & (F.col("second") <= moments.metrics["newest"] - horizon))
-    violence = moments.rows.where(is_violent).select(*_PAIR_AND_DAY, "second")
-    from_later_days = (
-        violence.groupBy(*_PAIR_AND_DAY)
-        .agg(F.min("second").alias("second"))
-        .withColumn("day", F.explode(F.sequence(F.col("day") - horizon_days, F.col("day") - 1)))
-    )
-    visible = violence.unionByName(from_later_days).withColumn("violent_at", F.col("second"))
+    events = scratch.keep(_pair_events(located), newest=F.coalesce(F.max("second"), F.lit(0)))
+    counted = events.rows.where(_is_violent() | (F.col("second") <= events.metrics["newest"] - horizon))
     later = Window.partitionBy(*_PAIR_AND_DAY).orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, -1)
     delays = (
-        warnings.unionByName(visible, allowMissingColumns=True)
-        .withColumn("delay", F.min("violent_at").over(later) - F.col("second"))
-        .where(F.col("violent_at").isNull())
+        _timelines(counted, _uncut_limit(events), horizon_days)
+        .withColumn("delay", F.min(F.when(_is_violent(), F.col("second"))).over(later) - F.col("second"))
+        .where(~_is_violent())
         .groupBy(*_KIND, F.when(F.col("delay") <= horizon, F.col("delay")).alias("delay"))
         .agg(F.sum("events").alias("warnings"))
     )
     return _summarised(delays)
 
 
-def _moments(located: DataFrame) -> DataFrame:
-    """The number of `events` per pair of actors, `second`, country and root code."""
+def _is_violent() -> Column:
+    return F.col("root_code") >= SEVERE_VIOLENCE.lowest
+
+
+def _pair_events(located: DataFrame) -> DataFrame:
+    """The pair of actors, `second`, country and root code of each event between two different actors."""
     return (
         first_arrivals(located, "event_ts", "root_code", *ACTOR_NAMES)
         .where("actor1_name != actor2_name")
-        .groupBy(
+        .select(
             F.least(*ACTOR_NAMES).alias("one_actor"),
             F.greatest(*ACTOR_NAMES).alias("other_actor"),
             F.unix_seconds("event_ts").alias("second"),
             *_KIND,
         )
-        .agg(F.count("*").alias("events"))
-        .withColumn("day", F.floor(F.col("second") / DAY_SECONDS))
+    )
+
+
+def _uncut_limit(events: Kept) -> int:
+    """The most events of a pair that is not crowded: a shuffle partition's share, up to `MAX_UNCUT_EVENTS`."""
+    partitions = int(events.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(events.row_count // partitions, MAX_UNCUT_EVENTS)
+
+
+def _timelines(events: DataFrame, uncut_limit: int, horizon_days: int) -> DataFrame:
+    """Rows that each stand for a number of `events`. Only a crowded pair's have a `day`; the others' is null."""
+    hashed = events.withColumn("pair_hash", F.hash(*_PAIR))
+    crowded = F.broadcast(_crowded_pairs(hashed, uncut_limit))
+    uncut = hashed.join(crowded, "pair_hash", "left_anti").select(*events.columns, F.lit(1).alias("events"))
+    by_day = hashed.join(crowded, "pair_hash", "left_semi").withColumn("day", F.floor(F.col("second") / DAY_SECONDS))
+    cut = _moments(by_day).unionByName(_from_later_days(by_day, horizon_days), allowMissingColumns=True)
+    return uncut.unionByName(cut, allowMissingColumns=True)
+
+
+def _crowded_pairs(hashed: DataFrame, uncut_limit: int) -> DataFrame:
+    """The `pair_hash` of the most crowded pairs, `CROWDED_KEYS` at most.
+
+    Hashes are counted to keep the names out of the shuffle. A pair that shares a crowded one's hash is merely cut too.
+    """
+    sizes = hashed.groupBy("pair_hash").count().where(F.col("count") > uncut_limit)
+    return sizes.orderBy(F.desc("count"), "pair_hash").limit(CROWDED_KEYS).select("pair_hash")
+
+
+def _moments(by_day: DataFrame) -> DataFrame:
+    """The number of `events` per pair of actors, `second`, country and root code."""
+    return by_day.groupBy(*_PAIR_AND_DAY, "second", *_KIND).agg(F.count("*").alias("events"))
+
+
+def _from_later_days(by_day: DataFrame, horizon_days: int) -> DataFrame:
+    """A pair's first violent second of each day, once for every earlier `day` within the horizon."""
+    return (
+        by_day.where(_is_violent())
+        .groupBy(*_PAIR_AND_DAY)
+        .agg(F.min("second").alias("second"))
+        .withColumn("root_code", F.lit(SEVERE_VIOLENCE.lowest))
+        .withColumn("day", F.explode(F.sequence(F.col("day") - horizon_days, F.col("day") - 1)))
     )
 
 
